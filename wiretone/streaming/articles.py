@@ -1,7 +1,5 @@
 """Streaming jobs that follow the stories themselves."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,17 +9,15 @@ from wiretone.operators.records import complete_articles, extract_fields, missin
 from wiretone.operators.revisions import FIX, KILL, NEW, is_kill
 from wiretone.sinks.tables import AppendTable
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob
+from wiretone.workspace import cached
 
 
 class ArticleIngest(MessageJob):
     """Stores the article of every message once, and reports the titles that lack a body."""
 
-    @cached_property
-    def _articles(self) -> AppendTable:
-        schema = "message_id bigint, article_id bigint, title string, body string"
-        return AppendTable(self.spark, f"{self.folder}/articles", schema)
+    schema = "message_id bigint, article_id bigint, title string, body string"
 
-    @cached_property
+    @property
     def _missing_body(self) -> AppendTable:
         schema = "message_id bigint, article_id bigint, title string"
         return AppendTable(self.spark, f"{self.folder}/missing_body", schema)
@@ -31,11 +27,9 @@ class ArticleIngest(MessageJob):
         return self.once_each(fields.dropna(subset="title"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._articles.append(complete_articles(batch), batch_id)
-        self._missing_body.append(missing_bodies(batch), batch_id)
-
-    def results(self) -> DataFrame:
-        return self._articles.read()
+        with cached(batch):
+            self._missing_body.append(missing_bodies(batch), batch_id)
+            self.table.append(complete_articles(batch), batch_id)
 
     def missing_body_report(self) -> DataFrame:
         """The messages that had a title but no body."""
@@ -49,16 +43,12 @@ class QuickCorrections(MessageJob):
     time, so a long-running story is spread over several keys.
     """
 
+    schema = (
+        "first_message_id bigint, later_message_id bigint, article_id bigint, kind string, "
+        "delay_seconds bigint, title_changed boolean"
+    )
     max_delay_seconds = 6 * HOUR_SECONDS
 
-    @cached_property
-    def _pairs(self) -> AppendTable:
-        schema = (
-            "first_message_id bigint, later_message_id bigint, article_id bigint, kind string, "
-            "delay_seconds bigint, title_changed boolean"
-        )
-        return AppendTable(self.spark, f"{self.folder}/pairs", schema)
-
     def transform(self, stream: DataFrame) -> DataFrame:
         period = period_no("sent_at", self.max_delay_seconds)
         stories = self._messages(stream, NEW).select(
@@ -86,10 +76,7 @@ class QuickCorrections(MessageJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._pairs.append(batch, batch_id)
-
-    def results(self) -> DataFrame:
-        return self._pairs.read()
+        self.table.append(batch, batch_id)
 
     def _messages(self, stream: DataFrame, *kinds: str) -> DataFrame:
         timed = stream.where(F.col("kind").isin(*kinds) & F.col("sent_at").isNotNull())

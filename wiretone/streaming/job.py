@@ -1,11 +1,13 @@
 """What all streaming jobs share: one folder for progress and results, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wiretone.session import temporary_settings
+from wiretone.sinks.tables import AppendTable, KeyedTable
 
 # What identifies a message. A repeat carries the `received_at` of the first delivery.
 MESSAGE_KEY = ("message_id", "received_at")
@@ -25,13 +27,21 @@ class StreamJob(ABC):
     Progress and results live side by side in `folder`, and every write carries its batch's number.
     A job started on the same folder goes on where the last one stopped: a batch that was cut off is
     run again, and tables that already have it leave it out.
+
+    A job declares the `schema` of its result `table`, and `keys` if it updates stored rows.
     """
 
+    schema: str
+    keys: Sequence[str] = ()
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        if self.keys:
+            self.table = KeyedTable(spark, f"{folder}/results", self.schema, self.keys)
+        else:
+            self.table = AppendTable(spark, f"{folder}/results", self.schema)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -39,11 +49,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one batch of `transform`'s output."""
+        """Store one batch of `transform`'s output, writing to `table` last."""
 
-    @abstractmethod
     def results(self) -> DataFrame:
         """The stored results so far."""
+        return self.table.read()
 
     def start(
         self, stream: DataFrame, state_partitions: int | None = None, **trigger
@@ -72,14 +82,11 @@ class StreamJob(ABC):
         self.start(stream, state_partitions, availableNow=True).awaitTermination()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing the whole batch first commits the operators' state once, whether `store` reads
-        # the batch several times or, for a batch it already has, not at all.
-        batch.persist()
-        try:
-            batch.write.format("noop").mode("append").save()
+        if batch_id > self.table.version():
             self.store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        else:
+            # The batch is stored already, but its operators commit their state only if it is read.
+            batch.write.format("noop").mode("append").save()
 
 
 class MessageJob(StreamJob):

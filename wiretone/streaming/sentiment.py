@@ -1,45 +1,39 @@
 """Streaming headline sentiment. A message counts however late it arrives."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.markup import RECORD_TAG, TITLE_TAG
-from wiretone.functions.text import tickers
 from wiretone.operators.companies import fuse_bursts, ticker_scores
 from wiretone.operators.deliveries import file_headlines
 from wiretone.operators.records import complete_articles, extract_fields, extract_headlines
 from wiretone.operators.revisions import MESSAGE_ORDER, is_kill
 from wiretone.operators.scoring import Scorer, label_polarity
 from wiretone.operators.search import PhraseFinder
-from wiretone.sinks.tables import AppendTable, KeyedTable
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob, StreamJob
+from wiretone.workspace import cached
 
 
 class FileSentiment(StreamJob):
     """Scores the headlines of each delivery (`delivery_id`, `raw_bytes`) as it lands."""
 
+    schema = (
+        "delivery_id bigint, news_no bigint, title string, matched string, score bigint, "
+        "polarity string"
+    )
+
     def __init__(
         self, spark: SparkSession, folder: str, scorer: Scorer, record_tag: str = RECORD_TAG
     ):
         super().__init__(spark, folder)
         self._scorer = scorer
         self._record_tag = record_tag
-        schema = (
-            "delivery_id bigint, news_no bigint, title string, matched string, score bigint, "
-            "polarity string"
-        )
-        self._headlines = AppendTable(spark, f"{folder}/headlines", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return file_headlines(stream, ["delivery_id"], self._record_tag)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._headlines.append(self._scorer.explain(batch, "title"), batch_id)
-
-    def results(self) -> DataFrame:
-        return self._headlines.read()
+        self.table.append(self._scorer.explain(batch, "title"), batch_id)
 
 
 class _ScoringJob(MessageJob):
@@ -66,14 +60,11 @@ class HourlyPolarity(_ScoringJob):
     to be held in the stream's state.
     """
 
-    _keys = ("feed", "window_start")
-    _measures = ("n_positive", "n_negative", "n_neutral", "score_sum")
-
-    @cached_property
-    def _hours(self) -> KeyedTable:
-        measures = ", ".join(f"{name} bigint" for name in self._measures)
-        schema = f"feed string, window_start timestamp, {measures}"
-        return KeyedTable(self.spark, f"{self.folder}/hours", schema, self._keys)
+    schema = (
+        "feed string, window_start timestamp, n_positive bigint, n_negative bigint, "
+        "n_neutral bigint, score_sum bigint"
+    )
+    keys = ("feed", "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._timed_headlines(stream, "feed")
@@ -89,16 +80,13 @@ class HourlyPolarity(_ScoringJob):
             score.alias("score_sum"),
             F.lit(True).alias("touched"),
         )
-        sums = (F.sum(name).alias(name) for name in self._measures)
+        sums = (F.sum(name).alias(name) for name in self.table.columns if name not in self.keys)
         hours = (
-            arrivals.unionByName(self._hours.read(), allowMissingColumns=True)
-            .groupBy(*self._keys)
+            arrivals.unionByName(self.table.read(), allowMissingColumns=True)
+            .groupBy(*self.keys)
             .agg(*sums, F.bool_or("touched").alias("touched"))
         )
-        self._hours.merge(hours.where("touched"), version=batch_id)
-
-    def results(self) -> DataFrame:
-        return self._hours.read()
+        self.table.merge(hours.where("touched"), version=batch_id)
 
 
 class CurrentHeadlines(_ScoringJob):
@@ -108,16 +96,13 @@ class CurrentHeadlines(_ScoringJob):
     nothing and need no memory of their own.
     """
 
+    schema = (
+        "article_id bigint, message_id bigint, revision int, title string, score bigint, "
+        "polarity string"
+    )
+    keys = ("article_id",)
     output_mode = "update"
 
-    @cached_property
-    def _headlines(self) -> KeyedTable:
-        schema = (
-            "article_id bigint, message_id bigint, revision int, title string, score bigint, "
-            "polarity string"
-        )
-        return KeyedTable(self.spark, f"{self.folder}/headlines", schema, ["article_id"])
-
     def transform(self, stream: DataFrame) -> DataFrame:
         keep = ["article_id", *MESSAGE_ORDER, "kind"]
         return (
@@ -130,10 +115,7 @@ class CurrentHeadlines(_ScoringJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         scored = label_polarity(self._scorer.score(batch, "title"))
-        self._headlines.merge(scored, delete_if=is_kill(), version=batch_id)
-
-    def results(self) -> DataFrame:
-        return self._headlines.read()
+        self.table.merge(scored, delete_if=is_kill(), version=batch_id)
 
 
 class CompanyBursts(_ScoringJob):
@@ -143,13 +125,11 @@ class CompanyBursts(_ScoringJob):
     stored bursts of its tickers, so a message of any age can extend one or join two.
     """
 
-    @cached_property
-    def _bursts(self) -> KeyedTable:
-        schema = (
-            "ticker string, started_at timestamp, ended_at timestamp, n_messages bigint, "
-            "score_sum bigint"
-        )
-        return KeyedTable(self.spark, f"{self.folder}/bursts", schema, ["ticker", "started_at"])
+    schema = (
+        "ticker string, started_at timestamp, ended_at timestamp, n_messages bigint, "
+        "score_sum bigint"
+    )
+    keys = ("ticker", "started_at")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._timed_headlines(stream)
@@ -162,23 +142,23 @@ class CompanyBursts(_ScoringJob):
             F.lit(1).alias("n_messages"),
             F.col("score").alias("score_sum"),
         )
-        touched = batch.select(F.explode(tickers("title")).alias("ticker")).distinct()
-        before = self._bursts.read().join(touched, "ticker", "left_semi")
-        after = fuse_bursts(before.unionByName(arrivals))
-
-        known = before.select(*self._bursts.keys, F.col("n_messages").alias("n_before"))
-        changes = after.join(known, self._bursts.keys, "full").where(
-            ~F.col("n_messages").eqNullSafe(F.col("n_before"))
-        )
-        self._bursts.merge(changes, delete_if=F.col("n_messages").isNull(), version=batch_id)
-
-    def results(self) -> DataFrame:
-        return self._bursts.read()
+        with cached(fuse_bursts(arrivals)) as fresh:
+            before = self.table.read().join(fresh, "ticker", "left_semi")
+            after = fuse_bursts(before.unionByName(fresh))
+            known = before.select(*self.keys, F.col("n_messages").alias("n_before"))
+            changes = after.join(known, list(self.keys), "full").where(
+                ~F.col("n_messages").eqNullSafe(F.col("n_before"))
+            )
+            self.table.merge(changes, delete_if=F.col("n_messages").isNull(), version=batch_id)
 
 
 class WatchAlerts(_ScoringJob):
     """Raises one alert per saved phrase that a message with a negative headline mentions."""
 
+    schema = (
+        "message_id bigint, phrase_id bigint, article_id bigint, sent_at timestamp, score bigint"
+    )
+
     def __init__(
         self,
         spark: SparkSession,
@@ -189,11 +169,6 @@ class WatchAlerts(_ScoringJob):
     ):
         super().__init__(spark, folder, scorer, redelivery_horizon)
         self._finder = finder
-        schema = (
-            "message_id bigint, phrase_id bigint, article_id bigint, sent_at timestamp, "
-            "score bigint"
-        )
-        self._alerts = AppendTable(spark, f"{folder}/alerts", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         keep = [*MESSAGE_KEY, "article_id", "sent_at"]
@@ -203,7 +178,4 @@ class WatchAlerts(_ScoringJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         negative = self._scorer.score(batch, "title").where(F.col("score") < 0)
         keep = ["message_id", "article_id", "sent_at", "score"]
-        self._alerts.append(self._finder.mentions(negative, "body", keep), batch_id)
-
-    def results(self) -> DataFrame:
-        return self._alerts.read()
+        self.table.append(self._finder.mentions(negative, "body", keep), batch_id)

@@ -1,8 +1,6 @@
 """Streaming word counts. They set no watermark on the time of sending, so late messages count."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions.markup import BODY_TAG
@@ -10,20 +8,16 @@ from wiretone.operators.ordered import top_k
 from wiretone.operators.records import extract_fields, extract_headlines
 from wiretone.operators.revisions import is_kill
 from wiretone.operators.words import explode_words, term_frequencies
-from wiretone.sinks.tables import KeyedTable
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob
 
 
 class RunningWordCounts(MessageJob):
     """Keeps each body word's occurrences, its messages and the time it was first sent."""
 
+    schema = "word string, freq bigint, n_messages bigint, first_sent_at timestamp"
+    keys = ("word",)
     output_mode = "update"
 
-    @cached_property
-    def _counts(self) -> KeyedTable:
-        schema = "word string, freq bigint, n_messages bigint, first_sent_at timestamp"
-        return KeyedTable(self.spark, f"{self.folder}/counts", schema, ["word"])
-
     def transform(self, stream: DataFrame) -> DataFrame:
         keep = [*MESSAGE_KEY, "sent_at"]
         bodies = extract_fields(stream.where(~is_kill()), "markup", keep, {"body": BODY_TAG})
@@ -38,26 +32,19 @@ class RunningWordCounts(MessageJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._counts.merge(batch, version=batch_id)
-
-    def results(self) -> DataFrame:
-        return self._counts.read()
+        self.table.merge(batch, version=batch_id)
 
 
 class TopHeadlineWords(MessageJob):
     """Keeps the ten most frequent headline words of 24-hour windows that start every six hours."""
 
+    schema = "window_start timestamp, word_rank int, word string, freq bigint"
+    keys = ("window_start", "word_rank")
     output_mode = "update"
     window_length = "24 hours"
     window_step = "6 hours"
     n_words = 10
 
-    @cached_property
-    def _leaders(self) -> KeyedTable:
-        schema = "window_start timestamp, word_rank int, word string, freq bigint"
-        keys = ["window_start", "word_rank"]
-        return KeyedTable(self.spark, f"{self.folder}/leaders", schema, keys)
-
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = stream.where(~is_kill() & F.col("sent_at").isNotNull())
         headlines = self.once_each(extract_headlines(timed, "markup", [*MESSAGE_KEY, "sent_at"]))
@@ -70,16 +57,16 @@ class TopHeadlineWords(MessageJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only rise, so a window's new leaders are among its old ones and the changed words.
-        touched = batch.select("window_start").distinct()
-        former = self._leaders.read().join(touched, "window_start", "left_semi")
+        former = self.table.read().select("window_start", "word", "freq", F.lit(False))
         candidates = (
-            batch.unionByName(former.drop("word_rank"))
+            self._leaders(batch)
+            .select("window_start", "word", "freq", F.lit(True).alias("changed"))
+            .union(former)
             .groupBy("window_start", "word")
-            .agg(F.max("freq").alias("freq"))
+            .agg(F.max("freq").alias("freq"), F.bool_or("changed").alias("changed"))
+            .withColumn("touched", F.bool_or("changed").over(Window.partitionBy("window_start")))
         )
-        order = [F.desc("freq"), "word"]
-        leaders = top_k(candidates, ["window_start"], order, self.n_words, "word_rank")
-        self._leaders.merge(leaders, version=batch_id)
+        self.table.merge(self._leaders(candidates.where("touched")), version=batch_id)
 
-    def results(self) -> DataFrame:
-        return self._leaders.read()
+    def _leaders(self, counts: DataFrame) -> DataFrame:
+        return top_k(counts, ["window_start"], [F.desc("freq"), "word"], self.n_words, "word_rank")

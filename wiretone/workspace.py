@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,3 +47,12 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as Parquet: for wide rows whose readers need only some columns."""
     return write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` in the executors inside a block. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
