@@ -49,7 +49,7 @@ def _tuples(table):
 
 def _sorted(rows):
     def key(row):
-        return [repr(value) for value in row if not isinstance(value, float)], repr(row)
+        return [(value is None, str(value)) for value in row if not isinstance(value, float)]
 
     return sorted(rows, key=key)
 

@@ -1,9 +1,15 @@
 import os
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tests.odd_rows import write_tables_with_odd_rows
+from wiretone.operators.scoring import Scorer
 from wiretone.session import build_session
+from wiretone.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -27,10 +33,38 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    """The sample tables as they are."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+def data_dir(sample_dir, tmp_path_factory):
+    """The sample tables with odd rows added."""
+    folder = tmp_path_factory.mktemp("tables")
+    write_tables_with_odd_rows(Path(sample_dir), folder, SCHEMAS)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a small DataFrame from a schema and rows."""
+
+    def make(schema, *rows):
+        fields = StructType.fromDDL(schema)
+        records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def lexicon(table):
+    positive = [(word, 1) for word in ("gain", "good", "sharp", "strong", "well-known")]
+    negative = [(word, -1) for word in ("drop", "loss", "weak")]
+    return table("word string, weight int", *positive, *negative)
+
+
+@pytest.fixture(scope="session")
+def scorer(lexicon):
+    return Scorer(lexicon)

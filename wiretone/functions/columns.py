@@ -27,3 +27,8 @@ def computed_once(**columns: Column) -> Column:
 def exact_product(*factors: Column | int) -> Column:
     """A product of whole numbers in 38 digits; two corpus-wide counts can overflow 64 bits."""
     return reduce(mul, (F.lit(factor).cast("decimal(38,0)") for factor in factors))
+
+
+def digest(text: ColumnOrName) -> Column:
+    """A short id for a text of any length, the same in every attempt of a task."""
+    return F.unhex(F.sha2(text, 256))

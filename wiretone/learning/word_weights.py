@@ -1,6 +1,6 @@
 """A graded lexicon, learned from readers' ratings by ridge regression."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
@@ -9,7 +9,7 @@ from wiretone.operators.joins import WordJoin
 from wiretone.operators.labels import valid_ratings
 from wiretone.operators.linear_systems import conjugate_gradient
 from wiretone.operators.words import count_within_rows
-from wiretone.workspace import checkpoint
+from wiretone.workspace import cached_by, checkpoint
 
 
 def learn_word_weights(
@@ -25,37 +25,30 @@ def learn_word_weights(
     minimise the squared errors plus `penalty` times their own squares, each to within `max_error`.
     They stay a table throughout, so the vocabulary can be of any size.
     """
-    rating, freq = F.col("rating"), F.col("freq")
+    rating, freq, value = F.col("rating"), F.col("freq"), F.col("value")
     rated = articles.join(valid_ratings(ratings), "article_id").withColumn(
         "tone", F.when(rating == POSITIVE, 1.0).when(rating == NEGATIVE, -1.0).otherwise(0.0)
     )
-    bags = checkpoint(count_within_rows(rated, text.tone_tokens("title"), ["article_id", "tone"]))
-    system = checkpoint(
-        bags.groupBy("word")
-        .agg(
-            F.count("*").alias("n_headlines"),
-            F.sum(freq * F.col("tone")).alias("target"),
-            (F.sum(freq * freq) + penalty).alias("scale"),
-        )
-        .where(F.col("n_headlines") >= min_headlines)
-    )
-    join = WordJoin(system, "n_headlines")
+    counts = count_within_rows(rated, text.tone_tokens("title"), ["article_id", "tone"])
 
-    def multiply(vector: DataFrame) -> DataFrame:
-        fitted = (
-            join(bags, vector.select("word", "n_headlines", "value"))
-            .groupBy("article_id")
+    with cached_by(counts, "article_id") as bags:
+        system = checkpoint(
+            bags.groupBy("word")
             .agg(
-                F.sum(freq * F.col("value")).alias("prediction"),
-                F.collect_list(F.struct("word", freq)).alias("bag"),
+                F.count("*").alias("n_headlines"),
+                F.sum(freq * F.col("tone")).alias("target"),
+                (F.sum(freq * freq) + penalty).alias("scale"),
             )
-            .select("prediction", F.inline("bag"))
-            .groupBy("word")
-            .agg(F.sum(freq * F.col("prediction")).alias("fitted"))
+            .where(F.col("n_headlines") >= min_headlines)
         )
-        product = F.col("fitted") + penalty * F.col("value")
-        return vector.join(fitted, "word").select(*vector.columns, product.alias("product"))
+        join = WordJoin(system, "n_headlines")
+        prediction = F.sum(freq * value).over(Window.partitionBy("article_id"))
+
+        def multiply(vector: DataFrame) -> DataFrame:
+            own = vector.select("word", (penalty * value).alias("product"))
+            weighted = join(bags, vector.select("word", "n_headlines", value))
+            return own.union(weighted.select("word", freq * prediction))
 
-    # No eigenvalue of the normal equations is below the penalty, so the residual bounds the error.
-    solved = conjugate_gradient(system, multiply, tolerance=penalty * max_error)
+        # No eigenvalue of the normal equations is below the penalty, so this bounds the error.
+        solved = conjugate_gradient(system, multiply, tolerance=penalty * max_error)
     return solved.select("word", "n_headlines", F.col("solution").alias("weight"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
-from wiretone.functions.columns import computed_once, exact_product
+from wiretone.functions.columns import computed_once, digest, exact_product
 from wiretone.operators.graphs import both_directions
 from wiretone.operators.joins import WordJoin
 from wiretone.operators.ordered import top_k
@@ -61,7 +61,7 @@ def associated_words(rows: DataFrame, column: str, k: int = 5, min_together: int
     headlines = checkpoint(
         word_sets.groupBy("words")
         .agg(F.count("*").alias("copies"))
-        .withColumn("headline", F.unhex(F.sha2(F.array_join("words", " "), 256)))
+        .withColumn("headline", digest(F.array_join("words", " ")))
     )
     members = headlines.select("headline", "copies", F.explode("words").alias("word"))
     usage = members.groupBy("word").agg(F.sum("copies").alias("n_titles"))

@@ -16,24 +16,28 @@ def conjugate_gradient(
 ) -> DataFrame:
     """Solve A x = b for a symmetric positive definite A, and add x to `system` as `solution`.
 
-    `system` has one row per `word`, with b as `target` and a positive `scale` close to A's
-    diagonal. `multiply` gets those rows with a vector in `value`, and returns them with A times
-    that vector added as `product`.
+    `system` has one row per `word`, with b as `target`, a positive `scale` close to A's diagonal,
+    and any other numbers. `multiply` gets those rows with a vector in `value`, and returns rows of
+    `word` and `product` that add up to A times that vector.
 
     The iteration ends when the residual's Euclidean norm is within `tolerance`, and raises an error
     if that takes more than `max_steps`. It is the form of Chronopoulos and Gear (1989), which needs
-    one product and one set of sums per step.
+    one shuffle and one set of sums per step.
     """
     value, product, residual = F.col("value"), F.col("product"), F.col("residual")
+    sums = [F.sum(residual * residual), F.sum(residual * value), F.sum(product * value)]
     zero = F.lit(0.0)
     state = system.withColumns(
         {"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero}
     )
+    carried = [F.max(name).alias(name) for name in [*state.columns, "value"] if name != "word"]
+
     previous = None
     for _ in range(max_steps):
-        state = checkpoint(multiply(state.withColumn("value", residual / F.col("scale"))))
-        sums = state.agg(F.sum(residual**2), F.sum(residual * value), F.sum(product * value))
-        squared_norm, progress, curvature = sums.first()
+        vector = state.withColumn("value", residual / F.col("scale"))
+        terms = vector.unionByName(multiply(vector), allowMissingColumns=True)
+        state = checkpoint(terms.groupBy("word").agg(*carried, F.sum(product).alias("product")))
+        squared_norm, progress, curvature = state.agg(*sums).first()
         if (squared_norm or 0.0) <= tolerance**2:
             return state.select(*system.columns, "solution")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
-from wiretone.functions.columns import computed_once
+from wiretone.functions.columns import computed_once, digest
 from wiretone.functions.tone import list_hits, polarity
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.words import count_within_rows, explode_numbered
@@ -120,7 +120,7 @@ class Scorer:
         return F.expr(f"filter(tokens, token -> token IN ('{listing}'))")
 
     def _join_hits(self, tokenized: DataFrame, column: str) -> DataFrame:
-        keyed = tokenized.withColumn("_text_id", F.unhex(F.sha2(column, 256)))
+        keyed = tokenized.withColumn("_text_id", digest(column))
         weight, word = F.col("weight"), F.col("word")
         hits = (
             keyed.select("_text_id", "tokens")

@@ -1,14 +1,15 @@
 """Values that spread from word to word: centrality and polarity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wiretone.functions.columns import digest
 from wiretone.operators.cooccurrence import neighbouring_words
 from wiretone.operators.graphs import both_directions
 from wiretone.operators.joins import WordJoin
 from wiretone.operators.linear_systems import conjugate_gradient
 from wiretone.operators.scoring import Scorer
-from wiretone.workspace import checkpoint
+from wiretone.workspace import cached_by, checkpoint
 
 
 def word_centrality(
@@ -39,13 +40,10 @@ def word_centrality(
     join = WordJoin(words, "n_neighbours")
 
     def multiply(vector: DataFrame) -> DataFrame:
-        inflow = (
-            join(links, vector.select("word", "n_neighbours", "value"))
-            .groupBy(F.col("neighbour").alias("word"))
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
-        )
-        product = F.col("scale") * F.col("value") - damping * F.col("inflow")
-        return vector.join(inflow, "word").select(*vector.columns, product.alias("product"))
+        value = F.col("value")
+        own = vector.select("word", (F.col("scale") * value).alias("product"))
+        sent = join(links, vector.select("word", "n_neighbours", value))
+        return own.union(sent.select("neighbour", -damping * F.col("weight") * value))
 
     system = words.withColumn("target", F.lit(1 - damping))
     solved = conjugate_gradient(system, multiply, relative_error * (1 - damping))
@@ -59,32 +57,32 @@ def propagate_polarity(articles: DataFrame, scorer: Scorer, steps: int = 10) ->
     Positive words are fixed at 1, negative ones at 0, and unlisted words start at 0.5. In each step
     a headline takes the mean of its distinct words, and an unlisted word that of its headlines.
     """
-    hits = scorer.with_hits(articles.select("title"), "title")
-    unlisted = F.sort_array(F.array_except("tokens", F.concat("positive", "negative")))
-    headlines = hits.groupBy(
-        unlisted.alias("unlisted"),
-        F.array_size(F.array_distinct("positive")).alias("n_positive"),
-        F.array_size(F.array_distinct("tokens")).alias("n_words"),
-    ).agg(F.count("*").alias("copies"))
-
-    facts = ["headline", "n_positive", "n_words", "copies"]
-    digest = F.unhex(F.sha2(F.array_join("unlisted", " "), 256))
-    members = checkpoint(
-        headlines.withColumn("headline", digest).select(*facts, F.explode("unlisted").alias("word"))
+    distinct_tokens = F.sort_array(F.array_distinct("tokens"))
+    headlines = (
+        scorer.with_hits(articles.select("title"), "title")
+        .groupBy(
+            digest(F.array_join(distinct_tokens, " ")).alias("headline"),
+            F.array_except(distinct_tokens, F.concat("positive", "negative")).alias("unlisted"),
+            F.array_size(F.array_distinct("positive")).alias("n_positive"),
+            F.array_size(distinct_tokens).alias("n_words"),
+        )
+        .agg(F.count("*").alias("copies"))
     )
-    n_headlines = F.sum("copies").alias("n_headlines")
-    values = checkpoint(members.groupBy("word").agg(n_headlines, F.lit(0.5).alias("positivity")))
-    join = WordJoin(values, "n_headlines")
+    membership = headlines.withColumn("word", F.explode("unlisted")).drop("unlisted")
 
-    headline_value = (F.sum("positivity") + F.col("n_positive")) / F.col("n_words")
-    word_value = F.sum(F.col("value") * F.col("copies")) / F.sum("copies")
-    for _ in range(steps):
-        values = checkpoint(
-            join(members, values)
-            .groupBy(*facts)
-            .agg(headline_value.alias("value"), F.collect_list("word").alias("words"))
-            .select("copies", "value", F.explode("words").alias("word"))
-            .groupBy("word")
-            .agg(n_headlines, word_value.alias("positivity"))
-        )
+    n_headlines = F.sum("copies").alias("n_headlines")
+    unlisted_sum = F.sum("positivity").over(Window.partitionBy("headline"))
+    headline_value = (unlisted_sum + F.col("n_positive")) / F.col("n_words")
+    word_value = F.sum(F.col("headline_value") * F.col("copies")) / F.sum("copies")
+    with cached_by(membership, "headline") as members:
+        start = members.groupBy("word").agg(n_headlines, F.lit(0.5).alias("positivity"))
+        values = checkpoint(start)
+        join = WordJoin(values, "n_headlines")
+        for _ in range(steps):
+            values = checkpoint(
+                join(members, values)
+                .withColumn("headline_value", headline_value)
+                .groupBy("word")
+                .agg(n_headlines, word_value.alias("positivity"))
+            )
     return values

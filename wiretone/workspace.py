@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,3 +56,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def cached_by(rows: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
+    """`cached`, arranged so that repeated windows over `key` need neither a shuffle nor a sort."""
+    return cached(rows.repartition(key).sortWithinPartitions(key))
