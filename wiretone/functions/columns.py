@@ -29,6 +29,11 @@ def exact_product(*factors: Column | int) -> Column:
     return reduce(mul, (F.lit(factor).cast("decimal(38,0)") for factor in factors))
 
 
+def to_decimals(value: ColumnOrName, decimals: int) -> Column:
+    """A sort key under which values that agree to this many decimals tie, despite float noise."""
+    return F.rint(as_column(value) * 10**decimals)
+
+
 def digest(text: ColumnOrName) -> Column:
     """A short id for a text of any length, the same in every attempt of a task."""
     return F.unhex(F.sha2(text, 256))

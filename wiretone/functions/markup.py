@@ -8,7 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wiretone.functions.columns import ColumnOrName, as_column
-from wiretone.functions.text import delete_line_breaks, trim_blank, unify_line_ends
+from wiretone.functions.text import (
+    after_first,
+    before_first,
+    delete_line_breaks,
+    trim_blank,
+    unify_line_ends,
+)
 
 RECORD_TAG = "STORY"
 TITLE_TAG = "TITLE"
@@ -33,11 +39,7 @@ def field(markup: ColumnOrName, tag: str) -> Column:
 
     Null if either is absent or the close comes first. An empty field is "", not null.
     """
-    opening = f"<{tag}>"
-    before_close = F.substring_index(markup, closing_tag(tag), 1)
-    start = F.instr(before_close, opening)
-    found = (start > 0) & as_column(markup).contains(closing_tag(tag))
-    return F.when(found, trim_blank(F.substr(before_close, start + len(opening))))
+    return trim_blank(after_first(before_first(markup, closing_tag(tag)), f"<{tag}>"))
 
 
 def is_closed(record: ColumnOrName, record_tag: str = RECORD_TAG) -> Column:
@@ -47,12 +49,13 @@ def is_closed(record: ColumnOrName, record_tag: str = RECORD_TAG) -> Column:
 
 def closed_record(record: ColumnOrName, record_tag: str = RECORD_TAG) -> Column:
     """The record through its first closing tag, with LF line ends; null if it is not closed."""
-    return F.concat(unify_line_ends(_content(record, record_tag)), F.lit(closing_tag(record_tag)))
+    end = closing_tag(record_tag)
+    return F.concat(unify_line_ends(before_first(record, end)), F.lit(end))
 
 
 def closed_field(record: ColumnOrName, tag: str, record_tag: str = RECORD_TAG) -> Column:
     """A field as the article load sees it: inside a closed record, with LF line ends."""
-    return unify_line_ends(field(_content(record, record_tag), tag))
+    return unify_line_ends(field(before_first(record, closing_tag(record_tag)), tag))
 
 
 def one_line_field(record: ColumnOrName, tag: str) -> Column:
@@ -79,8 +82,3 @@ def wire_time(date: ColumnOrName) -> Column:
         second.cast("decimal(4,2)"),
         F.lit("UTC"),
     )
-
-
-def _content(record: ColumnOrName, record_tag: str) -> Column:
-    before_close = F.substring_index(record, closing_tag(record_tag), 1)
-    return F.when(is_closed(record, record_tag), before_close)

@@ -58,6 +58,21 @@ def delete_line_breaks(text: ColumnOrName) -> Column:
     return F.replace(F.replace(latin_only, F.lit("\u2028")), F.lit("\u2029"))
 
 
+def split_at(text: ColumnOrName, marker: str, limit: int = -1) -> Column:
+    """The pieces of the text between the literal `marker`s, `limit` of them at most."""
+    return F.split(text, rf"\Q{marker}\E", limit)
+
+
+def before_first(text: ColumnOrName, marker: str) -> Column:
+    """What precedes the first `marker` in the text; null if there is none."""
+    return F.try_element_at(split_at(text, marker, 2), F.lit(-2))
+
+
+def after_first(text: ColumnOrName, marker: str) -> Column:
+    """What follows the first `marker` in the text; null if there is none."""
+    return F.get(split_at(text, marker, 2), 1)
+
+
 def occurrences(text: ColumnOrName, part: str) -> Column:
     """How often the literal `part` occurs in the text, without overlaps."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(part)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wiretone.functions import markup
 from wiretone.functions.columns import computed_once
 from wiretone.functions.markup import RECORD_TAG
-from wiretone.functions.text import decode_utf8, occurrences, unify_line_ends
+from wiretone.functions.text import decode_utf8, occurrences, split_at, unify_line_ends
 from wiretone.operators.records import ARTICLE_TAGS, headline_column
 
 ACCEPTED = "ok"
@@ -81,4 +81,4 @@ def file_headlines(
 
 
 def _preamble_and_records(record_tag: str) -> Column:
-    return F.split(decode_utf8("raw_bytes"), rf"\Q{markup.record_start(record_tag)}\E")
+    return split_at(decode_utf8("raw_bytes"), markup.record_start(record_tag))

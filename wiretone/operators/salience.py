@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
-from wiretone.functions.columns import exact_product
+from wiretone.functions.columns import exact_product, to_decimals
 from wiretone.functions.dates import day_range, utc_day
 from wiretone.operators.joins import WordJoin, broadcast_if_small
 from wiretone.operators.ordered import top_k
@@ -41,7 +41,8 @@ def keywords(articles: DataFrame, k: int = 5) -> DataFrame:
     weighted = join(term_frequencies(articles, "body", ["article_id"]), rarity).select(
         "article_id", "word", (F.col("freq") * F.col("idf")).alias("weight")
     )
-    best = top_k(weighted, ["article_id"], [F.round("weight", 9).desc(), "word"], k, "word_rank")
+    order = [to_decimals("weight", 9).desc(), "word"]
+    best = top_k(weighted, ["article_id"], order, k, "word_rank")
     return best.select("article_id", "word_rank", "word", "weight")
 
 
@@ -72,7 +73,7 @@ def distinctive_words(
 
     keyness = 2 * (evidence(freq, size) + evidence(freq_elsewhere, size_elsewhere))
     scored = table.select(key, "word", freq, keyness.alias("keyness"))
-    best = top_k(scored, [key], [F.round("keyness", 6).desc(), "word"], k, "word_rank")
+    best = top_k(scored, [key], [to_decimals("keyness", 6).desc(), "word"], k, "word_rank")
     return best.select(key, "word_rank", "word", "freq", "keyness")
 
 

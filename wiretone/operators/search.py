@@ -1,52 +1,54 @@
 """Finding articles by their words: an inverted index, BM25 ranking and phrase matching."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
-from wiretone.functions.columns import computed_once
+from wiretone.functions.columns import computed_once, to_decimals
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.ordered import running_sums, top_k
-from wiretone.operators.words import term_frequencies
-from wiretone.workspace import checkpoint
+from wiretone.operators.words import explode_words, with_tally
+from wiretone.workspace import checkpoint, stage
 
 
-def index_blocks(articles: DataFrame, block_size: int = 1000) -> DataFrame:
+def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int = 16) -> DataFrame:
     """Each word's articles by rising id, in full blocks of `article_ids` and `freqs`.
 
-    The articles of a common word are numbered by many tasks, each over one range of ids.
+    A word's articles are first listed per range of `2 ** range_bits` ids. The lengths of these
+    lists tell where to cut them into blocks, so no task ever sees all articles of a common word.
     """
-    ranged = _with_id_range(articles.select("article_id", "body"))
-    postings = term_frequencies(ranged, "body", ["article_id", "id_range"])
-    numbered = running_sums(
-        postings, ["word"], ["article_id"], {"position": F.lit(1)}, slice_no=F.col("id_range")
+    keys = ["word", "id_range"]
+    occurrences = (
+        explode_words(articles, "body", ["article_id"])
+        .groupBy("word", F.shiftright("article_id", range_bits).alias("id_range"))
+        .agg(F.collect_list("article_id").alias("ids"))
     )
-    block_no = F.ceil(F.col("position") / block_size).alias("block_no")
-    blocks = numbered.groupBy("word", block_no).agg(
-        F.sort_array(F.collect_list(F.struct("article_id", "freq"))).alias("block")
-    )
-    return blocks.select(
-        "word",
-        "block_no",
-        F.col("block.article_id").alias("article_ids"),
-        F.col("block.freq").alias("freqs"),
+    tallies = with_tally(occurrences, F.col("ids"), keys, "article_id")
+    lists = stage(tallies.withColumn("length", F.array_size("tally")), "postings")
+    ends = running_sums(lists.drop("tally"), ["word"], ["id_range"], {"end": F.col("length")})
+
+    before, block_no = F.col("end") - F.col("length"), F.col("block_no")
+    block_nos = F.sequence(F.floor(before / block_size) + 1, F.ceil(F.col("end") / block_size))
+    skipped = F.greatest((block_no - 1) * block_size - before, F.lit(0))
+    room = block_no * block_size - before - skipped
+    piece = F.slice("tally", (skipped + 1).cast("int"), room.cast("int"))
+    return (
+        lists.drop("length")
+        .join(ends, keys)
+        .withColumn("block_no", F.explode(block_nos))
+        .groupBy("word", block_no)
+        .agg(F.flatten(F.sort_array(F.collect_list(piece))).alias("block"))
+        .select(
+            "word",
+            block_no,
+            F.col("block.article_id").alias("article_ids"),
+            F.col("block.freq").alias("freqs"),
+        )
     )
 
 
-def _with_id_range(articles: DataFrame) -> DataFrame:
-    """Add `id_range`, which cuts the ids into ranges of even size, however they are spread."""
-    n_ranges = max(int(articles.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
-    shares = [step / n_ranges for step in range(1, n_ranges)]
-    cuts = articles.approxQuantile("article_id", shares, 0.25 / n_ranges) or [0.0]
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    ranges = Bucketizer(splits=splits, inputCol="article_id", outputCol="id_range")
-    return ranges.transform(articles).withColumn("id_range", F.col("id_range").cast("int"))
-
-
 def rank_articles(
     articles: DataFrame, phrases: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
@@ -79,7 +81,7 @@ def rank_articles(
         .groupBy("phrase_id", "article_id")
         .agg(F.sum(F.col("idf") * (k1 + 1) * freq / (freq + damping)).alias("relevance"))
     )
-    order = [F.round("relevance", 9).desc(), "article_id"]
+    order = [to_decimals("relevance", 9).desc(), "article_id"]
     best = top_k(scores, ["phrase_id"], order, k, "hit_rank")
     return best.select("phrase_id", "hit_rank", "article_id", "relevance")
 

@@ -61,8 +61,8 @@ def count_holders(
     return held.groupBy(*keys, "word").agg(F.count("*").alias(name))
 
 
-def count_within_rows(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, `word` and `freq` for each distinct element of each row's `terms`.
+def with_tally(rows: DataFrame, values: Column, keep: Sequence[str], name: str) -> DataFrame:
+    """The `keep` columns and `tally`: each row's distinct `values` as `name`, with their `freq`.
 
     Each array is sorted and its runs are measured, so unlike a `groupBy` this needs no shuffle.
     """
@@ -73,17 +73,22 @@ def count_within_rows(rows: DataFrame, terms: Column, keep: Sequence[str]) -> Da
 
     def run_ending_at(end: Column, index: Column) -> Column:
         length = (end - F.get(edges, index)).cast("long")
-        return F.struct(F.get(ordered, end - 1).alias("word"), length.alias("freq"))
+        return F.struct(F.get(ordered, end - 1).alias(name), length.alias("freq"))
 
     all_edges = F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_edge)
     runs = F.transform(F.slice(edges, 2, F.array_size(edges)), run_ending_at)
     return (
-        rows.select(*keep, computed_once(_ordered=F.sort_array(terms)))
+        rows.select(*keep, computed_once(_ordered=F.sort_array(values)))
         .select("*", computed_once(_edges=all_edges))
-        .select(*keep, F.inline(runs))
+        .select(*keep, computed_once(tally=runs))
     )
 
 
+def count_within_rows(rows: DataFrame, terms: Column, keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns, `word` and `freq` for each distinct element of each row's `terms`."""
+    return with_tally(rows, terms, keep, "word").select(*keep, F.inline("tally"))
+
+
 def term_frequencies(rows: DataFrame, column: ColumnOrName, keep: Sequence[str]) -> DataFrame:
     """The `keep` columns and the `freq` of each `word` within each row's text."""
     return count_within_rows(rows, text.words(column), keep)

@@ -16,7 +16,7 @@ from wiretone.operators.words import explode_words
 from wiretone.plans.ingest import MISSING_BODY_SCHEMA, store_articles
 from wiretone.plans.words import write_word_report
 from wiretone.sinks.documents import DocumentStore, read_articles, read_sentiment, write_sentiment
-from wiretone.sources.archive import Archive
+from wiretone.sources.archive import Archive, splits_by_size
 from wiretone.workspace import checkpoint, write_and_read
 
 UNDATED = "undated"
@@ -62,7 +62,8 @@ def run_all_jobs(
     headlines = parsed.select("file_name", "news_no", F.col("headline").alias("title"))
     scored = Scorer(lexicon).explain(headlines.where(F.col("title") != ""), "title")
     write_sentiment(scored, sentiment)
-    word_totals = _count_words(archive, f"{output}/words", stop_words)
+    with splits_by_size(spark):
+        word_totals = _count_words(archive, f"{output}/words", stop_words)
 
     one = F.lit(1)
     entries = [

@@ -10,7 +10,7 @@ from wiretone.operators.vocabulary import hapax_words, summarize
 from wiretone.operators.words import compare_counts, count_words
 from wiretone.plans.revisions import ArticleStore
 from wiretone.sinks.tables import KeyedTable
-from wiretone.sources.archive import FileArchive
+from wiretone.sources.archive import FileArchive, splits_by_size
 from wiretone.workspace import checkpoint, write_and_read
 
 
@@ -28,8 +28,8 @@ def analyze_files(
     stop_words: Collection[str] = STOP_WORDS,
 ) -> DataFrame:
     """Count the words of raw files, markup included; write the report and return its summary."""
-    counts = count_words(FileArchive(spark, paths).text(), "text", stop_words=stop_words)
-    return write_word_report(counts, output)
+    with splits_by_size(spark):
+        return write_word_report(FileArchive(spark, paths).word_counts(stop_words), output)
 
 
 class WordCountStore:

@@ -12,6 +12,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def preferred_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """The `defaults`, except where the session has been given a value of its own."""
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's own back afterwards."""

@@ -59,14 +59,18 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> No
 
 
 def export_archive(
-    lines: DataFrame, folder: str, record_tag: str = RECORD_TAG, part_bits: int = 18
+    lines: DataFrame, folder: str, record_tag: str = RECORD_TAG, part_bits: int | None = None
 ) -> None:
     """Write a table of `file_name`, `line_no` and `line_text` as text files for `FileArchive`.
 
     A long file is written by many tasks, in parts of about `2 ** part_bits` lines that give the
     file when concatenated. A part ends between a record's tag name and the space after it, the one
-    place that is a boundary for records and for words alike.
+    place that is a boundary for records and for words alike. By default parts are small enough to
+    keep all cores busy, and at most some two million lines long.
     """
+    if part_bits is None:
+        lines_per_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
+        part_bits = min(max((lines_per_core // 8).bit_length(), 12), 21)
     start = record_start(record_tag)
     boundary = f"{start} "
     lines = lines.withColumn("region", F.shiftright("line_no", part_bits))

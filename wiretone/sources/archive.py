@@ -4,7 +4,8 @@ Either way a file of any size is read by many tasks, and only a single record ha
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,12 +13,24 @@ from pyspark.sql import functions as F
 from wiretone.functions.columns import computed_once
 from wiretone.functions.file_names import archive_file_name, without_part_number
 from wiretone.functions.markup import RECORD_TAG, record_start
-from wiretone.functions.text import decode_utf8, occurrences
+from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.ordered import running_sums
+from wiretone.operators.words import explode_words
+from wiretone.session import preferred_settings, temporary_settings
 from wiretone.workspace import checkpoint, stage
 
 
+def splits_by_size(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, scans share out files by their bytes.
+
+    By default Spark reckons 4 MB for opening a file, which in an archive of many small files and a
+    few large ones gives most of the text to a single task.
+    """
+    settings = preferred_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})
+    return temporary_settings(spark, settings)
+
+
 class Archive(ABC):
     """A set of newswire files whose records start with `<record_tag`."""
 
@@ -79,7 +92,8 @@ class FileArchive(Archive):
             F.concat(F.lit(start), decode_utf8("value")).alias("record"),
         )
         parsed = chunks.select("_path", "_split", "_row", computed_once(**columns))
-        staged = stage(parsed, "records")
+        with splits_by_size(self.spark):
+            staged = stage(parsed, "records")
         splits = broadcast_if_small(checkpoint(self._split_offsets(staged)))
         news_no = (F.col("_row") + F.col("_offset")).alias("news_no")
         return (
@@ -92,6 +106,12 @@ class FileArchive(Archive):
         file_key = F.col("_metadata.file_name").alias("file_key")
         return self._scan(" ").select(file_key, F.col("value").alias("text"))
 
+    def word_counts(self, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
+        """The frequency table of all files. Equal pieces of text are counted, then cleaned once."""
+        pieces = self.text().groupBy("text").count()
+        words = explode_words(pieces, "text", ["count"], stop_words)
+        return words.groupBy("word").agg(F.sum("count").alias("freq"))
+
     def file_name(self, file_key: Column) -> Column:
         return archive_file_name(file_key)
 
@@ -172,7 +192,7 @@ class LineArchive(Archive):
         )
 
         block = F.concat(_join_in_order("line_text", "line_no", "\n"), F.lit("\n"))
-        parts = F.split("block", rf"\Q{separator}\E", 2 if once_per_block else -1)
+        parts = split_at("block", separator, 2 if once_per_block else -1)
         piece_no = F.col("cuts_so_far") - F.col("n_cuts") + F.col("position")
         return (
             by_block.agg(block.alias("block"))

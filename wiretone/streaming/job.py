@@ -6,13 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wiretone.session import temporary_settings
+from wiretone.session import preferred_settings, temporary_settings
 from wiretone.sinks.tables import AppendTable, KeyedTable
 
 # What identifies a message. A repeat carries the `received_at` of the first delivery.
 MESSAGE_KEY = ("message_id", "received_at")
 
-# State that grows with the feed belongs on disk. A session's own choice takes precedence.
+# State that grows with the feed belongs on disk.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,7 +71,7 @@ class StreamJob(ABC):
         )
         if trigger:
             writer = writer.trigger(**trigger)
-        settings = {key: self.spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
+        settings = preferred_settings(self.spark, _STATE_DEFAULTS)
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with temporary_settings(self.spark, settings):
