@@ -10,6 +10,7 @@ from tests.compare import assert_rows, rows_of
 from tests.samples import write_folder
 from wiretone.cli import main, named_jobs
 from wiretone.sinks.documents import DocumentStore, read_articles, read_sentiment
+from wiretone.streaming.sentiment import FileSentiment
 
 
 @pytest.fixture
@@ -38,9 +39,9 @@ def test_ingest_only_appends(spark, run, archive, tmp_path, file_format):
 
 
 def test_a_missing_path_fails_before_anything_is_stored(run, archive, tmp_path):
-    store = tmp_path / "store"
+    store, report = tmp_path / "store", tmp_path / "report"
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
-        run("ingest", archive, tmp_path / "absent", "--store", store, "--report", tmp_path / "report")
+        run("ingest", archive, tmp_path / "absent", "--store", store, "--report", report)
     assert not store.exists()
 
 
@@ -91,6 +92,16 @@ def test_resume_loads_each_file_once(run, archive, tmp_path, capsys):
     assert capsys.readouterr().out == "Loaded 2 files.\nLoaded 0 files.\n"
 
 
+def test_watch_scores_each_landed_file_once(spark, run, word_lists, scorer, tmp_path):
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    for name, text in samples.FILES.items():
+        (landing / name).write_text(text)
+        run("watch", landing, *word_lists, "--store", store)
+    results = FileSentiment(spark, store, scorer).results()
+    assert_rows(results.drop("delivery_id"), samples.SENTIMENT)
+
+
 def test_named_jobs_are_listed_and_run(spark, run, sample_dir, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_jobs())

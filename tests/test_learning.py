@@ -1,4 +1,4 @@
-"""The learned jobs, judged on held-out labels and on planted structure."""
+"""The learned jobs, measured on held-out labels and on planted structure."""
 
 import random
 from collections import Counter, defaultdict
@@ -29,8 +29,8 @@ def accuracy_and_baseline(predictions, answers):
     labelled = [(held, guess, answers[key]) for key, held, guess in predictions if answers[key]]
     training = Counter(answer for held, _, right in labelled if not held for answer in right)
     [(commonest, _)] = training.most_common(1)
-    judged = [(guess in right, commonest in right) for held, guess, right in labelled if held]
-    return tuple(map(fmean, zip(*judged)))
+    outcomes = [(guess in right, commonest in right) for held, guess, right in labelled if held]
+    return tuple(map(fmean, zip(*outcomes)))
 
 
 def purity_gain(groups, answers):
@@ -65,9 +65,8 @@ def test_topic_model_beats_the_commonest_topic_and_reports_it(spark, sample_dir,
 def test_held_out_labels_are_not_learned(table, tmp_path):
     texts = {1: "oil", 2: "wheat", 3: None, 5: "oil", 10: "oil", 15: "oil"}
     articles = table(ARTICLES, *((key, None, text) for key, text in texts.items()))
-    codes = table(
-        SCHEMAS["article_topics"], (1, "fuel"), (2, "grain"), *((key, "leak") for key in (5, 10, 15))
-    )
+    leaks = [(key, "leak") for key in (5, 10, 15)]
+    codes = table(SCHEMAS["article_topics"], (1, "fuel"), (2, "grain"), *leaks)
     result = classifiers.classify_topics(articles, codes, str(tmp_path))
     predicted = {key: guess for key, _, guess in rows_of(result)}
     assert predicted.pop(3) in ("fuel", "grain")
@@ -116,7 +115,7 @@ def test_themes_of_articles_that_share_no_word(table, tmp_path):
 
 
 def test_word_vectors_find_planted_companions(table, lexicon):
-    circles = (["good", "gain", "boom", "rally", "surge"], ["loss", "weak", "slump", "rout", "glut"])
+    circles = ("good gain boom rally surge".split(), "loss weak slump rout glut".split())
     draw = random.Random(3)
     rows = [(key, None, " ".join(draw.sample(circles[key % 2], 3)) + " said") for key in range(80)]
     articles = table(ARTICLES, *rows, (80, None, None), (81, "rare", ""))

@@ -63,7 +63,7 @@ def test_index_blocks_are_full_across_id_ranges(table, many_partitions):
     ids = sorted(random.Random(1).sample(range(-60, 60), 50)) + [2**62]
     articles = table("article_id bigint, body string", *((n, "oil " * (1 + n % 3)) for n in ids))
     blocks = [ids[start : start + 3] for start in range(0, len(ids), 3)]
-    expected = [("oil", no, block, [1 + n % 3 for n in block]) for no, block in enumerate(blocks, 1)]
+    expected = [("oil", no, part, [1 + n % 3 for n in part]) for no, part in enumerate(blocks, 1)]
     assert_rows(index_blocks(articles, block_size=3, range_bits=4), expected)
 
 

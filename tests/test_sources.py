@@ -122,5 +122,5 @@ def test_short_and_missing_word_lists(spark, table, tmp_path):
 
 def test_a_folder_of_small_files_as_one_corpus(spark, tmp_path):
     folder = write_folder(tmp_path / "in", {"a+b c": "one\r\ntwo\rthree", "d": "\n"})
-    expected = [("a+b c", "one\ntwo\nthree\n", 3), ("d", "\n", 1)]
+    expected = [(None, "a+b c", "one\ntwo\nthree\n", 3), (None, "d", "\n", 1)]
     assert_rows(decode_files(read_files(spark, folder)), expected)

@@ -124,7 +124,8 @@ def test_articles_and_word_counts_follow_messages_in_any_order(spark, table, tmp
         ],
     )
     articles = ArticleStore(spark, str(tmp_path / "articles"))
-    articles.create(table(ARTICLES, (1, "x", "t", "oil"), (2, "x", "t", "coal"), (3, "x", " ", None)))
+    start = [(1, "x", "t", "oil"), (2, "x", "t", "coal"), (3, "x", " ", None)]
+    articles.create(table(ARTICLES, *start))
     counts = WordCountStore(spark, str(tmp_path / "counts"), articles)
     counts.create()
     for index in order:

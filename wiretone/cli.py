@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiretone.functions.markup import RECORD_TAG
 from wiretone.functions.text import STOP_WORDS
 from wiretone.operators.lexicon import HEADER_LINES
+from wiretone.operators.scoring import Scorer
 from wiretone.plans.archive import run_all_jobs
 from wiretone.plans.ingest import FILES_PER_INSTALMENT, ResumableLoad, ingest_files
 from wiretone.plans.sentiment import score_files
@@ -29,10 +30,14 @@ from wiretone.queries import (
 from wiretone.session import build_session
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sources.archive import FileArchive
+from wiretone.sources.landing import watch_files
 from wiretone.sources.word_lists import read_lexicon
+from wiretone.streaming.sentiment import FileSentiment
 
 NamedJob = Callable[[SparkSession, str], DataFrame]
 
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")}
+
 _JOB_MODULES = (
     archive,
     feeds,
@@ -65,7 +70,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, job in named_jobs().items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     else:
-        options.run(spark or build_session(f"wiretone {options.command}"), options)
+        session = spark or build_session(f"wiretone {options.command}", dict(options.conf))
+        options.run(session, options)
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -102,8 +108,14 @@ def _sentiment(spark: SparkSession, options: argparse.Namespace) -> None:
 def _all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run ingest, words and sentiment together and account for every record."""
     files = FileArchive(spark, options.paths, options.record_tag)
-    weights = read_lexicon(spark, options.positive, options.negative, options.header_lines)
-    run_all_jobs(spark, files, weights, options.output, options.stop_words).show()
+    run_all_jobs(spark, files, _lexicon(spark, options), options.output, options.stop_words).show()
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Score the headlines of the files that have landed in a folder since the last run."""
+    job = FileSentiment(spark, options.store, Scorer(_lexicon(spark, options)), options.record_tag)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    job.start(watch_files(spark, options.folder), **trigger).awaitTermination()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,39 +127,66 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _lexicon(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_lexicon(spark, options.positive, options.negative, options.header_lines)
+
+
 def _store(options: argparse.Namespace) -> DocumentStore:
     return DocumentStore(options.store, options.format, dict(options.option))
 
 
-def _parser() -> argparse.ArgumentParser:
-    files, tagged, store, report, lists = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    files.add_argument("paths", nargs="+", help="newswire files, folders or globs")
-    tagged.add_argument("--record-tag", default=RECORD_TAG, help="default: %(default)s")
-    store.add_argument("--store", help="the store's path; a connector may need none")
-    store.add_argument("--format", default="parquet", help="parquet, json or a connector's format")
-    store.add_argument("--option", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"))
-    report.add_argument("--output", required=True, help="a new folder for the results")
-    report.add_argument("--stop-words", nargs="*", default=STOP_WORDS, metavar="WORD")
-    lists.add_argument("--positive", required=True, help="the positive word list file")
-    lists.add_argument("--negative", required=True, help="the negative word list file")
-    lists.add_argument("--header-lines", type=int, default=HEADER_LINES, help="default: %(default)s")
+def _add_paths(command: argparse.ArgumentParser) -> None:
+    command.add_argument("paths", nargs="+", help="newswire files, folders or globs")
+
+
+def _add_record_tag(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--record-tag", default=RECORD_TAG, help="default: %(default)s")
+
+
+def _add_store(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--store", help="the store's path; a connector may need none")
+    command.add_argument("--format", default="parquet", help="parquet, json or a connector's name")
+    command.add_argument("--option", **_PAIRS, help="an option of the format")
 
+
+def _add_word_report(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", required=True, help="a new folder for the results")
+    command.add_argument("--stop-words", nargs="*", default=STOP_WORDS, metavar="WORD")
+
+
+def _add_word_lists(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--positive", required=True, help="the positive word list file")
+    command.add_argument("--negative", required=True, help="the negative word list file")
+    command.add_argument("--header-lines", type=int, default=HEADER_LINES, help="lines to skip")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wiretone", description="Newswire analytics on Spark.")
+    parser.add_argument("--conf", **_PAIRS, help="a Spark setting")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        command = commands.add_parser(name, help=run.__doc__, parents=parents)
+    def add(name: str, run: Callable, *argument_groups: Callable) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        for add_group in argument_groups:
+            add_group(command)
         return command
 
-    ingest = add("ingest", _ingest, files, tagged, store)
+    ingest = add("ingest", _ingest, _add_paths, _add_record_tag, _add_store)
     ingest.add_argument("--report", required=True, help="where titles without a body are listed")
-    resume = add("resume", _resume, files, tagged)
+    add("words", _words, _add_paths, _add_word_report)
+    add("sentiment", _sentiment, _add_paths, _add_record_tag, _add_word_lists, _add_store)
+    add("all", _all, _add_paths, _add_record_tag, _add_word_lists, _add_word_report)
+
+    resume = add("resume", _resume, _add_paths, _add_record_tag)
     resume.add_argument("--store", required=True, help="the store's folder")
     resume.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
-    add("words", _words, files, report)
-    add("sentiment", _sentiment, files, tagged, lists, store)
-    add("all", _all, files, tagged, lists, report)
+
+    watch = add("watch", _watch, _add_record_tag, _add_word_lists)
+    watch.add_argument("folder", help="the landing folder")
+    watch.add_argument("--store", required=True, help="the folder for progress and results")
+    watch.add_argument("--every", help='keep running and look this often, such as "1 minute"')
+
     run = add("run", _run)
     run.add_argument("job", choices=named_jobs(), metavar="JOB", help="a name shown by `list`")
     run.add_argument("--tables", required=True, help="the folder of Parquet tables")

@@ -1,5 +1,7 @@
 """The few file system calls the jobs need, through Hadoop so that any Spark path works."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -29,8 +31,15 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def finished_outputs(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the subfolders that Spark has marked as completely written."""
-    file_system, markers = _resolve(spark, f"{path}/*/_SUCCESS")
-    found = file_system.globStatus(markers) or []
-    return sorted(marker.getPath().getParent().getName() for marker in found)
+def finished_outputs(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of the subfolders that Spark has marked as completely written, the last first.
+
+    Marks are looked up only as far as the caller reads.
+    """
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return
+    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    for name in sorted(names, reverse=True):
+        if file_system.exists(location.suffix(f"/{name}/_SUCCESS")):
+            yield name

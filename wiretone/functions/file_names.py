@@ -13,7 +13,7 @@ _ARCHIVE_PART = r"\Afile=(.*)\.part\d{12}\z"
 _DELIVERY = r"\Adelivery=(-?\d+)=(.*)\.bin\z"
 
 
-def name_on_disk(uri_name: ColumnOrName) -> Column:
+def _name_on_disk(uri_name: ColumnOrName) -> Column:
     """A file's real name from Spark's `_metadata.file_name`, which is a piece of a URI."""
     return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
 
@@ -30,7 +30,7 @@ def without_part_number(path: ColumnOrName) -> Column:
 
 def archive_file_name(uri_name: ColumnOrName) -> Column:
     """The name of the archive file that a plain file is, or that an exported part belongs to."""
-    name = name_on_disk(uri_name)
+    name = _name_on_disk(uri_name)
     exported = F.url_decode(F.regexp_extract(name, _ARCHIVE_PART, 1))
     return F.when(name.rlike(_ARCHIVE_PART), exported).otherwise(name)
 
@@ -40,9 +40,12 @@ def delivery_name(delivery_id: ColumnOrName, file_name: ColumnOrName) -> Column:
     return F.format_string("delivery=%d=%s.bin", delivery_id, F.url_encode(file_name))
 
 
-def delivery_columns(name: ColumnOrName) -> list[Column]:
-    """`delivery_id` and `file_name` from a `delivery_name`."""
+def delivery_columns(uri_name: ColumnOrName) -> list[Column]:
+    """`delivery_id` and `file_name` of an exported delivery; null and its name for a plain file."""
+    name = _name_on_disk(uri_name)
+    is_exported = name.rlike(_DELIVERY)
+    delivery_id, encoded = (F.regexp_extract(name, _DELIVERY, group) for group in (1, 2))
     return [
-        F.regexp_extract(name, _DELIVERY, 1).cast("long").alias("delivery_id"),
-        F.url_decode(F.regexp_extract(name, _DELIVERY, 2)).alias("file_name"),
+        F.when(is_exported, delivery_id.cast("long")).alias("delivery_id"),
+        F.when(is_exported, F.url_decode(encoded)).otherwise(name).alias("file_name"),
     ]

@@ -6,7 +6,7 @@ and stop words and single letters stay.
 """
 
 from collections.abc import Collection
-from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits, whitespace
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,25 +21,26 @@ STOP_WORDS = tuple(
     """.split()
 )
 
-# Space and all control characters below it. A text of only these is blank.
-BLANK_CHARACTERS = "".join(map(chr, range(0x21)))
+# Anything but space and the control characters below it. A text without such a character is blank.
+_VISIBLE = r"[^\x00-\x20]"
+_WHITE_SPACE = r" \t\n\x0b\f\r"
 
 # Character classes are spelled out. The JVM matches a plain list with one table lookup, whereas
 # ranges such as a-zA-Z become chained predicates that are up to ten times slower on many cores.
 _NOT_LETTER_OR_SPACE = f"[^{ascii_letters} ]+"
-_NOT_LOWER_OR_WHITE = f"[^{ascii_lowercase}{whitespace}]+"
-_WHITE_RUN = f"[{whitespace}]+"
+_NOT_LOWER_OR_WHITE = f"[^{ascii_lowercase}{_WHITE_SPACE}]+"
+_WHITE_RUN = f"[{_WHITE_SPACE}]+"
 _TICKER = f"&lt;([{ascii_uppercase}{digits}.]+)>"
 
 
 def trim_blank(text: ColumnOrName) -> Column:
     """The text without leading and trailing characters up to U+0020."""
-    return F.btrim(text, F.lit(BLANK_CHARACTERS))
+    return F.regexp_extract(text, f"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0)
 
 
 def is_filled(text: ColumnOrName) -> Column:
     """Whether the text is more than blank; null for null."""
-    return as_column(text).rlike(r"[^\x00-\x20]")
+    return as_column(text).rlike(_VISIBLE)
 
 
 def decode_utf8(raw: ColumnOrName) -> Column:
@@ -54,7 +55,7 @@ def unify_line_ends(text: ColumnOrName) -> Column:
 
 def delete_line_breaks(text: ColumnOrName) -> Column:
     """The text without CR, LF, U+0085, U+2028 and U+2029; nothing takes their place."""
-    latin_only = F.regexp_replace(text, "[\r\n\x85]", "")
+    latin_only = F.regexp_replace(text, r"[\r\n\x85]", "")
     return F.replace(F.replace(latin_only, F.lit("\u2028")), F.lit("\u2029"))
 
 

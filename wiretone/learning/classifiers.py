@@ -22,7 +22,7 @@ MAX_WEIGHTS = 1 << 22
 
 
 def is_held_out() -> Column:
-    """Whether an article's labels serve only to judge the model."""
+    """Whether an article's labels serve only to evaluate the model."""
     return F.col("article_id") % HOLD_OUT_EVERY == 0
 
 

@@ -29,7 +29,7 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_files(files: DataFrame, record_tag: str = RECORD_TAG) -> DataFrame:
+def check_files(files: DataFrame, record_tag: str = RECORD_TAG) -> DataFrame:
     """Add `verdict`, `n_bytes` and `n_records`.
 
     The verdict is the first that applies of `unreadable`, `empty`, `bad_encoding`, `no_records`

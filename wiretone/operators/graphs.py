@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.workspace import checkpoint
+from wiretone.workspace import checkpoint, stage
 
 
 def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -27,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lowest = F.min(F.least(_priority("node", seed), _priority("other", seed)))
         move = checkpoint(links.groupBy("node").agg(lowest["name"].alias("leader")))
         contracted = _rename_end(_rename_end(links, move, "node"), move, "other")
-        links = checkpoint(contracted.where(F.col("node") != F.col("other")).distinct())
+        # A checkpoint would keep the joins' size estimate, which every pass would cube.
+        links = stage(contracted.where(F.col("node") != F.col("other")).distinct(), "links")
         moves.append(move)
 
     roots = moves.pop().withColumnRenamed("leader", "root")

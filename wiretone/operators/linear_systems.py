@@ -2,9 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wiretone.functions.columns import computed_once
 from wiretone.workspace import checkpoint
 
 
@@ -31,6 +32,7 @@ def conjugate_gradient(
         {"solution": zero, "residual": F.col("target"), "direction": zero, "image": zero}
     )
     carried = [F.max(name).alias(name) for name in [*state.columns, "value"] if name != "word"]
+    advanced = _advanced_state()
 
     previous = None
     for _ in range(max_steps):
@@ -48,14 +50,19 @@ def conjugate_gradient(
             curvature -= momentum * progress / previous_stride
         stride = progress / curvature
         previous = progress, stride
-
-        direction = value + momentum * F.col("direction")
-        image = product + momentum * F.col("image")
-        state = state.select(
-            *system.columns,
-            (F.col("solution") + stride * direction).alias("solution"),
-            (residual - stride * image).alias("residual"),
-            direction.alias("direction"),
-            image.alias("image"),
-        )
+        # As data rather than as constants, so that every step runs the same compiled code.
+        factors = computed_once(momentum=F.lit(momentum), stride=F.lit(stride))
+        state = state.select("*", factors).select(*system.columns, *advanced)
     raise ArithmeticError(f"The residual is still above {tolerance} after {max_steps} steps.")
+
+
+def _advanced_state() -> list[Column]:
+    """One step of length `stride` along a new `direction`, whose product with A is `image`."""
+    direction = F.col("value") + F.col("momentum") * F.col("direction")
+    image = F.col("product") + F.col("momentum") * F.col("image")
+    return [
+        (F.col("solution") + F.col("stride") * direction).alias("solution"),
+        (F.col("residual") - F.col("stride") * image).alias("residual"),
+        direction.alias("direction"),
+        image.alias("image"),
+    ]

@@ -7,6 +7,7 @@ from wiretone.functions import text
 from wiretone.functions.columns import exact_product, to_decimals
 from wiretone.functions.dates import day_range, utc_day
 from wiretone.operators.joins import WordJoin, broadcast_if_small
+from wiretone.operators.labels import topic_labels
 from wiretone.operators.ordered import top_k
 from wiretone.operators.words import count_holders, count_words, term_frequencies
 from wiretone.workspace import checkpoint
@@ -23,6 +24,12 @@ def top_words(rows: DataFrame, column: str, key: str, k: int = 20) -> DataFrame:
     )
 
 
+def top_words_by_topic(articles: DataFrame, article_topics: DataFrame, k: int = 20) -> DataFrame:
+    """The `top_words` of each topic. An article counts in full for each of its topics."""
+    labels = broadcast_if_small(checkpoint(topic_labels(article_topics)))
+    return top_words(articles.join(labels, "article_id"), "body", "topic", k)
+
+
 def keywords(articles: DataFrame, k: int = 5) -> DataFrame:
     """The `k` words of each body with the highest TF-IDF `weight`."""
     held = articles.select(F.posexplode(F.array_distinct(text.words("body"))).alias("nth", "word"))

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,23 +21,44 @@ COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 1 << 16
 
 
-def estimate_vocabulary(rows: DataFrame, column: str, sample_words: int = 20_000) -> DataFrame:
+def estimate_vocabulary(rows: DataFrame, column: str, sample_words: int = 1 << 14) -> DataFrame:
     """One row: the exact `word_total`, a `vocabulary_estimate` and a `hapax_estimate`.
 
-    A first pass sizes the vocabulary with HyperLogLog. A second counts, in full, about
-    `sample_words` words picked by their hash; the share of them that occurs once is scaled up.
+    One pass counts only the `sample_words` words with the smallest hashes. How small these hashes
+    are tells the size of the vocabulary, to a standard error of 1 / sqrt(`sample_words`), and the
+    words are a fair sample of it. A vocabulary smaller than the sample is counted exactly.
     """
-    words = explode_words(rows, column)
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg("word", HLL_BITS))
-    word_total, vocabulary = words.agg(F.count("*"), distinct).first()
-
-    one_in = max(vocabulary // sample_words, 1)
-    sample = words.where(F.pmod(F.xxhash64("word"), F.lit(one_in)) == 0).groupBy("word").count()
-    hapax_share = F.coalesce(F.avg((F.col("count") == 1).cast("double")), F.lit(0.0))
-    return sample.agg(
-        F.lit(word_total).cast("long").alias("word_total"),
-        F.lit(vocabulary).cast("long").alias("vocabulary_estimate"),
-        F.rint(hapax_share * vocabulary).cast("long").alias("hapax_estimate"),
+
+    def keep_smallest(batches):
+        hashes, counts, n_words = np.empty(0, np.int64), np.empty(0, np.int64), 0
+        for batch in batches:
+            new = batch["hash"].to_numpy()
+            n_words += len(new)
+            if len(hashes) == sample_words:
+                new = new[new <= hashes[-1]]
+            merged, slots = np.unique(np.concatenate([hashes, new]), return_inverse=True)
+            totals = np.bincount(slots, np.concatenate([counts, np.ones_like(new)]))
+            hashes, counts = merged[:sample_words], totals[:sample_words].astype(np.int64)
+        yield pa.record_batch({"hash": hashes, "count": counts})
+        yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [n_words]})
+
+    # The row with a null hash carries the number of all words, and sorts first.
+    hashed = explode_words(rows, column).select(F.xxhash64("word").alias("hash"))
+    smallest = (
+        hashed.mapInArrow(keep_smallest, "hash bigint, count bigint")
+        .groupBy("hash")
+        .agg(F.sum("count").alias("count"))
+        .orderBy("hash")
+        .limit(sample_words + 1)
+    )
+    is_total, n_sampled = F.col("hash").isNull(), F.count("hash")
+    share_of_hashes = F.max("hash") / 2.0**64 + 0.5
+    scale = F.when(n_sampled < sample_words, 1.0).otherwise(1 / share_of_hashes)
+    n_once = F.count_if(~is_total & (F.col("count") == 1))
+    return smallest.agg(
+        F.coalesce(F.sum(F.when(is_total, F.col("count"))), F.lit(0)).alias("word_total"),
+        F.rint(n_sampled * scale).cast("long").alias("vocabulary_estimate"),
+        F.rint(n_once * scale).cast("long").alias("hapax_estimate"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.markup import RECORD_TAG
-from wiretone.operators.deliveries import ACCEPTED, file_articles, judge_files
+from wiretone.operators.deliveries import ACCEPTED, check_files, file_articles
 from wiretone.operators.ordered import latest, newer_than
 from wiretone.sinks.tables import KeyedTable
 
@@ -14,12 +14,12 @@ _ARTICLES = "articles array<struct<news_no: bigint, title: string, body: string>
 
 
 def sort_deliveries(deliveries: DataFrame, output: str, record_tag: str = RECORD_TAG) -> DataFrame:
-    """Judge each delivery and write it, bytes unchanged, to `shelf=accepted` or `shelf=quarantine`.
+    """Check each delivery and write it, bytes unchanged, to `shelf=accepted` or `shelf=quarantine`.
 
     Returns the table at `output`, which holds both shelves.
     """
     shelf = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantine")
-    judged = judge_files(deliveries, record_tag).withColumn("shelf", shelf)
+    judged = check_files(deliveries, record_tag).withColumn("shelf", shelf)
     judged.write.partitionBy("shelf").parquet(output)
     return deliveries.sparkSession.read.schema(judged.schema).parquet(output)
 

@@ -67,8 +67,9 @@ class ResumableLoad:
         return len(names)
 
     def load_all(self, archive: FileArchive, max_files: int = FILES_PER_INSTALMENT) -> int:
-        """Load instalments until one finds no file left, and return the number of files loaded."""
-        total = 0
-        while loaded := self.load_next(archive, max_files):
+        """Load all files that are not finished yet, `max_files` at a time; return their number."""
+        total = loaded = self.load_next(archive, max_files)
+        while loaded == max_files > 0:
+            loaded = self.load_next(archive, max_files)
             total += loaded
         return total

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import STOP_WORDS
+from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.vocabulary import hapax_words, summarize
 from wiretone.operators.words import compare_counts, count_words
 from wiretone.plans.revisions import ArticleStore
@@ -55,7 +56,7 @@ class WordCountStore:
     def refresh(self) -> DataFrame:
         """Catch up with the articles; return `old_freq` and `new_freq` of the changed words."""
         counted, current = self._table.version(), self._articles.version()
-        changed = self._articles.changed_ids(counted, current)
+        changed = broadcast_if_small(self._articles.changed_ids(counted, current))
         before, after = (
             self._articles.read(version)
             .join(changed, "article_id", "left_semi")

@@ -86,14 +86,18 @@ RESUME_INGEST_SQL = f"SELECT * FROM {sql.ARCHIVE_ARTICLES}"
 
 
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load part of the archive, stop, and let a new run finish from the stored state alone."""
+    """Load the archive in runs that know of each other only through the store.
+
+    The first run stops halfway, the second finishes, and the third finds nothing left to do.
+    """
     archive = FileArchive(spark, inputs.archive_folder(spark, data_dir))
     store = scratch_path(spark, "resumable")
     first_files = min(archive.file_names().count() // 2, FILES_PER_INSTALMENT)
     ResumableLoad(spark, store).load_next(archive, first_files)
-    restarted = ResumableLoad(spark, store)
-    restarted.load_all(archive)
-    return restarted.articles()
+    ResumableLoad(spark, store).load_all(archive)
+    last_run = ResumableLoad(spark, store)
+    last_run.load_all(archive)
+    return last_run.articles()
 
 
 APPEND_ARTICLES_SQL = f"""

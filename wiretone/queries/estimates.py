@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.operators import sketches
 from wiretone.queries import inputs
-from wiretone.workspace import checkpoint, scratch_path, write_and_read
+from wiretone.workspace import scratch_path, write_and_read
 
 
 def approx_word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the raw archive's distinct and once-only words without its frequency table."""
-    text = checkpoint(inputs.archive(spark, data_dir).text().select("text"))
-    return sketches.estimate_vocabulary(text, "text")
+    return sketches.estimate_vocabulary(inputs.archive(spark, data_dir).text(), "text")
 
 
 def approx_rolling_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

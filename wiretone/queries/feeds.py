@@ -23,7 +23,7 @@ def scan_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each delivery, and shelve the accepted ones apart from those that fail."""
+    """Check each delivery, and shelve the accepted ones apart from those that fail."""
     deliveries = read_table(spark, data_dir, "landed_files")
     shelved = sort_deliveries(deliveries, scratch_path(spark, "shelves"))
     return shelved.select("delivery_id", "file_name", "verdict", "n_bytes", "n_records")

@@ -90,7 +90,7 @@ def stream_file_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the headlines of each delivered file as it lands."""
     scorer = inputs.scorer(spark, data_dir)
     job = sentiment.FileSentiment(spark, scratch_path(spark, "stream"), scorer)
-    return replay(job, read_table(spark, data_dir, "landed_files"), "landed_at")
+    return replay(job, read_table(spark, data_dir, "landed_files"), "landed_at").drop("file_name")
 
 
 STREAM_POLARITY_WINDOWS_SQL = f"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.operators import cooccurrence, salience, word_graphs
-from wiretone.operators.labels import topic_labels
 from wiretone.queries import inputs, sql
 from wiretone.sources.tables import read_table
 
@@ -21,9 +20,8 @@ QUALIFY word_rank <= 20
 
 def top_words_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the twenty most frequent words of each topic."""
-    labels = topic_labels(read_table(spark, data_dir, "article_topics"))
-    labelled = inputs.articles(spark, data_dir).join(labels, "article_id")
-    return salience.top_words(labelled, "body", "topic")
+    topics = read_table(spark, data_dir, "article_topics")
+    return salience.top_words_by_topic(inputs.articles(spark, data_dir), topics)
 
 
 ARTICLE_KEYWORDS_SQL = f"""

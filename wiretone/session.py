@@ -1,4 +1,4 @@
-"""Session set-up for the command line. Library functions accept any session."""
+"""Sessions and their settings. The library itself works with any session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -7,9 +7,10 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session in UTC. The master and the sizing come from the launcher or from `settings`."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    """A session in UTC without the web UI, unless `settings` say otherwise."""
+    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
 
 
 def preferred_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -6,7 +6,8 @@ which makes a repeated stream batch harmless. A table takes one writer at a time
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wiretone import folders
+from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.ordered import latest
 
 NO_VERSION = -1
@@ -37,14 +39,13 @@ class _VersionedTable:
 
     def version(self) -> int:
         """The newest finished version, or `NO_VERSION` before the first write."""
-        return max((output.version for output in self._outputs()), default=NO_VERSION)
+        return next((output.version for output in self._newest_first()), NO_VERSION)
 
-    def _outputs(self) -> list[_Output]:
-        outputs = []
+    def _newest_first(self) -> Iterator[_Output]:
+        """The finished writes. A snapshot comes before the changes of the same version."""
         for name in folders.finished_outputs(self.spark, self.path):
             version, kind, _ = name.split("-")
-            outputs.append(_Output(int(version), kind, f"{self.path}/{name}"))
-        return outputs
+            yield _Output(int(version), kind, f"{self.path}/{name}")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -67,7 +68,7 @@ class AppendTable(_VersionedTable):
 
     def read(self) -> DataFrame:
         """All rows of all finished batches."""
-        return self._load(self._outputs(), self.schema)
+        return self._load(list(self._newest_first()), self.schema)
 
 
 class KeyedTable(_VersionedTable):
@@ -120,21 +121,26 @@ class KeyedTable(_VersionedTable):
         if not later:
             return rows
         changes = self._load(later, self._change_schema)
+        last_changes = latest(changes, self.keys, ["_version"]) if len(later) > 1 else changes
+        current = last_changes.where(~F.col("_deleted")).select(*self.columns)
+        if not snapshot:
+            return current
         touched = changes.select(*(F.col(key).alias(f"_{key}") for key in self.keys))
         same_key = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self.keys]
-        if len(later) > 1:
-            changes = latest(changes, self.keys, ["_version"])
-        current = changes.where(~F.col("_deleted")).select(*self.columns)
-        return rows.join(touched, same_key, "left_anti").unionByName(current)
+        return rows.join(broadcast_if_small(touched), same_key, "left_anti").unionByName(current)
 
     def changed_keys(self, after: int, through: int) -> DataFrame:
         """The keys that the merges between two versions touched, possibly with repeats."""
-        merges = [o for o in self._outputs() if o.kind == _CHANGES and after < o.version <= through]
+        since = takewhile(lambda output: output.version > after, self._newest_first())
+        merges = [merge for merge in since if merge.kind == _CHANGES and merge.version <= through]
         return self._load(merges, self._change_schema).select(*self.keys)
 
     def _layers(self, version: int | None) -> tuple[list[_Output], list[_Output]]:
         """The last snapshot up to a version, if there is one, and the changes made since."""
-        outputs = [o for o in self._outputs() if version is None or o.version <= version]
-        snapshot = [output for output in outputs if output.kind == _SNAPSHOT][-1:]
-        start = snapshot[0].version if snapshot else NO_VERSION
-        return snapshot, [output for output in outputs if output.version > start]
+        changes = []
+        for output in self._newest_first():
+            if version is None or output.version <= version:
+                if output.kind == _SNAPSHOT:
+                    return [output], changes
+                changes.append(output)
+        return [], changes

@@ -184,7 +184,7 @@ class LineArchive(Archive):
         else:
             n_cuts = F.sum(occurrences("line_text", separator))
         cuts = running_sums(
-            by_block.agg(n_cuts.alias("n_cuts")),
+            checkpoint(by_block.agg(n_cuts.alias("n_cuts"))),
             keys=["file_name"],
             order=["block_no"],
             sums={"cuts_so_far": F.col("n_cuts")},

@@ -1,11 +1,11 @@
-"""Small delivered files, one row per file."""
+"""Small delivered files as rows of `delivery_id`, `file_name` and `raw_bytes`."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.file_names import delivery_columns, name_on_disk
+from wiretone.functions.file_names import delivery_columns
 
 # Spark's file sources pass over empty files, and a failed transfer leaves none, so a landing
 # folder lists both kinds of delivery in this side table.
@@ -13,17 +13,27 @@ CONTENTLESS_TABLE = "contentless"
 CONTENTLESS_SCHEMA = "delivery_id bigint, file_name string, raw_bytes binary"
 FILES_FOLDER = "files"
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """`file_name` and `raw_bytes` of every non-empty file. For large files use `FileArchive`."""
-    files = spark.read.format("binaryFile").load(paths if isinstance(paths, str) else list(paths))
-    return files.select(
-        name_on_disk("_metadata.file_name").alias("file_name"), F.col("content").alias("raw_bytes")
-    )
+    """One row for every non-empty file. For large files use `FileArchive`."""
+    paths = paths if isinstance(paths, str) else list(paths)
+    return _as_deliveries(spark.read.format("binaryFile").load(paths))
+
+
+def watch_files(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
+    """The files dropped into a folder as a stream. A file must be complete when it appears."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _as_deliveries(reader.option("maxFilesPerTrigger", batch_files).load(folder))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """`delivery_id`, `file_name` and `raw_bytes` of what `export_deliveries` put in a folder."""
-    files = read_files(spark, f"{folder}/{FILES_FOLDER}")
+    """All deliveries that `export_deliveries` put in a folder, also the empty and failed ones."""
     contentless = spark.read.schema(CONTENTLESS_SCHEMA).parquet(f"{folder}/{CONTENTLESS_TABLE}")
-    return files.select(*delivery_columns("file_name"), "raw_bytes").unionByName(contentless)
+    return read_files(spark, f"{folder}/{FILES_FOLDER}").unionByName(contentless)
+
+
+def _as_deliveries(files: DataFrame) -> DataFrame:
+    raw_bytes = F.col("content").alias("raw_bytes")
+    return files.select(*delivery_columns("_metadata.file_name"), raw_bytes)

@@ -15,11 +15,11 @@ from wiretone.workspace import cached
 
 
 class FileSentiment(StreamJob):
-    """Scores the headlines of each delivery (`delivery_id`, `raw_bytes`) as it lands."""
+    """Scores the headlines of each file as it lands, such as those from `watch_files`."""
 
     schema = (
-        "delivery_id bigint, news_no bigint, title string, matched string, score bigint, "
-        "polarity string"
+        "delivery_id bigint, file_name string, news_no bigint, title string, matched string, "
+        "score bigint, polarity string"
     )
 
     def __init__(
@@ -30,7 +30,7 @@ class FileSentiment(StreamJob):
         self._record_tag = record_tag
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return file_headlines(stream, ["delivery_id"], self._record_tag)
+        return file_headlines(stream, ["delivery_id", "file_name"], self._record_tag)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(self._scorer.explain(batch, "title"), batch_id)
