@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
+from wiretone.functions.columns import digest
 from wiretone.functions.tone import NEGATIVE, POSITIVE
 from wiretone.operators.joins import WordJoin
 from wiretone.operators.labels import valid_ratings
@@ -11,6 +12,9 @@ from wiretone.operators.linear_systems import conjugate_gradient
 from wiretone.operators.words import count_within_rows
 from wiretone.workspace import cached_by, checkpoint
 
+# Scaling by part of the diagonal converges sooner than by all of it when words go together often.
+_DIAGONAL_SHARE = 0.2
+
 
 def learn_word_weights(
     articles: DataFrame,
@@ -25,30 +29,38 @@ def learn_word_weights(
     minimise the squared errors plus `penalty` times their own squares, each to within `max_error`.
     They stay a table throughout, so the vocabulary can be of any size.
     """
-    rating, freq, value = F.col("rating"), F.col("freq"), F.col("value")
-    rated = articles.join(valid_ratings(ratings), "article_id").withColumn(
-        "tone", F.when(rating == POSITIVE, 1.0).when(rating == NEGATIVE, -1.0).otherwise(0.0)
-    )
-    counts = count_within_rows(rated, text.tone_tokens("title"), ["article_id", "tone"])
-
-    with cached_by(counts, "article_id") as bags:
+    freq, copies, value = F.col("freq"), F.col("copies"), F.col("value")
+    with cached_by(_rated_bags(articles, ratings), "headline") as bags:
         system = checkpoint(
             bags.groupBy("word")
             .agg(
-                F.count("*").alias("n_headlines"),
-                F.sum(freq * F.col("tone")).alias("target"),
-                (F.sum(freq * freq) + penalty).alias("scale"),
+                F.sum(copies).alias("n_headlines"),
+                F.sum(freq * F.col("tone_sum")).alias("target"),
+                (_DIAGONAL_SHARE * F.sum(freq * freq) + penalty).alias("scale"),
             )
             .where(F.col("n_headlines") >= min_headlines)
         )
         join = WordJoin(system, "n_headlines")
-        prediction = F.sum(freq * value).over(Window.partitionBy("article_id"))
+        prediction = F.sum(freq * value).over(Window.partitionBy("headline"))
 
         def multiply(vector: DataFrame) -> DataFrame:
             own = vector.select("word", (penalty * value).alias("product"))
             weighted = join(bags, vector.select("word", "n_headlines", value))
-            return own.union(weighted.select("word", freq * prediction))
+            return own.union(weighted.select("word", copies * freq * prediction))
 
         # No eigenvalue of the normal equations is below the penalty, so this bounds the error.
         solved = conjugate_gradient(system, multiply, tolerance=penalty * max_error)
     return solved.select("word", "n_headlines", F.col("solution").alias("weight"))
+
+
+def _rated_bags(articles: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The words of each distinct rated `headline`, with its `copies` and their ratings' sum."""
+    rating = F.col("rating")
+    tone = F.when(rating == POSITIVE, 1.0).when(rating == NEGATIVE, -1.0).otherwise(0.0)
+    headlines = (
+        articles.join(valid_ratings(ratings), "article_id")
+        .groupBy(text.tone_tokens("title").alias("tokens"))
+        .agg(F.count("*").alias("copies"), F.sum(tone).alias("tone_sum"))
+        .withColumn("headline", digest(F.array_join("tokens", " ")))
+    )
+    return count_within_rows(headlines, F.col("tokens"), ["headline", "copies", "tone_sum"])

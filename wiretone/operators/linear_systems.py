@@ -17,9 +17,9 @@ def conjugate_gradient(
 ) -> DataFrame:
     """Solve A x = b for a symmetric positive definite A, and add x to `system` as `solution`.
 
-    `system` has one row per `word`, with b as `target`, a positive `scale` close to A's diagonal,
-    and any other numbers. `multiply` gets those rows with a vector in `value`, and returns rows of
-    `word` and `product` that add up to A times that vector.
+    `system` has one row per `word`, with b as `target`, a positive `scale` that follows A's
+    diagonal, and any other numbers. `multiply` gets those rows with a vector in `value`, and
+    returns rows of `word` and `product` that add up to A times that vector.
 
     The iteration ends when the residual's Euclidean norm is within `tolerance`, and raises an error
     if that takes more than `max_steps`. It is the form of Chronopoulos and Gear (1989), which needs

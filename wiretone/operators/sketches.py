@@ -20,6 +20,9 @@ HLL_BITS = 14
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 1 << 16
 
+# The tasks' frequent-items sketches are merged in this many groups first, not all in one place.
+_MERGERS = 256
+
 
 def estimate_vocabulary(rows: DataFrame, column: str, sample_words: int = 1 << 14) -> DataFrame:
     """One row: the exact `word_total`, a `vocabulary_estimate` and a `hapax_estimate`.
@@ -98,10 +101,15 @@ def frequent_words(
     # The sketch's error is at most 3.5 / (table size) of the total.
     n_tracked = math.ceil(3.5 / error_share)
     n_reported = min(math.ceil(1 / (min_share - 2 * error_share)), n_tracked)
-    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(n_reported), F.lit(n_tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(n_tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(n_reported))
     return (
         explode_words(rows, column)
-        .agg(leaders.alias("leaders"), F.count("*").alias("word_total"))
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_words"))
+        .agg(leaders.alias("leaders"), F.sum("n_words").alias("word_total"))
         .select(F.inline("leaders").alias("word", "freq_estimate"), "word_total")
         .where(F.col("freq_estimate") >= (min_share - error_share) * F.col("word_total"))
     )

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CACHED_ROWS_PER_PARTITION = 10_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -59,5 +61,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def cached_by(rows: DataFrame, key: str) -> AbstractContextManager[DataFrame]:
-    """`cached`, arranged so that repeated windows over `key` need neither a shuffle nor a sort."""
-    return cached(rows.repartition(key).sortWithinPartitions(key))
+    """`cached`, arranged so that repeated windows, joins and groups by `key` need no shuffle."""
+    saved = checkpoint(rows)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(cores, saved.count() // _CACHED_ROWS_PER_PARTITION)
+    return cached(saved.repartition(n_partitions, key).sortWithinPartitions(key))
