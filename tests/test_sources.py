@@ -11,6 +11,7 @@ from tests import samples
 from tests.compare import assert_rows, rows_of
 from tests.odd_rows import OddRows
 from tests.samples import story, write_folder
+from wiretone.functions.markup import Tags
 from wiretone.operators import records
 from wiretone.operators.deliveries import decode_files
 from wiretone.operators.words import count_words
@@ -91,9 +92,10 @@ def test_records_are_framed_by_tags(spark, tmp_path):
 
 def test_other_tags_encodings_and_compression(spark, tmp_path):
     # The damaged bytes are made up for the test.
-    content = b"\xef\xbb\xbf<ITEM><TITLE>broken</ITEM><ITEM><TITLE>caf\xe9</TITLE></ITEM>"
+    content = b"\xef\xbb\xbf<ITEM><HEAD>broken</ITEM><ITEM><HEAD>caf\xe9</HEAD></ITEM>"
     folder = write_folder(tmp_path / "in", {"a": content, "b.gz": gzip.compress(content)})
-    archive = FileArchive(spark, [f"{folder}/a", f"{folder}/*.gz", f"{folder}/a"], "ITEM")
+    paths = [f"{folder}/a", f"{folder}/*.gz", f"{folder}/a"]
+    archive = FileArchive(spark, paths, Tags(record="ITEM", title="HEAD"))
     title = "caf\N{REPLACEMENT CHARACTER}"
     assert_rows(records.archive_headlines(archive), [("a", 2, title), ("b.gz", 2, title)])
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wiretone.functions.markup import RECORD_TAG
+from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.functions.text import STOP_WORDS
 from wiretone.operators.lexicon import HEADER_LINES
 from wiretone.operators.scoring import Scorer
@@ -77,12 +77,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the complete articles of newswire files to a store."""
     report = DocumentStore(options.report)
-    ingest_files(spark, options.paths, _store(options), report, options.record_tag)
+    ingest_files(spark, options.paths, _store(options), report, _tags(options))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that a store does not have yet."""
-    files = FileArchive(spark, options.paths, options.record_tag)
+    files = FileArchive(spark, options.paths, _tags(options))
     loaded = ResumableLoad(spark, options.store).load_all(files, options.files_per_instalment)
     print(f"Loaded {loaded} files.")
 
@@ -101,19 +101,19 @@ def _sentiment(spark: SparkSession, options: argparse.Namespace) -> None:
         options.negative,
         _store(options),
         options.header_lines,
-        options.record_tag,
+        _tags(options),
     )
 
 
 def _all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run ingest, words and sentiment together and account for every record."""
-    files = FileArchive(spark, options.paths, options.record_tag)
+    files = FileArchive(spark, options.paths, _tags(options))
     run_all_jobs(spark, files, _lexicon(spark, options), options.output, options.stop_words).show()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the headlines of the files that have landed in a folder since the last run."""
-    job = FileSentiment(spark, options.store, Scorer(_lexicon(spark, options)), options.record_tag)
+    job = FileSentiment(spark, options.store, Scorer(_lexicon(spark, options)), _tags(options))
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(watch_files(spark, options.folder), **trigger).awaitTermination()
 
@@ -127,6 +127,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show()
 
 
+def _tags(options: argparse.Namespace) -> Tags:
+    return Tags(options.record_tag, options.title_tag, options.body_tag)
+
+
 def _lexicon(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_lexicon(spark, options.positive, options.negative, options.header_lines)
 
@@ -139,8 +143,9 @@ def _add_paths(command: argparse.ArgumentParser) -> None:
     command.add_argument("paths", nargs="+", help="newswire files, folders or globs")
 
 
-def _add_record_tag(command: argparse.ArgumentParser) -> None:
-    command.add_argument("--record-tag", default=RECORD_TAG, help="default: %(default)s")
+def _add_tags(command: argparse.ArgumentParser) -> None:
+    for name, default in DEFAULT_TAGS._asdict().items():
+        command.add_argument(f"--{name}-tag", default=default, help="default: %(default)s")
 
 
 def _add_store(command: argparse.ArgumentParser) -> None:
@@ -172,17 +177,17 @@ def _parser() -> argparse.ArgumentParser:
             add_group(command)
         return command
 
-    ingest = add("ingest", _ingest, _add_paths, _add_record_tag, _add_store)
+    ingest = add("ingest", _ingest, _add_paths, _add_tags, _add_store)
     ingest.add_argument("--report", required=True, help="where titles without a body are listed")
     add("words", _words, _add_paths, _add_word_report)
-    add("sentiment", _sentiment, _add_paths, _add_record_tag, _add_word_lists, _add_store)
-    add("all", _all, _add_paths, _add_record_tag, _add_word_lists, _add_word_report)
+    add("sentiment", _sentiment, _add_paths, _add_tags, _add_word_lists, _add_store)
+    add("all", _all, _add_paths, _add_tags, _add_word_lists, _add_word_report)
 
-    resume = add("resume", _resume, _add_paths, _add_record_tag)
+    resume = add("resume", _resume, _add_paths, _add_tags)
     resume.add_argument("--store", required=True, help="the store's folder")
     resume.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
 
-    watch = add("watch", _watch, _add_record_tag, _add_word_lists)
+    watch = add("watch", _watch, _add_tags, _add_word_lists)
     watch.add_argument("folder", help="the landing folder")
     watch.add_argument("--store", required=True, help="the folder for progress and results")
     watch.add_argument("--every", help='keep running and look this often, such as "1 minute"')

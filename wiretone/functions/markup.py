@@ -4,6 +4,8 @@ The markup is not XML: tags are literal and case-sensitive, entities stay as wri
 record gives nulls instead of an error.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,17 @@ MONTHS = tuple("JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split())
 _WIRE_TIME = rf"\A\d\d?-(?:{'|'.join(MONTHS)})-(?!0000)\d{{4}} \d\d:\d\d:[0-5]\d\.\d\d"
 
 
+class Tags(NamedTuple):
+    """The tag names that a newswire uses for a record, its headline and its text."""
+
+    record: str = RECORD_TAG
+    title: str = TITLE_TAG
+    body: str = BODY_TAG
+
+
+DEFAULT_TAGS = Tags()
+
+
 def record_start(record_tag: str) -> str:
     """The text that starts a record. Attributes may follow it."""
     return f"<{record_tag}"
@@ -42,18 +55,18 @@ def field(markup: ColumnOrName, tag: str) -> Column:
     return trim_blank(after_first(before_first(markup, closing_tag(tag)), f"<{tag}>"))
 
 
-def is_closed(record: ColumnOrName, record_tag: str = RECORD_TAG) -> Column:
+def is_closed(record: ColumnOrName, record_tag: str) -> Column:
     """Whether a record, taken up to the start of the next one, has its closing tag."""
     return as_column(record).contains(closing_tag(record_tag))
 
 
-def closed_record(record: ColumnOrName, record_tag: str = RECORD_TAG) -> Column:
+def closed_record(record: ColumnOrName, record_tag: str) -> Column:
     """The record through its first closing tag, with LF line ends; null if it is not closed."""
     end = closing_tag(record_tag)
     return F.concat(unify_line_ends(before_first(record, end)), F.lit(end))
 
 
-def closed_field(record: ColumnOrName, tag: str, record_tag: str = RECORD_TAG) -> Column:
+def closed_field(record: ColumnOrName, tag: str, record_tag: str) -> Column:
     """A field as the article load sees it: inside a closed record, with LF line ends."""
     return unify_line_ends(field(before_first(record, closing_tag(record_tag)), tag))
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wiretone.functions import markup
 from wiretone.functions.columns import computed_once
-from wiretone.functions.markup import RECORD_TAG
+from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.functions.text import decode_utf8, occurrences, split_at, unify_line_ends
-from wiretone.operators.records import ARTICLE_TAGS, headline_column
+from wiretone.operators.records import article_columns, headline_column
 
 ACCEPTED = "ok"
 
@@ -29,13 +29,13 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
 
 
-def check_files(files: DataFrame, record_tag: str = RECORD_TAG) -> DataFrame:
+def check_files(files: DataFrame, tags: Tags = DEFAULT_TAGS) -> DataFrame:
     """Add `verdict`, `n_bytes` and `n_records`.
 
     The verdict is the first that applies of `unreadable`, `empty`, `bad_encoding`, `no_records`
     and `truncated` (the last record is not closed), or else `ok`.
     """
-    start = markup.record_start(record_tag)
+    start = markup.record_start(tags.record)
     raw, text = F.col("raw_bytes"), F.col("_text")
     n_bytes = F.octet_length(raw).cast("long")
     verdict = (
@@ -43,42 +43,37 @@ def check_files(files: DataFrame, record_tag: str = RECORD_TAG) -> DataFrame:
         .when(n_bytes == 0, "empty")
         .when(~F.is_valid_utf8(raw.cast("string")), "bad_encoding")
         .when(~text.contains(start), "no_records")
-        .when(~markup.is_closed(F.substring_index(text, start, -1), record_tag), "truncated")
+        .when(~markup.is_closed(F.substring_index(text, start, -1), tags.record), "truncated")
         .otherwise(ACCEPTED)
     )
     findings = {"verdict": verdict, "n_bytes": n_bytes, "n_records": occurrences(text, start)}
     return files.withColumn("_text", decode_utf8(raw)).withColumns(findings).drop("_text")
 
 
-def file_articles(record_tag: str = RECORD_TAG) -> Column:
+def file_articles(tags: Tags = DEFAULT_TAGS) -> Column:
     """The complete articles in `raw_bytes`, as an array of `news_no`, `title` and `body`."""
 
     def parse(record: Column, position: Column) -> Column:
-        fields = (
-            markup.closed_field(record, tag, record_tag).alias(name)
-            for name, tag in ARTICLE_TAGS.items()
-        )
+        fields = (value.alias(name) for name, value in article_columns(tags, record).items())
         return F.struct(position.cast("long").alias("news_no"), *fields)
 
     def is_article(parsed: Column) -> Column:
         return (parsed["news_no"] > 0) & parsed["title"].isNotNull() & parsed["body"].isNotNull()
 
-    return F.filter(F.transform(_preamble_and_records(record_tag), parse), is_article)
+    return F.filter(F.transform(_preamble_and_records(tags), parse), is_article)
 
 
-def file_headlines(
-    files: DataFrame, keep: Sequence[str], record_tag: str = RECORD_TAG
-) -> DataFrame:
+def file_headlines(files: DataFrame, keep: Sequence[str], tags: Tags = DEFAULT_TAGS) -> DataFrame:
     """The `keep` columns, `news_no` and `title` for each record with a filled title."""
     records = files.select(
-        *keep, F.posexplode(_preamble_and_records(record_tag)).alias("news_no", "record")
+        *keep, F.posexplode(_preamble_and_records(tags)).alias("news_no", "record")
     )
     return (
         records.where(F.col("news_no") > 0)
-        .select(*keep, F.col("news_no").cast("long"), computed_once(title=headline_column()))
+        .select(*keep, F.col("news_no").cast("long"), computed_once(title=headline_column(tags)))
         .where(F.col("title") != "")
     )
 
 
-def _preamble_and_records(record_tag: str) -> Column:
-    return split_at(decode_utf8("raw_bytes"), markup.record_start(record_tag))
+def _preamble_and_records(tags: Tags) -> Column:
+    return split_at(decode_utf8("raw_bytes"), markup.record_start(tags.record))

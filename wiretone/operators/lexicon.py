@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions.text import is_matchable
+from wiretone.operators.ordered import top_k
 
 POSITIVE_LIST = "positive"
 NEGATIVE_LIST = "negative"
@@ -21,13 +22,12 @@ REMOVE = "remove"
 
 def list_entries(lines: DataFrame, header_lines: int = HEADER_LINES) -> DataFrame:
     """`list_name`, `line_no` and `entry` for the lines below each list's header."""
-    position = F.row_number().over(Window.partitionBy("list_name").orderBy("line_no"))
-    return (
-        lines.where(F.col("list_name").isin(*LIST_NAMES))
-        .withColumn("position", position)
-        .where(F.col("position") > header_lines)
-        .select("list_name", "line_no", F.col("line_text").alias("entry"))
-    )
+    listed = lines.where(F.col("list_name").isin(*LIST_NAMES))
+    place = ["list_name", "line_no"]
+    # No more than `header_lines` rows for each of the two lists.
+    headers = top_k(listed.select(*place), ["list_name"], ["line_no"], header_lines, "position")
+    entries = listed.join(F.broadcast(headers), place, "left_anti")
+    return entries.select(*place, F.col("line_text").alias("entry"))
 
 
 def weigh_entries(entries: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions import markup
-from wiretone.functions.columns import computed_once
-from wiretone.functions.markup import BODY_TAG, RECORD_TAG, TITLE_TAG
+from wiretone.functions.columns import ColumnOrName, computed_once
+from wiretone.functions.markup import BODY_TAG, TITLE_TAG, Tags
 from wiretone.functions.text import delete_line_breaks, occurrences
 from wiretone.sources.archive import Archive
 
@@ -42,26 +42,29 @@ def lacks_body() -> Column:
     return F.col("title").isNotNull() & F.col("body").isNull()
 
 
-def extract_headlines(rows: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
+def extract_headlines(
+    rows: DataFrame, column: str, keep: Sequence[str], title_tag: str = TITLE_TAG
+) -> DataFrame:
     """The `keep` columns and the trimmed `title`, for markup whose title is present and filled."""
-    return extract_fields(rows, column, keep, {"title": TITLE_TAG}).where(F.col("title") != "")
+    return extract_fields(rows, column, keep, {"title": title_tag}).where(F.col("title") != "")
 
 
-def article_columns(record_tag: str = RECORD_TAG) -> dict[str, Column]:
-    """`title` and `body` of a raw `record`. Both are null if the record is not closed."""
+def article_columns(tags: Tags, record: ColumnOrName = "record") -> dict[str, Column]:
+    """`title` and `body` of a raw record. Both are null if the record is not closed."""
     return {
-        name: markup.closed_field("record", tag, record_tag) for name, tag in ARTICLE_TAGS.items()
+        "title": markup.closed_field(record, tags.title, tags.record),
+        "body": markup.closed_field(record, tags.body, tags.record),
     }
 
 
-def headline_column() -> Column:
+def headline_column(tags: Tags) -> Column:
     """The title of a raw `record`, closed or not, with line breaks deleted."""
-    return markup.one_line_field("record", TITLE_TAG)
+    return markup.one_line_field("record", tags.title)
 
 
 def closed_records(archive: Archive) -> DataFrame:
     """`file_name` and `record` for each record that is closed before the next one starts."""
-    records = archive.records(record=markup.closed_record("record", archive.record_tag))
+    records = archive.records(record=markup.closed_record("record", archive.tags.record))
     return records.dropna(subset="record").drop("news_no")
 
 
@@ -72,24 +75,25 @@ def numbered_records(archive: Archive) -> DataFrame:
 
 def archive_fields(archive: Archive) -> DataFrame:
     """`file_name`, `news_no` and the `article_columns` of every record."""
-    return archive.records(**article_columns(archive.record_tag))
+    return archive.records(**article_columns(archive.tags))
 
 
 def archive_headlines(archive: Archive, **columns: Column) -> DataFrame:
     """`file_name`, `news_no`, `title` and further `columns` of the records with a filled title."""
-    return archive.records(title=headline_column(), **columns).where(F.col("title") != "")
+    records = archive.records(title=headline_column(archive.tags), **columns)
+    return records.where(F.col("title") != "")
 
 
 def catalog_entries(archive: Archive) -> DataFrame:
     """The position, `published_at`, `title`, `topics` and `places` of each closed record."""
 
     def field(tag: str) -> Column:
-        return markup.closed_field("record", tag, archive.record_tag)
+        return markup.closed_field("record", tag, archive.tags.record)
 
     records = archive.records(
-        closed=markup.is_closed("record", archive.record_tag),
+        closed=markup.is_closed("record", archive.tags.record),
         date=field("DATE"),
-        title=field(TITLE_TAG),
+        title=field(archive.tags.title),
         topics=markup.codes(field("TOPICS")),
         places=markup.codes(field("PLACES")),
     )
@@ -106,10 +110,10 @@ def markup_faults(archive: Archive) -> DataFrame:
     `split_title`, `no_body` and `broken_body`.
     """
     records = archive.records(
-        n_closes=occurrences("record", markup.closing_tag(archive.record_tag)),
-        title=markup.field("record", TITLE_TAG),
-        title_fault=_tag_fault(TITLE_TAG, "title"),
-        body_fault=_tag_fault(BODY_TAG, "body"),
+        n_closes=occurrences("record", markup.closing_tag(archive.tags.record)),
+        title=markup.field("record", archive.tags.title),
+        title_fault=_tag_fault(archive.tags.title, "title"),
+        body_fault=_tag_fault(archive.tags.body, "body"),
     )
     n_closes, title = F.col("n_closes"), F.col("title")
     faults = F.array(

@@ -49,13 +49,27 @@ def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int =
     )
 
 
+def articles_with_all_words(index: DataFrame, phrases: DataFrame) -> DataFrame:
+    """From `index_blocks` alone, the articles that hold every word of each `phrase`, in any order.
+
+    `n_hits` counts the occurrences of these words in the article.
+    """
+    postings = F.inline(F.arrays_zip("article_ids", "freqs")).alias("article_id", "freq")
+    return (
+        index.join(broadcast_if_small(_search_terms(phrases)), "word")
+        .select("phrase_id", "n_terms", postings)
+        .groupBy("phrase_id", "article_id", "n_terms")
+        .agg(F.count("*").alias("n_found"), F.sum("freq").alias("n_hits"))
+        .where(F.col("n_found") == F.col("n_terms"))
+        .select("phrase_id", "article_id", "n_hits")
+    )
+
+
 def rank_articles(
     articles: DataFrame, phrases: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
     """The `k` articles with the highest BM25 `relevance` for the words of each `phrase`."""
-    terms = phrases.select(
-        "phrase_id", F.explode(F.array_distinct(text.words("phrase"))).alias("word")
-    )
+    terms = _search_terms(phrases)
     wanted = checkpoint(terms.select("word", F.lit(True).alias("wanted")).distinct())
 
     # One pass over the text keeps the wanted words, and each article's first word to measure it by.
@@ -86,6 +100,13 @@ def rank_articles(
     return best.select("phrase_id", "hit_rank", "article_id", "relevance")
 
 
+def _search_terms(phrases: DataFrame) -> DataFrame:
+    """Each distinct `word` of each phrase, and how many of them the phrase has."""
+    words = F.array_distinct(text.words("phrase"))
+    n_terms = F.array_size(words).alias("n_terms")
+    return phrases.select("phrase_id", n_terms, F.explode(words).alias("word"))
+
+
 class PhraseFinder:
     """Finds where the tokens of each `phrase` stand one after another in a text.
 

@@ -51,9 +51,9 @@ def run_all_jobs(
     """
     folders.create_new(spark, output)
     parsed = archive.records(
-        closed=is_closed("record", archive.record_tag),
-        headline=records.headline_column(),
-        **records.article_columns(archive.record_tag),
+        closed=is_closed("record", archive.tags.record),
+        headline=records.headline_column(archive.tags),
+        **records.article_columns(archive.tags),
     )
     articles, missing, sentiment = (
         DocumentStore(f"{output}/{name}") for name in ("articles", "missing_body", "sentiment")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.markup import RECORD_TAG
+from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.operators.deliveries import ACCEPTED, check_files, file_articles
 from wiretone.operators.ordered import latest, newer_than
 from wiretone.sinks.tables import KeyedTable
@@ -13,13 +13,13 @@ _DELIVERY = "file_name string, landed_at timestamp, delivery_id bigint"
 _ARTICLES = "articles array<struct<news_no: bigint, title: string, body: string>>"
 
 
-def sort_deliveries(deliveries: DataFrame, output: str, record_tag: str = RECORD_TAG) -> DataFrame:
+def sort_deliveries(deliveries: DataFrame, output: str, tags: Tags = DEFAULT_TAGS) -> DataFrame:
     """Check each delivery and write it, bytes unchanged, to `shelf=accepted` or `shelf=quarantine`.
 
     Returns the table at `output`, which holds both shelves.
     """
     shelf = F.when(F.col("verdict") == ACCEPTED, "accepted").otherwise("quarantine")
-    judged = check_files(deliveries, record_tag).withColumn("shelf", shelf)
+    judged = check_files(deliveries, tags).withColumn("shelf", shelf)
     judged.write.partitionBy("shelf").parquet(output)
     return deliveries.sparkSession.read.schema(judged.schema).parquet(output)
 
@@ -31,10 +31,10 @@ class DeliveryStore:
     Deliveries can be loaded in any order, or twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, record_tag: str = RECORD_TAG):
+    def __init__(self, spark: SparkSession, path: str, tags: Tags = DEFAULT_TAGS):
         self._files = KeyedTable(spark, f"{path}/files", f"{_DELIVERY}, {_ARTICLES}", ["file_name"])
         self._unreadable = KeyedTable(spark, f"{path}/unreadable", _DELIVERY, ["delivery_id"])
-        self._record_tag = record_tag
+        self._tags = tags
 
     def load(self, deliveries: DataFrame) -> None:
         """Store the deliveries that are newer than the stored ones, and report unreadable ones."""
@@ -42,7 +42,7 @@ class DeliveryStore:
         self._unreadable.merge(deliveries.where(~is_readable))
         newest = latest(deliveries.where(is_readable), ["file_name"], _ORDER)
         winners = newer_than(newest, self._files.read(), "file_name", _ORDER)
-        self._files.merge(winners.withColumn("articles", file_articles(self._record_tag)))
+        self._files.merge(winners.withColumn("articles", file_articles(self._tags)))
 
     def articles(self) -> DataFrame:
         """One row per stored article, with the delivery that it came in."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.markup import RECORD_TAG
+from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.operators.records import archive_fields, complete_articles, missing_bodies
 from wiretone.sinks.documents import DocumentStore, write_articles
 from wiretone.sinks.tables import AppendTable
@@ -27,10 +27,13 @@ def ingest_files(
     paths: str | Sequence[str],
     store: DocumentStore,
     report: DocumentStore,
-    record_tag: str = RECORD_TAG,
+    tags: Tags = DEFAULT_TAGS,
 ) -> None:
-    """Load the closed records of newswire files. Running it twice stores everything twice."""
-    store_articles(archive_fields(FileArchive(spark, paths, record_tag)), store, report)
+    """Load the closed records of newswire files, whose record and field tags are `tags`.
+
+    A missing path raises an error before anything is stored. A second run stores everything again.
+    """
+    store_articles(archive_fields(FileArchive(spark, paths, tags)), store, report)
 
 
 class ResumableLoad:

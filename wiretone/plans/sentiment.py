@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.markup import RECORD_TAG
+from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.operators.lexicon import HEADER_LINES, weight_changes
 from wiretone.operators.records import archive_headlines
 from wiretone.operators.scoring import Scorer, with_headline
@@ -26,11 +26,11 @@ def score_files(
     negative_path: str,
     store: DocumentStore,
     header_lines: int = HEADER_LINES,
-    record_tag: str = RECORD_TAG,
+    tags: Tags = DEFAULT_TAGS,
 ) -> None:
     """Score every headline of newswire files against two word list files and append the results."""
     scorer = Scorer(read_lexicon(spark, positive_path, negative_path, header_lines))
-    headlines = archive_headlines(FileArchive(spark, paths, record_tag))
+    headlines = archive_headlines(FileArchive(spark, paths, tags))
     write_sentiment(scorer.explain(headlines, "title"), store)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.columns import computed_once
 from wiretone.functions.file_names import archive_file_name, without_part_number
-from wiretone.functions.markup import RECORD_TAG, record_start
+from wiretone.functions.markup import DEFAULT_TAGS, Tags, record_start
 from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.ordered import running_sums
@@ -32,10 +32,10 @@ def splits_by_size(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 class Archive(ABC):
-    """A set of newswire files whose records start with `<record_tag`."""
+    """A set of newswire files that use the given `tags`."""
 
-    def __init__(self, record_tag: str):
-        self.record_tag = record_tag
+    def __init__(self, tags: Tags):
+        self.tags = tags
 
     @abstractmethod
     def records(self, **columns: Column) -> DataFrame:
@@ -69,22 +69,22 @@ class FileArchive(Archive):
         self,
         spark: SparkSession,
         paths: str | Sequence[str],
-        record_tag: str = RECORD_TAG,
+        tags: Tags = DEFAULT_TAGS,
         only: Sequence[str] | None = None,
     ):
-        super().__init__(record_tag)
+        super().__init__(tags)
         self.spark = spark
         self.paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
         self._only = only
 
     def subset(self, file_names: Sequence[str]) -> "FileArchive":
         """The archive of just these files. The others are never opened."""
-        return FileArchive(self.spark, self.paths, self.record_tag, file_names)
+        return FileArchive(self.spark, self.paths, self.tags, file_names)
 
     def records(self, **columns: Column) -> DataFrame:
         # Row ids count up within a split. They are written down with the wanted columns, so the
         # files are read once, and only one count per split is shuffled to turn ids into positions.
-        start = record_start(self.record_tag)
+        start = record_start(self.tags.record)
         chunks = self._scan(start).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
@@ -154,13 +154,13 @@ class LineArchive(Archive):
     `2 ** block_bits`, and whatever straddles the end of a block is put together afterwards.
     """
 
-    def __init__(self, lines: DataFrame, record_tag: str = RECORD_TAG, block_bits: int = 12):
-        super().__init__(record_tag)
+    def __init__(self, lines: DataFrame, tags: Tags = DEFAULT_TAGS, block_bits: int = 12):
+        super().__init__(tags)
         self._lines = lines.withColumn("block_no", F.shiftright("line_no", block_bits))
         self._block_bits = block_bits
 
     def records(self, **columns: Column) -> DataFrame:
-        start = record_start(self.record_tag)
+        start = record_start(self.tags.record)
         pieces = self._cut(start, once_per_block=False).where(F.col("piece_no") > 0)
         records = pieces.withColumn("record", F.concat(F.lit(start), "text"))
         news_no = F.col("piece_no").alias("news_no")

@@ -23,9 +23,12 @@ def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def watch_files(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
-    """The files dropped into a folder as a stream. A file must be complete when it appears."""
+    """The files dropped into a folder as a stream, however old their modification times are.
+
+    A file must be complete when it appears, and each name is read once.
+    """
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.option("maxFilesPerTrigger", batch_files).load(folder))
+    return _as_deliveries(reader.load(folder, maxFilesPerTrigger=batch_files, maxFileAge="36500d"))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,8 @@ class ArticleIngest(MessageJob):
 class QuickCorrections(MessageJob):
     """Pairs each new story with the corrections and withdrawals sent within six hours of it.
 
-    Either message may arrive first, and with any delay. The join is on the story and a period of
-    time, so a long-running story is spread over several keys.
+    Either message may arrive first, and with any delay. A story with very many follow-ups is spread
+    over tasks, because the join key also holds the period of sending and one of `n_salts` salts.
     """
 
     schema = (
@@ -48,22 +48,28 @@ class QuickCorrections(MessageJob):
         "delay_seconds bigint, title_changed boolean"
     )
     max_delay_seconds = 6 * HOUR_SECONDS
+    n_salts = 4
 
     def transform(self, stream: DataFrame) -> DataFrame:
         period = period_no("sent_at", self.max_delay_seconds)
         stories = self._messages(stream, NEW).select(
             "article_id",
-            F.explode(F.array(period, period + 1)).alias("period"),
+            period.alias("period"),
+            F.explode(F.lit(list(range(self.n_salts)))).alias("salt"),
             F.col("message_id").alias("first_message_id"),
             F.col("sent_at").alias("first_sent_at"),
             F.col("title").alias("first_title"),
         )
-        follow_ups = self._messages(stream, FIX, KILL).withColumn("period", period)
+        follow_ups = (
+            self._messages(stream, FIX, KILL)
+            .withColumn("period", F.explode(F.array(period - 1, period)))
+            .withColumn("salt", F.pmod(F.hash("message_id"), F.lit(self.n_salts)))
+        )
 
         delay = F.unix_micros("sent_at") - F.unix_micros("first_sent_at")
         title_changed = F.when(~is_kill(), ~F.col("title").eqNullSafe(F.col("first_title")))
         return (
-            stories.join(follow_ups, ["article_id", "period"])
+            stories.join(follow_ups, ["article_id", "period", "salt"])
             .where(delay.between(0, self.max_delay_seconds * SECOND_MICROS))
             .select(
                 "first_message_id",

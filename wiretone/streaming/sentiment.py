@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.markup import RECORD_TAG, TITLE_TAG
+from wiretone.functions.markup import DEFAULT_TAGS, TITLE_TAG, Tags
 from wiretone.operators.companies import fuse_bursts, ticker_scores
 from wiretone.operators.deliveries import file_headlines
 from wiretone.operators.records import complete_articles, extract_fields, extract_headlines
@@ -22,15 +22,13 @@ class FileSentiment(StreamJob):
         "score bigint, polarity string"
     )
 
-    def __init__(
-        self, spark: SparkSession, folder: str, scorer: Scorer, record_tag: str = RECORD_TAG
-    ):
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer, tags: Tags = DEFAULT_TAGS):
         super().__init__(spark, folder)
         self._scorer = scorer
-        self._record_tag = record_tag
+        self._tags = tags
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return file_headlines(stream, ["delivery_id", "file_name"], self._record_tag)
+        return file_headlines(stream, ["delivery_id", "file_name"], self._tags)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(self._scorer.explain(batch, "title"), batch_id)
