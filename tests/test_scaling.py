@@ -121,6 +121,17 @@ def test_vocabulary_estimate_from_a_sample_of_words(spark, sample_dir):
     assert hapax == pytest.approx(counts.count(1), abs=0.05 * len(counts))
 
 
+def test_frequent_words_among_more_words_than_the_sketches_hold(spark, many_partitions):
+    number = F.col("id")
+    rare = F.concat(F.lit("zz"), F.translate(number.cast("string"), "0123456789", "abcdefghij"))
+    word = F.when(number % 1000 == 0, "frequent").when(number % 1300 == 1, "almost").otherwise(rare)
+    texts = spark.range(500_000, numPartitions=2).select(word.alias("text"))
+    [(found, estimate, total)] = rows_of(sketches.frequent_words(texts, "text"))
+    assert (found, total) == ("frequent", 500_000)
+    assert estimate == pytest.approx(500, abs=0.0001 * total)
+    assert_rows(sketches.frequent_words(texts.limit(1), "text"), [("frequent", 1, 1)])
+
+
 def test_a_solver_that_does_not_converge_says_so(table):
     system = table("word string, target double, scale double", ("a", 1.0, 1.0))
     with pytest.raises(ArithmeticError):

@@ -20,8 +20,8 @@ HLL_BITS = 14
 COUNT_MIN_DEPTH = 4
 COUNT_MIN_WIDTH = 1 << 16
 
-# The tasks' frequent-items sketches are merged in this many groups first, not all in one place.
-_MERGERS = 256
+# Frequent words are sought in this many shards of the vocabulary, each merged by its own task.
+_WORD_SHARDS = 64
 
 
 def estimate_vocabulary(rows: DataFrame, column: str, sample_words: int = 1 << 14) -> DataFrame:
@@ -93,23 +93,21 @@ def rolling_vocabulary(sketches: DataFrame, days: int = 28) -> DataFrame:
 def frequent_words(
     rows: DataFrame, column: str, min_share: float = 0.001, error_share: float = 0.0001
 ) -> DataFrame:
-    """Every word with `min_share` of all occurrences, from a frequent-items sketch.
+    """Every word with `min_share` of all occurrences, from frequent-items sketches.
 
     A `freq_estimate` is off by at most `error_share` of `word_total`, so words up to twice that
     share below `min_share` may be reported too.
     """
-    # The sketch's error is at most 3.5 / (table size) of the total.
-    n_tracked = math.ceil(3.5 / error_share)
-    n_reported = min(math.ceil(1 / (min_share - 2 * error_share)), n_tracked)
-    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(n_tracked))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(n_tracked))
-    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(n_reported))
+    # A sketch errs by at most 3.5 / (its size) of the rare words that it sees, and hashing shares
+    # those out evenly. The size allows for a shard with four times its share.
+    n_reported = math.ceil(1 / (min_share - 2 * error_share))
+    n_tracked = max(math.ceil(4 * 3.5 / (error_share * _WORD_SHARDS)), n_reported)
+    leaders = F.call_function("approx_top_k", F.col("word"), F.lit(n_reported), F.lit(n_tracked))
     return (
         explode_words(rows, column)
-        .withColumn("merger", F.spark_partition_id() % _MERGERS)
-        .groupBy("merger")
-        .agg(sketch.alias("sketch"), F.count("*").alias("n_words"))
-        .agg(leaders.alias("leaders"), F.sum("n_words").alias("word_total"))
+        .groupBy(F.pmod(F.xxhash64("word"), F.lit(_WORD_SHARDS)))
+        .agg(leaders.alias("leaders"), F.count("*").alias("n"))
+        .agg(F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("n").alias("word_total"))
         .select(F.inline("leaders").alias("word", "freq_estimate"), "word_total")
         .where(F.col("freq_estimate") >= (min_share - error_share) * F.col("word_total"))
     )
