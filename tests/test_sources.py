@@ -100,6 +100,13 @@ def test_other_tags_encodings_and_compression(spark, tmp_path):
     assert_rows(records.archive_headlines(archive), [("a", 2, title), ("b.gz", 2, title)])
 
 
+def test_subfolders_are_read_and_numbered_apart(spark, tmp_path):
+    folder = write_folder(tmp_path / "in", {"a": story("top")})
+    write_folder(tmp_path / "in" / "older", {"a": story("nested")})
+    headlines = records.archive_headlines(FileArchive(spark, folder))
+    assert_rows(headlines, [("a", 1, "top"), ("a", 1, "nested")])
+
+
 def test_a_subset_leaves_the_other_files_unopened(spark, tmp_path):
     folder = write_folder(tmp_path / "in", {"a b": story("a"), "damaged.gz": "not gzip"})
     subset = FileArchive(spark, folder).subset(["a b"])

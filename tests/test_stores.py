@@ -127,6 +127,8 @@ def test_articles_and_word_counts_follow_messages_in_any_order(spark, table, tmp
     start = [(1, "x", "t", "oil"), (2, "x", "t", "coal"), (3, "x", " ", None)]
     articles.create(table(ARTICLES, *start))
     counts = WordCountStore(spark, str(tmp_path / "counts"), articles)
+    with pytest.raises(FileNotFoundError):
+        counts.refresh()
     counts.create()
     for index in order:
         articles.merge(table(SCHEMAS["wire_messages"], *runs[index]))

@@ -10,7 +10,7 @@ from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.vocabulary import hapax_words, summarize
 from wiretone.operators.words import compare_counts, count_words
 from wiretone.plans.revisions import ArticleStore
-from wiretone.sinks.tables import KeyedTable
+from wiretone.sinks.tables import NO_VERSION, KeyedTable
 from wiretone.sources.archive import FileArchive, splits_by_size
 from wiretone.workspace import checkpoint, write_and_read
 
@@ -56,6 +56,8 @@ class WordCountStore:
     def refresh(self) -> DataFrame:
         """Catch up with the articles; return `old_freq` and `new_freq` of the changed words."""
         counted, current = self._table.version(), self._articles.version()
+        if counted == NO_VERSION:
+            raise FileNotFoundError(f"There are no counts to refresh at {self._table.path}.")
         changed = broadcast_if_small(self._articles.changed_ids(counted, current))
         before, after = (
             self._articles.read(version)

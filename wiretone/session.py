@@ -5,12 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session in UTC without the web UI, unless `settings` say otherwise."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map=defaults | dict(settings or {})).getOrCreate()
+    return builder.config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def preferred_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -61,8 +61,8 @@ class Archive(ABC):
 class FileArchive(Archive):
     """UTF-8 text files, given as files, folders or globs. A missing path raises an error.
 
-    A file is known by its base name. The parts that `export_archive` makes of a large file are
-    read as that one file.
+    Folders are read with their subfolders. A file is known by its base name, which should be unique
+    in the archive. The parts that `export_archive` makes of a large file are read as that one file.
     """
 
     def __init__(
@@ -85,7 +85,7 @@ class FileArchive(Archive):
         # Row ids count up within a split. They are written down with the wanted columns, so the
         # files are read once, and only one count per split is shuffled to turn ids into positions.
         start = record_start(self.tags.record)
-        chunks = self._scan(start).select(
+        chunks = self._scan("text", lineSep=start).select(
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_row"),
@@ -104,7 +104,7 @@ class FileArchive(Archive):
 
     def text(self) -> DataFrame:
         file_key = F.col("_metadata.file_name").alias("file_key")
-        return self._scan(" ").select(file_key, F.col("value").alias("text"))
+        return self._scan("text", lineSep=" ").select(file_key, F.col("value").alias("text"))
 
     def word_counts(self, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """The frequency table of all files. Equal pieces of text are counted, then cleaned once."""
@@ -116,14 +116,11 @@ class FileArchive(Archive):
         return archive_file_name(file_key)
 
     def file_names(self) -> DataFrame:
-        listing = self._restrict(self.spark.read.format("binaryFile").load(self.paths))
         name = self.file_name(F.col("_metadata.file_name"))
-        return listing.select(name.alias("file_name")).distinct()
+        return self._scan("binaryFile").select(name.alias("file_name")).distinct()
 
-    def _scan(self, separator: str) -> DataFrame:
-        return self._restrict(self.spark.read.text(self.paths, lineSep=separator))
-
-    def _restrict(self, files: DataFrame) -> DataFrame:
+    def _scan(self, file_format: str, **options: str) -> DataFrame:
+        files = self.spark.read.load(self.paths, file_format, recursiveFileLookup=True, **options)
         if self._only is None:
             return files
         return files.where(self.file_name(F.col("_metadata.file_name")).isin(list(self._only)))

@@ -19,7 +19,7 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row for every non-empty file. For large files use `FileArchive`."""
     paths = paths if isinstance(paths, str) else list(paths)
-    return _as_deliveries(spark.read.format("binaryFile").load(paths))
+    return _as_deliveries(spark.read.load(paths, "binaryFile", recursiveFileLookup=True))
 
 
 def watch_files(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
