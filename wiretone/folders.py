@@ -16,13 +16,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The full URI under which Arrow's file systems find a path."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri().toASCIIString()
+    return uri.replace("s3a://", "s3://", 1)
+
+
 def create_new(spark: SparkSession, path: str) -> str:
-    """Create a folder that must not exist yet and return its full URI."""
+    """Create a folder that must not exist yet and return its `arrow_uri`."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return arrow_uri(spark, path)
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:

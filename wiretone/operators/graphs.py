@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.workspace import checkpoint, stage
+from wiretone.operators.joins import salted_join
+from wiretone.workspace import stage
 
 
 def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -18,33 +19,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node moves to the neighbour
     with the lowest hash, which shrinks the graph by a constant factor, so even a long chain takes
-    a logarithmic number of passes. A node that is linked only to itself is a component of its own.
+    a logarithmic number of passes. The first pass moves to the smallest neighbour instead, which
+    finishes cliques at once. A node that is linked only to itself is a component of its own. Hubs
+    and giant components are salted in every join.
     """
-    links = checkpoint(both_directions(edges.toDF("node", "other"), "node", "other"))
+    # Tables are staged because a checkpoint would keep the joins' size estimate, which every pass
+    # would cube.
+    links = stage(edges.toDF("node", "other"), "links")
     moves = []
     while not (moves and links.isEmpty()):
         seed = len(moves)
         lowest = F.min(F.least(_priority("node", seed), _priority("other", seed)))
-        move = checkpoint(links.groupBy("node").agg(lowest["name"].alias("leader")))
-        contracted = _rename_end(_rename_end(links, move, "node"), move, "other")
-        # A checkpoint would keep the joins' size estimate, which every pass would cube.
-        links = stage(contracted.where(F.col("node") != F.col("other")).distinct(), "links")
+        neighbours = both_directions(links, "node", "other").groupBy("node")
+        move = stage(neighbours.agg(lowest["name"].alias("leader")), "moves")
+        links = stage(_contract(links, move), "links")
         moves.append(move)
 
     roots = moves.pop().withColumnRenamed("leader", "root")
     for move in reversed(moves):
-        onward = move.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
-        roots = onward.select("node", F.coalesce("root", "leader").alias("root"))
+        later = roots.withColumnRenamed("node", "leader")
+        onward = salted_join(move, later, ["leader"], ["node"], "left")
+        roots = stage(onward.select("node", F.coalesce("root", "leader").alias("root")), "roots")
 
-    roots = checkpoint(roots)
-    names = checkpoint(roots.groupBy("root").agg(F.min("node").alias("component")))
-    return roots.join(names, "root").select("node", "component")
+    names = roots.groupBy("root").agg(F.min("node").alias("component"))
+    return salted_join(roots, names, ["root"], ["node"]).select("node", "component")
 
 
 def _priority(node: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(node, F.lit(seed)).alias("draw"), F.col(node).alias("name"))
-
-
-def _rename_end(links: DataFrame, move: DataFrame, end: str) -> DataFrame:
-    moved = links.join(move.withColumnRenamed("node", end), end)
-    return moved.drop(end).withColumnRenamed("leader", end)
+    draw = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
+    return F.struct(draw.alias("draw"), F.col(node).alias("name"))
+
+
+def _contract(links: DataFrame, move: DataFrame) -> DataFrame:
+    """The distinct links that are left between different leaders."""
+    renamed = links
+    for end, far_end in (("node", "other"), ("other", "node")):
+        leaders = move.withColumnRenamed("node", end)
+        moved = salted_join(renamed, leaders, [end], [far_end], counted=links)
+        renamed = moved.withColumnRenamed("leader", f"{end}_leader")
+    ends = ("node_leader", "other_leader")
+    ordered = renamed.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("other"))
+    return ordered.where(F.col("node") != F.col("other")).distinct()

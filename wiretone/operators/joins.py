@@ -1,4 +1,6 @@
-"""Joins that broadcast only what has been measured, and that keep common words from piling up."""
+"""Joins that broadcast only what has been measured, and that keep common keys from piling up."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,9 @@ BROADCAST_BYTES = 48 << 20
 
 _FIELD_BYTES = 12
 _LONGEST_COMMON_WORD = 64
+_HOT_KEYS = 10_000
+_ROWS_PER_SALT = 64
+_MOST_SALTS = 8192
 
 
 def _row_bytes(rows: DataFrame) -> Column:
@@ -18,13 +23,66 @@ def _row_bytes(rows: DataFrame) -> Column:
     return size
 
 
+def _fits(rows: DataFrame, limit: int) -> bool:
+    return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= limit
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure `rows` and mark them for broadcast if they fit; else leave them to a shuffle join.
 
     Measuring runs a job, so pass rows that are cheap to compute or checkpointed.
     """
-    size = rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit else rows
+    return F.broadcast(rows) if _fits(rows, limit) else rows
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join on `keys`, of which one may hold any share of `rows`.
+
+    The rows of the 10,000 commonest keys are dealt over many tasks by their `spread_by` columns,
+    and each share gets a copy of the key's rows in `table`. Any other key holds less than a
+    ten-thousandth of the rows. Only the hashes of the hot keys are broadcast.
+
+    Counting the keys reads `rows` a second time, unless `counted` has the same keys at less cost.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = (rows if counted is None else counted).groupBy(key_hash.alias("_key")).count()
+    shares = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
+    hot = (
+        counts.where(F.col("count") > _ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_key")
+        .limit(_HOT_KEYS)
+        .select("_key", shares.alias("_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    n_salts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def broadcast_or_salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    limit: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Measure `table` and broadcast it if it fits; else make a `salted_join`."""
+    if _fits(table, limit):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how)
 
 
 class WordJoin:

@@ -28,7 +28,7 @@ def write_files(pieces: DataFrame, folder: str, order: Sequence[str] = ()) -> No
 
     A file gets its name only when it is complete, so a task can be lost or run twice.
     """
-    uri = folders.create_new(pieces.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = folders.create_new(pieces.sparkSession, folder)
 
     def joined_runs(batches):
         for batch in batches:

@@ -39,13 +39,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for heavy text work.
+    """Read a table for heavy text work."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
-    A table too small to give each core a split is spread over the cores by its id. Larger tables
-    are read as they lie.
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Spread the table at `path` over the cores by its id if it cannot give each core a split.
+
+    Larger tables are read as they lie.
     """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if folders.total_bytes(spark, table_path(data_dir, name)) < cores * _SMALL_BYTES_PER_CORE:
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if folders.total_bytes(table.sparkSession, path) < cores * _SMALL_BYTES_PER_CORE:
         return table.repartition(cores, table.columns[0])
     return table
