@@ -1,15 +1,12 @@
 import os
 from pathlib import Path
 
-import pyarrow as pa
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tests.odd_rows import write_tables_with_odd_rows
 from wiretone.operators.scoring import Scorer
 from wiretone.session import build_session
-from wiretone.sources.tables import SCHEMAS
+from wiretone.sources.tables import SCHEMAS, literal_table
 
 
 @pytest.fixture(scope="session")
@@ -51,13 +48,7 @@ def data_dir(sample_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def table(spark):
     """Makes a small DataFrame from a schema and rows."""
-
-    def make(schema, *rows):
-        fields = StructType.fromDDL(schema)
-        records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
-
-    return make
+    return lambda schema, *rows: literal_table(spark, schema, rows)
 
 
 @pytest.fixture(scope="session")

@@ -1,14 +1,15 @@
 """The three main jobs from end to end, through the command line."""
 
+import gzip
 import json
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from tests import samples
 from tests.compare import assert_rows, rows_of
-from tests.samples import write_folder
+from tests.samples import story, write_folder
 from wiretone.cli import main, named_jobs
+from wiretone.plans.ingest import ResumableLoad
 from wiretone.sinks.documents import DocumentStore, read_articles, read_sentiment
 from wiretone.streaming.sentiment import FileSentiment
 
@@ -38,9 +39,16 @@ def test_ingest_only_appends(spark, run, archive, tmp_path, file_format):
         assert_rows(spark.read.parquet(report), samples.MISSING_BODY * n_runs)
 
 
+def test_a_store_can_be_named_by_options_alone(spark, run, archive, tmp_path):
+    store = DocumentStore(None, "json", {"path": str(tmp_path / "store")})
+    options = ("--format", "json", "--option", "path", store.options["path"])
+    run("ingest", archive, *options, "--report", tmp_path / "report")
+    assert_rows(read_articles(spark, store), samples.ARTICLES)
+
+
 def test_a_missing_path_fails_before_anything_is_stored(run, archive, tmp_path):
     store, report = tmp_path / "store", tmp_path / "report"
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="absent"):
         run("ingest", archive, tmp_path / "absent", "--store", store, "--report", report)
     assert not store.exists()
 
@@ -86,6 +94,35 @@ def test_all_jobs_account_for_every_record(spark, run, archive, word_lists, tmp_
     assert_rows(read_sentiment(spark, DocumentStore(f"{output}/sentiment")), samples.SENTIMENT)
 
 
+def test_all_jobs_account_for_empty_and_hidden_files(spark, run, word_lists, tmp_path, capsys):
+    folder = write_folder(tmp_path / "in", {"_late.sgm": story("a"), "empty.sgm": ""})
+    run("all", folder, *word_lists, "--output", tmp_path / "out")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/report"), [("empty.sgm", *[0] * 8)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/skipped").drop("reason"), [("_late.sgm",)])
+    assert "Skipped _late.sgm" in capsys.readouterr().err
+
+
+def test_resume_tells_folders_apart_and_passes_a_damaged_file(spark, run, tmp_path, capsys):
+    folder, load = tmp_path / "in put", ResumableLoad(spark, str(tmp_path / "store"))
+    folder.mkdir()
+
+    def resume():
+        run("resume", folder, "--store", tmp_path / "store")
+        assert capsys.readouterr().out == "Loaded 1 files.\n"
+        return [row.file_name for row in load.skipped_files().collect()]
+
+    # The damaged file is made up for the test.
+    write_folder(folder / "jul", {"a b.gz": "not gzip", "news.sgm": story("July")})
+    assert resume() == ["jul/a b.gz"]
+    write_folder(folder / "aug", {"news.sgm": story("August")})
+    assert resume() == ["jul/a b.gz"]
+    (folder / "jul" / "a b.gz").write_bytes(gzip.compress(story("Mended").encode()))
+    assert resume() == []
+    titles = {"jul/news.sgm": "July", "aug/news.sgm": "August", "jul/a b.gz": "Mended"}
+    expected = [(name, 1, title) for name, title in titles.items()]
+    assert_rows(load.articles().drop("body"), expected)
+
+
 def test_resume_loads_each_file_once(run, archive, tmp_path, capsys):
     for _ in range(2):
         run("resume", archive, "--store", tmp_path / "store", "--files-per-instalment", 1)
@@ -102,6 +139,38 @@ def test_watch_scores_each_landed_file_once(spark, run, word_lists, scorer, tmp_
     assert_rows(results.drop("delivery_id"), samples.SENTIMENT)
 
 
+def test_watch_scores_a_name_that_lands_twice(spark, run, word_lists, scorer, tmp_path):
+    landing, store = write_folder(tmp_path / "landing", {}), str(tmp_path / "store")
+    for title in (None, "good", None, "weak loss"):
+        if title:
+            (tmp_path / "landing" / "x.sgm").write_text(story(title))
+        run("watch", landing, *word_lists, "--store", store)
+    results = FileSentiment(spark, store, scorer).results()
+    assert_rows(results.select("file_name", "score"), [("x.sgm", 1), ("x.sgm", -2)])
+    assert results.select("delivery_id").dropna().distinct().count() == 2
+
+
+def test_named_jobs_keep_their_stores_where_they_are_told(spark, run, sample_dir, tmp_path, capsys):
+    def run_job(name, *options, tables=sample_dir):
+        run("run", name, "--tables", tables, "--store", tmp_path / name, *options)
+        assert str(tmp_path / name) in capsys.readouterr().out
+        return tmp_path / name
+
+    report = run_job("classify_topics") / "topic-model" / "accuracy"
+    assert spark.read.parquet(str(report)).first().accuracy > 0.5
+    assert (run_job("validate_landed_files") / "shelves" / "shelf=quarantine").is_dir()
+
+    # Each run sees half of the deliveries, and the second goes on with the first one's store.
+    deliveries = spark.read.parquet(f"{sample_dir}/landed_files.parquet")
+    for half in (0, 1):
+        tables = tmp_path / f"tables {half}"
+        share = deliveries.where(f"delivery_id % 2 = {half}")
+        share.write.parquet(f"{tables}/landed_files.parquet")
+        run_job("reload_delivered_files", "--output", tables / "out", tables=tables)
+    at_once = named_jobs()["reload_delivered_files"](spark, sample_dir)
+    assert_rows(spark.read.parquet(str(tables / "out")), rows_of(at_once))
+
+
 def test_named_jobs_are_listed_and_run(spark, run, sample_dir, tmp_path, capsys):
     run("list")
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_jobs())

@@ -4,24 +4,34 @@ import random
 from collections import Counter
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
+from tests import samples
 from tests.compare import assert_rows, rows_of
 from tests.odd_rows import OddRows
+from tests.samples import write_folder
 from wiretone.operators import scoring, sketches
 from wiretone.operators.graphs import connected_components
-from wiretone.operators.joins import WordJoin, broadcast_if_small
+from wiretone.operators.joins import WordJoin, broadcast_if_small, broadcast_or_salted_join
 from wiretone.operators.linear_systems import conjugate_gradient
 from wiretone.operators.ordered import running_sums, top_k, with_previous
-from wiretone.operators.records import complete_articles, extract_fields
+from wiretone.operators.records import (
+    closed_records,
+    complete_articles,
+    extract_fields,
+    numbered_records,
+)
 from wiretone.operators.scoring import Scorer
-from wiretone.operators.search import index_blocks
+from wiretone.operators.search import articles_with_all_words, index_blocks, write_index
+from wiretone.operators.vocabulary import markup_distortion
 from wiretone.operators.words import count_words
 from wiretone.plans.sentiment import score_articles
 from wiretone.session import temporary_settings
+from wiretone.sources.archive import FileArchive, LineArchive
 from wiretone.sources.tables import read_table
 from wiretone.workspace import CHECKPOINT_SETTING, scratch_path, shared_folder
 
@@ -46,6 +56,20 @@ def plan_of(capsys):
     return explain
 
 
+def shuffled_columns(frame):
+    """The names of the columns of each shuffle that a query runs, not counting reused ones."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield set(node.schema().fieldNames())
+        children = node.children()
+        for index in range(children.size()):
+            yield from below(children.apply(index))
+
+    with temporary_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return list(below(frame.select("*")._jdf.queryExecution().executedPlan()))
+
+
 def test_running_sums_and_previous_rows_cross_slices(table, many_partitions):
     groups = {"hot": range(-100, 200, 3), "single": [5], "small": [1, 2]}
     rows = table("key string, n bigint", *((key, n) for key in groups for n in groups[key]))
@@ -91,6 +115,59 @@ def test_a_large_vocabulary_broadcasts_only_its_common_words(table, many_partiti
     assert_rows(joined, [(word, usage[word]) for word in words])
 
 
+def test_prepared_occurrences_are_not_shuffled_again(table, many_partitions):
+    usage = {"hot": 60, **{f"rare{n}": 1 for n in range(30)}}
+    words = list(Counter(usage).elements())
+    occurrences = table("edge_no int, word string", *enumerate(words))
+    vocabulary = table("word string, n bigint", *usage.items())
+    with WordJoin(vocabulary, "n", limit=500).prepared(occurrences) as join:
+        assert_rows(join(vocabulary), [(word, n, usage[word]) for n, word in enumerate(words)])
+        assert shuffled_columns(join(vocabulary)) == [{"word", "n"}]
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_is_spread_over_the_tasks(table, many_partitions, how):
+    keys = ["hot"] * 4000 + ["rare", "unknown", None]
+    rows, names = table("n int, key string", *enumerate(keys)), {"hot": 1, "rare": 2, "unused": 3}
+    lookup = table("key string, value int", *names.items())
+    joined = broadcast_or_salted_join(rows, lookup, ["key"], ["n"], how, limit=0)
+    kept = [(n, key) for n, key in enumerate(keys) if key in names or how == "left"]
+    expected = [(key, n, names.get(key)) for n, key in kept]
+    assert_rows(joined, expected)
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 1200
+
+
+def test_the_text_of_files_is_neither_copied_nor_shuffled(spark, tmp_path, many_partitions):
+    archive = FileArchive(spark, write_folder(tmp_path / "in", samples.FILES))
+    unnumbered, numbered = closed_records(archive), numbered_records(archive)
+    assert shuffled_columns(unnumbered) == []
+    assert not any({"record", "value"} & columns for columns in shuffled_columns(numbered))
+    for scanned in (unnumbered, numbered):
+        names = {unquote(path).rpartition("/")[2] for path in scanned.inputFiles()}
+        assert names == set(samples.FILES)
+
+
+def test_archive_lines_are_shuffled_once_for_words_and_records(spark, sample_dir, many_partitions):
+    archive = LineArchive(read_table(spark, sample_dir, "archive_lines"))
+    moved = shuffled_columns(markup_distortion(archive))
+    # Lines move as they are, or in the buffer of the aggregate that joins them.
+    assert sum("block_no" in names and bool({"line_text", "buf"} & names) for names in moved) == 1
+
+
+def test_a_search_opens_only_the_shards_of_its_words(table, tmp_path):
+    articles = table("article_id bigint, body string", (1, "oil tin gas zinc lead"), (2, "oil oil"))
+    index = write_index(index_blocks(articles), str(tmp_path / "index"))
+    (shard,) = index.where("word = 'oil'").select("shard").first()
+    files = tmp_path.glob("index/*/*.parquet")
+    others = [file for file in files if file.parent.name != f"shard={shard}"]
+    assert others
+    for file in others:
+        # Deliberately corrupted, so that opening one would fail the search.
+        file.write_bytes(b"damaged")
+    phrases = table("phrase_id bigint, phrase string", (7, "Oil"))
+    assert_rows(articles_with_all_words(index, phrases), [(7, 1, 1), (7, 2, 2)])
+
+
 def test_all_ways_of_scoring_agree(table, lexicon, scorer):
     titles = [OddRows(seed % 50).text() + "." for seed in range(60)]
     articles = table("article_id bigint, title string", *enumerate([*titles, " ", None]))

@@ -2,6 +2,7 @@
 
 import gzip
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -16,9 +17,10 @@ from wiretone.operators import records
 from wiretone.operators.deliveries import decode_files
 from wiretone.operators.words import count_words
 from wiretone.session import temporary_settings
-from wiretone.sinks.files import export_archive, export_word_lists
+from wiretone.sinks.files import export_archive, export_deliveries, export_word_lists
+from wiretone.sources import archive as archives
 from wiretone.sources.archive import FileArchive, LineArchive
-from wiretone.sources.landing import read_files
+from wiretone.sources.landing import DELIVERY_SCHEMA, read_files, read_landing_folder
 from wiretone.sources.tables import SCHEMAS
 from wiretone.sources.word_lists import read_lexicon
 
@@ -44,6 +46,10 @@ def assert_holds_the_odd_files(archive):
 
     assert_rows(records.complete_articles(records.archive_fields(archive)), parsed(plain.articles))
     assert_rows(records.archive_headlines(archive), parsed(plain.headlines))
+    fields = records.article_columns(archive.tags)
+    assert_rows(records.complete_articles(archive.stored_records(**fields)), parsed(plain.articles))
+    unnumbered = [(name, *article) for name, _, *article in parsed(plain.articles)]
+    assert_rows(records.complete_articles(archive.unnumbered_records(**fields)), unnumbered)
     counts = Counter(word for text in ODD_FILES.values() for word in plain.words(text))
     assert_rows(count_words(archive.text(), "text"), counts.items())
     assert_rows(archive.file_names(), [(name,) for name in ODD_FILES])
@@ -104,7 +110,35 @@ def test_subfolders_are_read_and_numbered_apart(spark, tmp_path):
     folder = write_folder(tmp_path / "in", {"a": story("top")})
     write_folder(tmp_path / "in" / "older", {"a": story("nested")})
     headlines = records.archive_headlines(FileArchive(spark, folder))
-    assert_rows(headlines, [("a", 1, "top"), ("a", 1, "nested")])
+    assert_rows(headlines, [("a", 1, "top"), ("older/a", 1, "nested")])
+    assert FileArchive(spark, f"{folder}/o*/a").names == ["older/a"]
+    with pytest.raises(ValueError, match="both named 'a'"):
+        FileArchive(spark, [f"{folder}/a", f"{folder}/older"])
+
+
+def test_every_file_is_either_listed_or_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "LONGEST_PREAMBLE", 100)
+    files = {"_late": story("a"), "empty": "", "[x]* %41+é": story("b"), "_SUCCESS": ""}
+    folder = write_folder(tmp_path / "in", files | {"dump": "x" * 200, "long": story("c" * 200)})
+    archive = FileArchive(spark, folder)
+    assert archive.names == ["[x]* %41+é", "dump", "empty", "long"]
+    assert [file.file_name for file in archive.skipped] == ["_late", "dump"]
+    headlines = records.archive_headlines(archive)
+    assert_rows(headlines, [("[x]* %41+é", 1, "b"), ("long", 1, "c" * 200)])
+    assert records.archive_headlines(archive.subset([])).isEmpty()
+
+
+def test_exports_keep_names_of_any_length(spark, table, tmp_path):
+    names = ["новости " * 60 + ".sgm", "_a/../b", ""]
+    lines = table(SCHEMAS["archive_lines"], *((name, 1, story("a")) for name in names))
+    export_archive(lines, str(tmp_path / "archive"))
+    headlines = records.archive_headlines(FileArchive(spark, str(tmp_path / "archive")))
+    assert_rows(headlines, [(name, 1, "a") for name in names])
+
+    contents = [b"x", b"", None]
+    deliveries = [(n - 2, *pair) for n, pair in enumerate(product(names, contents))]
+    export_deliveries(table(DELIVERY_SCHEMA, *deliveries), str(tmp_path / "landing"))
+    assert_rows(read_landing_folder(spark, str(tmp_path / "landing")), deliveries)
 
 
 def test_a_subset_leaves_the_other_files_unopened(spark, tmp_path):
@@ -131,5 +165,6 @@ def test_short_and_missing_word_lists(spark, table, tmp_path):
 
 def test_a_folder_of_small_files_as_one_corpus(spark, tmp_path):
     folder = write_folder(tmp_path / "in", {"a+b c": "one\r\ntwo\rthree", "d": "\n"})
-    expected = [(None, "a+b c", "one\ntwo\nthree\n", 3), (None, "d", "\n", 1)]
-    assert_rows(decode_files(read_files(spark, folder)), expected)
+    texts = decode_files(read_files(spark, folder))
+    assert_rows(texts.drop("delivery_id"), [("a+b c", "one\ntwo\nthree\n", 3), ("d", "\n", 1)])
+    assert texts.select("delivery_id").dropna().distinct().count() == 2

@@ -62,7 +62,7 @@ def test_a_load_that_stopped_halfway_leaves_no_trace(spark, tmp_path):
     archive = FileArchive(spark, write_folder(tmp_path / "in", samples.FILES))
     store = tmp_path / "store"
     assert ResumableLoad(spark, str(store)).load_all(archive, max_files=1) == 2
-    max(store.glob("*/_SUCCESS")).unlink()
+    max(store.glob("finished/*/_SUCCESS")).unlink()
 
     restarted = ResumableLoad(spark, str(store))
     assert_rows(restarted.finished_files(), [(samples.A,)])

@@ -117,3 +117,15 @@ def test_corrections_may_arrive_before_their_story(spark, folder, deliver):
     deliver(job, *fixes, message(2, None, sent=5, kind="kill"))
     results = deliver(job, message(1, story("a"), sent=5), fixes[1])
     assert_rows(results, [(1, 2, 1, "kill", 0, None), (1, 11, 1, "fix", 21600, True)])
+    assert_rows(job.messages.read().select("message_id"), [(n,) for n in (1, 2, 10, 11, 12)])
+
+
+def test_corrections_survive_a_stop_between_their_two_tables(spark, folder, deliver, monkeypatch):
+    deliver(QuickCorrections(spark, folder), message(1, story("a")))
+    stopped = QuickCorrections(spark, folder)
+    monkeypatch.setattr(stopped.table, "append", lambda *_: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        deliver(stopped, message(2, story("a"), kind="fix"))
+    deliver(QuickCorrections(spark, folder))
+    results = deliver(QuickCorrections(spark, folder), message(3, story(None), kind="fix"))
+    assert_rows(results, [(1, 2, 1, "fix", 0, False), (1, 3, 1, "fix", 0, True)])

@@ -2,10 +2,14 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import sys
+import time
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wiretone import folders
 from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.functions.text import STOP_WORDS
 from wiretone.operators.lexicon import HEADER_LINES
@@ -27,12 +31,13 @@ from wiretone.queries import (
     tone,
     words,
 )
-from wiretone.session import build_session
+from wiretone.session import build_session, temporary_settings
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sources.archive import FileArchive
-from wiretone.sources.landing import watch_files
+from wiretone.sources.manifest import HIDDEN
 from wiretone.sources.word_lists import read_lexicon
 from wiretone.streaming.sentiment import FileSentiment
+from wiretone.workspace import OUTPUT_SETTING, scratch_path
 
 NamedJob = Callable[[SparkSession, str], DataFrame]
 
@@ -77,24 +82,27 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the complete articles of newswire files to a store."""
     report = DocumentStore(options.report)
-    ingest_files(spark, options.paths, _store(options), report, _tags(options))
+    _warn(ingest_files(spark, options.paths, _store(options), report, _tags(options)))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that a store does not have yet."""
     files = FileArchive(spark, options.paths, _tags(options))
-    loaded = ResumableLoad(spark, options.store).load_all(files, options.files_per_instalment)
-    print(f"Loaded {loaded} files.")
+    load = ResumableLoad(spark, options.store)
+    print(f"Loaded {load.load_all(files, options.files_per_instalment)} files.")
+    _warn(load.skipped_files().toLocalIterator())
 
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of newswire files and summarise the vocabulary."""
-    analyze_files(spark, options.paths, options.output, options.stop_words).show(truncate=False)
+    files = FileArchive(spark, options.paths)
+    analyze_files(files, options.output, options.stop_words).show(truncate=False)
+    _warn(file for file in files.skipped if file.reason == HIDDEN)
 
 
 def _sentiment(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the headlines of newswire files and append the results to a store."""
-    score_files(
+    skipped = score_files(
         spark,
         options.paths,
         options.positive,
@@ -103,28 +111,45 @@ def _sentiment(spark: SparkSession, options: argparse.Namespace) -> None:
         options.header_lines,
         _tags(options),
     )
+    _warn(skipped)
 
 
 def _all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run ingest, words and sentiment together and account for every record."""
     files = FileArchive(spark, options.paths, _tags(options))
     run_all_jobs(spark, files, _lexicon(spark, options), options.output, options.stop_words).show()
+    _warn(files.skipped)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score the headlines of the files that have landed in a folder since the last run."""
     job = FileSentiment(spark, options.store, Scorer(_lexicon(spark, options)), _tags(options))
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(watch_files(spark, options.folder), **trigger).awaitTermination()
+    later = F.timestamp_seconds(F.lit(0)) + F.lit(options.every).cast("interval")
+    (pause,) = spark.range(1).select(F.unix_seconds(later)).first()
+    if options.every and pause is None:
+        raise ValueError(f"{options.every!r} is not a length of time.")
+    job.score_new_files(options.folder)
+    while options.every:
+        time.sleep(pause)
+        job.score_new_files(options.folder)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named job over a folder of tables."""
-    result = named_jobs()[options.job](spark, options.tables)
+    stores = options.store or scratch_path(spark, options.job)
+    with temporary_settings(spark, {OUTPUT_SETTING: stores}):
+        result = named_jobs()[options.job](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show()
+    if folders.exists(spark, stores):
+        print(f"Stores, models and reports are in {stores}")
+
+
+def _warn(skipped: Iterable[tuple[str, str]]) -> None:
+    for file_name, reason in skipped:
+        print(f"Skipped {file_name}: {reason}", file=sys.stderr)
 
 
 def _tags(options: argparse.Namespace) -> Tags:
@@ -196,5 +221,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=named_jobs(), metavar="JOB", help="a name shown by `list`")
     run.add_argument("--tables", required=True, help="the folder of Parquet tables")
     run.add_argument("--output", help="a new folder for the result; without it, rows are shown")
+    run.add_argument("--store", help="the folder for this job's stores, models and reports")
     commands.add_parser("list", help="List the named jobs.")
     return parser

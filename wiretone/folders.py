@@ -1,6 +1,8 @@
 """The few file system calls the jobs need, through Hadoop so that any Spark path works."""
 
+import re
 from collections.abc import Iterator
+from itertools import dropwhile
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,40 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int, int]]:
+    """The relative name, full path, length and modification time of each file at or below a path.
+
+    Names start below a folder, and for a glob at the first part that holds a pattern.
+    """
+    file_system, location = _resolve(spark, path)
+    matches = file_system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(path)
+    parts = path.rstrip("/").split("/")
+    patterned = list(dropwhile(lambda part: not re.search(r"[*?\[{]", part), parts))
+    pending = [(match, len(patterned) or int(match.isFile())) for match in matches]
+    while pending:
+        entry, depth = pending.pop()
+        if entry.isDirectory():
+            pending += [(child, depth + 1) for child in file_system.listStatus(entry.getPath())]
+        else:
+            found = entry.getPath().toString()
+            name = "/".join(found.split("/")[-depth:])
+            yield name, found, entry.getLen(), entry.getModificationTime()
+
+
+def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, decompressed if its name calls for that."""
+    file_system, location = _resolve(spark, path)
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
+    finally:
+        stream.close()
+
+
 def finished_outputs(spark: SparkSession, path: str) -> Iterator[str]:
     """The names of the subfolders that Spark has marked as completely written, the last first.
 

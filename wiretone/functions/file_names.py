@@ -1,51 +1,51 @@
 """Names of exported files, and the way back from them.
 
 A name from a table may hold anything, such as a slash or a leading dot, so it is URL-encoded and
-wrapped in a prefix and a suffix that make Spark treat the file as plain, visible data.
+wrapped in a prefix and a suffix that make Spark treat the file as plain, visible data. If that is
+too long for a file system, a digest stands in for it, and a note beside the file holds the name.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from wiretone.functions.columns import ColumnOrName
+import re
+from collections.abc import Callable
+from urllib.parse import unquote_plus
 
-_ARCHIVE_PART = r"\Afile=(.*)\.part\d{12}\z"
-_DELIVERY = r"\Adelivery=(-?\d+)=(.*)\.bin\z"
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+NOTE_PREFIX = "_name="
 
-def _name_on_disk(uri_name: ColumnOrName) -> Column:
-    """A file's real name from Spark's `_metadata.file_name`, which is a piece of a URI."""
-    return F.url_decode(F.replace(uri_name, F.lit("+"), F.lit("%2B")))
+_LONGEST_STEM = 200
+_DIGEST_MARK = "@"
+_EXPORTED = re.compile(r"file=([^=]*)\.(?:part|delivery)(-?\d{12,})")
 
 
-def archive_part_name(file_name: ColumnOrName, part_no: Column) -> Column:
-    """The name of one part of an exported archive file. Parts sort in their order."""
-    return F.format_string("file=%s.part%012d", F.url_encode(file_name), part_no)
+def _stem() -> Column:
+    encoded = F.url_encode("file_name")
+    digest = F.concat(F.lit(_DIGEST_MARK), F.sha2("file_name", 256))
+    return F.when(F.length(encoded) <= _LONGEST_STEM, encoded).otherwise(digest)
 
 
-def without_part_number(path: ColumnOrName) -> Column:
-    """The same value for all parts of one exported file; any other path as it is."""
-    return F.regexp_replace(path, r"(/file=[^/]*)\.part\d{12}\z", "$1")
+def archive_part_name(part_no: Column) -> Column:
+    """The name of one part of the exported `file_name`. Parts sort in their order."""
+    return F.format_string("file=%s.part%012d", _stem(), part_no)
 
 
-def archive_file_name(uri_name: ColumnOrName) -> Column:
-    """The name of the archive file that a plain file is, or that an exported part belongs to."""
-    name = _name_on_disk(uri_name)
-    exported = F.url_decode(F.regexp_extract(name, _ARCHIVE_PART, 1))
-    return F.when(name.rlike(_ARCHIVE_PART), exported).otherwise(name)
+def delivery_name() -> Column:
+    """The name of an exported `delivery_id`, which keeps deliveries of one `file_name` apart."""
+    return F.format_string("file=%s.delivery%020d", _stem(), "delivery_id")
 
 
-def delivery_name(delivery_id: ColumnOrName, file_name: ColumnOrName) -> Column:
-    """The name of an exported delivery, which keeps deliveries of one file name apart."""
-    return F.format_string("delivery=%d=%s.bin", delivery_id, F.url_encode(file_name))
+def name_notes(rows: DataFrame) -> DataFrame:
+    """The `name` and `content` of a note for each `file_name` that needs one."""
+    name = F.concat(F.lit(NOTE_PREFIX), _stem()).alias("name")
+    too_long = rows.where(_stem().startswith(_DIGEST_MARK))
+    return too_long.select(name, F.col("file_name").alias("content")).distinct()
 
 
-def delivery_columns(uri_name: ColumnOrName) -> list[Column]:
-    """`delivery_id` and `file_name` of an exported delivery; null and its name for a plain file."""
-    name = _name_on_disk(uri_name)
-    is_exported = name.rlike(_DELIVERY)
-    delivery_id, encoded = (F.regexp_extract(name, _DELIVERY, group) for group in (1, 2))
-    return [
-        F.when(is_exported, delivery_id.cast("long")).alias("delivery_id"),
-        F.when(is_exported, F.url_decode(encoded)).otherwise(name).alias("file_name"),
-    ]
+def exported_as(name: str, read_note: Callable[[str], str]) -> tuple[str, int] | None:
+    """The original name and the part or delivery number of an exported file; else None."""
+    if not (match := _EXPORTED.fullmatch(name)):
+        return None
+    stem, number = match.groups()
+    is_digest = stem.startswith(_DIGEST_MARK)
+    return read_note(NOTE_PREFIX + stem) if is_digest else unquote_plus(stem), int(number)

@@ -71,6 +71,12 @@ def closed_field(record: ColumnOrName, tag: str, record_tag: str) -> Column:
     return unify_line_ends(field(before_first(record, closing_tag(record_tag)), tag))
 
 
+def has_closed_field(record: ColumnOrName, tag: str, record_tag: str) -> Column:
+    """Whether a record has a `closed_field`, without the cost of taking it out."""
+    before_close = before_first(before_first(record, closing_tag(record_tag)), closing_tag(tag))
+    return F.coalesce(before_close.contains(f"<{tag}>"), F.lit(False))
+
+
 def one_line_field(record: ColumnOrName, tag: str) -> Column:
     """A field as headline scoring sees it: anywhere in the record, with line breaks deleted."""
     return field(delete_line_breaks(record), tag)

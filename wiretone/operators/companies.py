@@ -7,6 +7,7 @@ from wiretone.functions import text
 from wiretone.functions.columns import computed_once
 from wiretone.functions.dates import HOUR_SECONDS, SECOND_MICROS, period_no, utc_week
 from wiretone.operators.graphs import connected_components
+from wiretone.operators.joins import broadcast_or_salted_join
 from wiretone.operators.ordered import running_sums
 from wiretone.operators.scoring import Scorer
 from wiretone.workspace import checkpoint
@@ -78,7 +79,8 @@ def group_tone(articles: DataFrame, scorer: Scorer) -> DataFrame:
         F.sum("n_headlines").alias("group_headlines"),
         F.sum("score_sum").alias("group_score"),
     )
-    return members.join(checkpoint(totals), "group_ticker").select("ticker", *totals.columns)
+    described = broadcast_or_salted_join(members, checkpoint(totals), ["group_ticker"], ["ticker"])
+    return described.select("ticker", *totals.columns)
 
 
 def fuse_bursts(spans: DataFrame, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:

@@ -1,11 +1,14 @@
 """Joins that broadcast only what has been measured, and that keep common keys from piling up."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampType
 
+from wiretone.workspace import cached_by, checkpoint
+
 BROADCAST_BYTES = 48 << 20
 
 _FIELD_BYTES = 12
@@ -35,6 +38,11 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
     return F.broadcast(rows) if _fits(rows, limit) else rows
 
 
+def as_hash_table(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """`broadcast_if_small` for narrow rows that meet wide ones, which then need no sorting."""
+    return rows.hint("broadcast" if _fits(rows, limit) else "shuffle_hash")
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
@@ -104,6 +112,7 @@ class WordJoin:
         least_usage = (total or 0) / max(limit // widest_row, 1)
         is_short = F.octet_length("word") <= _LONGEST_COMMON_WORD
         self._is_common = (F.col(usage) >= least_usage) & is_short
+        self._common_words = F.broadcast(vocabulary.where(self._is_common).select("word"))
 
     def __call__(self, occurrences: DataFrame, table: DataFrame) -> DataFrame:
         """Join on `word`. `table` has the vocabulary's words, its usage column and numbers."""
@@ -113,3 +122,23 @@ class WordJoin:
         rare = table.where(~self._is_common).hint("merge")
         rest = occurrences.join(common, "word", "left_anti").join(rare, "word")
         return occurrences.join(common, "word").unionByName(rest)
+
+    @contextmanager
+    def prepared(self, occurrences: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """The same join for one table after another, without moving the occurrences each time.
+
+        Those of common words stay where they lie. Those of rare words are arranged by word once.
+        """
+        if self.fits:
+            yield lambda table: self(occurrences, table)
+            return
+        of_common = checkpoint(occurrences.join(self._common_words, "word", "left_semi"))
+        others = occurrences.join(self._common_words, "word", "left_anti")
+        with cached_by(others, "word") as of_rare:
+
+            def join(table: DataFrame) -> DataFrame:
+                common = of_common.join(F.broadcast(table.where(self._is_common)), "word")
+                rare = of_rare.join(table.where(~self._is_common).hint("merge"), "word")
+                return common.unionByName(rare)
+
+            yield join

@@ -13,6 +13,9 @@ from wiretone.sources.archive import Archive
 
 ARTICLE_TAGS = {"title": TITLE_TAG, "body": BODY_TAG}
 
+# What can become of a record in the article load.
+FATES = UNCLOSED, UNTITLED, MISSING_BODY, STORED = "unclosed", "untitled", "missing_body", "stored"
+
 
 def extract_fields(
     rows: DataFrame, column: str, keep: Sequence[str], tags: Mapping[str, str] = ARTICLE_TAGS
@@ -64,8 +67,8 @@ def headline_column(tags: Tags) -> Column:
 
 def closed_records(archive: Archive) -> DataFrame:
     """`file_name` and `record` for each record that is closed before the next one starts."""
-    records = archive.records(record=markup.closed_record("record", archive.tags.record))
-    return records.dropna(subset="record").drop("news_no")
+    closed = markup.closed_record("record", archive.tags.record)
+    return archive.unnumbered_records(record=closed).dropna(subset="record")
 
 
 def numbered_records(archive: Archive) -> DataFrame:
@@ -78,6 +81,22 @@ def archive_fields(archive: Archive) -> DataFrame:
     return archive.records(**article_columns(archive.tags))
 
 
+def record_outlines(archive: Archive, **columns: Column) -> DataFrame:
+    """A stored table of every record's position, `fate` in the load, and further small `columns`.
+
+    Only the records that lack a body keep their `title`.
+    """
+    fields = article_columns(archive.tags)
+    fate = (
+        F.when(~markup.is_closed("record", archive.tags.record), UNCLOSED)
+        .when(~markup.has_closed_field("record", archive.tags.title, archive.tags.record), UNTITLED)
+        .when(markup.has_closed_field("record", archive.tags.body, archive.tags.record), STORED)
+        .otherwise(MISSING_BODY)
+    )
+    title = F.when(fate == MISSING_BODY, fields["title"])
+    return archive.stored_records(fate=fate, title=title, **columns)
+
+
 def archive_headlines(archive: Archive, **columns: Column) -> DataFrame:
     """`file_name`, `news_no`, `title` and further `columns` of the records with a filled title."""
     records = archive.records(title=headline_column(archive.tags), **columns)

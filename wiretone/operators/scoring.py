@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wiretone.functions import text
 from wiretone.functions.columns import computed_once, digest
 from wiretone.functions.tone import list_hits, polarity
-from wiretone.operators.joins import broadcast_if_small
+from wiretone.operators.joins import broadcast_or_salted_join, salted_join
 from wiretone.operators.words import count_within_rows, explode_numbered
 from wiretone.workspace import checkpoint
 
@@ -45,8 +45,9 @@ def bag_as_map(bag: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def match_lexicon(bag: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add each word's `weight`, or null if it is not listed."""
-    weights = broadcast_if_small(checkpoint(lexicon.where(F.col("word") != "")))
-    return bag.join(weights, "word", "left").select(*bag.columns, "weight")
+    weights = checkpoint(lexicon.where(F.col("word") != ""))
+    matches = broadcast_or_salted_join(bag, weights, ["word"], bag.columns, "left")
+    return matches.select(*bag.columns, "weight")
 
 
 def sentiment_score(matches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,14 +70,11 @@ def label_polarity(rows: DataFrame, column: str = "score") -> DataFrame:
 def score_as_of(headlines: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `score` of each `title` under the weights that held at its `published_at`."""
     time, token = F.col("published_at"), F.explode_outer(text.tone_tokens("title"))
-    applies = (
-        (F.col("token") == F.col("word"))
-        & (F.col("valid_from").isNull() | (F.col("valid_from") <= time))
-        & (F.col("valid_until").isNull() | (time < F.col("valid_until")))
-    )
-    tokens = headlines.select(*keys, time, token.alias("token"), F.lit(1).alias("freq"))
-    matches = tokens.join(broadcast_if_small(checkpoint(history)), applies, "left")
-    return sentiment_score(matches, keys)
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= time)
+    still_holds = F.col("valid_until").isNull() | (time < F.col("valid_until"))
+    tokens = headlines.select(*keys, time, token.alias("word"))
+    matches = broadcast_or_salted_join(tokens, checkpoint(history), ["word"], keys, "left")
+    return sentiment_score(matches.withColumn("freq", F.when(has_begun & still_holds, 1)), keys)
 
 
 class Scorer:
@@ -122,11 +120,10 @@ class Scorer:
     def _join_hits(self, tokenized: DataFrame, column: str) -> DataFrame:
         keyed = tokenized.withColumn("_text_id", digest(column))
         weight, word = F.col("weight"), F.col("word")
+        texts = checkpoint(keyed.select("_text_id", "tokens").distinct())
+        words = texts.select("_text_id", F.explode("tokens").alias("word"))
         hits = (
-            keyed.select("_text_id", "tokens")
-            .distinct()
-            .select("_text_id", F.explode("tokens").alias("word"))
-            .join(checkpoint(self.lexicon), "word")
+            broadcast_or_salted_join(words, checkpoint(self.lexicon), ["word"], ["_text_id"])
             .groupBy("_text_id")
             .agg(
                 F.collect_list(F.when(weight > 0, word)).alias("positive"),
@@ -134,7 +131,8 @@ class Scorer:
             )
         )
         no_hits = F.slice("tokens", 1, 0)
-        return keyed.join(checkpoint(hits), "_text_id", "left").select(
+        found = salted_join(keyed, checkpoint(hits), ["_text_id"], tokenized.columns, "left")
+        return found.select(
             *tokenized.columns,
             F.coalesce("positive", no_hits).alias("positive"),
             F.coalesce("negative", no_hits).alias("negative"),

@@ -2,16 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions import text
 from wiretone.functions.columns import computed_once, to_decimals
-from wiretone.operators.joins import broadcast_if_small
+from wiretone.operators.joins import broadcast_or_salted_join
 from wiretone.operators.ordered import running_sums, top_k
 from wiretone.operators.words import explode_words, with_tally
 from wiretone.workspace import checkpoint, stage
 
+INDEX_SHARDS = 64
+
+_MOST_PUSHED_WORDS = 1000
+
 
 def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int = 16) -> DataFrame:
     """Each word's articles by rising id, in full blocks of `article_ids` and `freqs`.
@@ -49,14 +53,31 @@ def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int =
     )
 
 
+def write_index(blocks: DataFrame, path: str) -> DataFrame:
+    """Store `index_blocks` in one folder per `shard` of the words, sorted by word, and return them.
+
+    A shard with a common word is written by several tasks.
+    """
+    sharded = blocks.withColumn("shard", _shard())
+    laid_out = sharded.hint("rebalance", "shard").sortWithinPartitions("shard", "word", "block_no")
+    laid_out.write.partitionBy("shard").parquet(path)
+    return blocks.sparkSession.read.schema(sharded.schema).parquet(path)
+
+
 def articles_with_all_words(index: DataFrame, phrases: DataFrame) -> DataFrame:
-    """From `index_blocks` alone, the articles that hold every word of each `phrase`, in any order.
+    """From a stored index alone, the articles that hold every word of each `phrase`, in any order.
 
-    `n_hits` counts the occurrences of these words in the article.
+    `n_hits` counts the occurrences of these words in the article. Up to a thousand words are named
+    in the scan, which then opens only their shards and skips the pages of other words.
     """
+    terms = _search_terms(phrases)
+    wanted = terms.select("word", _shard()).distinct().take(_MOST_PUSHED_WORDS + 1)
+    if len(wanted) <= _MOST_PUSHED_WORDS:
+        shards = dict(wanted)
+        index = index.where(F.col("shard").isin(*shards.values()) & F.col("word").isin(*shards))
     postings = F.inline(F.arrays_zip("article_ids", "freqs")).alias("article_id", "freq")
     return (
-        index.join(broadcast_if_small(_search_terms(phrases)), "word")
+        broadcast_or_salted_join(index, terms, ["word"], ["block_no"])
         .select("phrase_id", "n_terms", postings)
         .groupBy("phrase_id", "article_id", "n_terms")
         .agg(F.count("*").alias("n_found"), F.sum("freq").alias("n_hits"))
@@ -74,13 +95,13 @@ def rank_articles(
 
     # One pass over the text keeps the wanted words, and each article's first word to measure it by.
     is_first = F.col("position") == 0
-    found = checkpoint(
+    words = (
         articles.select("article_id", computed_once(words=text.words("body")))
         .withColumn("length", F.array_size("words"))
         .select("article_id", "length", F.posexplode("words").alias("position", "word"))
-        .join(broadcast_if_small(wanted), "word", "left")
-        .where(F.col("wanted") | is_first)
     )
+    marked = broadcast_or_salted_join(words, wanted, ["word"], ["article_id"], "left")
+    found = checkpoint(marked.where(F.col("wanted") | is_first))
     n_articles, mean_length = found.where(is_first).agg(F.count("*"), F.avg("length")).first()
 
     postings = found.where("wanted").groupBy("word", "article_id", "length").count()
@@ -91,7 +112,7 @@ def rank_articles(
     freq = F.col("count")
     damping = k1 * (1 - b + b * F.col("length") / F.lit(mean_length).cast("double"))
     scores = (
-        postings.join(broadcast_if_small(weighted_terms), "word")
+        broadcast_or_salted_join(postings, weighted_terms, ["word"], ["article_id"])
         .groupBy("phrase_id", "article_id")
         .agg(F.sum(F.col("idf") * (k1 + 1) * freq / (freq + damping)).alias("relevance"))
     )
@@ -100,6 +121,10 @@ def rank_articles(
     return best.select("phrase_id", "hit_rank", "article_id", "relevance")
 
 
+def _shard() -> Column:
+    return F.pmod(F.hash("word"), F.lit(INDEX_SHARDS))
+
+
 def _search_terms(phrases: DataFrame) -> DataFrame:
     """Each distinct `word` of each phrase, and how many of them the phrase has."""
     words = F.array_distinct(text.words("phrase"))
@@ -118,7 +143,7 @@ class PhraseFinder:
         tokenized = phrases.select("phrase_id", text.tokens("phrase").alias("_phrase"))
         usable = tokenized.where(F.array_size("_phrase") > 0)
         self._longest = usable.agg(F.max(F.array_size("_phrase"))).first()[0] or 0
-        self._phrases = broadcast_if_small(usable.withColumn("_token", F.get("_phrase", 0)))
+        self._phrases = usable.withColumn("_token", F.get("_phrase", 0))
 
     def concordance(
         self, rows: DataFrame, column: str, keep: Sequence[str], context: int = 5
@@ -138,7 +163,7 @@ class PhraseFinder:
             )
         )
         return (
-            places.join(self._phrases, "_token")
+            broadcast_or_salted_join(places, self._phrases, ["_token"], [*keep, "_position"])
             .where(F.slice("_ahead", 1, length) == F.col("_phrase"))
             .select(
                 "phrase_id",

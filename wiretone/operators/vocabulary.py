@@ -78,8 +78,7 @@ def locate_hapax_words(archive: Archive) -> DataFrame:
         .groupBy("word")
         .agg(F.sum("freq").alias("freq"), F.min("file_key").alias("file_key"))
     )
-    file_name = archive.file_name(F.col("file_key")).alias("file_name")
-    return hapax_words(counts).select("word", file_name)
+    return archive.with_file_name(hapax_words(counts)).select("word", "file_name")
 
 
 def markup_distortion(archive: Archive) -> DataFrame:

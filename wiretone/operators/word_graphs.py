@@ -37,16 +37,16 @@ def word_centrality(
             F.count("*").alias("n_neighbours"), F.sum("weight").alias("scale")
         )
     )
-    join = WordJoin(words, "n_neighbours")
+    with WordJoin(words, "n_neighbours").prepared(links) as with_links:
 
-    def multiply(vector: DataFrame) -> DataFrame:
-        value = F.col("value")
-        own = vector.select("word", (F.col("scale") * value).alias("product"))
-        sent = join(links, vector.select("word", "n_neighbours", value))
-        return own.union(sent.select("neighbour", -damping * F.col("weight") * value))
+        def multiply(vector: DataFrame) -> DataFrame:
+            value = F.col("value")
+            own = vector.select("word", (F.col("scale") * value).alias("product"))
+            sent = with_links(vector.select("word", "n_neighbours", value))
+            return own.union(sent.select("neighbour", -damping * F.col("weight") * value))
 
-    system = words.withColumn("target", F.lit(1 - damping))
-    solved = conjugate_gradient(system, multiply, relative_error * (1 - damping))
+        system = words.withColumn("target", F.lit(1 - damping))
+        solved = conjugate_gradient(system, multiply, relative_error * (1 - damping))
     centrality = F.col("scale") * F.col("solution")
     return solved.select("word", "n_neighbours", centrality.alias("centrality"))
 

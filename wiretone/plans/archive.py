@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wiretone import folders
 from wiretone.functions.dates import utc_month
-from wiretone.functions.markup import is_closed
 from wiretone.functions.text import STOP_WORDS
 from wiretone.operators import records
 from wiretone.operators.scoring import Scorer
@@ -17,6 +16,8 @@ from wiretone.plans.ingest import MISSING_BODY_SCHEMA, store_articles
 from wiretone.plans.words import write_word_report
 from wiretone.sinks.documents import DocumentStore, read_articles, read_sentiment, write_sentiment
 from wiretone.sources.archive import Archive, splits_by_size
+from wiretone.sources.manifest import SKIPPED_SCHEMA
+from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, write_and_read
 
 UNDATED = "undated"
@@ -46,19 +47,16 @@ def run_all_jobs(
 ) -> DataFrame:
     """Load articles, count words and score headlines, and return the per-file run report.
 
-    `output` must be new. It receives `articles`, `missing_body`, `sentiment`, `words` and, once the
-    written rows have been checked against the records read, `report`.
+    `output` must be new. It receives `articles`, `missing_body`, `sentiment`, `words`, the
+    `skipped` files and, once the written rows have been checked against the records read, `report`.
     """
     folders.create_new(spark, output)
-    parsed = archive.records(
-        closed=is_closed("record", archive.tags.record),
-        headline=records.headline_column(archive.tags),
-        **records.article_columns(archive.tags),
-    )
+    literal_table(spark, SKIPPED_SCHEMA, archive.skipped).write.parquet(f"{output}/skipped")
+    parsed = records.record_outlines(archive, headline=records.headline_column(archive.tags))
     articles, missing, sentiment = (
         DocumentStore(f"{output}/{name}") for name in ("articles", "missing_body", "sentiment")
     )
-    store_articles(parsed, articles, missing)
+    store_articles(archive, parsed, articles, missing)
     headlines = parsed.select("file_name", "news_no", F.col("headline").alias("title"))
     scored = Scorer(lexicon).explain(headlines.where(F.col("title") != ""), "title")
     write_sentiment(scored, sentiment)
@@ -82,13 +80,13 @@ def run_all_jobs(
 
 def _record_tallies(parsed: DataFrame) -> DataFrame:
     """What each record should add to its file's counts."""
-    closed = F.col("closed")
+    fate = F.col("fate")
     tallies = {
         "opened": F.lit(True),
-        "unclosed": ~closed,
-        "untitled": closed & F.col("title").isNull(),
-        "expected_articles": records.is_complete(),
-        "expected_missing_body": records.lacks_body(),
+        "unclosed": fate == records.UNCLOSED,
+        "untitled": fate == records.UNTITLED,
+        "expected_articles": fate == records.STORED,
+        "expected_missing_body": fate == records.MISSING_BODY,
         "expected_headlines": F.col("headline") != "",
     }
     return parsed.select(
@@ -104,9 +102,8 @@ def _count_words(archive: Archive, output: str, stop_words: Collection[str]) ->
         .agg(F.count("*").alias("freq"))
     )
     summary = write_word_report(counts.dropna(subset="word").select("word", "freq"), output)
-    totals = counts.dropna(subset="file_key").select(
-        archive.file_name(F.col("file_key")).alias("file_name"), F.col("freq").alias("word_total")
-    )
+    by_file = archive.with_file_name(counts.dropna(subset="file_key"))
+    totals = by_file.select("file_name", F.col("freq").alias("word_total"))
     read, written = totals.agg(F.sum("word_total")).first()[0] or 0, summary.first().word_total
     if read != written:
         raise AccountingError(f"The files hold {read} words, but the stored counts {written}.")

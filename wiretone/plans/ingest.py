@@ -1,25 +1,42 @@
 """Loading an archive's articles into a store."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.markup import DEFAULT_TAGS, Tags
-from wiretone.operators.records import archive_fields, complete_articles, missing_bodies
+from wiretone.operators import records
 from wiretone.sinks.documents import DocumentStore, write_articles
 from wiretone.sinks.tables import AppendTable
-from wiretone.sources.archive import FileArchive
+from wiretone.sources.archive import Archive, FileArchive, splits_by_size
+from wiretone.sources.manifest import SKIPPED_SCHEMA, Skipped
+from wiretone.sources.tables import literal_table
 
 MISSING_BODY_SCHEMA = "file_name string, news_no bigint, title string"
 
 FILES_PER_INSTALMENT = 10_000
 
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s")
 
-def store_articles(fields: DataFrame, store: DocumentStore, report: DocumentStore) -> None:
-    """Append the complete articles to `store`, and the titles that lack a body to `report`."""
-    write_articles(complete_articles(fields), store)
-    report.append(missing_bodies(fields).select("file_name", "news_no", "title"))
+
+def store_articles(
+    archive: Archive, outlines: DataFrame, store: DocumentStore, report: DocumentStore
+) -> None:
+    """Append the complete articles to `store`, and the titles that lack a body to `report`.
+
+    The articles go from the files to the store in one stage. The report comes from the archive's
+    `record_outlines`.
+    """
+    fields = archive.unnumbered_records(**records.article_columns(archive.tags))
+    with splits_by_size(fields.sparkSession):
+        write_articles(records.complete_articles(fields), store)
+    bodiless = outlines.where(F.col("fate") == records.MISSING_BODY)
+    report.append(bodiless.select("file_name", "news_no", "title"))
 
 
 def ingest_files(
@@ -28,51 +45,92 @@ def ingest_files(
     store: DocumentStore,
     report: DocumentStore,
     tags: Tags = DEFAULT_TAGS,
-) -> None:
-    """Load the closed records of newswire files, whose record and field tags are `tags`.
+) -> list[Skipped]:
+    """Load the closed records of newswire files with these `tags`; return the skipped files.
 
-    A missing path raises an error before anything is stored. A second run stores everything again.
+    A missing path or an unreadable file raises an error before anything is stored. A second run
+    stores everything again.
     """
-    store_articles(archive_fields(FileArchive(spark, paths, tags)), store, report)
+    archive = FileArchive(spark, paths, tags)
+    store_articles(archive, records.record_outlines(archive), store, report)
+    return archive.skipped
 
 
 class ResumableLoad:
     """An article store that takes each file of an archive exactly once, however often it is run.
 
-    Files are loaded in instalments. An instalment writes its articles together with one marker row
-    per finished file, and becomes visible as a whole or not at all. So a run can stop anywhere, and
-    the next one needs nothing but the store to know what is left.
+    Files are loaded in numbered instalments. An instalment writes its articles and then the names
+    of its files, and counts only once both are there. So a run can stop anywhere, and the next one
+    needs nothing but those names to know what is left. A file that cannot be read is reported and
+    passed over, and every later run tries it again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "file_name string, news_no bigint, title string, body string, is_marker boolean"
-        self._table = AppendTable(spark, path, schema)
+        schema = "file_name string, news_no bigint, title string, body string"
+        self._spark = spark
+        self._articles = AppendTable(spark, f"{path}/articles", schema)
+        self._finished = AppendTable(spark, f"{path}/finished", "file_name string")
+        self._skipped = AppendTable(spark, f"{path}/skipped", SKIPPED_SCHEMA)
 
     def articles(self) -> DataFrame:
         """The stored articles: `file_name`, `news_no`, `title` and `body`."""
-        return self._table.read().where(~F.col("is_marker")).drop("is_marker")
+        return self._articles.read(self._finished.versions())
 
     def finished_files(self) -> DataFrame:
         """The names of the files that are stored, also those that held no article."""
-        return self._table.read().where("is_marker").select("file_name")
-
-    def load_next(self, archive: FileArchive, max_files: int) -> int:
-        """Load up to `max_files` files that are not finished yet, and return their number."""
+        return self._finished.read()
+
+    def skipped_files(self) -> DataFrame:
+        """The files that the last run could not load, each with the `reason`."""
+        return self._skipped.read({self._skipped.version()})
+
+    def load_all(
+        self,
+        archive: FileArchive,
+        max_files: int = FILES_PER_INSTALMENT,
+        stop_after: int | None = None,
+    ) -> int:
+        """Load the unfinished files, `max_files` at a time, and return how many were loaded.
+
+        With `stop_after`, only that many are tried, and the rest is left to a later run.
+        """
         pending = archive.file_names().join(self.finished_files(), "file_name", "left_anti")
-        names = [name for (name,) in pending.orderBy("file_name").take(max_files)]
-        if names:
-            files = archive.subset(names)
-            rows = complete_articles(archive_fields(files)).unionByName(
-                files.file_names(), allowMissingColumns=True
-            )
-            instalment = rows.withColumn("is_marker", F.col("news_no").isNull())
-            self._table.append(instalment, self._table.version() + 1)
-        return len(names)
-
-    def load_all(self, archive: FileArchive, max_files: int = FILES_PER_INSTALMENT) -> int:
-        """Load all files that are not finished yet, `max_files` at a time; return their number."""
-        total = loaded = self.load_next(archive, max_files)
-        while loaded == max_files > 0:
-            loaded = self.load_next(archive, max_files)
-            total += loaded
-        return total
+        skipped = list(archive.skipped)
+        names = {name for (name,) in pending.collect()} - {name for name, _ in skipped}
+        names = sorted(names)[:stop_after]
+        for start in range(0, len(names), max_files):
+            skipped += self._load_readable(archive.subset(names[start : start + max_files]))
+        report = literal_table(self._spark, SKIPPED_SCHEMA, skipped)
+        self._skipped.append(report, self._skipped.version() + 1)
+        return len(names) - len(skipped) + len(archive.skipped)
+
+    def _load_readable(self, files: FileArchive) -> list[Skipped]:
+        """Load one instalment, without the files that turn out unreadable, and return those."""
+        unreadable = []
+        while files.names:
+            version = max(self._articles.version(), self._finished.version()) + 1
+            try:
+                with splits_by_size(self._spark):
+                    rows = records.complete_articles(records.archive_fields(files))
+                    self._articles.append(rows, version)
+            except (Py4JJavaError, PySparkException) as error:
+                if (failed := _failed_file(files, str(error))) is None:
+                    raise
+                unreadable.append(failed)
+                files = files.subset([name for name in files.names if name != failed.file_name])
+            else:
+                self._finished.append(files.file_names(), version)
+                break
+        return unreadable
+
+
+def _failed_file(archive: FileArchive, message: str) -> Skipped | None:
+    """The file that a Spark error blames, with the error's last cause."""
+
+    def location(path: str) -> str:
+        return re.sub(":/+", ":/", path, count=1)
+
+    blamed = {location(unquote(uri)) for uri in _FAILED_FILE.findall(message)}
+    reason = ["unreadable", *re.findall(r"Caused by: (.*)", message)][-1]
+    failed = (Skipped(file.name, reason) for file in archive.files if location(file.path) in blamed)
+    return next(failed, None)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.operators.lexicon import HEADER_LINES, weight_changes
-from wiretone.operators.records import archive_headlines
+from wiretone.operators.records import headline_column
 from wiretone.operators.scoring import Scorer, with_headline
 from wiretone.sinks.documents import DocumentStore, write_sentiment
-from wiretone.sinks.tables import KeyedTable
+from wiretone.sinks.tables import NO_VERSION, KeyedTable
 from wiretone.sources.archive import FileArchive
+from wiretone.sources.manifest import Skipped
 from wiretone.sources.word_lists import read_lexicon
 from wiretone.workspace import checkpoint
 
@@ -27,11 +28,16 @@ def score_files(
     store: DocumentStore,
     header_lines: int = HEADER_LINES,
     tags: Tags = DEFAULT_TAGS,
-) -> None:
-    """Score every headline of newswire files against two word list files and append the results."""
+) -> list[Skipped]:
+    """Score every headline of newswire files against two word list files and append the results.
+
+    Returns the files that were skipped.
+    """
     scorer = Scorer(read_lexicon(spark, positive_path, negative_path, header_lines))
-    headlines = archive_headlines(FileArchive(spark, paths, tags))
+    archive = FileArchive(spark, paths, tags)
+    headlines = archive.stored_records(title=headline_column(tags)).where(F.col("title") != "")
     write_sentiment(scorer.explain(headlines, "title"), store)
+    return archive.skipped
 
 
 def score_articles(articles: DataFrame, scorer: Scorer) -> DataFrame:
@@ -47,6 +53,10 @@ class SentimentStore:
         self._results = KeyedTable(spark, f"{path}/results", _RESULT_SCHEMA, ["article_id"])
         self._lexicon = KeyedTable(spark, f"{path}/lexicon", "word string, weight int", ["word"])
 
+    def exists(self) -> bool:
+        """Whether the articles have been scored before."""
+        return self._results.version() != NO_VERSION
+
     def create(self, articles: DataFrame, lexicon: DataFrame) -> None:
         """Score all articles for the first time."""
         self._lexicon.create(lexicon)

@@ -1,6 +1,6 @@
 """Word statistics of an archive, and stored word counts that follow a changing article store."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +23,11 @@ def write_word_report(counts: DataFrame, output: str) -> DataFrame:
 
 
 def analyze_files(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    output: str,
-    stop_words: Collection[str] = STOP_WORDS,
+    archive: FileArchive, output: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """Count the words of raw files, markup included; write the report and return its summary."""
-    with splits_by_size(spark):
-        return write_word_report(FileArchive(spark, paths).word_counts(stop_words), output)
+    with splits_by_size(archive.spark):
+        return write_word_report(archive.word_counts(stop_words), output)
 
 
 class WordCountStore:
@@ -44,6 +41,10 @@ class WordCountStore:
         self._table = KeyedTable(spark, path, "word string, freq bigint", ["word"])
         self._articles = articles
 
+    def exists(self) -> bool:
+        """Whether the articles have been counted before."""
+        return self._table.version() != NO_VERSION
+
     def create(self) -> None:
         """Count all articles for the first time."""
         version = self._articles.version()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wiretone.operators import records
 from wiretone.plans.archive import run_all_jobs, write_catalog
-from wiretone.plans.ingest import FILES_PER_INSTALMENT, ResumableLoad, ingest_files
+from wiretone.plans.ingest import ResumableLoad, ingest_files
 from wiretone.plans.sentiment import score_files
 from wiretone.plans.words import analyze_files
 from wiretone.queries import inputs, sql
@@ -14,14 +14,14 @@ from wiretone.sinks.documents import DocumentStore
 from wiretone.sources.archive import FileArchive
 from wiretone.sources.tables import read_table
 from wiretone.sources.word_lists import read_lexicon
-from wiretone.workspace import scratch_path, stage
+from wiretone.workspace import output_path, stage
 
 INGEST_ARTICLES_SQL = f"SELECT file_name, title, body FROM {sql.ARCHIVE_ARTICLES}"
 
 
 def ingest_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive's complete articles into a new store, reporting titles without a body."""
-    output = scratch_path(spark, "ingest")
+    output = output_path(spark, "ingest")
     store, report = DocumentStore(f"{output}/articles"), DocumentStore(f"{output}/missing_body")
     ingest_files(spark, inputs.archive_folder(spark, data_dir), store, report)
     return documents.read_articles(spark, store)
@@ -37,8 +37,8 @@ FROM (SELECT word, count(*) AS freq FROM {sql.FILE_WORDS} GROUP BY word)
 
 def word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the vocabulary of the raw archive files, markup included."""
-    folder = inputs.archive_folder(spark, data_dir)
-    return analyze_files(spark, folder, scratch_path(spark, "words")).drop("word_total")
+    archive = FileArchive(spark, inputs.archive_folder(spark, data_dir))
+    return analyze_files(archive, output_path(spark, "words")).drop("word_total")
 
 
 HEADLINE_SENTIMENT_SQL = f"SELECT * EXCLUDE (record) FROM {sql.scored(sql.ARCHIVE_HEADLINES)}"
@@ -46,7 +46,7 @@ HEADLINE_SENTIMENT_SQL = f"SELECT * EXCLUDE (record) FROM {sql.scored(sql.ARCHIV
 
 def headline_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every headline of the archive files against the word list files and store it."""
-    store = DocumentStore(scratch_path(spark, "sentiment"), "json")
+    store = DocumentStore(output_path(spark, "sentiment"), "json")
     positive, negative = inputs.word_list_files(spark, data_dir)
     score_files(spark, inputs.archive_folder(spark, data_dir), positive, negative, store)
     return documents.read_sentiment(spark, store)
@@ -79,7 +79,7 @@ def run_archive_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest, word statistics and sentiment together, accounting for every file's records."""
     archive = FileArchive(spark, inputs.archive_folder(spark, data_dir))
     lexicon = read_lexicon(spark, *inputs.word_list_files(spark, data_dir))
-    return run_all_jobs(spark, archive, lexicon, scratch_path(spark, "run"))
+    return run_all_jobs(spark, archive, lexicon, output_path(spark, "run"))
 
 
 RESUME_INGEST_SQL = f"SELECT * FROM {sql.ARCHIVE_ARTICLES}"
@@ -91,9 +91,8 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run stops halfway, the second finishes, and the third finds nothing left to do.
     """
     archive = FileArchive(spark, inputs.archive_folder(spark, data_dir))
-    store = scratch_path(spark, "resumable")
-    first_files = min(archive.file_names().count() // 2, FILES_PER_INSTALMENT)
-    ResumableLoad(spark, store).load_next(archive, first_files)
+    store = output_path(spark, "resumable")
+    ResumableLoad(spark, store).load_all(archive, stop_after=len(archive.names) // 2)
     ResumableLoad(spark, store).load_all(archive)
     last_run = ResumableLoad(spark, store)
     last_run.load_all(archive)
@@ -113,7 +112,7 @@ GROUP BY title, body
 
 def append_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the copies in a JSON store of the articles once the archive has been appended twice."""
-    store = DocumentStore(scratch_path(spark, "documents"), "json")
+    store = DocumentStore(output_path(spark, "documents"), "json")
     stored = records.complete_articles(read_table(spark, data_dir, "news_articles"))
     documents.write_articles(stored, store)
     loaded = records.complete_articles(records.archive_fields(inputs.archive(spark, data_dir)))
@@ -132,7 +131,7 @@ WRITE_ARTICLES_SQL = INGEST_ARTICLES_SQL
 
 def write_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the articles in the table of archive lines as JSON documents."""
-    store = DocumentStore(scratch_path(spark, "documents"), "json")
+    store = DocumentStore(output_path(spark, "documents"), "json")
     fields = records.archive_fields(inputs.archive(spark, data_dir))
     documents.write_articles(records.complete_articles(fields), store)
     return documents.read_articles(spark, store)
@@ -147,7 +146,7 @@ FROM ({HEADLINE_SENTIMENT_SQL})
 
 def write_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scored headlines of the table of archive lines, and show the stored documents."""
-    store = DocumentStore(scratch_path(spark, "sentiment"))
+    store = DocumentStore(output_path(spark, "sentiment"))
     headlines = records.archive_headlines(inputs.archive(spark, data_dir))
     documents.write_sentiment(inputs.scorer(spark, data_dir).explain(headlines, "title"), store)
     return store.read(spark, documents.SENTIMENT_SCHEMA)
@@ -221,4 +220,4 @@ FROM {sql.CLOSED_RECORDS}
 def catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a catalogue of the closed records, with time, topics and places, in monthly folders."""
     archive = inputs.archive(spark, data_dir)
-    return write_catalog(archive, scratch_path(spark, "catalog")).drop("month")
+    return write_catalog(archive, output_path(spark, "catalog")).drop("month")

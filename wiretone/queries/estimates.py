@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.operators import sketches
 from wiretone.queries import inputs
-from wiretone.workspace import scratch_path, write_and_read
+from wiretone.workspace import output_path, write_and_read
 
 
 def approx_word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def approx_word_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each feed's daily and 28-day vocabulary from stored daily sketches."""
     daily = sketches.daily_vocabulary_sketches(inputs.articles(spark, data_dir))
-    return sketches.rolling_vocabulary(write_and_read(daily, scratch_path(spark, "daily-sketches")))
+    return sketches.rolling_vocabulary(write_and_read(daily, output_path(spark, "daily-sketches")))
 
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lexicon_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up every lexicon word in a stored count-min sketch of the bodies."""
     table = sketches.count_min_table(inputs.articles(spark, data_dir), "body")
-    stored = write_and_read(table, scratch_path(spark, "count-min"))
+    stored = write_and_read(table, output_path(spark, "count-min"))
     return sketches.look_up_counts(inputs.lexicon(spark, data_dir), stored)
 
 

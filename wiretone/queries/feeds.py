@@ -9,10 +9,11 @@ from wiretone.plans.revisions import ArticleStore
 from wiretone.plans.words import WordCountStore
 from wiretone.queries import inputs, sql
 from wiretone.sinks.files import export_deliveries
+from wiretone.sinks.tables import NO_VERSION
 from wiretone.sources.landing import read_landing_folder
 from wiretone.sources.tables import read_table, read_texts
 from wiretone.streaming.replay import in_arrival_order
-from wiretone.workspace import scratch_path
+from wiretone.workspace import output_path, scratch_path
 
 
 def scan_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,13 +26,13 @@ def scan_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivery, and shelve the accepted ones apart from those that fail."""
     deliveries = read_table(spark, data_dir, "landed_files")
-    shelved = sort_deliveries(deliveries, scratch_path(spark, "shelves"))
+    shelved = sort_deliveries(deliveries, output_path(spark, "shelves"))
     return shelved.select("delivery_id", "file_name", "verdict", "n_bytes", "n_records")
 
 
 def reload_delivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries in two runs; a file delivered again replaces its earlier articles."""
-    store = DeliveryStore(spark, scratch_path(spark, "delivered"))
+    store = DeliveryStore(spark, output_path(spark, "delivered"))
     for period in in_arrival_order(read_table(spark, data_dir, "landed_files"), "landed_at", 2):
         store.load(period)
     return store.articles()
@@ -76,8 +77,9 @@ MERGE_WIRE_REVISIONS_SQL = f"SELECT * FROM {sql.MERGED_ARTICLES}"
 
 def merge_wire_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed's new stories, corrections and withdrawals into a store of the articles."""
-    store = ArticleStore(spark, scratch_path(spark, "articles"))
-    store.create(read_table(spark, data_dir, "news_articles"))
+    store = ArticleStore(spark, output_path(spark, "articles"))
+    if store.version() == NO_VERSION:
+        store.create(read_table(spark, data_dir, "news_articles"))
     store.merge(read_table(spark, data_dir, "wire_messages"))
     return store.read()
 
@@ -95,10 +97,12 @@ GROUP BY word HAVING old_freq <> new_freq
 
 def update_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored word counts after the feed has changed the articles; list what changed."""
-    store = ArticleStore(spark, scratch_path(spark, "articles"))
-    store.create(inputs.articles(spark, data_dir))
-    counts = WordCountStore(spark, scratch_path(spark, "counts"), store)
-    counts.create()
+    store = ArticleStore(spark, output_path(spark, "articles"))
+    if store.version() == NO_VERSION:
+        store.create(inputs.articles(spark, data_dir))
+    counts = WordCountStore(spark, output_path(spark, "counts"), store)
+    if not counts.exists():
+        counts.create()
     store.merge(read_table(spark, data_dir, "wire_messages"))
     return counts.refresh()
 

@@ -9,7 +9,7 @@ from wiretone.plans.sentiment import SentimentStore
 from wiretone.queries import inputs, sql
 from wiretone.sources.tables import read_table
 from wiretone.sources.word_lists import read_lexicon
-from wiretone.workspace import scratch_path
+from wiretone.workspace import output_path
 
 LOAD_LEXICON_SQL = f"SELECT * FROM {sql.LEXICON}"
 
@@ -165,8 +165,9 @@ WHERE was.score <> now.score OR was.matched <> now.matched
 def rescore_after_lexicon_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the edits to the word lists, update the stored scores and list those that changed."""
     headlines, entries = inputs.headlines(spark, data_dir), inputs.entries(spark, data_dir)
-    store = SentimentStore(spark, scratch_path(spark, "scores"))
-    store.create(headlines, lexicon.weigh_entries(entries))
+    store = SentimentStore(spark, output_path(spark, "scores"))
+    if not store.exists():
+        store.create(headlines, lexicon.weigh_entries(entries))
     edited = lexicon.apply_edits(entries, read_table(spark, data_dir, "lexicon_edits"))
     return store.rescore(headlines, lexicon.weigh_entries(edited)).select(
         "article_id", "old_score", "new_score", "old_polarity", "new_polarity", "new_matched"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiretone.operators import scoring, tone_reports
 from wiretone.plans.sentiment import score_articles
 from wiretone.queries import inputs, sql
-from wiretone.workspace import scratch_path, write_and_read
+from wiretone.workspace import output_path, write_and_read
 
 SCORE_STORED_HEADLINES_SQL = f"""
 SELECT article_id, matched, score, polarity FROM {sql.scored(sql.HEADLINES)}
@@ -15,7 +15,7 @@ SELECT article_id, matched, score, polarity FROM {sql.scored(sql.HEADLINES)}
 def score_stored_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the headline of each stored article and store the results."""
     results = score_articles(inputs.headlines(spark, data_dir), inputs.scorer(spark, data_dir))
-    return write_and_read(results, scratch_path(spark, "scores"))
+    return write_and_read(results, output_path(spark, "scores"))
 
 
 TOKENIZE_HEADLINES_SQL = f"""

@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wiretone import folders
 from wiretone.queries import inputs, sql
+from wiretone.sinks.files import export_deliveries
+from wiretone.sources.landing import FILES_FOLDER
 from wiretone.sources.tables import read_table, table_path
 from wiretone.streaming import articles, sentiment, words
-from wiretone.streaming.job import MessageJob
-from wiretone.streaming.replay import replay
-from wiretone.workspace import scratch_path
+from wiretone.streaming.job import StreamJob
+from wiretone.streaming.replay import in_arrival_order, replay
+from wiretone.workspace import output_path, scratch_path
 
 _BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def _replay_feed(
-    spark: SparkSession, data_dir: str, job_class: type[MessageJob], *arguments
+    spark: SparkSession, data_dir: str, job_class: type[StreamJob], *arguments
 ) -> DataFrame:
     """Every state partition costs files in every batch, so a small feed gets fewer of them."""
     size = folders.total_bytes(spark, table_path(data_dir, "wire_messages"))
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
     partitions = min(math.ceil(size / _BYTES_PER_STATE_PARTITION), most)
-    job = job_class(spark, scratch_path(spark, "stream"), *arguments)
+    job = job_class(spark, output_path(spark, "stream"), *arguments)
     messages = read_table(spark, data_dir, "wire_messages")
     return replay(job, messages, "received_at", state_partitions=partitions)
 
@@ -89,8 +91,13 @@ def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the headlines of each delivered file as it lands."""
     scorer = inputs.scorer(spark, data_dir)
-    job = sentiment.FileSentiment(spark, scratch_path(spark, "stream"), scorer)
-    return replay(job, read_table(spark, data_dir, "landed_files"), "landed_at").drop("file_name")
+    job = sentiment.FileSentiment(spark, output_path(spark, "stream"), scorer)
+    landing = scratch_path(spark, "landing")
+    deliveries = read_table(spark, data_dir, "landed_files")
+    for number, period in enumerate(in_arrival_order(deliveries, "landed_at", 3)):
+        export_deliveries(period, f"{landing}/{number}")
+        job.score_new_files(f"{landing}/*/{FILES_FOLDER}")
+    return job.results().drop("file_name")
 
 
 STREAM_POLARITY_WINDOWS_SQL = f"""

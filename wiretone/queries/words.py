@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wiretone.operators import vocabulary, words
 from wiretone.queries import inputs, sql
 from wiretone.sources.tables import read_texts
-from wiretone.workspace import scratch_path, write_and_read
+from wiretone.workspace import output_path, write_and_read
 
 
 def _body_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ WORD_COUNTS_SQL = f"SELECT * FROM {sql.BODY_COUNTS}"
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how often each word occurs in the bodies."""
-    return write_and_read(_body_counts(spark, data_dir), scratch_path(spark, "word-counts"))
+    return write_and_read(_body_counts(spark, data_dir), output_path(spark, "word-counts"))
 
 
 VOCABULARY_SIZE_SQL = f"SELECT count(*) AS vocabulary_size FROM {sql.BODY_COUNTS}"

@@ -1,5 +1,6 @@
 """Sessions and their settings. The library itself works with any session."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -8,6 +9,8 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark then removes the checkpoints that an iterative job has left behind it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -24,6 +27,12 @@ def preferred_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}
 
 
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as `128m` as a number of bytes."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block and put the caller's own back afterwards."""

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone import folders
-from wiretone.functions.file_names import archive_part_name, delivery_name
+from wiretone.functions.file_names import archive_part_name, delivery_name, name_notes
 from wiretone.functions.markup import RECORD_TAG, record_start
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.lexicon import LIST_NAMES
-from wiretone.sources.landing import CONTENTLESS_TABLE, FILES_FOLDER
+from wiretone.sources.landing import FAILED_TABLE, FILES_FOLDER
 from wiretone.workspace import checkpoint
 
 
@@ -74,7 +74,7 @@ def export_archive(
     start = record_start(record_tag)
     boundary = f"{start} "
     lines = lines.withColumn("region", F.shiftright("line_no", part_bits))
-    regions = broadcast_if_small(_name_regions(lines, boundary))
+    regions = _name_regions(lines, boundary)
 
     line_no, line = F.col("line_no"), F.concat("line_text", F.lit("\n"))
     cut_at = F.instr("line_text", boundary) + len(start)
@@ -85,10 +85,11 @@ def export_archive(
 
     whole = F.array(piece(F.when(line_no > F.col("cut_line"), after).otherwise(before), line))
     halves = F.array(piece(before, F.left(line, cut_at - 1)), piece(after, F.substr(line, cut_at)))
-    pieces = lines.join(regions, ["file_name", "region"]).select(
+    pieces = lines.join(broadcast_if_small(regions), ["file_name", "region"]).select(
         "line_no", F.inline(F.when(line_no == F.col("cut_line"), halves).otherwise(whole))
     )
-    write_files(pieces, folder, ["line_no"])
+    noted = pieces.unionByName(name_notes(regions), allowMissingColumns=True)
+    write_files(noted, folder, ["line_no"])
 
 
 def _name_regions(lines: DataFrame, boundary: str) -> DataFrame:
@@ -101,8 +102,8 @@ def _name_regions(lines: DataFrame, boundary: str) -> DataFrame:
     cuts_before = F.count("cut_line").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     # Both sides of a file's first cut are part 1, so a short file stays in one piece.
     names = {
-        "name_before": archive_part_name("file_name", F.greatest(cuts_before, F.lit(1))),
-        "name_after": archive_part_name("file_name", cuts_before + 1),
+        "name_before": archive_part_name(F.greatest(cuts_before, F.lit(1))),
+        "name_after": archive_part_name(cuts_before + 1),
     }
     return checkpoint(regions.withColumns(names))
 
@@ -125,10 +126,9 @@ def export_word_lists(lines: DataFrame, folder: str) -> list[str]:
 
 def export_deliveries(deliveries: DataFrame, folder: str) -> None:
     """Write a table of `delivery_id`, `file_name` and `raw_bytes` as a landing folder."""
-    has_content = F.coalesce(F.octet_length("raw_bytes"), F.lit(0)) > 0
-    files = deliveries.where(has_content).select(
-        delivery_name("delivery_id", "file_name").alias("name"), F.col("raw_bytes").alias("content")
-    )
-    write_files(files, f"{folder}/{FILES_FOLDER}")
-    contentless = deliveries.where(~has_content).select("delivery_id", "file_name", "raw_bytes")
-    contentless.write.parquet(f"{folder}/{CONTENTLESS_TABLE}")
+    arrived = deliveries.where(F.col("raw_bytes").isNotNull())
+    files = arrived.select(delivery_name().alias("name"), F.col("raw_bytes").alias("content"))
+    notes = name_notes(arrived).withColumn("content", F.col("content").cast("binary"))
+    write_files(files.union(notes), f"{folder}/{FILES_FOLDER}")
+    failed = deliveries.where(F.col("raw_bytes").isNull())
+    failed.select("delivery_id", "file_name", "raw_bytes").write.parquet(f"{folder}/{FAILED_TABLE}")

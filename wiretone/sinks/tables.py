@@ -6,7 +6,7 @@ which makes a repeated stream batch harmless. A table takes one writer at a time
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Container, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -66,9 +66,15 @@ class AppendTable(_VersionedTable):
         if version > self.version():
             self._write(rows.select(*self.columns), version, _CHANGES)
 
-    def read(self) -> DataFrame:
-        """All rows of all finished batches."""
-        return self._load(list(self._newest_first()), self.schema)
+    def versions(self) -> set[int]:
+        """The numbers of the finished batches."""
+        return {output.version for output in self._newest_first()}
+
+    def read(self, versions: Container[int] | None = None) -> DataFrame:
+        """The rows of all finished batches, or of just those with the given numbers."""
+        batches = self._newest_first()
+        wanted = [batch for batch in batches if versions is None or batch.version in versions]
+        return self._load(wanted, self.schema)
 
 
 class KeyedTable(_VersionedTable):

@@ -3,23 +3,34 @@
 Either way a file of any size is read by many tasks, and only a single record has to fit in memory.
 """
 
+import copy
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from itertools import compress, pairwise
 
+import numpy as np
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wiretone import folders
 from wiretone.functions.columns import computed_once
-from wiretone.functions.file_names import archive_file_name, without_part_number
 from wiretone.functions.markup import DEFAULT_TAGS, Tags, record_start
 from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
-from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.ordered import running_sums
 from wiretone.operators.words import explode_words
-from wiretone.session import preferred_settings, temporary_settings
+from wiretone.session import bytes_setting, preferred_settings, temporary_settings
+from wiretone.sources.manifest import File, Skipped, list_files, scan, scanned_path
+from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, stage
 
+LONGEST_PREAMBLE = 64 << 20
+
+_SPLIT = ("_uri", "_split", "_length", "_task")
+_LARGEST_SPLIT_TABLE = 256 << 20
+
 
 def splits_by_size(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, scans share out files by their bytes.
@@ -32,10 +43,11 @@ def splits_by_size(spark: SparkSession) -> AbstractContextManager[None]:
 
 
 class Archive(ABC):
-    """A set of newswire files that use the given `tags`."""
+    """A set of newswire files that use the given `tags`, and the files that it has `skipped`."""
 
     def __init__(self, tags: Tags):
         self.tags = tags
+        self.skipped: list[Skipped] = []
 
     @abstractmethod
     def records(self, **columns: Column) -> DataFrame:
@@ -45,66 +57,101 @@ class Archive(ABC):
         `news_no` its position in the file, from 1. Text before the first record is ignored.
         """
 
+    def unnumbered_records(self, **columns: Column) -> DataFrame:
+        """`records` without `news_no`, which may be cheaper."""
+        return self.records(**columns).drop("news_no")
+
+    def stored_records(self, **columns: Column) -> DataFrame:
+        """`records`, computed now and only once. This is for columns that are small."""
+        return stage(self.records(**columns), "records")
+
     @abstractmethod
     def text(self) -> DataFrame:
         """The whole text of the files, cut only at spaces: `file_key` and `text`."""
 
     @abstractmethod
-    def file_name(self, file_key: Column) -> Column:
-        """The name of the file that a `file_key` stands for. Apply it after aggregating."""
+    def with_file_name(self, rows: DataFrame) -> DataFrame:
+        """Replace `file_key` by the `file_name` it stands for. Apply it after aggregating."""
 
     @abstractmethod
     def file_names(self) -> DataFrame:
-        """One `file_name` per file that is not empty, whether or not it holds records."""
+        """One `file_name` per file, whether or not it holds anything."""
 
 
 class FileArchive(Archive):
-    """UTF-8 text files, given as files, folders or globs. A missing path raises an error.
+    """UTF-8 text files, given as files, folders or globs, and listed once by `list_files`.
 
-    Folders are read with their subfolders. A file is known by its base name, which should be unique
-    in the archive. The parts that `export_archive` makes of a large file are read as that one file.
+    Two files under one name raise an error. The parts that `export_archive` makes of a large file
+    are read as that one file. A preamble has to fit in memory like a record, so a file with no
+    record in its first `LONGEST_PREAMBLE` bytes gives none and is reported as skipped.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        paths: str | Sequence[str],
-        tags: Tags = DEFAULT_TAGS,
-        only: Sequence[str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, paths: str | Sequence[str], tags: Tags = DEFAULT_TAGS):
         super().__init__(tags)
         self.spark = spark
-        self.paths = [paths] if isinstance(paths, str) else list(dict.fromkeys(paths))
-        self._only = only
-
-    def subset(self, file_names: Sequence[str]) -> "FileArchive":
-        """The archive of just these files. The others are never opened."""
-        return FileArchive(self.spark, self.paths, self.tags, file_names)
+        files, self.skipped = list_files(spark, paths)
+        for one, other in pairwise(files):
+            if one.name == other.name and one.number in (None, other.number):
+                raise ValueError(f"{one.path} and {other.path} are both named {one.name!r}.")
+        self._parts: dict[str, list[File]] = {}
+        for file in files:
+            self._parts.setdefault(file.name, []).append(file)
+        self._recordless = self._find_recordless()
+        reason = f"no record in its first {LONGEST_PREAMBLE} bytes"
+        self.skipped += [Skipped(name, reason) for name in sorted(self._recordless)]
+
+    @property
+    def names(self) -> list[str]:
+        """The names of the files, sorted."""
+        return list(self._parts)
+
+    @property
+    def files(self) -> list[File]:
+        """The files as they lie, part by part."""
+        return [part for parts in self._parts.values() for part in parts]
+
+    def subset(self, names: Sequence[str]) -> "FileArchive":
+        """The archive of just these files. The others are neither listed again nor opened."""
+        chosen = copy.copy(self)
+        chosen._parts = {name: self._parts[name] for name in sorted(names)}
+        return chosen
 
     def records(self, **columns: Column) -> DataFrame:
-        # Row ids count up within a split. They are written down with the wanted columns, so the
-        # files are read once, and only one count per split is shuffled to turn ids into positions.
-        start = record_start(self.tags.record)
-        chunks = self._scan("text", lineSep=start).select(
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.concat(F.lit(start), decode_utf8("value")).alias("record"),
+        # One scan counts the rows of each split and a second one parses them, so no text is copied
+        # or shuffled. Both must cut the same splits, even if the cluster grows in between.
+        cores = {"spark.sql.files.minPartitionNum": str(self.spark.sparkContext.defaultParallelism)}
+        for setting, value in preferred_settings(self.spark, cores).items():
+            self.spark.conf.set(setting, value)
+        chunks = self._chunks()
+        return self._numbered(chunks.select(*_SPLIT, "_row", computed_once(**columns)), chunks)
+
+    def unnumbered_records(self, **columns: Column) -> DataFrame:
+        def drop_preambles(batches):
+            previous = None
+            for batch in filter(len, batches):
+                files = batch["_file"].to_numpy()
+                is_first = (files >= 0) & np.append(files[0] != previous, files[1:] != files[:-1])
+                previous = files[-1]
+                yield batch.filter(~is_first).drop_columns("_file")
+
+        # The first row of a file's first split is its preamble, which a task can see by itself.
+        at_start = (F.col("_split") == 0) & (F.col("_part") == 0)
+        parsed = self._with_listing(self._chunks().withColumnRenamed("_uri", "file_key")).select(
+            F.when(at_start, F.col("_file")).otherwise(-1).alias("_file"),
+            "file_name",
+            computed_once(**columns),
         )
-        parsed = chunks.select("_path", "_split", "_row", computed_once(**columns))
+        return parsed.mapInArrow(drop_preambles, parsed.drop("_file").schema)
+
+    def stored_records(self, **columns: Column) -> DataFrame:
         with splits_by_size(self.spark):
+            parsed = self._chunks().select(*_SPLIT, "_row", computed_once(**columns))
             staged = stage(parsed, "records")
-        splits = broadcast_if_small(checkpoint(self._split_offsets(staged)))
-        news_no = (F.col("_row") + F.col("_offset")).alias("news_no")
-        return (
-            staged.join(splits, ["_path", "_split"])
-            .select("file_name", news_no, *columns)
-            .where(F.col("news_no") > 0)
-        )
+        return self._numbered(staged, staged)
 
     def text(self) -> DataFrame:
-        file_key = F.col("_metadata.file_name").alias("file_key")
-        return self._scan("text", lineSep=" ").select(file_key, F.col("value").alias("text"))
+        pieces = scan(self.spark, self.files, "text", lineSep=" ")
+        return pieces.select("_metadata.file_path", "value").toDF("file_key", "text")
 
     def word_counts(self, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """The frequency table of all files. Equal pieces of text are counted, then cleaned once."""
@@ -112,43 +159,81 @@ class FileArchive(Archive):
         words = explode_words(pieces, "text", ["count"], stop_words)
         return words.groupBy("word").agg(F.sum("count").alias("freq"))
 
-    def file_name(self, file_key: Column) -> Column:
-        return archive_file_name(file_key)
+    def with_file_name(self, rows: DataFrame) -> DataFrame:
+        return self._with_listing(rows).drop("file_key", "_file", "_part")
 
     def file_names(self) -> DataFrame:
-        name = self.file_name(F.col("_metadata.file_name"))
-        return self._scan("binaryFile").select(name.alias("file_name")).distinct()
-
-    def _scan(self, file_format: str, **options: str) -> DataFrame:
-        files = self.spark.read.load(self.paths, file_format, recursiveFileLookup=True, **options)
-        if self._only is None:
-            return files
-        return files.where(self.file_name(F.col("_metadata.file_name")).isin(list(self._only)))
-
-    def _split_offsets(self, chunks: DataFrame) -> DataFrame:
-        """What to add to a split's row ids so that a file's preamble, even if empty, gets 0."""
-        splits = chunks.groupBy("_path", "_split").agg(
-            F.min("_row").alias("first_row"), F.count("*").alias("n_rows")
+        return literal_table(self.spark, "file_name string", zip(self.names))
+
+    def _find_recordless(self) -> set[str]:
+        start = record_start(self.tags.record).encode()
+
+        def lacks_records(file: File) -> bool:
+            sizes = (min(1 << 16, LONGEST_PREAMBLE), LONGEST_PREAMBLE)
+            try:
+                return not any(start in folders.read_head(self.spark, file.path, n) for n in sizes)
+            except Py4JJavaError:
+                # The scan will meet the same damage, and its caller decides what follows.
+                return False
+
+        large = [first for first, *_ in self._parts.values() if first.n_bytes > LONGEST_PREAMBLE]
+        with ThreadPoolExecutor(4) as pool:
+            return {file.name for file in compress(large, pool.map(lacks_records, large))}
+
+    def _chunks(self) -> DataFrame:
+        """Each file's preamble, even if empty, and its records, with row ids that count up."""
+        start = record_start(self.tags.record)
+        files = (file for file in self.files if file.name not in self._recordless)
+        return scan(self.spark, files, "text", lineSep=start).select(
+            F.col("_metadata.file_path").alias("_uri"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.col("_metadata.file_block_length").alias("_length"),
+            F.spark_partition_id().alias("_task"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.concat(F.lit(start), decode_utf8("value")).alias("record"),
         )
-        earlier = (
-            Window.partitionBy(without_part_number("_path"))
-            .orderBy("_path", "_split")
-            .rowsBetween(Window.unboundedPreceding, -1)
+
+    def _numbered(self, parsed: DataFrame, counted: DataFrame) -> DataFrame:
+        """Turn row ids into positions by one count per split, and drop the preambles."""
+        splits = counted.groupBy(*_SPLIT).agg(F.min("_row").alias("first"), F.count("*").alias("n"))
+        in_file = Window.partitionBy("_file").orderBy("_part", "_split")
+        offset = F.sum("n").over(in_file) - F.col("n") - F.col("first")
+        offsets = self._with_listing(splits.withColumn("file_key", F.col("_uri"))).select(
+            *_SPLIT, "file_name", offset.alias("_offset")
         )
-        rows_before = F.coalesce(F.sum("n_rows").over(earlier), F.lit(0))
-        return splits.select(
-            "_path",
-            "_split",
-            self.file_name(F.substring_index("_path", "/", -1)).alias("file_name"),
-            (rows_before - F.col("first_row")).alias("_offset"),
+        known = F.coalesce("_offset", F.raise_error("Two scans split the files differently."))
+        columns = parsed.drop(*_SPLIT, "_row").columns
+        return (
+            parsed.join(self._broadcast_per_split(offsets), list(_SPLIT), "left")
+            .select("file_name", (F.col("_row") + known).alias("news_no"), *columns)
+            .where(F.col("news_no") > 0)
+        )
+
+    def _with_listing(self, rows: DataFrame) -> DataFrame:
+        """Add the `file_name` of each `file_key`, the number of that `_file` and of its `_part`."""
+        entries = (
+            (part.path, name, file_no, part_no)
+            for file_no, (name, parts) in enumerate(self._parts.items())
+            for part_no, part in enumerate(parts)
         )
+        schema = "path string, file_name string, _file bigint, _part bigint"
+        listing = self._broadcast_per_split(literal_table(self.spark, schema, entries))
+        located = rows.withColumn("path", scanned_path("file_key"))
+        return located.join(listing, "path", "left").drop("path")
+
+    def _broadcast_per_split(self, rows: DataFrame) -> DataFrame:
+        """Broadcast a table with at most a row per split, if the listing shows that it is small."""
+        split = bytes_setting(self.spark, "spark.sql.files.maxPartitionBytes")
+        size = sum((2 * len(file.path) + 64) * (1 + file.n_bytes // split) for file in self.files)
+        return F.broadcast(rows) if size <= _LARGEST_SPLIT_TABLE else rows
 
 
 class LineArchive(Archive):
     """Files stored as rows of `file_name`, `line_no` and `line_text`, in any order.
 
-    `line_no` must be unique within a file. Lines are joined in blocks of at most
-    `2 ** block_bits`, and whatever straddles the end of a block is put together afterwards.
+    `line_no` must be unique within a file. One shuffle joins the lines in blocks of at most
+    `2 ** block_bits`. What lies inside a block stays in its task; only the two fragments at its
+    edges move again, to meet those of its neighbours.
     """
 
     def __init__(self, lines: DataFrame, tags: Tags = DEFAULT_TAGS, block_bits: int = 12):
@@ -158,28 +243,44 @@ class LineArchive(Archive):
 
     def records(self, **columns: Column) -> DataFrame:
         start = record_start(self.tags.record)
-        pieces = self._cut(start, once_per_block=False).where(F.col("piece_no") > 0)
+        position = F.col("position")
+        fragments = (
+            self._blocks(F.sum(occurrences("line_text", start)))
+            .select("*", F.posexplode(split_at("block", start)).alias("position", "text"))
+            .withColumn("piece_no", F.col("cuts_before") + position)
+            .where(F.col("piece_no") > 0)
+        )
+        pieces = _join_edges(fragments, (position == 0) | (position == F.col("n_cuts")))
         records = pieces.withColumn("record", F.concat(F.lit(start), "text"))
         news_no = F.col("piece_no").alias("news_no")
         return records.select("file_name", news_no, computed_once(**columns))
 
     def text(self) -> DataFrame:
-        pieces = self._cut(" ", once_per_block=True)
-        return pieces.select(F.col("file_name").alias("file_key"), "text")
+        # All from a block's first space to its last counts as one cut.
+        block, position = F.col("block"), F.col("position")
+        head, tail = (F.substring_index(block, " ", side) for side in (1, -1))
+        n_inner = F.octet_length(block) - F.octet_length(head) - F.octet_length(tail)
+        inner = F.substr(block.cast("binary"), F.octet_length(head) + 1, n_inner).cast("string")
+        parts = F.when(F.col("n_cuts") > 0, F.array(head, tail, inner)).otherwise(F.array(block))
+        fragments = (
+            self._blocks(F.max(F.col("line_text").contains(" ").cast("long")))
+            .select("*", F.posexplode(parts).alias("position", "text"))
+            .withColumn("piece_no", F.col("cuts_before") + position)
+        )
+        return _join_edges(fragments, position < 2).drop("piece_no").toDF("file_key", "text")
 
-    def file_name(self, file_key: Column) -> Column:
-        return file_key
+    def with_file_name(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnRenamed("file_key", "file_name")
 
     def file_names(self) -> DataFrame:
         return self._lines.select("file_name").distinct()
 
-    def _cut(self, separator: str, once_per_block: bool) -> DataFrame:
-        """The `text` between the separators of each file, numbered from 0 by `piece_no`."""
+    def _blocks(self, n_cuts: Column) -> DataFrame:
+        """The text of each `block`, its `n_cuts`, and the `cuts_before` it in its file.
+
+        The shuffle below it is the same for every caller, so a query runs it only once.
+        """
         by_block = self._lines.groupBy("file_name", "block_no")
-        if once_per_block:
-            n_cuts = F.max(F.col("line_text").contains(separator).cast("long"))
-        else:
-            n_cuts = F.sum(occurrences("line_text", separator))
         cuts = running_sums(
             checkpoint(by_block.agg(n_cuts.alias("n_cuts"))),
             keys=["file_name"],
@@ -187,18 +288,20 @@ class LineArchive(Archive):
             sums={"cuts_so_far": F.col("n_cuts")},
             slice_no=F.shiftright("block_no", self._block_bits),
         )
-
         block = F.concat(_join_in_order("line_text", "line_no", "\n"), F.lit("\n"))
-        parts = split_at("block", separator, 2 if once_per_block else -1)
-        piece_no = F.col("cuts_so_far") - F.col("n_cuts") + F.col("position")
         return (
             by_block.agg(block.alias("block"))
             .join(cuts.hint("shuffle_hash"), ["file_name", "block_no"])
-            .select("*", F.posexplode(parts).alias("position", "fragment"))
-            .groupBy("file_name", piece_no.alias("piece_no"))
-            .agg(_join_in_order("fragment", "block_no", "").alias("text"))
+            .withColumn("cuts_before", F.col("cuts_so_far") - F.col("n_cuts"))
         )
 
 
+def _join_edges(fragments: DataFrame, is_edge: Column) -> DataFrame:
+    """The whole `text` of each `piece_no`: inner fragments as they are, and edges put together."""
+    edges = fragments.where(is_edge).groupBy("file_name", "piece_no")
+    inner = fragments.where(~is_edge).select("file_name", "piece_no", "text")
+    return inner.union(edges.agg(_join_in_order("text", "block_no", "")))
+
+
 def _join_in_order(text: str, order: str, separator: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator)

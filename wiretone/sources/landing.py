@@ -1,42 +1,67 @@
-"""Small delivered files as rows of `delivery_id`, `file_name` and `raw_bytes`."""
+"""Small delivered files as rows of `delivery_id`, `file_name` and `raw_bytes`.
+
+A delivery is known by its file's name, modification time and length. So a name that is delivered
+again is a new delivery. An exported delivery keeps the id that it had.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.functions.file_names import delivery_columns
+from wiretone import folders
+from wiretone.operators.joins import broadcast_if_small
+from wiretone.sources.manifest import File, list_files, scan, scanned_path
+from wiretone.sources.tables import literal_table
 
-# Spark's file sources pass over empty files, and a failed transfer leaves none, so a landing
-# folder lists both kinds of delivery in this side table.
-CONTENTLESS_TABLE = "contentless"
-CONTENTLESS_SCHEMA = "delivery_id bigint, file_name string, raw_bytes binary"
-FILES_FOLDER = "files"
+DELIVERY_SCHEMA = "delivery_id bigint, file_name string, raw_bytes binary"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A failed transfer leaves no file, so a landing folder lists such deliveries in a side table.
+FAILED_TABLE = "failed"
+FILES_FOLDER = "files"
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One row for every non-empty file. For large files use `FileArchive`."""
-    paths = paths if isinstance(paths, str) else list(paths)
-    return _as_deliveries(spark.read.load(paths, "binaryFile", recursiveFileLookup=True))
+    """One row for every file that is not hidden. For large files use `FileArchive`."""
+    files, _ = list_files(spark, paths)
+    return _read(spark, files)
 
 
-def watch_files(spark: SparkSession, folder: str, batch_files: int = 100_000) -> DataFrame:
-    """The files dropped into a folder as a stream, however old their modification times are.
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All deliveries that `export_deliveries` put in a folder, also the failed ones."""
+    failed = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{folder}/{FAILED_TABLE}")
+    return read_files(spark, f"{folder}/{FILES_FOLDER}").unionByName(failed)
 
-    A file must be complete when it appears, and each name is read once.
+
+def collect_deliveries(spark: SparkSession, folder: str, inbox: str) -> None:
+    """Append the deliveries in a folder to the Parquet table `inbox`, unless it has them already.
+
+    A stream over the inbox can repeat a batch even after its files have been replaced. A file must
+    be complete when it appears; while it is written, its name can start with a dot.
     """
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_deliveries(reader.load(folder, maxFilesPerTrigger=batch_files, maxFileAge="36500d"))
+    files, _ = list_files(spark, folder)
+    if folders.exists(spark, inbox):
+        known = spark.read.schema(DELIVERY_SCHEMA).parquet(inbox)
+        unknown = _identify(spark, files).join(known, "delivery_id", "left_anti")
+        paths = {path for (path,) in unknown.select("path").collect()}
+        if not (files := [file for file in files if file.path in paths]):
+            return
+    _read(spark, files).write.mode("append").parquet(inbox)
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All deliveries that `export_deliveries` put in a folder, also the empty and failed ones."""
-    contentless = spark.read.schema(CONTENTLESS_SCHEMA).parquet(f"{folder}/{CONTENTLESS_TABLE}")
-    return read_files(spark, f"{folder}/{FILES_FOLDER}").unionByName(contentless)
+def _identify(spark: SparkSession, files: list[File]) -> DataFrame:
+    schema = "file_name string, number bigint, path string, n_bytes bigint, modified bigint"
+    delivery_id = F.coalesce("number", F.xxhash64("file_name", "modified", "n_bytes"))
+    return literal_table(spark, schema, files).select(
+        delivery_id.alias("delivery_id"), "file_name", "path"
+    )
 
 
-def _as_deliveries(files: DataFrame) -> DataFrame:
-    raw_bytes = F.col("content").alias("raw_bytes")
-    return files.select(*delivery_columns("_metadata.file_name"), raw_bytes)
+def _read(spark: SparkSession, files: list[File]) -> DataFrame:
+    filled = [file for file in files if file.n_bytes]
+    contents = scan(spark, filled, "binaryFile").select(scanned_path(), "content")
+    named = contents.join(broadcast_if_small(_identify(spark, filled)), "path", "left")
+    empty = _identify(spark, [file for file in files if not file.n_bytes])
+    return named.unionByName(empty.withColumn("content", F.lit(b""))).select(
+        "delivery_id", "file_name", F.col("content").alias("raw_bytes")
+    )

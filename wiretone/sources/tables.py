@@ -1,6 +1,11 @@
 """The newsroom's Parquet tables, each stored as `<folder>/<name>.parquet`."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wiretone import folders
 
@@ -28,6 +33,13 @@ SCHEMAS = {
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
+def literal_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A table of rows that the caller holds, such as the entries of a file listing."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a folder of tables."""
     return f"{data_dir}/{name}.parquet"

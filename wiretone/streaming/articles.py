@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.functions.dates import HOUR_SECONDS, SECOND_MICROS, period_no
-from wiretone.functions.markup import TITLE_TAG
+from wiretone.functions.columns import digest
+from wiretone.functions.dates import HOUR_SECONDS, SECOND_MICROS
+from wiretone.functions.markup import TITLE_TAG, field
+from wiretone.operators.joins import broadcast_if_small, salted_join
 from wiretone.operators.records import complete_articles, extract_fields, missing_bodies
 from wiretone.operators.revisions import FIX, KILL, NEW, is_kill
 from wiretone.sinks.tables import AppendTable
-from wiretone.streaming.job import MESSAGE_KEY, MessageJob
+from wiretone.streaming.job import MESSAGE_KEY, MessageJob, StreamJob
 from wiretone.workspace import cached
 
 
@@ -36,11 +38,12 @@ class ArticleIngest(MessageJob):
         return self._missing_body.read()
 
 
-class QuickCorrections(MessageJob):
+class QuickCorrections(StreamJob):
     """Pairs each new story with the corrections and withdrawals sent within six hours of it.
 
-    Either message may arrive first, and with any delay. A story with very many follow-ups is spread
-    over tasks, because the join key also holds the period of sending and one of `n_salts` salts.
+    Either message may arrive first, and with any delay. The stream holds no state: each message is
+    stored once, with a digest for its title, and a batch meets only the stored messages of its own
+    stories and hours. A story with very many follow-ups is salted.
     """
 
     schema = (
@@ -48,31 +51,49 @@ class QuickCorrections(MessageJob):
         "delay_seconds bigint, title_changed boolean"
     )
     max_delay_seconds = 6 * HOUR_SECONDS
-    n_salts = 4
+
+    @property
+    def messages(self) -> AppendTable:
+        """The messages that have been paired, each once."""
+        schema = "message_id bigint, article_id bigint, kind string, micros bigint, title binary"
+        return AppendTable(self.spark, f"{self.folder}/messages", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        period = period_no("sent_at", self.max_delay_seconds)
-        stories = self._messages(stream, NEW).select(
+        timed = stream.where(F.col("kind").isin(NEW, FIX, KILL) & F.col("sent_at").isNotNull())
+        title = digest(field("markup", TITLE_TAG)).alias("title")
+        micros = F.unix_micros("sent_at").alias("micros")
+        return timed.select("message_id", "article_id", "kind", micros, title)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        reach = self.max_delay_seconds * SECOND_MICROS
+        with cached(batch.distinct()) as arrived:
+            earliest, latest = arrived.agg(F.min("micros") - reach, F.max("micros") + reach).first()
+            related = (
+                self.messages.read(range(batch_id))
+                .where(F.col("micros").between(earliest, latest))
+                .join(broadcast_if_small(arrived.select("article_id")), "article_id", "left_semi")
+            )
+            self.messages.append(arrived.join(related, "message_id", "left_anti"), batch_id)
+        fresh = self.messages.read({batch_id})
+        pairs = self._pair(fresh, related.unionByName(fresh)).union(self._pair(related, fresh))
+        self.table.append(pairs, batch_id)
+
+    def _pair(self, firsts: DataFrame, laters: DataFrame) -> DataFrame:
+        reach = self.max_delay_seconds * SECOND_MICROS
+        period = F.col("micros") - F.pmod("micros", F.lit(reach))
+        stories = firsts.where(F.col("kind") == NEW).select(
             "article_id",
-            period.alias("period"),
-            F.explode(F.lit(list(range(self.n_salts)))).alias("salt"),
-            F.col("message_id").alias("first_message_id"),
-            F.col("sent_at").alias("first_sent_at"),
-            F.col("title").alias("first_title"),
+            F.explode(F.array(period, period + reach)).alias("period"),
+            F.struct("message_id", "micros", "title").alias("first"),
         )
-        follow_ups = (
-            self._messages(stream, FIX, KILL)
-            .withColumn("period", F.explode(F.array(period - 1, period)))
-            .withColumn("salt", F.pmod(F.hash("message_id"), F.lit(self.n_salts)))
-        )
-
-        delay = F.unix_micros("sent_at") - F.unix_micros("first_sent_at")
-        title_changed = F.when(~is_kill(), ~F.col("title").eqNullSafe(F.col("first_title")))
+        follow_ups = laters.where(F.col("kind") != NEW).withColumn("period", period)
+        delay = F.col("micros") - F.col("first.micros")
+        title_changed = F.when(~is_kill(), ~F.col("title").eqNullSafe(F.col("first.title")))
         return (
-            stories.join(follow_ups, ["article_id", "period", "salt"])
-            .where(delay.between(0, self.max_delay_seconds * SECOND_MICROS))
+            salted_join(follow_ups, stories, ["article_id", "period"], ["message_id"])
+            .where(delay.between(0, reach))
             .select(
-                "first_message_id",
+                F.col("first.message_id").alias("first_message_id"),
                 F.col("message_id").alias("later_message_id"),
                 "article_id",
                 "kind",
@@ -80,11 +101,3 @@ class QuickCorrections(MessageJob):
                 title_changed.alias("title_changed"),
             )
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
-
-    def _messages(self, stream: DataFrame, *kinds: str) -> DataFrame:
-        timed = stream.where(F.col("kind").isin(*kinds) & F.col("sent_at").isNotNull())
-        keep = [*MESSAGE_KEY, "article_id", "kind", "sent_at"]
-        return self.once_each(extract_fields(timed, "markup", keep, {"title": TITLE_TAG}))

@@ -10,12 +10,14 @@ from wiretone.operators.records import complete_articles, extract_fields, extrac
 from wiretone.operators.revisions import MESSAGE_ORDER, is_kill
 from wiretone.operators.scoring import Scorer, label_polarity
 from wiretone.operators.search import PhraseFinder
+from wiretone.sources.landing import DELIVERY_SCHEMA, collect_deliveries
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob, StreamJob
+from wiretone.streaming.replay import watch_inbox
 from wiretone.workspace import cached
 
 
 class FileSentiment(StreamJob):
-    """Scores the headlines of each file as it lands, such as those from `watch_files`."""
+    """Scores the headlines of each file as it lands, also of a name that lands again."""
 
     schema = (
         "delivery_id bigint, file_name string, news_no bigint, title string, matched string, "
@@ -27,6 +29,12 @@ class FileSentiment(StreamJob):
         self._scorer = scorer
         self._tags = tags
 
+    def score_new_files(self, landing_folder: str) -> None:
+        """Collect the deliveries that the job has not seen yet, and stream them to its results."""
+        inbox = f"{self.folder}/inbox"
+        collect_deliveries(self.spark, landing_folder, inbox)
+        self.catch_up(watch_inbox(self.spark, inbox, DELIVERY_SCHEMA))
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return file_headlines(stream, ["delivery_id", "file_name"], self._tags)
 

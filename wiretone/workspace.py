@@ -8,6 +8,7 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.wiretone.outputDir"
 
 _CACHED_ROWS_PER_PARTITION = 10_000_000
 
@@ -34,6 +35,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/wiretone-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, name: str) -> str:
+    """Where a named job keeps a store, model or report.
+
+    That is `name` in the folder of the setting `OUTPUT_SETTING`, or without one a scratch path.
+    """
+    folder = spark.conf.get(OUTPUT_SETTING, None)
+    return scratch_path(spark, name) if folder is None else f"{folder.rstrip('/')}/{name}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
