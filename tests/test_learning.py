@@ -1,6 +1,7 @@
 """The learned jobs, measured on held-out labels and on planted structure."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -14,6 +15,7 @@ from wiretone.queries import inputs, learning
 from wiretone.sources.tables import SCHEMAS, read_table
 
 ARTICLES = "article_id bigint, title string, body string"
+DIGITS_AS_LETTERS = str.maketrans("0123456789", "abcdefghij")
 
 
 def answers_by_article(data_dir, name, column):
@@ -79,6 +81,8 @@ def test_polarity_without_a_choice_to_learn(table, scorer, tmp_path, rated_id, e
     ratings = table(SCHEMAS["headline_ratings"], (rated_id, "Negative"), (2, "Positive"))
     result = classifiers.classify_polarity(articles, ratings, scorer, str(tmp_path))
     assert_rows(result, [(1, False, expected), (5, True, expected)])
+    saved = classifiers.predict(table("terms array<string>", ([],)), str(tmp_path / "model"))
+    assert saved.first().predicted == expected
 
 
 def test_clusters_follow_the_topic_codes(spark, sample_dir):
@@ -109,22 +113,70 @@ def test_latent_topics_follow_the_topic_codes(spark, sample_dir):
 
 def test_themes_of_articles_that_share_no_word(table, tmp_path):
     articles = table(ARTICLES, (1, None, "oil"), (2, None, "wheat"), (3, None, "a 1"))
-    assert_rows(themes.cluster_articles(articles, str(tmp_path / "a")), [(1, 0), (2, 0)])
-    mixes = themes.discover_topics(articles, str(tmp_path / "b"), k=2)
-    assert_rows(mixes, [(1, 0, None, [0.5, 0.5]), (2, 0, None, [0.5, 0.5])])
+    clusters = dict(rows_of(themes.cluster_articles(articles, str(tmp_path / "a"))))
+    assert clusters.keys() == {1, 2} and clusters[1] != clusters[2]
+    mixes = rows_of(themes.discover_topics(articles, str(tmp_path / "b"), k=2, passes=1))
+    assert [(row[0], row[2].split(", ")[0]) for row in mixes] == [(1, "oil"), (2, "wheat")]
+    assert themes.discover_topics(articles.limit(0), str(tmp_path / "c"), k=2, passes=1).isEmpty()
+
+
+def test_groups_that_differ_only_in_rare_words(table, tmp_path):
+    # Any two articles of a group share one word, which no other article has.
+    def word(one, other):
+        return f"rare{min(one, other):02}{max(one, other):02}".translate(DIGITS_AS_LETTERS)
+
+    def body(key):
+        rare = (word(key, other) for other in range(key % 2, 40, 2) if other != key)
+        return " ".join(["market said today", *rare])
+
+    articles = table(ARTICLES, *((key, None, body(key)) for key in range(40)))
+    codes = table(SCHEMAS["article_topics"], *((key, "ab"[key % 2]) for key in range(40)))
+    for result in (
+        themes.cluster_articles(articles, str(tmp_path / "a"), k=2),
+        themes.discover_topics(articles, str(tmp_path / "b"), k=2, passes=2),
+        classifiers.classify_topics(articles, codes, str(tmp_path / "c")).drop("held_out"),
+    ):
+        found = {(key % 2, theme) for key, theme, *_ in rows_of(result)}
+        assert len(found) == len({theme for _, theme in found}) == 2
 
 
 def test_word_vectors_find_planted_companions(table, lexicon):
     circles = ("good gain boom rally surge".split(), "loss weak slump rout glut".split())
     draw = random.Random(3)
     rows = [(key, None, " ".join(draw.sample(circles[key % 2], 3)) + " said") for key in range(80)]
-    articles = table(ARTICLES, *rows, (80, None, None), (81, "rare", ""))
+    articles = table(ARTICLES, *rows, (80, None, None), (81, "", ""))
     vectors = word_vectors.learn_vectors(articles)
     found = word_vectors.nearest_unlisted(vectors, lexicon, k=3).select("word", "neighbour")
     assert_rows(found, [(a, b) for circle in circles for a in circle[:2] for b in circle[2:]])
 
 
-def test_neighbour_search_is_exact_over_several_scans(table):
+def test_every_lexicon_word_in_use_gets_nearly_its_exact_neighbours(spark, sample_dir):
+    vectors = word_vectors.learn_vectors(inputs.articles(spark, sample_dir))
+    lexicon = inputs.lexicon(spark, sample_dir)
+    found = rows_of(word_vectors.nearest_unlisted(vectors, lexicon, bucket_words=256))
+
+    texts = (f"{row['title']} {row['body']}" for row in plain.read(sample_dir, "news_articles"))
+    used = set(re.sub(r"[^a-z\s]", "", " ".join(texts).lower(), flags=re.ASCII).split())
+    listed = used & dict(rows_of(lexicon)).keys()
+    assert Counter(row[0] for row in found) == dict.fromkeys(listed, 5)
+
+    points = {word: np.array(vector) for word, _, vector in rows_of(vectors)}
+    unlisted = np.array([point for word, point in points.items() if word not in listed])
+    fifth_best = {word: np.sort(unlisted @ points[word])[-5] for word in listed}
+    assert fmean(row[-1] >= fifth_best[row[0]] - 1e-9 for row in found) >= 0.9
+
+
+def test_a_word_alone_in_its_buckets_still_gets_neighbours(table):
+    rows = [("seed", [1.0, 0.0]), *((f"w{n:02}", [-1.0, 0.0]) for n in range(40))]
+    vectors = table("word string, vector array<double>", *rows)
+    listed = table("word string, weight int", ("seed", 1))
+    found = word_vectors.nearest_unlisted(vectors, listed, k=2, bucket_words=1)
+    assert_rows(found, [("seed", 1, 1, "w00", -1.0), ("seed", 1, 2, "w01", -1.0)])
+
+
+def test_neighbour_search_is_exact_within_a_bucket_of_many_tiles(table, monkeypatch):
+    monkeypatch.setattr(word_vectors, "_SEEDS_PER_TASK", 3)
+    monkeypatch.setattr(word_vectors, "_CANDIDATES_PER_TASK", 2)
     points = np.random.default_rng(3).normal(size=(60, 4))
     points /= np.linalg.norm(points, axis=1, keepdims=True)
     rows = [(f"w{index}", list(point)) for index, point in enumerate(points)]
@@ -137,4 +189,4 @@ def test_neighbour_search_is_exact_over_several_scans(table):
         for seed in range(9)
         for rank, other in enumerate(np.argsort(-similarity[seed])[:2], 1)
     ]
-    assert_rows(word_vectors.nearest_unlisted(vectors, listed, k=2, seeds_per_scan=4), expected)
+    assert_rows(word_vectors.nearest_unlisted(vectors, listed, k=2), expected)

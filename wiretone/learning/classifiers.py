@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, SQLTransformer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +17,8 @@ from wiretone.workspace import stage, write_and_read
 # One article in this many is kept out of training, to measure accuracy on.
 HOLD_OUT_EVERY = 5
 
-# A model has one weight per label and term, and is sent to every task.
-MAX_WEIGHTS = 1 << 22
+# Every term is hashed to one of this many features, which bounds the size of a model.
+N_FEATURES = 1 << 18
 
 
 def is_held_out() -> Column:
@@ -75,7 +75,7 @@ def train_and_predict(
     """Learn each `answer` from the articles' `terms`; return `held_out` and `predicted` for all.
 
     `output` receives the `model`, the `predictions` made with the saved model, and their `accuracy`
-    on the held-out articles. Without training rows there is no model, and `default` is predicted.
+    on the held-out articles. Without training rows the model always predicts `default`.
     """
     examples = stage(examples, "examples")
     training = stage(examples.join(labels.where(~is_held_out()), "article_id"), "training")
@@ -84,12 +84,12 @@ def train_and_predict(
     ).first()
 
     if n_answers > 1:
-        _pipeline(learner(n_examples), n_answers).fit(training).save(f"{output}/model")
-        predicted = predict(examples, f"{output}/model")
+        model = _fit(learner(n_examples), training)
     else:
-        only_answer = F.lit(default if commonest is None else commonest)
-        predicted = examples.withColumn("predicted", only_answer.cast("string"))
+        model = _constant_model(default if commonest is None else commonest)
+    model.save(f"{output}/model")
 
+    predicted = predict(examples, f"{output}/model")
     predictions = write_and_read(
         predicted.select("article_id", is_held_out().alias("held_out"), "predicted"),
         f"{output}/predictions",
@@ -100,10 +100,7 @@ def train_and_predict(
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
     """Add what a saved model has `predicted` from each row's `terms`."""
-    model = PipelineModel.load(model_path)
-    answers = model.stages[0].labels
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers)
-    return naming.transform(model.transform(examples)).select(*examples.columns, "predicted")
+    return PipelineModel.load(model_path).transform(examples).select(*examples.columns, "predicted")
 
 
 def held_out_accuracy(predictions: DataFrame, labels: DataFrame, baseline: str | None) -> DataFrame:
@@ -125,12 +122,19 @@ def held_out_accuracy(predictions: DataFrame, labels: DataFrame, baseline: str |
     )
 
 
-def _pipeline(learner: Estimator, n_answers: int) -> Pipeline:
-    n_terms = max(MAX_WEIGHTS // n_answers, 1)
-    return Pipeline(
-        stages=[
-            StringIndexer(inputCol="answer", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=n_terms),
-            learner,
-        ]
-    )
+def _fit(learner: Estimator, training: DataFrame) -> PipelineModel:
+    indexer = StringIndexer(inputCol="answer", outputCol="label", stringOrderType="alphabetAsc")
+    hashed = f"transform(terms, term -> string(pmod(xxhash64(term), {N_FEATURES})))"
+    hashing = SQLTransformer(statement=f"SELECT *, {hashed} AS hashed FROM __THIS__")
+    # The counter has room for every hash. It numbers those that occur in training, so that
+    # smoothing spends nothing on the others.
+    counter = CountVectorizer(inputCol="hashed", outputCol="features")
+    answers, *stages = Pipeline(stages=[indexer, hashing, counter, learner]).fit(training).stages
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=answers.labels)
+    return PipelineModel([*stages, naming])
+
+
+def _constant_model(answer: str | None) -> PipelineModel:
+    literal = "NULL" if answer is None else f"X'{answer.encode().hex()}'"
+    statement = f"SELECT *, CAST({literal} AS STRING) AS predicted FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])
