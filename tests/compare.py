@@ -32,6 +32,7 @@ def assert_rows(frame, expected):
 def assert_matches_sql(frame, connection, statement):
     """The DataFrame has the columns, types and rows of a SQL statement's result."""
     actual, expected = frame.toArrow(), connection.sql(statement).to_arrow_table()
+    assert len(expected), "The statement returns no rows, so the comparison would prove nothing."
     assert _signature(actual) == _signature(expected)
     _assert_equal(_sorted(_tuples(actual)), _sorted(_tuples(expected)))
 
