@@ -23,7 +23,7 @@ MENU = "<ul>" + "<li><a href='/x'>A fairly long menu entry</a></li>" * 6 + "</ul
 class TestUrlFilter:
     def test_longest_fitting_rule_wins(self, cluttered):
         cases = [
-            ("https://WWW.Example.com/en/a?x=/", "www.example.com", "/en/a", "www.example.com/en/", "allow"),
+            ("x://WWW.Example.com/en/?", "www.example.com", "/en/", "www.example.com/en/", "allow"),
             ("http://a.b.example.com/en/", "a.b.example.com", "/en/", "example.com/en/", "block"),
             ("http://www.example.com/EN/#/en/", "www.example.com", "/EN/", "com/", "allow"),
             ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),
@@ -41,7 +41,8 @@ class TestUrlFilter:
         draw = random.Random(0)
 
         def host():
-            return ".".join(draw.choices(["a", "b", "a-b", "ab", "é", "🙂", ""], k=draw.randint(1, 4)))
+            labels = ["a", "b", "a-b", "ab", "é", "🙂", ""]
+            return ".".join(draw.choices(labels, k=draw.randint(1, 4)))
 
         def path():
             return "".join(draw.choices(["/", "/x", "/y"], k=draw.randrange(4)))
@@ -50,11 +51,14 @@ class TestUrlFilter:
         rows = [(n, f"http://{host() if n % 2 else 'b.a'}{path()}") for n in range(4000)]
         rows += [rows[0], (None, "http://a/" + "x" * 100_000), (None, "")]
         verdicts = judge_urls(table(URLS, *rows), table(RULES, *rules), "block")
-        assert_rows(verdicts, [(n, *brute_force.url_verdict(url, rules, "block")) for n, url in rows])
-        assert verdicts.where("host = 'b.a'").selectExpr("spark_partition_id()").distinct().count() > 1
+        expected = [(n, *brute_force.url_verdict(url, rules, "block")) for n, url in rows]
+        assert_rows(verdicts, expected)
+        busy_tasks = verdicts.where("host = 'b.a'").selectExpr("spark_partition_id()")
+        assert busy_tasks.distinct().count() > 1
 
     def test_odd_rules_and_empty_tables(self, table):
-        odd = [("A.org", None, "block"), (None, "/", "block"), ("", "", "block"), ("org", "/", None)]
+        ignored = [(None, "/", "block"), ("", "", "block"), ("org", "/", None)]
+        odd = [("A.org", None, "block"), *ignored]
         pages = table(URLS, (1, "http://a.org"), (2, "http://b.org/"), (3, None))
         judged = judge_urls(pages, table(RULES, *odd)).select("page_id", "rule")
         assert rows_of(judged) == [(1, "a.org"), (2, None), (3, None)]
@@ -103,10 +107,13 @@ class TestMainText:
             ("plain  text", "plain text"),
             ("<P>a <B>b</b>c\n\t d<BR/>e", "a bc d\ne"),
             ("<p>&lt;p&gt; &amp;amp; &#233;&#xE9;&nbsp;&am 1 < 2", "<p> &amp; éé &am 1 < 2"),
-            ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style>a<!-- <p>no -->b", "ab"),
+            ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style>text", "text"),
+            ("a<!-- <p>no -->b", "ab"),
             ("<p title='a > b' data-x=\"<p>\">text</p></div></span>", "text"),
             ("<p>text</p><script>never closed", "text"),
             ("<p>text</p><div class='never closed", "text"),
+            ("<p class=ad><b>Buy<p>text<ul><li class=promo>Buy<li>item</ul>", "text\nitem"),
+            ("<form>Search<main>text</main></form>", "text"),
             ("<nav>only a menu</nav>", ""),
             pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
             pytest.param("<div>" * 50_000 + "deep" + "</b>" * 50_000, "deep", id="deep nesting"),
@@ -119,7 +126,7 @@ class TestMainText:
     def test_odd_rows_and_empty_table(self, cluttered):
         long_text = prose(0, 450_000)
         long_page = "<p>" + long_text.replace("\n", "</p><p>")
-        rows = [(1, None, None), (None, "u", ""), (2, "u", "🙂é"), (2, "u", "🙂é"), (3, "u", long_page)]
+        rows = [(1, None, None), (None, "u", ""), *[(2, "u", "🙂é")] * 2, (3, "u", long_page)]
         expected = [(1, None, ""), (None, "u", ""), *rows[2:4], (3, "u", long_text)]
         texts = extract_main_text(cluttered(PAGES, rows))
         assert_rows(texts, [(*row, len(row[2])) for row in expected])

@@ -37,14 +37,15 @@ _FURNITURE = set("aside dialog footer form menu nav".split())
 _CONTROLS = set("audio button canvas label object select svg template video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
-# Words in a class, id or role that mark furniture, and those that mark the article.
+# Words in a class, id or role that mark furniture, and words that cancel them within a label.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe widget".split()
+    "sponsored subscribe topbar widget".split()
 )
-_STATE_WORDS = {"has", "no", "with", "without", "category", "tag"}
+_STATE_WORDS = set("category closed disabled enabled has no open tag with without".split())
+_PAGE_HEADERS = {"header", "main-header", "site-header"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -125,15 +126,15 @@ def _strip_markup(page: str) -> Iterator[_Line]:
             pieces.append((page[position : tag.start()], inner.is_link))
         position, name = tag.end(), (tag["name"] or "").lower()
 
-        touched = {name}
-        if tag["close"]:
-            # Closing an element closes all that were left open inside it.
-            still_open = n_open[name] - 1
-            while 0 <= still_open < n_open[name]:
-                touched.add(closed := stack.pop().name)
-                n_open[closed] -= 1
-        elif name and name not in _VOID and not (name != "a" and tag["rest"].endswith("/")):
-            stack.append(_open(name, tag["rest"], inner))
+        # Closing an element closes all that were left open inside it.
+        ended = name if tag["close"] else _implied_end(name, inner.name)
+        touched, still_open = {name}, n_open[ended] - 1
+        while 0 <= still_open < n_open[ended]:
+            touched.add(closed := stack.pop().name)
+            n_open[closed] -= 1
+        is_empty = not name or name in _VOID or (name != "a" and tag["rest"].endswith("/"))
+        if not (tag["close"] or is_empty):
+            stack.append(_open(name, tag["rest"], stack[-1]))
             n_open[name] += 1
 
         is_gap = not (touched.isdisjoint(_LAYOUT) and touched.isdisjoint(_FURNITURE))
@@ -147,6 +148,14 @@ def _strip_markup(page: str) -> Iterator[_Line]:
     yield from _block(pieces, stack[-1].rank)
 
 
+def _implied_end(opened: str, innermost: str) -> str | None:
+    """The element that ends without a closing tag where another one opens."""
+    if opened == innermost and opened in ("a", "dd", "dt", "li", "td", "th"):
+        return opened
+    starts_block = opened in _BLOCKS or opened in _LAYOUT or opened in _FURNITURE
+    return "p" if starts_block and opened != "br" else None
+
+
 def _open(name: str, attributes: str, parent: _Element) -> _Element:
     values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
     labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
@@ -160,11 +169,12 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
         name in _FURNITURE
         or name in _CONTROLS
         or not words.isdisjoint(_FURNITURE_WORDS)
-        or (not rank and "header" in {name, *labels})
+        or (not rank and not _PAGE_HEADERS.isdisjoint([name, *labels]))
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    is_dropped = parent.is_dropped or (is_furniture and name not in ("html", "body", "main"))
+    # Some sites wrap their main part in a form, or in an element named after its sidebar.
+    is_dropped = (parent.is_dropped or is_furniture) and role not in ("html", "body", "main")
     return _Element(name, rank, is_dropped, parent.is_link or "href" in values)
 
 
