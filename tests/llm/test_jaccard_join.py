@@ -19,7 +19,8 @@ def edited_copies(seed, n_families, vocabulary):
         for _ in range(draw.choice([0, 1, 3, 10, 60])):
             words = list(draw.choice(members))
             at = draw.randrange(len(words) + 1)
-            words[at : at + draw.randrange(3)] = [f"w{draw.randrange(vocabulary)}"] * draw.randrange(3)
+            inserted = [f"w{draw.randrange(vocabulary)}"] * draw.randrange(3)
+            words[at : at + draw.randrange(3)] = inserted
             members.append(words)
         texts += map(" ".join, members)
     draw.shuffle(texts)
@@ -52,6 +53,24 @@ def test_small_blocks_and_common_shingles(docs, monkeypatch, size, threshold, vo
     assert_rows(kept.select("doc_id"), {(component,) for _, _, component, _ in expected})
 
 
+def test_components_of_a_huge_group_take_linear_work(docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BAND_ROWS", 32)
+    multiply, n_rows = jaccard_join._multiply, []
+
+    def counting(rows, *arguments):
+        n_rows.append(rows.count())
+        return multiply(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_multiply", counting)
+    # Each variant links with the original alone, and the last two only with each other.
+    original, far = prose(0, 104), f"{prose(0, 104)} {prose(1, 30)}"
+    variants = [(n, f"{original} {prose(n, 20)}") for n in range(2, 1000)]
+    rows = [*variants, (1000, original), (1001, far), (1002, f"{far} more")]
+    components = jaccard_components(docs(rows), count_links=False).drop("n_shingles")
+    assert_rows(components, [(n, 2 if n <= 1000 else 1001) for n, _ in rows])
+    assert sum(n_rows) < 3 * len(rows)
+
+
 def test_product_of_sparse_and_dense_columns():
     draw = np.random.default_rng(0)
     matrix = draw.random((90, 6000)) < draw.choice([0.02, 0.6], 6000)

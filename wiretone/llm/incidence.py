@@ -52,7 +52,9 @@ _CELL = pa.schema(
         "rows": pa.list_(_ROW),
     }
 )
-_PREFIX = pa.schema([*_ROW, ("prefix", pa.list_(pa.int64())), ("n_indexed", pa.int64())])
+_PREFIX = pa.schema(
+    [*_ROW, ("n_private", pa.int64()), ("prefix", pa.list_(pa.int64())), ("n_indexed", pa.int64())]
+)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
@@ -74,7 +76,7 @@ def rare_prefixes(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """For each row its identity, the hash `set_id` of its shingle set, `n_shingles` and `prefix`.
 
     If two sets reach the threshold, a column in the `prefix` of the larger is among the first
-    `n_indexed` in that of the smaller. Columns with a single entry are left out.
+    `n_indexed` in that of the smaller. The `n_private` columns that no other row has are left out.
     """
     texts = docs.select(*identity(), whole_text())
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -157,7 +159,8 @@ def _sum_columns(cells: pa.Table) -> pa.Table:
     """
     if cells["column_block"][0].as_py() < 0:
         return cells
-    (columns, offsets), (counts, _) = _unpack(cells["columns"], "<u4"), _unpack(cells["values"], "<u2")
+    columns, offsets = _unpack(cells["columns"], "<u4")
+    counts, _ = _unpack(cells["values"], "<u2")
     order = np.argsort(columns)
     runs = run_offsets(columns[order])
     sums = np.add.reduceat(counts[order], runs[:-1], dtype=np.float64)
@@ -196,5 +199,5 @@ def _select_prefixes(cells: pa.Table, threshold: Fraction) -> pa.Table:
     live = live[np.lexsort((columns[live], levels[live], owners[live]))]
     ranks = np.arange(len(live)) - np.searchsorted(owners[live], owners[live])
     prefixes = from_values(columns[live[ranks < lengths[owners[live]]]], offsets_of(lengths))
-    n_indexed = pa.array(prefix_length(2 * threshold / (1 + threshold)))
-    return rows.append_column("prefix", prefixes).append_column("n_indexed", n_indexed)
+    n_indexed = prefix_length(2 * threshold / (1 + threshold))
+    return pa.table([*rows.columns, sizes - n_shared, prefixes, n_indexed], schema=_PREFIX)

@@ -11,7 +11,8 @@ product is cut into tiles, and only tiles and rows that can hold a link are comp
    A tile returns one line per row, with its number of links and its component within the tile.
 
 So pairs never exist as rows, and a huge group of near copies is spread over as many tasks as it
-has tiles.
+has tiles. Counting its links takes all of them. Its components do not: there, each band is first
+multiplied with itself and a few typical rows, and rows that this has joined are not compared again.
 """
 
 from fractions import Fraction
@@ -27,6 +28,7 @@ from wiretone.llm.incidence import rare_prefixes, shingle_sets
 from wiretone.llm.rows import IDENTITY, corpus_order, whole_text, with_facts, without
 from wiretone.operators.graphs import connected_components
 from wiretone.operators.joins import broadcast_or_salted_join, salted_join
+from wiretone.operators.ordered import top_k
 from wiretone.workspace import stage
 
 SHINGLE_WORDS = 5
@@ -35,6 +37,9 @@ THRESHOLD = 0.8
 BAND_ROWS = 1024
 BAND_SHINGLES = 1 << 20
 
+_CROWDED_BANDS = 3
+_TYPICAL_ROWS = 8
+
 # A column that makes more pairs than this is multiplied densely, in strips of bounded width.
 _SPARSE_PAIRS = 64
 _STRIP_COLUMNS = 2048
@@ -42,9 +47,12 @@ _PAIRS_AT_ONCE = 1 << 20
 
 
 def jaccard_components(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    count_links: bool = True,
 ) -> DataFrame:
-    """For each row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
+    """For each row: `doc_id`, `n_shingles`, `component_id` and, with `count_links`, `n_links`.
 
     Words are parted by ASCII white space, with A to Z in lower case. A document's set holds its
     distinct runs of `shingle_words` words, or all its words as one if they are fewer. Two rows link
@@ -56,9 +64,10 @@ def jaccard_components(
     component (as null) only if no row in it has an id. Repeated rows link like any copies. Other
     columns are ignored; no rows give no rows.
     """
-    classified = _classify(docs, shingle_words, threshold)
+    classified = _classify(docs, shingle_words, threshold, count_links)
     component_id = F.col("first.doc_id").alias("component_id")
-    return classified.select("doc_id", "n_shingles", component_id, "n_links")
+    result = classified.select("doc_id", "n_shingles", component_id, "n_links")
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -70,7 +79,7 @@ def drop_near_duplicates(
     hash; and of a repeated row, any one. Rows without words all stay.
     """
     is_first = F.col("first") == corpus_order()
-    linked = _classify(docs, shingle_words, threshold).where(F.col("n_links") > 0)
+    linked = _classify(docs, shingle_words, threshold, False).where(F.col("n_links") > 0)
     counted = linked.groupBy(*IDENTITY, is_first.alias("is_first")).count()
     surplus = stage(counted.where(~F.col("is_first") | (F.col("count") > 1)), "near-duplicates")
     repeated_firsts = surplus.where("is_first").select(*IDENTITY, F.struct(*IDENTITY).alias("key"))
@@ -80,26 +89,27 @@ def drop_near_duplicates(
     return without(docs, surplus).union(once)
 
 
-def _classify(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each row's identity, `n_shingles`, `n_links`, and the `first` document of its component."""
+def _classify(
+    docs: DataFrame, shingle_words: int, threshold: float, count_links: bool
+) -> DataFrame:
+    """Each row's identity, `n_shingles`, `n_links`, and the `first` document of its component.
+
+    Without `count_links`, `n_links` tells only whether there are any.
+    """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0, up to 1.")
     least = Fraction(threshold).limit_denominator(10**6)
     rows = stage(rare_prefixes(docs, shingle_words, least), "prefixes")
     sets = stage(
         rows.where(F.col("n_shingles") > 0)
-        .groupBy("set_id", "n_shingles", "prefix", "n_indexed")
+        .groupBy("set_id", "n_shingles", "n_private", "prefix", "n_indexed")
         .agg(F.min(corpus_order()).alias("first"), F.count("*").alias("copies")),
         "shingle-sets",
     )
-    tiles = _fill_tiles(docs, sets, _place_in_groups(sets, least), shingle_words)
-
-    def multiply(tile: pa.Table) -> pa.Table:
-        return _link_tile(tile, least)
-
-    by_tile = tiles.groupBy("group", "left", "right")
-    links = stage(by_tile.applyInArrow(multiply, "set_id long, to long, n_links long"), "links")
-    return _describe_rows(rows, sets, links)
+    placed = _place_in_groups(sets, least)
+    contents = _contents(docs, sets.join(placed, "set_id", "left_semi"), shingle_words)
+    link = _link_all if count_links else _link_enough
+    return _describe_rows(rows, sets, link(placed, contents, least))
 
 
 def _place_in_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -107,9 +117,8 @@ def _place_in_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     Any two sets that may link come together exactly once, and then not both as guests.
     """
-    entries = sets.select(
-        "set_id", "n_shingles", "n_indexed", F.posexplode("prefix").alias("rank", "column")
-    )
+    of_set = ["set_id", "n_shingles", "n_private"]
+    entries = sets.select(*of_set, "n_indexed", F.posexplode("prefix").alias("rank", "column"))
     leaders = (
         entries.groupBy("column")
         .agg(
@@ -120,13 +129,13 @@ def _place_in_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
     members = stage(
         salted_join(entries, leaders, ["column"], ["set_id"])
-        .groupBy("set_id", "n_shingles")
+        .groupBy(*of_set)
         .agg(F.min("leader").alias("group"), F.collect_set("column").alias("columns")),
         "groups",
     )
 
     size = F.col("n_shingles")
-    placed = members.select("set_id", size, "group", F.explode("columns").alias("column"))
+    placed = members.select(*of_set, "group", F.explode("columns").alias("column"))
     hosts = placed.groupBy("column", F.col("group").alias("host")).agg(
         F.min(size).alias("smallest"), F.max(size).alias("largest")
     )
@@ -136,47 +145,94 @@ def _place_in_groups(sets: DataFrame, threshold: Fraction) -> DataFrame:
     visits = (
         salted_join(placed, hosts, ["column"], ["set_id"])
         .where((F.col("host") < F.col("group")) & sizes_allow)
-        .select("set_id", size, "host", F.lit(True))
+        .select(*of_set, "host", F.lit(True))
         .distinct()
     )
-    at_home = members.select("set_id", size, "group", F.lit(False).alias("is_guest"))
+    at_home = members.select(*of_set, "group", F.lit(False).alias("is_guest"))
     return stage(at_home.union(visits), "placements")
 
 
-def _fill_tiles(docs: DataFrame, sets: DataFrame, placed: DataFrame, size: int) -> DataFrame:
-    """The `shingles` of each placed set, once for each tile (`left`, `right`) of its `band`."""
+def _contents(docs: DataFrame, sets: DataFrame, size: int) -> DataFrame:
+    """The packed `shingles` of each set, from the text of its first document, and its `copies`."""
+
+    def packed_sets(texts: pa.Array) -> pa.Array:
+        return pa.array([shingles.tobytes() for shingles in shingle_sets(texts, size)], pa.binary())
+
+    wanted = stage(sets.select("set_id", "copies", "first.*"), "examples")
+    examples = with_facts(docs.select("doc_id", "text"), wanted, "inner")
+    shingles = sliced_udf(packed_sets, "binary")(whole_text("row.text")).alias("shingles")
+    # An example may be a repeated row.
+    return examples.select("set_id", "copies", shingles).dropDuplicates(["set_id"])
+
+
+def _cut_into_bands(placed: DataFrame) -> DataFrame:
+    """Add each row's `band`. Of its group's `n_all` bands, the first `n_home` have no guests."""
     is_guest, n_home, n_all = F.col("is_guest"), F.col("n_home"), F.col("n_all")
-    load = F.greatest(F.col("n_shingles") / BAND_SHINGLES, F.lit(1 / BAND_ROWS))
+    load = F.greatest("n_shingles", F.lit(BAND_SHINGLES // BAND_ROWS))
 
     def n_bands(of: Column) -> Column:
-        return F.ceil(F.sum(F.when(of, load).otherwise(0)))
+        return F.ceil(F.sum(F.when(of, load).otherwise(0)) / BAND_SHINGLES)
 
     bands = placed.groupBy("group").agg(
         n_bands(~is_guest).alias("n_home"), (n_bands(~is_guest) + n_bands(is_guest)).alias("n_all")
     )
     draw = F.xxhash64("set_id")
     band = F.when(is_guest, n_home + F.pmod(draw, n_all - n_home)).otherwise(F.pmod(draw, n_home))
-    banded = broadcast_or_salted_join(placed, bands, ["group"], ["set_id"]).select(
-        "set_id", "group", band.alias("band"), F.when(is_guest, n_home).otherwise(n_all).alias("n")
+    sized = broadcast_or_salted_join(placed, bands.where(n_home > 0), ["group"], ["set_id"])
+    return sized.withColumn("band", band)
+
+
+def _link_all(placed: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Multiply every band with every band of its group, except guests with guests."""
+    n_others = F.when(F.col("is_guest"), F.col("n_home")).otherwise(F.col("n_all"))
+    other = F.explode(F.sequence(F.lit(0), n_others - 1))
+    return _multiply(_cut_into_bands(placed).withColumn("other", other), contents, threshold)
+
+
+def _link_enough(placed: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Links with the components of `_link_all`, in linear time for a group of near copies."""
+    crowded = _cut_into_bands(placed).where(F.col("n_all") >= _CROWDED_BANDS)
+    if crowded.isEmpty():
+        return _link_all(placed, contents, threshold)
+    contents = stage(contents, "shingles")
+    typical = top_k(crowded, ["group"], ["n_private", "set_id"], _TYPICAL_ROWS, "rank")
+    every_band = F.explode(F.sequence(F.lit(0), F.col("n_all") - 1))
+    rows = crowded.select("set_id", "group", "band").union(
+        typical.select("set_id", "group", every_band)
+    )
+    diagonal = rows.distinct().withColumn("other", F.col("band"))
+    within_bands = _multiply(diagonal, contents, threshold)
+
+    # In a crowded group, the rows of the largest component so far become the guests.
+    marked = placed.join(crowded.select("set_id", "group", "band"), ["set_id", "group"], "left")
+    marked = stage(marked.join(_components(within_bands), "set_id", "left"), "placements")
+    sizes = marked.dropna().groupBy("group", "component").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "component")).alias("largest"))
+    is_settled = F.col("component").eqNullSafe(F.col("largest.component"))
+    rest = broadcast_or_salted_join(marked, largest, ["group"], ["set_id"], "left").withColumn(
+        "is_guest", F.when(F.isnull("largest"), F.col("is_guest")).otherwise(is_settled)
     )
+    return within_bands.union(_link_all(stage(rest, "placements"), contents, threshold))
 
-    def packed_sets(texts: pa.Array) -> pa.Array:
-        return pa.array([shingles.tobytes() for shingles in shingle_sets(texts, size)], pa.binary())
 
-    wanted = sets.join(placed, "set_id", "left_semi").select("set_id", "copies", "first.*")
-    examples = with_facts(docs.select("doc_id", "text"), stage(wanted, "examples"), "inner")
-    shingles = sliced_udf(packed_sets, "binary")(whole_text("row.text")).alias("shingles")
-    # An example may be a repeated row.
-    contents = examples.select("set_id", "copies", shingles).dropDuplicates(["set_id"])
-    return (
-        contents.join(banded, "set_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-        .withColumns({"left": F.least("band", "other"), "right": F.greatest("band", "other")})
-    )
+def _multiply(rows: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    """Put each set in the tile of its `band` and an `other`, and store what the tiles return."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, threshold)
+
+    sides = F.least("band", "other").alias("left"), F.greatest("band", "other").alias("right")
+    tiles = rows.select("set_id", "group", "band", *sides).join(contents, "set_id")
+    by_tile = tiles.groupBy("group", "left", "right")
+    return stage(by_tile.applyInArrow(link, "set_id long, to long, n_links long"), "links")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.select("set_id", "to")).toDF("set_id", "component")
 
 
 def _describe_rows(rows: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    components = connected_components(links.select("set_id", "to")).toDF("set_id", "component")
+    components = _components(links)
     degrees = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     linked = stage(sets.select("set_id", "first").join(components, "set_id"), "components")
     firsts = linked.groupBy("component").agg(F.min("first").alias("earliest"))
