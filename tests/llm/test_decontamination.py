@@ -15,7 +15,8 @@ ITEMS = "item_id long, text string"
 
 def test_whole_windows_and_short_items_hit(docs, cluttered):
     items = cluttered(ITEMS, [(10, "a b c d e f g h i j k l"), (9, "Short, item!")])
-    rows = [(1, "x A-B c d e f g h i j k y short item"), (2, "a b c d e f g h i x k l"), (3, "short")]
+    texts = ["x A-B c d e f g h i j k y short item", "a b c d e f g h i x k l", "short"]
+    rows = list(enumerate(texts, 1))
     assert rows_of(find_contamination(docs(rows), items)) == [
         (1, 15, 13, [9, 10], [{"start": 1, "end": 12}, {"start": 13, "end": 15}]),
         (2, 12, 0, [], []),
@@ -31,7 +32,8 @@ def test_against_brute_force(docs, cluttered, odd_rows, window, gram):
     # With so few different words, grams tie and partial matches abound.
     rows = odd_rows + [(200 + n, prose(n, 3 * n, vocabulary=3)) for n in range(80)]
     items = [(n, prose(500 + n, 6 + n, vocabulary=3)) for n in range(25)]
-    items += [items[3], (None, "spam " * 12), (30, None), (31, "?!"), (32, "東京"), (32, prose(5, 30))]
+    items += [items[3], (None, "spam " * 12), (30, None), (31, "?!")]
+    items += [(32, "東京"), (32, prose(5, 30))]
     found = find_contamination(docs(rows), cluttered(ITEMS, items), window, gram)
     hit = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
     expected = brute_force.contamination(rows, items, window)
@@ -51,7 +53,8 @@ def test_empty_tables(docs, table):
 
 
 def test_job_matches_brute_force(spark, sample_dir, sample_rows):
-    rows, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    rows = sample_rows("documents", "doc_id", "text")
+    items = sample_rows("benchmark", "item_id", "text")
     expected = []
     for doc_id, n_words, hit, found in brute_force.contamination(rows, items):
         digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()

@@ -34,7 +34,8 @@ def test_against_brute_force(docs, odd_rows, window):
 
 
 def test_filter_keeps_columns_and_drops_emptied_documents(cluttered):
-    rows = [(1, "a\nb\nc", 5), (2, "a\nb\nc\n", 6), (3, "a\nb\nc\nnew", 9), (4, None, 7), (5, "", 0)]
+    rows = [(1, "a\nb\nc", 5), (2, "a\nb\nc\n", 6), (3, "a\nb\nc\nnew", 9)]
+    rows += [(4, None, 7), (5, "", 0)]
     documents = cluttered("doc_id long, text string, n_chars long", rows)
     left = drop_repeated_lines(documents)
     assert left.dtypes == documents.dtypes

@@ -29,7 +29,8 @@ class TestRules:
 
     def test_base_signals_of_odd_rows(self, cluttered, odd_rows):
         half = prose(7, 15)
-        edges = [prose(8, 49), prose(8, 50), f"{half}\n{half}\n{prose(9, 30)}", f"{half} {half} x " * 2]
+        edges = [prose(8, 49), prose(8, 50), f"{half}\n{half}\n{prose(9, 30)}"]
+        edges.append(f"{half} {half} x " * 2)
         rows = [(doc_id, text, None) for doc_id, text in odd_rows + list(enumerate(edges, 200))]
         documents = cluttered(DOCUMENTS, rows)
         cutoffs = calibrate(documents, cluttered(LABELS, [(101, 1), (102, None), (None, 0)]))
@@ -57,9 +58,12 @@ class TestRules:
         noisy = cutoffs.where("stratum = 'noisy' and rule = 'symbols'").first()
         assert 0 < noisy.n_good_rejected <= allowed_errors(1500, 0.05 / 4, 0.1 / 16)
 
-        probes = [(n, with_symbols(n, 150), lang) for n, lang in enumerate([None, "code", "rare", "new"])]
-        verdicts = judge(table(DOCUMENTS, *probes), cutoffs).select("doc_id", "failed_rules", "kept")
-        assert_rows(verdicts, [(0, ["symbols"], False), (1, [], True), (2, [], True), (3, [], True)])
+        strata = [None, "code", "rare", "new"]
+        probes = [(n, with_symbols(n, 150), lang) for n, lang in enumerate(strata)]
+        assert_rows(
+            judge(table(DOCUMENTS, *probes), cutoffs).select("doc_id", "failed_rules", "kept"),
+            [(0, ["symbols"], False), (1, [], True), (2, [], True), (3, [], True)],
+        )
         fresh = [(n, with_symbols(-n, draw.randrange(200)), "noisy") for n in range(2000)]
         assert drop_rejected(table(DOCUMENTS, *fresh), cutoffs).count() >= 2000 * (1 - noisy.risk)
 
@@ -68,8 +72,10 @@ class TestRules:
 
     def test_job(self, spark, sample_dir, sample_rows):
         verdicts = queries.rule_verdicts(spark, sample_dir)
-        texts, labels = sample_rows("documents", "doc_id", "text"), sample_rows("labels", "doc_id", "quality")
-        assert_rows(verdicts.select("doc_id", *BASE), [(n, *brute_force.base_signals(t)) for n, t in texts])
+        texts = sample_rows("documents", "doc_id", "text")
+        labels = sample_rows("labels", "doc_id", "quality")
+        expected = [(doc_id, *brute_force.base_signals(text)) for doc_id, text in texts]
+        assert_rows(verdicts.select("doc_id", *BASE), expected)
         assert verdicts.where("base_failed and kept").isEmpty()
         rejected = {row.doc_id for row in verdicts.where("not base_failed and not kept").collect()}
         assert {quality for doc_id, quality in labels if doc_id in rejected} == {0}
@@ -79,7 +85,8 @@ class TestClassifier:
     @pytest.fixture
     def examples(self):
         """Texts that differ only in the order of two words, and their labels."""
-        rows = [(n, f"{prose(n, 10)} {'very good' if n % 3 else 'good very'}") for n in range(200, 400)]
+        endings = ["good very", "very good", "very good"]
+        rows = [(n, f"{prose(n, 10)} {endings[n % 3]}") for n in range(200, 400)]
         return rows, [(n, int(n % 3 > 0)) for n, _ in rows]
 
     def test_learns_word_pairs_and_scores_odd_rows(self, docs, cluttered, examples, odd_rows):
@@ -95,7 +102,7 @@ class TestClassifier:
         assert all((of_id[doc_id] > 0.5) == quality for doc_id, quality in labels[150:])
 
     @pytest.mark.parametrize("bound, most", [({"max_rows": 30}, 30), ({"max_bytes": 1400}, 22)])
-    def test_sample_is_bounded_and_repeatable(self, docs, table, examples, monkeypatch, bound, most):
+    def test_sample_is_bounded_and_stable(self, docs, table, examples, monkeypatch, bound, most):
         monkeypatch.setattr(quality_classifier, "fit", lambda rows, *_: rows.to_pylist())
         documents, labels = docs(examples[0]), table(LABELS, *examples[1])
         sample = quality_classifier.train(documents, labels, **bound)
@@ -106,7 +113,8 @@ class TestClassifier:
         documents = docs([(1, "a"), (2, "b"), (3, None)])
         for labels, expected in (([], 0.5), ([(1, 1), (2, 1)], 0.75)):
             model = quality_classifier.train(documents, table(LABELS, *labels))
-            assert_rows(quality_classifier.score(documents, model), [(n, expected) for n in (1, 2, 3)])
+            scores = quality_classifier.score(documents, model)
+            assert_rows(scores, [(n, expected) for n in (1, 2, 3)])
         model = quality_classifier.train(docs([]), table(LABELS))
         assert quality_classifier.score(docs([]), model).isEmpty()
 

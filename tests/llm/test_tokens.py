@@ -26,7 +26,8 @@ from wiretone.session import temporary_settings
 def tricky_rows(odd_rows):
     """The odd rows, and texts that put all kinds of white space beside all kinds of characters."""
     draw = random.Random(0)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000àéß…東🙂aZ9.'", " ", "'s", "<|endoftext|>"]
+    spaces = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000"
+    parts = [*spaces, *"àéß…東🙂aZ9.'", " ", "'s", "<|endoftext|>"]
     mixed = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(1500)]
     long_pieces = ["".join(draw.choices("aehnst", k=n)) for n in (17, 100, 512, 513, 20_000)]
     return odd_rows + list(enumerate(mixed + long_pieces, 200))
@@ -58,7 +59,8 @@ class TestByteLevelBpe:
         path = tokenizer_path(name)
         encode = brute_force.rank_encoding(path, pattern).encode_ordinary
         expected = [(n, encode(text or ""), (text or "").encode()) for n, text in tricky_rows]
-        assert_rows(byte_bpe.decode(byte_bpe.encode(docs(tricky_rows), path, pattern), path), expected)
+        encoded = byte_bpe.encode(docs(tricky_rows), path, pattern)
+        assert_rows(byte_bpe.decode(encoded, path), expected)
 
     def test_bytes_that_are_not_utf8(self, table):
         path = tokenizer_path(queries.RANKS)
@@ -88,7 +90,9 @@ class TestByteLevelBpe:
 
 
 class TestTokenCounts:
-    @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
+    @pytest.mark.parametrize(
+        "name", [queries.TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"]
+    )
     def test_counts_as_the_library_does(self, docs, tricky_rows, tmp_path, name):
         ids = library_ids(name, [text for _, text in tricky_rows])
         expected = [

@@ -158,7 +158,8 @@ class _Merger:
         for bucket, width in enumerate(_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
             matrix = np.full((len(rows), width), _NONE, np.int32)
-            matrix[np.arange(width) < lengths[rows, None]] = ids[ranges(starts[rows], lengths[rows])]
+            is_filled = np.arange(width) < lengths[rows, None]
+            matrix[is_filled] = ids[ranges(starts[rows], lengths[rows])]
             merged = self._merge_rows(matrix)
             lengths[rows] = (merged != _NONE).sum(axis=1)
             ids[ranges(starts[rows], lengths[rows])] = merged[merged != _NONE]

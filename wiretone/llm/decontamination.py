@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.columns import computed_once, digest
 from wiretone.llm.arrays import from_values, offsets_of, owners_of, ranges, sliced_udf, struct_of
-from wiretone.llm.rows import IDENTITY, identity, runs, whole_text, without
+from wiretone.llm.rows import IDENTITY, identity, positions_in, runs, whole_text, without
 from wiretone.llm.words import WITHOUT_PUNCTUATION, gram_hashes, gram_starts, split_words
 from wiretone.operators.joins import broadcast_or_salted_join
 from wiretone.workspace import stage
@@ -126,8 +126,7 @@ def _search(
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
-    words = F.flatten(F.transform("matches", lambda hit: F.sequence(hit["start"], hit["end"] - 1)))
-    covered = computed_once(covered=F.sort_array(F.array_distinct(words)))
+    covered = computed_once(covered=F.sort_array(F.array_distinct(positions_in("matches"))))
     return sketches, hits.select(*IDENTITY, "item_ids", covered)
 
 
@@ -142,7 +141,7 @@ def _mark_items(benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame
 
 def _fingerprint_filter(marks: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
     """For tasks: a test that every fingerprint in `marks` passes, and few others do."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(fingerprint, {n}) & 63))" for n in _FILTER_SHIFTS)
+    bits = " | ".join(f"(1L << int(fingerprint >> {shift} & 63))" for shift in _FILTER_SHIFTS)
     cell = F.pmod("fingerprint", F.lit(_FILTER_CELLS)).alias("cell")
     filled = marks.groupBy(cell).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
     cells = np.zeros(_FILTER_CELLS, np.int64)

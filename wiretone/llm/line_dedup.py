@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions.columns import computed_once
-from wiretone.llm.rows import IDENTITY, corpus_order, identity, runs, with_facts
+from wiretone.llm.rows import IDENTITY, corpus_order, identity, positions_in, runs, with_facts
 from wiretone.workspace import stage
 
 WINDOW_LINES = 3
@@ -69,7 +69,8 @@ def _windows(docs: DataFrame, window: int) -> DataFrame:
     count = F.size("lines") - (window - 1)
     shifted = (F.slice("lines", line + 1, count) for line in range(window))
     closed = F.array_append(F.arrays_zip(*shifted), F.lit(None))
-    windows = hashed.where(count > 0).select(*IDENTITY, F.posexplode(closed).alias("position", "of"))
+    each = F.posexplode(closed).alias("position", "of")
+    windows = hashed.where(count > 0).select(*IDENTITY, each)
     content = F.struct("of", F.when(F.isnull("of"), F.struct(*IDENTITY)))
     return windows.select(*IDENTITY, "position", *_wide_hash(content))
 
@@ -100,7 +101,7 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
         end = filled[span["end"] - 1] + 1
         return F.struct(filled[span["start"]].alias("start"), end.alias("end"))
 
-    gone = F.flatten(F.transform("removed", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    gone = positions_in("removed")
     left = F.array_join(F.transform(F.array_except(numbers, gone), lambda at: lines[at]), "\n")
     n_breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return (

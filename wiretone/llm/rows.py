@@ -58,3 +58,8 @@ def runs(positions: str) -> Column:
         return F.struct(first.alias("start"), (last + 1).alias("end"))
 
     return F.zip_with(edges(-1), edges(1), span)
+
+
+def positions_in(spans: str) -> Column:
+    """The positions inside each of a column of spans, end to end."""
+    return F.flatten(F.transform(spans, lambda span: F.sequence(span["start"], span["end"] - 1)))

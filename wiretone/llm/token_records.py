@@ -166,6 +166,7 @@ def _count_across_files(index: DataFrame) -> DataFrame:
     # This window sees one row per file.
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     totals = index.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    before = totals.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
+    in_earlier_files = F.coalesce(F.sum("total").over(earlier), F.lit(0))
+    before = totals.select("file", in_earlier_files.alias("before"))
     placed = index.join(broadcast_if_small(before), "file")
     return placed.withColumn("start", F.col("start") + F.col("before")).select(*index.columns)

@@ -125,7 +125,8 @@ class WordMemory:
         new_words = words.take(missing)
         new_ids = self._encode_words(new_words) if len(missing) else self._ids[:0]
         found = pa.concat_arrays([self._ids.take(known), new_ids]).take(places)
-        if sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids)) < _MEMORY_BYTES:
+        n_bytes = sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids))
+        if n_bytes < _MEMORY_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, new_ids])
         return found
