@@ -5,6 +5,8 @@ All but the last return documents with the columns they came with. The operators
 what becomes of nulls, empty texts and repeated rows; an empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wiretone.llm import quality_rules
@@ -13,6 +15,7 @@ from wiretone.llm.jaccard_join import drop_near_duplicates
 from wiretone.llm.line_dedup import drop_repeated_lines
 from wiretone.llm.queries import encode_with_digests
 from wiretone.llm.tables import read_table, read_texts
+from wiretone.session import build_session
 from wiretone.workspace import stage
 
 
@@ -72,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
