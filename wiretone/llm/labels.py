@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.llm.rows import doc_id
-from wiretone.operators.joins import broadcast_if_small
+from wiretone.operators.joins import as_hash_table
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -19,4 +19,4 @@ def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.bool_and(is_good).alias("is_good"), F.bool_or(is_good).alias("ever_good"))
         .where(F.col("is_good") == F.col("ever_good"))
     )
-    return docs.join(broadcast_if_small(agreed.drop("ever_good")), "doc_id")
+    return docs.join(as_hash_table(agreed.drop("ever_good")), "doc_id")

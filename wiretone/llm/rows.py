@@ -7,7 +7,7 @@ one id and different texts, are different documents, while repeated rows are the
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.operators.joins import broadcast_if_small
+from wiretone.operators.joins import as_hash_table
 
 IDENTITY = ("doc_id", "text_hash")
 
@@ -40,7 +40,7 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFram
     """
     packed = docs.select(F.struct("*").alias("row"), F.struct(*identity()).alias("identity"))
     keyed = facts.withColumn("identity", F.struct(*IDENTITY)).drop(*IDENTITY)
-    return packed.join(broadcast_if_small(keyed), "identity", how).drop("identity")
+    return packed.join(as_hash_table(keyed), "identity", how).drop("identity")
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
