@@ -6,7 +6,8 @@ are nested or apart. Rules and URLs are sorted together, and one sweep keeps a s
 whose intervals are open.
 
 The keys are cut into ranges with about equally many URLs; a busy host spans several. A rule goes to
-each range that its interval touches. So the rules are not broadcast and may be of any number.
+each range that its interval touches. So the rules are not broadcast, and a task holds only those of
+one host and its parent domains at a time.
 """
 
 from bisect import bisect_left, bisect_right
@@ -86,7 +87,7 @@ def _keyed(rows: DataFrame, host: Column, path: Column, kept: str) -> DataFrame:
 def _range_bounds(urls: DataFrame) -> list[str]:
     """Sorted keys that cut the URLs into even ranges. They balance the work and decide nothing."""
     n_ranges = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    drawn = urls.orderBy(F.xxhash64("page_id", "key", "path")).limit(n_ranges * _DRAWS_PER_RANGE)
+    drawn = urls.sample(min(n_ranges * _DRAWS_PER_RANGE / max(urls.count(), 1), 1.0), seed=0)
     keys = drawn.select(F.substring("key", 1, _BOUND_CHARACTERS)).collect()
     return sorted(key for (key,) in keys)[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE]
 
