@@ -4,8 +4,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wiretone.operators.joins import broadcast_if_small
 from wiretone.session import preferred_settings, temporary_settings
 from wiretone.sinks.tables import AppendTable, KeyedTable
 
@@ -55,6 +57,11 @@ class StreamJob(ABC):
         """The stored results so far."""
         return self.table.read()
 
+    def stored_like(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored results that share their `keys`, null or not, with some cached `rows`."""
+        touched = broadcast_if_small(rows.select(F.struct(*keys).alias("_touched")))
+        return self.table.read().join(touched, F.struct(*keys) == F.col("_touched"), "left_semi")
+
     def start(
         self, stream: DataFrame, state_partitions: int | None = None, **trigger
     ) -> StreamingQuery:

@@ -76,23 +76,18 @@ class HourlyPolarity(_ScoringJob):
         return self._timed_headlines(stream, "feed")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        score = F.col("score")
-        arrivals = self._scorer.score(batch, "title").select(
-            "feed",
-            F.window("sent_at", "1 hour")["start"].alias("window_start"),
-            (score > 0).cast("long").alias("n_positive"),
-            (score < 0).cast("long").alias("n_negative"),
-            (score == 0).cast("long").alias("n_neutral"),
-            score.alias("score_sum"),
-            F.lit(True).alias("touched"),
+        score, hour = F.col("score"), F.window("sent_at", "1 hour")["start"]
+        scored = self._scorer.score(batch, "title").withColumn("window_start", hour)
+        counts = scored.groupBy(*self.keys).agg(
+            F.count_if(score > 0).alias("n_positive"),
+            F.count_if(score < 0).alias("n_negative"),
+            F.count_if(score == 0).alias("n_neutral"),
+            F.sum(score).alias("score_sum"),
         )
         sums = (F.sum(name).alias(name) for name in self.table.columns if name not in self.keys)
-        hours = (
-            arrivals.unionByName(self.table.read(), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(*sums, F.bool_or("touched").alias("touched"))
-        )
-        self.table.merge(hours.where("touched"), version=batch_id)
+        with cached(counts) as arrivals:
+            hours = arrivals.unionByName(self.stored_like(arrivals, self.keys))
+            self.table.merge(hours.groupBy(*self.keys).agg(*sums), version=batch_id)
 
 
 class CurrentHeadlines(_ScoringJob):

@@ -1,6 +1,6 @@
 """Streaming word counts. They set no watermark on the time of sending, so late messages count."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.functions.markup import BODY_TAG
@@ -9,6 +9,7 @@ from wiretone.operators.records import extract_fields, extract_headlines
 from wiretone.operators.revisions import is_kill
 from wiretone.operators.words import explode_words, term_frequencies
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob
+from wiretone.workspace import cached
 
 
 class RunningWordCounts(MessageJob):
@@ -57,16 +58,10 @@ class TopHeadlineWords(MessageJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only rise, so a window's new leaders are among its old ones and the changed words.
-        former = self.table.read().select("window_start", "word", "freq", F.lit(False))
-        candidates = (
-            self._leaders(batch)
-            .select("window_start", "word", "freq", F.lit(True).alias("changed"))
-            .union(former)
-            .groupBy("window_start", "word")
-            .agg(F.max("freq").alias("freq"), F.bool_or("changed").alias("changed"))
-            .withColumn("touched", F.bool_or("changed").over(Window.partitionBy("window_start")))
-        )
-        self.table.merge(self._leaders(candidates.where("touched")), version=batch_id)
+        with cached(self._leaders(batch)) as changed:
+            candidates = changed.unionByName(self.stored_like(changed, ["window_start"]))
+            counts = candidates.groupBy("window_start", "word").agg(F.max("freq").alias("freq"))
+            self.table.merge(self._leaders(counts), version=batch_id)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_k(counts, ["window_start"], [F.desc("freq"), "word"], self.n_words, "word_rank")
