@@ -41,9 +41,11 @@ _WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64, 128, 256, 512])
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """`doc_id` and the token `ids` of each row's whole text, without special tokens.
 
-    The file has one base64 token and its rank per line; a token's id is its rank. A null or empty
-    text has no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is encoded by itself,
-    whatever its id. Other columns are ignored; no rows give no rows.
+    The file has one base64 token and its rank per line; a token's id is its rank. The pattern's
+    letters and digits are those of the Unicode version that the `regex` package knows.
+
+    A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
+    encoded by itself, whatever its id. Other columns are ignored; no rows give no rows.
     """
     content = read_tokenizer(ranks_path).content
     encoder = once_per_worker(docs.sparkSession, _encoder, content, pattern)

@@ -7,8 +7,9 @@ first. Most prefixes then hold only shingles that no other document has, and nee
 
 The column sums are exact and cover all documents. To get them, the matrix is cut into blocks of
 rows, as the documents lie, and blocks of columns, by hash. Its cells travel as packed arrays to
-their column blocks and back, which costs about ten bytes for each entry. A cell names each of its
-columns once, so a shingle that every document has weighs no more than one entry per row block.
+their column blocks and back. That costs about ten bytes for each entry while the cells are well
+filled, and at worst, for many terabytes, a shuffled row each way. A cell names each of its columns
+once, so a shingle that every document has weighs no more than one entry per row block.
 """
 
 import math
