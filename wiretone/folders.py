@@ -4,8 +4,11 @@ import re
 from collections.abc import Iterator
 from itertools import dropwhile
 
+from pyarrow.fs import FileSelector, LocalFileSystem
 from pyspark.sql import SparkSession
 
+_MOUNTED = "file:"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,15 +54,32 @@ def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int, int]]:
         raise FileNotFoundError(path)
     parts = path.rstrip("/").split("/")
     patterned = list(dropwhile(lambda part: not re.search(r"[*?\[{]", part), parts))
-    pending = [(match, len(patterned) or int(match.isFile())) for match in matches]
-    while pending:
-        entry, depth = pending.pop()
-        if entry.isDirectory():
-            pending += [(child, depth + 1) for child in file_system.listStatus(entry.getPath())]
-        else:
-            found = entry.getPath().toString()
-            name = "/".join(found.split("/")[-depth:])
-            yield name, found, entry.getLen(), entry.getModificationTime()
+    for match in matches:
+        top = match.getPath().toString()
+        n_named = len(patterned) or int(match.isFile())
+        root = top.rstrip("/").rsplit("/", n_named)[0]
+        for found, n_bytes, modified in _files_below(file_system, match):
+            yield found[len(root) + 1 :], found, n_bytes, modified
+
+
+def is_mounted(path: str) -> bool:
+    """Whether a full path lies in the operating system's own tree, where lookups cost little."""
+    return path.startswith(_MOUNTED)
+
+
+def _files_below(file_system, entry) -> Iterator[tuple[str, int, int]]:
+    path = entry.getPath().toString()
+    if entry.isFile():
+        yield path, entry.getLen(), entry.getModificationTime()
+    elif is_mounted(path):
+        # Asking Hadoop takes several calls into the JVM for each file.
+        selector = FileSelector(path.removeprefix(_MOUNTED), recursive=True)
+        for file in LocalFileSystem().get_file_info(selector):
+            if file.is_file:
+                yield _MOUNTED + file.path, file.size, file.mtime_ns // 10**6
+    else:
+        for child in file_system.listStatus(entry.getPath()):
+            yield from _files_below(file_system, child)
 
 
 def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:

@@ -231,9 +231,9 @@ class FileArchive(Archive):
 class LineArchive(Archive):
     """Files stored as rows of `file_name`, `line_no` and `line_text`, in any order.
 
-    `line_no` must be unique within a file. One shuffle joins the lines in blocks of at most
-    `2 ** block_bits`. What lies inside a block stays in its task; only the two fragments at its
-    edges move again, to meet those of its neighbours.
+    `line_no` must be unique within a file. One shuffle brings the lines together in blocks of at
+    most `2 ** block_bits`. What lies between a block's first and last cut stays in its task; only
+    the two fragments at its edges move again, to meet those of its neighbours.
     """
 
     def __init__(self, lines: DataFrame, tags: Tags = DEFAULT_TAGS, block_bits: int = 12):
@@ -242,32 +242,25 @@ class LineArchive(Archive):
         self._block_bits = block_bits
 
     def records(self, **columns: Column) -> DataFrame:
-        start = record_start(self.tags.record)
-        position = F.col("position")
-        fragments = (
-            self._blocks(F.sum(occurrences("line_text", start)))
-            .select("*", F.posexplode(split_at("block", start)).alias("position", "text"))
-            .withColumn("piece_no", F.col("cuts_before") + position)
-            .where(F.col("piece_no") > 0)
+        start, position = record_start(self.tags.record), F.col("position")
+        cores, edges = self._cut(start, F.sum(occurrences("line_text", start)))
+        inner = (
+            cores.select("*", F.posexplode(split_at("block", start)).alias("position", "text"))
+            .where((position > 0) & (position < F.col("n_cuts")))
+            .select("file_name", (F.col("cuts_before") + position).alias("news_no"), "text")
         )
-        pieces = _join_edges(fragments, (position == 0) | (position == F.col("n_cuts")))
+        pieces = inner.union(_join_edges(edges.where(F.col("piece_no") > 0)))
         records = pieces.withColumn("record", F.concat(F.lit(start), "text"))
-        news_no = F.col("piece_no").alias("news_no")
-        return records.select("file_name", news_no, computed_once(**columns))
+        return records.select("file_name", "news_no", computed_once(**columns))
 
     def text(self) -> DataFrame:
         # All from a block's first space to its last counts as one cut.
-        block, position = F.col("block"), F.col("position")
-        head, tail = (F.substring_index(block, " ", side) for side in (1, -1))
-        n_inner = F.octet_length(block) - F.octet_length(head) - F.octet_length(tail)
-        inner = F.substr(block.cast("binary"), F.octet_length(head) + 1, n_inner).cast("string")
-        parts = F.when(F.col("n_cuts") > 0, F.array(head, tail, inner)).otherwise(F.array(block))
-        fragments = (
-            self._blocks(F.max(F.col("line_text").contains(" ").cast("long")))
-            .select("*", F.posexplode(parts).alias("position", "text"))
-            .withColumn("piece_no", F.col("cuts_before") + position)
-        )
-        return _join_edges(fragments, position < 2).drop("piece_no").toDF("file_key", "text")
+        cores, edges = self._cut(" ", F.max(F.col("line_text").contains(" ").cast("long")))
+        n_head, n_tail = (F.octet_length(F.substring_index("block", " ", end)) for end in (1, -1))
+        n_inner = F.octet_length("block") - n_head - n_tail
+        inner = F.substr(F.col("block").cast("binary"), n_head + 1, n_inner).cast("string")
+        pieces = cores.select("file_name", inner).union(_join_edges(edges).drop("piece_no"))
+        return pieces.toDF("file_key", "text")
 
     def with_file_name(self, rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed("file_key", "file_name")
@@ -275,32 +268,46 @@ class LineArchive(Archive):
     def file_names(self) -> DataFrame:
         return self._lines.select("file_name").distinct()
 
-    def _blocks(self, n_cuts: Column) -> DataFrame:
-        """The text of each `block`, its `n_cuts`, and the `cuts_before` it in its file.
+    def _cut(self, separator: str, n_cuts: Column) -> tuple[DataFrame, DataFrame]:
+        """The cores and the edges of the blocks.
 
-        The shuffle below it is the same for every caller, so a query runs it only once.
+        A core's `block` has the lines from the first with a separator to the last. An edge is the
+        `text` before or after them all, with the number of cuts before it as `piece_no`.
         """
-        by_block = self._lines.groupBy("file_name", "block_no")
+        keys, line_no = ["file_name", "block_no"], F.col("line_no")
+        cut_line = F.when(F.col("line_text").contains(separator), line_no)
+        bounds = F.min(cut_line).alias("first"), F.max(cut_line).alias("last")
         cuts = running_sums(
-            checkpoint(by_block.agg(n_cuts.alias("n_cuts"))),
+            checkpoint(self._lines.groupBy(*keys).agg(n_cuts.alias("n_cuts"), *bounds)),
             keys=["file_name"],
             order=["block_no"],
             sums={"cuts_so_far": F.col("n_cuts")},
             slice_no=F.shiftright("block_no", self._block_bits),
+        ).withColumn("cuts_before", F.col("cuts_so_far") - F.col("n_cuts"))
+
+        # This shuffle is the same wherever a query needs it, so it runs only once.
+        n_tasks = int(self._lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        by_block = self._lines.where(line_no.isNotNull()).repartition(n_tasks, *keys)
+        lines = by_block.join(cuts.hint("shuffle_hash"), keys)
+
+        def blocks_of(wanted: Column) -> DataFrame:
+            block = F.concat(_join_in_order("line_text", "line_no", "\n"), F.lit("\n"))
+            groups = lines.where(wanted).groupBy(*keys, "n_cuts", "cuts_before")
+            return groups.agg(block.alias("block"))
+
+        first, last = F.col("first"), F.col("last")
+        ends = F.array(*(F.substring_index("block", separator, end) for end in (1, -1)))
+        edges = (
+            blocks_of(first.isNull() | (line_no <= first) | (line_no >= last))
+            .select("*", F.posexplode(ends).alias("is_tail", "text"))
+            .where(F.col("is_tail") <= F.col("n_cuts"))
+            .withColumn("piece_no", F.col("cuts_before") + F.col("is_tail") * F.col("n_cuts"))
         )
-        block = F.concat(_join_in_order("line_text", "line_no", "\n"), F.lit("\n"))
-        return (
-            by_block.agg(block.alias("block"))
-            .join(cuts.hint("shuffle_hash"), ["file_name", "block_no"])
-            .withColumn("cuts_before", F.col("cuts_so_far") - F.col("n_cuts"))
-        )
+        return blocks_of(line_no.between(first, last)), edges
 
 
-def _join_edges(fragments: DataFrame, is_edge: Column) -> DataFrame:
-    """The whole `text` of each `piece_no`: inner fragments as they are, and edges put together."""
-    edges = fragments.where(is_edge).groupBy("file_name", "piece_no")
-    inner = fragments.where(~is_edge).select("file_name", "piece_no", "text")
-    return inner.union(edges.agg(_join_in_order("text", "block_no", "")))
+def _join_edges(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("file_name", "piece_no").agg(_join_in_order("text", "block_no", ""))
 
 
 def _join_in_order(text: str, order: str, separator: str) -> Column:

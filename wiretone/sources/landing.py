@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone import folders
-from wiretone.operators.joins import broadcast_if_small
+from wiretone.operators.joins import as_hash_table
 from wiretone.sources.manifest import File, list_files, scan, scanned_path
 from wiretone.sources.tables import literal_table
 
@@ -24,7 +24,8 @@ FILES_FOLDER = "files"
 def read_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row for every file that is not hidden. For large files use `FileArchive`."""
     files, _ = list_files(spark, paths)
-    return _read(spark, files)
+    given = paths if isinstance(paths, str) else list(paths)
+    return _named(spark.read.load(given, "binaryFile", recursiveFileLookup=True), files)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +47,7 @@ def collect_deliveries(spark: SparkSession, folder: str, inbox: str) -> None:
         paths = {path for (path,) in unknown.select("path").collect()}
         if not (files := [file for file in files if file.path in paths]):
             return
-    _read(spark, files).write.mode("append").parquet(inbox)
+    _named(scan(spark, files, "binaryFile"), files).write.mode("append").parquet(inbox)
 
 
 def _identify(spark: SparkSession, files: list[File]) -> DataFrame:
@@ -57,11 +58,14 @@ def _identify(spark: SparkSession, files: list[File]) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, files: list[File]) -> DataFrame:
-    filled = [file for file in files if file.n_bytes]
-    contents = scan(spark, filled, "binaryFile").select(scanned_path(), "content")
-    named = contents.join(broadcast_if_small(_identify(spark, filled)), "path", "left")
+def _named(scanned: DataFrame, files: list[File]) -> DataFrame:
+    """The deliveries of the listed files, also of the empty ones, which a scan passes over."""
+    spark = scanned.sparkSession
+    contents = scanned.where(F.col("length") > 0).select(scanned_path(), "content")
+    filled = _identify(spark, [file for file in files if file.n_bytes])
     empty = _identify(spark, [file for file in files if not file.n_bytes])
-    return named.unionByName(empty.withColumn("content", F.lit(b""))).select(
-        "delivery_id", "file_name", F.col("content").alias("raw_bytes")
+    return (
+        contents.join(as_hash_table(filled), "path")
+        .unionByName(empty.withColumn("content", F.lit(b"")))
+        .select("delivery_id", "file_name", F.col("content").alias("raw_bytes"))
     )

@@ -67,8 +67,9 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[Fi
 def scan(spark: SparkSession, files: Iterable[File], file_format: str, **options: str) -> DataFrame:
     """Read just these files as `text` or as `binaryFile`."""
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
-    # Below this many files, a job that looks them up takes longer than the lookups.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+    # Spark would start a task to look up each file, which pays only in a remote store.
+    directly = {"spark.sql.sources.parallelPartitionDiscovery.threshold": str(len(paths))}
+    listing = directly if all(map(folders.is_mounted, paths)) else {}
     with temporary_settings(spark, preferred_settings(spark, listing)):
         return spark.read.load(paths, file_format, _SCHEMAS[file_format], **options)
 
