@@ -11,6 +11,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,12 @@ def from_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each element of a binary array without nulls."""
+    each = strings.to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64, len(each))
+
+
 def to_values(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The numbers and offsets of a list array without nulls."""
     offsets = lists.offsets.to_numpy().astype(np.int64)

@@ -1,14 +1,9 @@
 """The corpus jobs: each applies one operator, with production settings, to a whole table."""
 
-import zlib
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.llm import byte_bpe, quality_classifier, quality_rules, token_records
-from wiretone.llm.arrays import sliced_udf, to_values
 from wiretone.llm.decontamination import find_contamination
 from wiretone.llm.html_text import extract_main_text
 from wiretone.llm.jaccard_join import jaccard_components
@@ -42,11 +37,11 @@ def stored_token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents' token ids as binary records, and digest what the files give back."""
     docs, store = read_table(spark, data_dir, "documents"), scratch_path(spark, "token-records")
     token_records.write_records(docs, store, tokenizer_path(TOKENIZER), END_ID)
-    return token_records.read_records(spark, store).select(
+    return token_records.read_records(spark, store, packed=True).select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        sliced_udf(_crc32_of_ids, "long")("ids").alias("ids_crc32"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -137,9 +132,3 @@ def encode_with_digests(docs: DataFrame) -> DataFrame:
 
 def _sha256(value: Column) -> Column:
     return F.sha2(value, 256)
-
-
-def _crc32_of_ids(lists: pa.Array) -> pa.Array:
-    ids, offsets = to_values(lists)
-    words = ids.astype("<u4")
-    return pa.array([zlib.crc32(words[start:end]) for start, end in pairwise(offsets)], pa.int64())

@@ -26,7 +26,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretone import folders
-from wiretone.llm.arrays import SLICE_SIZE, from_values, offsets_of, run_offsets, slices, to_values
+from wiretone.llm.arrays import (
+    SLICE_SIZE,
+    from_bytes,
+    from_values,
+    offsets_of,
+    run_offsets,
+    slices,
+    to_values,
+)
 from wiretone.llm.checksums import masked_crc32c
 from wiretone.llm.rows import identity, whole_text
 from wiretone.llm.tokenizing import read_tokenizer, shared_encoder
@@ -92,9 +100,13 @@ def read_index(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{store}/{INDEX_TABLE}")
 
 
-def read_records(spark: SparkSession, store: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_records(
+    spark: SparkSession, store: str, shuffle_seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """Read every record from the files: its `doc_id` and `ids`, with the index's `start`.
 
+    The ids are a list, or if `packed` the bytes of little-endian unsigned 32-bit integers.
+
     With a seed the records come in a random order that depends only on the seed. Just the index is
     shuffled; each record is fetched by its offset. A damaged or cut-off record is an error.
     """
@@ -108,8 +120,12 @@ def read_records(spark: SparkSession, store: str, shuffle_seed: int | None = Non
                 entries = batch[first:end]
                 payloads = unframe(list(_read_at(file_system, root, entries.to_pylist())))
                 doc_ids, sequences = zip(*map(_deserialize, payloads))
-                lengths = [len(sequence) for sequence in sequences]
-                ids = from_values(np.concatenate(sequences).astype(np.int32), offsets_of(lengths))
+                values = np.concatenate(sequences, dtype="<u4")
+                offsets = offsets_of([len(sequence) for sequence in sequences])
+                if packed:
+                    ids = from_bytes(values, offsets * values.itemsize).cast(pa.binary())
+                else:
+                    ids = from_values(values.astype(np.int32), offsets)
                 yield pa.record_batch(
                     {"doc_id": pa.array(doc_ids, pa.int64()), "start": entries["start"], "ids": ids}
                 )
@@ -120,7 +136,7 @@ def read_records(spark: SparkSession, store: str, shuffle_seed: int | None = Non
     order = "start" if shuffle_seed is None else F.xxhash64("start", F.lit(shuffle_seed))
     entries = index.drop("doc_id", "n_tokens").repartitionByRange(n_tasks, order)
     return entries.sortWithinPartitions(order).mapInArrow(
-        fetch, "doc_id long, start long, ids array<int>"
+        fetch, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}"
     )
 
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from wiretone.llm.arrays import (
     from_bytes,
     from_values,
+    hashes_of,
     joined_lists,
     offsets_of,
     once_per_worker,
@@ -105,6 +106,9 @@ class WordMemory:
         self._encode_words = encode_words
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], ID_LISTS)
+        # The sorted hashes of the known words, and the place of each among them.
+        self._hashes = np.zeros(0, np.uint64)
+        self._places = np.zeros(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = to_bytes(texts)
@@ -114,22 +118,27 @@ class WordMemory:
         return joined_lists(ids, np.searchsorted(offsets, text_offsets))
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        # The hash table is built over the smaller side, the words that are asked for.
-        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_as >= 0)
-        places = np.full(len(words), -1)
-        places[asked_as[known]] = np.arange(len(known))
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(known) + np.arange(len(missing))
-
-        new_words = words.take(missing)
-        new_ids = self._encode_words(new_words) if len(missing) else self._ids[:0]
-        found = pa.concat_arrays([self._ids.take(known), new_ids]).take(places)
+        hashes = hashes_of(words)
+        order = np.argsort(hashes)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        n_within = np.searchsorted(slots, len(self._hashes))
+        places = self._places[slots[:n_within]]
+        is_same = pc.equal(self._words.take(places), words.take(order[:n_within]))
+        is_known = np.zeros(len(words), bool)
+        is_known[:n_within] = np.asarray(is_same)
+
+        known, new = order[is_known], order[~is_known]
+        new_words = words.take(new)
+        new_ids = self._encode_words(new_words) if len(new) else self._ids[:0]
+        found = pa.concat_arrays([self._ids.take(places[is_known[:n_within]]), new_ids])
         n_bytes = sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids))
         if n_bytes < _MEMORY_BYTES:
+            gaps, new_places = slots[~is_known], len(self._words) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, gaps, hashes[new])
+            self._places = np.insert(self._places, gaps, new_places)
             self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, new_ids])
-        return found
+        return found.take(np.argsort(np.concatenate([known, new])))
 
 
 def strings_of(texts: pa.Array) -> list[str]:

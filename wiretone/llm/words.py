@@ -9,9 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from wiretone.llm.arrays import from_bytes, offsets_of, to_bytes
+from wiretone.llm.arrays import from_bytes, hashes_of, offsets_of, to_bytes
 
 _SPACE = ord(" ")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -38,8 +37,7 @@ def split_words(texts: pa.Array, alphabet: bytes) -> Words:
     spellings = from_bytes(translated.translate(None, b" "), offsets_of(ends - starts))
 
     encoded = spellings.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = hashes_of(encoded.dictionary)
     offsets = np.searchsorted(starts, text_offsets + np.arange(len(text_offsets)))
     return Words(spellings, hashes[encoded.indices.to_numpy()], offsets)
 
