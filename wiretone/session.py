@@ -27,6 +27,12 @@ def preferred_settings(spark: SparkSession, defaults: Mapping[str, str]) -> dict
     return {key: spark.conf.get(key, value) for key, value in defaults.items()}
 
 
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the `preferred_settings` for good, as a plan that runs only later needs them."""
+    for key, value in preferred_settings(spark, defaults).items():
+        spark.conf.set(key, value)
+
+
 def bytes_setting(spark: SparkSession, key: str) -> int:
     """A setting such as `128m` as a number of bytes."""
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(key).lower()).groups()

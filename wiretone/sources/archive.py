@@ -21,7 +21,7 @@ from wiretone.functions.markup import DEFAULT_TAGS, Tags, record_start
 from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
 from wiretone.operators.ordered import running_sums
 from wiretone.operators.words import explode_words
-from wiretone.session import bytes_setting, preferred_settings, temporary_settings
+from wiretone.session import bytes_setting, preferred_settings, set_defaults, temporary_settings
 from wiretone.sources.manifest import File, Skipped, list_files, scan, scanned_path
 from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, stage
@@ -119,9 +119,8 @@ class FileArchive(Archive):
     def records(self, **columns: Column) -> DataFrame:
         # One scan counts the rows of each split and a second one parses them, so no text is copied
         # or shuffled. Both must cut the same splits, even if the cluster grows in between.
-        cores = {"spark.sql.files.minPartitionNum": str(self.spark.sparkContext.defaultParallelism)}
-        for setting, value in preferred_settings(self.spark, cores).items():
-            self.spark.conf.set(setting, value)
+        cores = self.spark.sparkContext.defaultParallelism
+        set_defaults(self.spark, {"spark.sql.files.minPartitionNum": str(cores)})
         chunks = self._chunks()
         return self._numbered(chunks.select(*_SPLIT, "_row", computed_once(**columns)), chunks)
 
