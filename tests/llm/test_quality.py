@@ -103,7 +103,7 @@ class TestClassifier:
 
     @pytest.mark.parametrize("bound, most", [({"max_rows": 30}, 30), ({"max_bytes": 1400}, 22)])
     def test_sample_is_bounded_and_stable(self, docs, table, examples, monkeypatch, bound, most):
-        monkeypatch.setattr(quality_classifier, "fit", lambda rows, *_: rows.to_pylist())
+        monkeypatch.setattr(quality_classifier, "fit", lambda rows, *_: list(map(list, rows)))
         documents, labels = docs(examples[0]), table(LABELS, *examples[1])
         sample = quality_classifier.train(documents, labels, **bound)
         assert most - 3 <= len(sample) <= most

@@ -81,8 +81,11 @@ def train(
 
     indicators = sliced_udf(ngram_indicators, "array<int>")(whole_text("row.text"))
     examples = with_facts(docs.select("doc_id", "text"), sample, "inner").dropDuplicates(["draw"])
-    table = examples.select("draw", "is_good", indicators.alias("ngrams")).toArrow().sort_by("draw")
-    return fit(table["ngrams"].combine_chunks(), table["is_good"].to_numpy(), cost)
+    table = examples.select("draw", "is_good", indicators.alias("ngrams")).toArrow()
+    # The rows are views of the table, which is neither sorted nor copied.
+    rows = [row for chunk in table["ngrams"].chunks for row in _rows(chunk)]
+    as_drawn = np.argsort(table["draw"].to_numpy())
+    return fit([rows[at] for at in as_drawn], table["is_good"].to_numpy()[as_drawn], cost)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -121,14 +124,13 @@ def ngram_indicators(texts: pa.Array) -> pa.Array:
     return from_values((keys & (_N_FEATURES - 1)).astype(np.int32), offsets)
 
 
-def fit(indicators: pa.Array, is_good: np.ndarray, cost: float = 1.0) -> QualityModel:
-    """Fit a model to lists of `ngram_indicators`. A higher `cost` punishes errors more."""
+def fit(rows: list[np.ndarray], is_good: np.ndarray, cost: float = 1.0) -> QualityModel:
+    """Fit a model to rows of `ngram_indicators`. A higher `cost` punishes errors more."""
     n_good, n_bad = int(is_good.sum()), int((~is_good).sum())
     if min(n_good, n_bad) < _FOLDS:
         nothing = np.zeros(_N_FEATURES, np.float32)
         return QualityModel(nothing, nothing, float(np.log((n_good + 1) / (n_bad + 1))))
 
-    rows = _rows(indicators)
     margins = np.zeros(len(rows))
     by_kind = np.argsort(is_good, kind="stable")
     for fold in range(_FOLDS):
@@ -147,25 +149,24 @@ def log_count_ratios(rows: list[np.ndarray], is_good: np.ndarray) -> np.ndarray:
     Both shares are smoothed by the same amount, one count of the smaller class, so an n-gram that
     no row has gets zero and a rare one is not credited to the smaller class.
     """
-    counts = np.zeros((2, _N_FEATURES))
+    counts = np.zeros((2, _N_FEATURES), np.float32)
     for row, kind in zip(rows, is_good):
         counts[int(kind), row] += 1
-    totals = np.bincount(is_good, minlength=2)[:, None]
+    totals = np.bincount(is_good, minlength=2).astype(np.float32)[:, None]
     bad, good = counts / totals + 1 / totals.min()
-    return np.log(good / bad).astype(np.float32)
+    return np.log(good / bad)
 
 
 def _fit_margins(rows: list[np.ndarray], is_good: np.ndarray, cost: float) -> QualityModel:
     """Dual coordinate descent. The intercept is the weight of a feature that is always 1."""
     ratios = log_count_ratios(rows, is_good)
-    vectors = [_scaled(ratios, row) for row in rows]
     signs, duals = np.where(is_good, 1.0, -1.0).tolist(), [0.0] * len(rows)
     weights, intercept = np.zeros(_N_FEATURES, np.float32), 0.0
     random = np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
         violation = 0.0
         for at in random.permutation(len(rows)).tolist():
-            row, vector, sign = rows[at], vectors[at], signs[at]
+            row, vector, sign = rows[at], _scaled(ratios, rows[at]), signs[at]
             gradient = sign * (float(weights.take(row) @ vector) + intercept) - 1
             dual = min(max(duals[at] - gradient / (float(vector @ vector) + 1), 0.0), cost)
             if step := (dual - duals[at]) * sign:
