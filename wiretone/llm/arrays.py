@@ -2,6 +2,10 @@
 
 Sequences of unequal length are kept end to end in one array. Their `offsets` hold the start of each
 and, as the last entry, the end of all.
+
+Working arrays are many times larger than their texts, so tasks work on slices of bounded size. The
+functions that hand out slices also lower the session's size of Arrow batches, unless it has been
+given one.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,12 +16,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wiretone.session import set_defaults
 
 SLICE_SIZE = 2 << 20
 SLICE_ROWS = 1 << 14
 
+_BATCH_SIZE = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of sequences with these lengths."""
@@ -90,34 +99,41 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _slice_bounds(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
-    weights = np.maximum(length(column).to_numpy(), -(-size // SLICE_ROWS))
-    return pairwise(run_offsets(offsets_of(weights)[:-1] // size))
+def map_slices(
+    rows: DataFrame,
+    column: str,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    size: int = SLICE_SIZE,
+) -> DataFrame:
+    """`mapInArrow` over slices of whole rows, with at most `size` plus one row in `column`."""
 
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        return function(batch[cut] for batch in batches for cut in _slices(batch[column], size))
 
-def slices(
-    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE
-) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of whole rows, with at most `size` plus one row in `column`.
-
-    Working arrays are many times larger than their texts; slices keep them small.
-    """
-    for batch in batches:
-        for start, end in _slice_bounds(batch[column], size):
-            yield batch[start:end]
+    set_defaults(rows.sparkSession, _BATCH_SIZE)
+    return rows.mapInArrow(apply, schema)
 
 
 def sliced_udf(function: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
     """An Arrow UDF that hands `function` one slice of a column without nulls at a time."""
 
     def apply(column: pa.Array) -> pa.Array:
-        bounds = _slice_bounds(column, SLICE_SIZE)
-        return pa.concat_arrays([function(column[start:end]) for start, end in bounds])
+        return pa.concat_arrays([function(column[cut]) for cut in _slices(column, SLICE_SIZE)])
 
+    set_defaults(SparkSession.active(), _BATCH_SIZE)
     return F.arrow_udf(apply, result)
 
 
+def _slices(column: pa.Array, size: int) -> Iterator[slice]:
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    weights = np.maximum(length(column).to_numpy(), -(-size // SLICE_ROWS))
+    for start, end in pairwise(run_offsets(offsets_of(weights)[:-1] // size)):
+        yield slice(start, end)
+        # Arrow would keep what the slice has freed, also in a worker that goes idle.
+        pa.default_memory_pool().release_unused()
+
+
 def once_per_worker(spark: SparkSession, build: Callable[..., Any], *inputs: Any) -> Callable:
     """Broadcast `inputs`, and return a function with which a task gets `build(*inputs)`.
 

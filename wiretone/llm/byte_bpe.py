@@ -8,23 +8,23 @@ work on the rows where they lie, without a shuffle.
 
 import base64
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.llm.arrays import (
     from_bytes,
     from_values,
     joined_lists,
+    map_slices,
     offsets_of,
     once_per_worker,
     ranges,
-    slices,
     to_bytes,
     to_values,
 )
@@ -34,28 +34,37 @@ from wiretone.llm.tokenizing import Encoder, WordMemory, read_tokenizer, strings
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ENCODED = "doc_id long, ids array<int>"
+_DECODED = f"{_ENCODED}, decoded binary"
+
 _NONE = np.iinfo(np.int32).max
 _WIDTHS = np.array([4, 8, 12, 16, 24, 32, 64, 128, 256, 512])
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, and_decode: bool = False
+) -> DataFrame:
     """`doc_id` and the token `ids` of each row's whole text, without special tokens.
 
     The file has one base64 token and its rank per line; a token's id is its rank. The pattern's
     letters and digits are those of the Unicode version that the `regex` package knows.
+    `and_decode` adds what `decode` would, without a second Python worker for each task.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
     encoded by itself, whatever its id. Other columns are ignored; no rows give no rows.
     """
     content = read_tokenizer(ranks_path).content
     encoder = once_per_worker(docs.sparkSession, _encoder, content, pattern)
+    decode_slices = _decoder(docs.sparkSession, content) if and_decode else iter
 
     def encode_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder()(batch["text"])})
+        return decode_slices(
+            pa.record_batch({"doc_id": batch["doc_id"], "ids": encoder()(batch["text"])})
+            for batch in batches
+        )
 
     texts = docs.select(doc_id(), whole_text())
-    return texts.mapInArrow(encode_slices, "doc_id long, ids array<int>")
+    return map_slices(texts, "text", encode_slices, _DECODED if and_decode else _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -63,11 +72,16 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     Null `ids` count as none. An id that the vocabulary lacks is an error.
     """
-    content = read_tokenizer(ranks_path).content
-    tokens = once_per_worker(encoded.sparkSession, _tokens_by_rank, content)
+    decode_slices = _decoder(encoded.sparkSession, read_tokenizer(ranks_path).content)
+    lists = encoded.select(doc_id(), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
+    return map_slices(lists, "ids", decode_slices, _DECODED)
+
+
+def _decoder(spark: SparkSession, content: bytes) -> Callable:
+    tokens = once_per_worker(spark, _tokens_by_rank, content)
 
     def decode_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids"):
+        for batch in batches:
             ids, offsets = to_values(batch["ids"])
             spelled = tokens().take(ids)
             if spelled.null_count:
@@ -76,8 +90,7 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
             decoded = from_bytes(data, token_offsets[offsets]).cast(pa.binary())
             yield batch.append_column("decoded", decoded)
 
-    lists = encoded.select(doc_id(), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
-    return lists.mapInArrow(decode_slices, "doc_id long, ids array<int>, decoded binary")
+    return decode_slices
 
 
 def _read_ranks(content: bytes) -> dict[bytes, int]:

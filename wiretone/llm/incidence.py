@@ -26,10 +26,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from wiretone.llm.arrays import (
     from_bytes,
     from_values,
+    map_slices,
     offsets_of,
     owners_of,
     run_offsets,
-    slices,
     sorted_distinct,
     struct_of,
     to_bytes,
@@ -84,18 +84,18 @@ def rare_prefixes(docs: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     cores = docs.sparkSession.sparkContext.defaultParallelism
     n_column_blocks = max(math.ceil(n_bytes / TEXT_BYTES_PER_COLUMN_BLOCK), cores)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in slices(batches, "text", ROW_BLOCK_BYTES):
+    def cut(row_blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks:
             yield from _cut_into_cells(block, size, n_column_blocks).to_batches()
 
     def select(cells: pa.Table) -> pa.Table:
         return _select_prefixes(cells, threshold)
 
+    # Sorted, a task that runs again cuts the same row blocks, in whatever order its rows come.
+    ordered = texts.sortWithinPartitions(*IDENTITY)
+    numbered = ordered.withColumn("row_no", F.monotonically_increasing_id())
     return (
-        # Sorted, a task that runs again cuts the same row blocks, in whatever order its rows come.
-        texts.sortWithinPartitions(*IDENTITY)
-        .withColumn("row_no", F.monotonically_increasing_id())
-        .mapInArrow(cut, from_arrow_schema(_CELL))
+        map_slices(numbered, "text", cut, from_arrow_schema(_CELL), ROW_BLOCK_BYTES)
         .groupBy("column_block")
         .applyInArrow(_sum_columns, from_arrow_schema(_CELL))
         .groupBy("row_block")

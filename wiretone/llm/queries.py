@@ -120,8 +120,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Each row's token `ids`, with digests of them and of the bytes that they decode to."""
-    ranks = tokenizer_path(RANKS)
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).select(
+    return byte_bpe.encode(docs, tokenizer_path(RANKS), and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),

@@ -30,9 +30,9 @@ from wiretone.llm.arrays import (
     SLICE_SIZE,
     from_bytes,
     from_values,
+    map_slices,
     offsets_of,
     run_offsets,
-    slices,
     to_values,
 )
 from wiretone.llm.checksums import masked_crc32c
@@ -69,7 +69,7 @@ def write_records(docs: DataFrame, store: str, tokenizer_path: str, end_id: int)
         name = f"{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}.rec"
         tokens_before = bytes_before = 0
         with file_system.open_output_stream(f"{root}/{name}") as output:
-            for batch in slices(chain([first], batches), "text"):
+            for batch in chain([first], batches):
                 ids, offsets = to_values(encoder()(batch["text"]))
                 sequences = [np.append(ids[start:end], end_id) for start, end in pairwise(offsets)]
                 records = frame(list(map(_serialize, batch["doc_id"].to_pylist(), sequences)))
@@ -91,7 +91,7 @@ def write_records(docs: DataFrame, store: str, tokenizer_path: str, end_id: int)
     # Texts are sorted before they are encoded, so that sampling the ranges encodes nothing.
     order = [F.asc_nulls_last("doc_id"), "text_hash"]
     ordered = docs.select(*identity(), whole_text()).repartitionByRange(*order)
-    written = ordered.sortWithinPartitions(*order).mapInArrow(write_file, INDEX_SCHEMA)
+    written = map_slices(ordered.sortWithinPartitions(*order), "text", write_file, INDEX_SCHEMA)
     _count_across_files(stage(written, "record-index")).write.parquet(f"{store}/{INDEX_TABLE}")
 
 
