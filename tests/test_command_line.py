@@ -150,6 +150,16 @@ def test_watch_scores_a_name_that_lands_twice(spark, run, word_lists, scorer, tm
     assert results.select("delivery_id").dropna().distinct().count() == 2
 
 
+def test_watch_pauses_between_looks(run, word_lists, tmp_path, monkeypatch):
+    def interrupt(seconds):
+        raise InterruptedError(seconds)
+
+    monkeypatch.setattr("wiretone.cli.sleep", interrupt)
+    landing = write_folder(tmp_path / "landing", {})
+    with pytest.raises(InterruptedError, match="120"):
+        run("watch", landing, *word_lists, "--store", tmp_path / "store", "--every", "2 minutes")
+
+
 def test_named_jobs_keep_their_stores_where_they_are_told(spark, run, sample_dir, tmp_path, capsys):
     def run_job(name, *options, tables=sample_dir):
         run("run", name, "--tables", tables, "--store", tmp_path / name, *options)

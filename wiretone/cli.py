@@ -3,8 +3,8 @@
 import argparse
 import inspect
 import sys
-import time
 from collections.abc import Callable, Iterable, Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,7 +130,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
         raise ValueError(f"{options.every!r} is not a length of time.")
     job.score_new_files(options.folder)
     while options.every:
-        time.sleep(pause)
+        sleep(pause)
         job.score_new_files(options.folder)
 
 

@@ -11,6 +11,7 @@ from contextlib import AbstractContextManager
 from itertools import compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -125,22 +126,26 @@ class FileArchive(Archive):
         return self._numbered(chunks.select(*_SPLIT, "_row", computed_once(**columns)), chunks)
 
     def unnumbered_records(self, **columns: Column) -> DataFrame:
-        def drop_preambles(batches):
+        def mark_first_rows(batches):
             previous = None
             for batch in filter(len, batches):
-                files = batch["_file"].to_numpy()
-                is_first = (files >= 0) & np.append(files[0] != previous, files[1:] != files[:-1])
-                previous = files[-1]
-                yield batch.filter(~is_first).drop_columns("_file")
-
-        # The first row of a file's first split is its preamble, which a task can see by itself.
-        at_start = (F.col("_split") == 0) & (F.col("_part") == 0)
-        parsed = self._with_listing(self._chunks().withColumnRenamed("_uri", "file_key")).select(
-            F.when(at_start, F.col("_file")).otherwise(-1).alias("_file"),
-            "file_name",
+                starts = np.flatnonzero(np.asarray(batch["_is_first"]))
+                opened = batch["file_key"].take(starts).to_numpy(zero_copy_only=False)
+                is_first = np.zeros(len(batch), bool)
+                if len(starts):
+                    is_first[starts] = opened != np.append([previous], opened[:-1])
+                    previous = opened[-1]
+                yield batch.set_column(0, "_is_first", pa.array(is_first))
+
+        # A preamble is the first row of a file's first split, which a task can see by itself.
+        parsed = self._chunks().select(
+            (F.col("_split") == 0).alias("_is_first"),
+            F.col("_uri").alias("file_key"),
             computed_once(**columns),
         )
-        return parsed.mapInArrow(drop_preambles, parsed.drop("_file").schema)
+        marked = self._with_listing(parsed.mapInArrow(mark_first_rows, parsed.schema))
+        is_preamble = F.col("_is_first") & (F.col("_part") == 0)
+        return marked.where(~is_preamble).select("file_name", *columns)
 
     def stored_records(self, **columns: Column) -> DataFrame:
         with splits_by_size(self.spark):
