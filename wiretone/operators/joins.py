@@ -1,5 +1,7 @@
 """Joins that broadcast only what has been measured, and that keep common keys from piling up."""
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -55,27 +57,28 @@ def salted_join(
 
     The rows of the 10,000 commonest keys are dealt over many tasks by their `spread_by` columns,
     and each share gets a copy of the key's rows in `table`. Any other key holds less than a
-    ten-thousandth of the rows. Only the hashes of the hot keys are broadcast.
+    ten-thousandth of the rows. The hashes of the hot keys become constant sets in the query.
 
-    Counting the keys reads `rows` a second time, unless `counted` has the same keys at less cost.
+    Counting the keys runs a job over `rows`, unless `counted` has the same keys at less cost.
     """
     key_hash = F.xxhash64(*keys)
     counts = (rows if counted is None else counted).groupBy(key_hash.alias("_key")).count()
-    shares = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(_MOST_SALTS))
-    hot = (
-        counts.where(F.col("count") > _ROWS_PER_SALT)
-        .orderBy(F.desc("count"), "_key")
-        .limit(_HOT_KEYS)
-        .select("_key", shares.alias("_salts"))
-    )
+    hot = counts.where(F.col("count") > _ROWS_PER_SALT).orderBy(F.desc("count"), "_key")
+    by_salts = defaultdict(list)
+    for key, count in hot.take(_HOT_KEYS):
+        power_of_four = 4 ** math.ceil(math.log(count / _ROWS_PER_SALT, 4))
+        by_salts[min(power_of_four, _MOST_SALTS)].append(f"{key}L")
+    if not by_salts:
+        return rows.join(table, list(keys), how)
+    cases = (f"WHEN _key IN ({', '.join(hashes)}) THEN {n}" for n, hashes in by_salts.items())
+    n_salts = F.expr(f"CASE {' '.join(cases)} ELSE 1L END")
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(F.broadcast(hot), "_key", "left")
+        marked = side.withColumn("_key", key_hash).withColumn("_salts", n_salts)
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), n_salts))
-    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), "_salts"))
+    copies = salted(table, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
