@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.columns import digest
 from wiretone.llm.arrays import sliced_udf
-from wiretone.llm.rows import IDENTITY, identity, whole_text, with_facts
+from wiretone.llm.rows import IDENTITY, identity, whole_text, with_facts, without
 from wiretone.llm.tokenizing import TokenizerFile, read_tokenizer, shared_encoder
 from wiretone.operators.joins import salted_join
 from wiretone.sinks.tables import AppendTable
@@ -48,8 +48,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     unknown = distinct.join(stored(), "content", "left_anti")
     misses = stage(unknown.select("content", "example.*"), "misses")
     if not misses.isEmpty():
-        counts = _encode_misses(docs, misses, tokenizer).withColumn("tokenizer", version)
-        cache.append(counts, cache.version() + 1)
+        counts = _encode(_examples(docs.select("doc_id", "text"), rows, misses), tokenizer)
+        cache.append(counts.withColumn("tokenizer", version), cache.version() + 1)
 
     fresh = misses.select("content", F.lit(True).alias("is_fresh"))
     counts = stored().join(fresh, "content", "left")
@@ -58,14 +58,20 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     )
 
 
-def _encode_misses(docs: DataFrame, misses: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
+def _examples(docs: DataFrame, rows: DataFrame, misses: DataFrame) -> DataFrame:
+    """The documents that stand for the misses, found by the shorter list: of them or the others."""
+    if 2 * misses.count() <= rows.count():
+        return with_facts(docs, misses.select(*IDENTITY), "left_semi").select("row.*")
+    return without(docs, stage(rows.select(*IDENTITY).subtract(misses.select(*IDENTITY)), "hits"))
+
+
+def _encode(docs: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def lengths(texts: pa.Array) -> pa.Array:
         return pa.array(np.diff(encoder()(texts).offsets), pa.int64())
 
-    examples = with_facts(docs.select("doc_id", "text"), misses.select(*IDENTITY), "left_semi")
-    texts = examples.select("row.text").select(whole_text())
+    texts = docs.select(whole_text())
     counted = texts.select(digest("text").alias("content"), sliced_udf(lengths, "long")("text"))
     # An example may be a repeated row.
     return counted.toDF("content", "n_tokens").distinct()
