@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wiretone.functions.columns import computed_once
+from wiretone.functions.columns import ColumnOrName, computed_once
 from wiretone.llm.arrays import owners_of, run_offsets, sliced_udf, struct_of, to_bytes
 from wiretone.llm.labels import with_quality
 from wiretone.llm.rows import identity, whole_text
@@ -57,7 +57,7 @@ _CUTOFF_SCHEMA = (
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 
 
-def signals(text: Column) -> Column:
+def signals(text: ColumnOrName) -> Column:
     """A struct of the `SIGNALS` of a text that is not null.
 
     Words are parted by ASCII white space. `word_chars` counts their code points and `n_capitals`
@@ -88,7 +88,7 @@ def calibrate(
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("The risk and the confidence must lie between 0 and 1.")
     texts = docs.select(*identity(), whole_text(), _stratum(stratum))
-    measured = with_quality(texts, labels).withColumn("signals", signals(F.col("text")))
+    measured = with_quality(texts, labels).select("*", computed_once(signals=signals("text")))
     holdout = measured.drop("text").distinct().where(~_base_failed())
     levels = [F.struct(F.lit(rule).alias("rule"), _level(rule).alias("level")) for rule in RULES]
     histogram = stage(
