@@ -82,19 +82,21 @@ def archive_fields(archive: Archive) -> DataFrame:
 
 
 def record_outlines(archive: Archive, **columns: Column) -> DataFrame:
-    """A stored table of every record's position, `fate` in the load, and further small `columns`.
-
-    Only the records that lack a body keep their `title`.
-    """
-    fields = article_columns(archive.tags)
+    """A stored table of every record's position, `title`, `fate`, and further small `columns`."""
+    tags = archive.tags
+    outlines = archive.stored_records(
+        closed=markup.is_closed("record", tags.record),
+        title=article_columns(tags)["title"],
+        has_body=markup.has_closed_field("record", tags.body, tags.record),
+        **columns,
+    )
     fate = (
-        F.when(~markup.is_closed("record", archive.tags.record), UNCLOSED)
-        .when(~markup.has_closed_field("record", archive.tags.title, archive.tags.record), UNTITLED)
-        .when(markup.has_closed_field("record", archive.tags.body, archive.tags.record), STORED)
+        F.when(~F.col("closed"), UNCLOSED)
+        .when(F.col("title").isNull(), UNTITLED)
+        .when(F.col("has_body"), STORED)
         .otherwise(MISSING_BODY)
     )
-    title = F.when(fate == MISSING_BODY, fields["title"])
-    return archive.stored_records(fate=fate, title=title, **columns)
+    return outlines.withColumn("fate", fate).drop("closed", "has_body")
 
 
 def archive_headlines(archive: Archive, **columns: Column) -> DataFrame:
