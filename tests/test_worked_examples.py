@@ -101,6 +101,25 @@ class TestTellingWords:
         )
 
 
+class TestToneShifts:
+    def test_words_at_an_equal_rate_drop_out_and_ties_go_by_spelling(self, job):
+        earlier = [article(title, time=6.99) for title in ("good loss", "oil", "weak", " ")]
+        later = [article(title, time=7) for title in ("GOOD gain,", "gain weak weak", "oil") * 2]
+        assert_rows(
+            job("explain_tone_shifts", [*earlier, *later, article("gain")]),
+            [
+                (None, day(7), "gain", 4, 0, 2 / 3, 1),
+                (None, day(7), "loss", 0, 1, 1 / 3, 2),
+                (None, day(7), "weak", 4, 1, -1 / 3, 3),
+            ],
+        )
+
+    def test_only_consecutive_weeks_of_one_feed_are_compared(self, job):
+        titles = [("oil", 0, "a"), ("loss", 7, "a"), ("gain", 21, "a"), ("good", 14, "b")]
+        rows = [article(title, time=time, feed=feed) for title, time, feed in titles]
+        assert_rows(job("explain_tone_shifts", rows), [("a", day(7), "loss", 1, 0, -1.0, 1)])
+
+
 class TestVocabulary:
     def test_spectrum_and_tied_ranks(self, job):
         rows = bodies("tin zinc oil", "zinc zinc")

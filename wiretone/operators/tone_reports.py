@@ -1,6 +1,6 @@
 """Headline tone by article, time, feed, topic, place and saved phrase."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions import markup
@@ -56,6 +56,58 @@ def daily_index(articles: DataFrame, scorer: Scorer, days: int = 7) -> DataFrame
     return daily.drop("score_sum").withColumn(f"index_{days}d", index)
 
 
+def tone_shifts(articles: DataFrame, scorer: Scorer) -> DataFrame:
+    """Each word's `contribution` to the change in a feed's mean score since the week before.
+
+    That is the word's weight times the change in its hits per headline, so the contributions of a
+    week add up to its change. Words whose rate stays the same are left out, and so are weeks that
+    follow one without headlines. `word_rank` orders by size, then alphabetically; rates are
+    compared as exact fractions. The lexicon bounds the rows that one feed and week can have.
+    """
+
+    def weighted(hits: str, weight: int) -> Column:
+        sign = F.lit(weight).alias("weight")
+        return F.transform(hits, lambda word: F.struct(word.alias("word"), sign))
+
+    # A null entry stands for the headline itself, so one pass counts hits and headlines.
+    entries = F.array_append(F.concat(weighted("positive", 1), weighted("negative", -1)), None)
+    week = utc_week("published_at").alias("week_start")
+    counts = (
+        scorer.with_hits(dated_headlines(articles), "title")
+        .select("feed", week, F.inline(entries).alias("word", "weight"))
+        .groupBy("feed", "week_start", "word", "weight")
+        .count()
+    )
+
+    # Each count serves its own week, and the next one as its prior.
+    group, is_total = ["feed", "week_start"], F.isnull("word")
+    in_week = Window.partitionBy(*group)
+    sides = counts.select("*", F.explode(F.lit([0, 7])).alias("days"))
+    pairs = (
+        sides.withColumn("week_start", F.date_add("week_start", "days"))
+        .repartition(*group)
+        .groupBy(*group, "word", "weight")
+        .agg(
+            F.sum(F.when(F.col("days") == 0, F.col("count")).otherwise(0)).alias("n_hits"),
+            F.sum(F.when(F.col("days") == 7, F.col("count")).otherwise(0)).alias("prior_hits"),
+        )
+        .withColumn("n", F.max(F.when(is_total, F.col("n_hits"))).over(in_week))
+        .withColumn("prior_n", F.max(F.when(is_total, F.col("prior_hits"))).over(in_week))
+    )
+    n, prior_n = (F.col(name).cast("decimal(17,0)") for name in ("n", "prior_n"))
+    change = F.col("n_hits") * prior_n - F.col("prior_hits") * n
+    contribution = F.col("weight") * change.cast("double") / (n * prior_n).cast("double")
+    rank = F.row_number().over(in_week.orderBy(F.abs(change).desc(), "word"))
+    return pairs.where(~is_total & (change != 0)).select(
+        *group,
+        "word",
+        "n_hits",
+        "prior_hits",
+        contribution.alias("contribution"),
+        rank.alias("word_rank"),
+    )
+
+
 def tone_cube(articles: DataFrame, article_topics: DataFrame, scorer: Scorer) -> DataFrame:
     """Tone totals for all eight combinations of feed, topic and month.
 

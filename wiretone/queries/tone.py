@@ -23,6 +23,39 @@ def daily_sentiment_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return tone_reports.daily_index(headlines, inputs.scorer(spark, data_dir))
 
 
+EXPLAIN_TONE_SHIFTS_SQL = f"""
+WITH headlines AS (SELECT feed, {sql.period("week")} AS week, title FROM {sql.DATED_HEADLINES}),
+weeks AS (SELECT feed, week, count(*)::HUGEINT AS n FROM headlines GROUP BY ALL),
+hits AS (
+    FROM (SELECT feed, week, unnest({sql.tone_tokens("title")}) AS word FROM headlines)
+    JOIN {sql.LEXICON} USING (word)
+),
+compared AS (
+    SELECT later.feed, later.week AS week_start, word, weight, later.n, earlier.n AS prior_n,
+        count(*) FILTER (hits.week = later.week) AS n_hits,
+        count(*) FILTER (hits.week = earlier.week) AS prior_hits
+    FROM weeks AS later
+    JOIN weeks AS earlier
+        ON earlier.feed IS NOT DISTINCT FROM later.feed AND earlier.week = later.week - 7
+    JOIN hits
+        ON hits.feed IS NOT DISTINCT FROM later.feed AND hits.week IN (earlier.week, later.week)
+    GROUP BY ALL
+)
+SELECT feed, week_start, word, n_hits, prior_hits,
+    weight * (n_hits / n - prior_hits / prior_n) AS contribution,
+    (row_number() OVER (
+        PARTITION BY feed, week_start ORDER BY abs(n_hits * prior_n - prior_hits * n) DESC, word
+    ))::INT AS word_rank
+FROM compared WHERE n_hits * prior_n <> prior_hits * n
+"""
+
+
+def explain_tone_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each feed's weekly change in mean headline score by the words that caused it."""
+    headlines = inputs.headlines(spark, data_dir)
+    return tone_reports.tone_shifts(headlines, inputs.scorer(spark, data_dir))
+
+
 SENTIMENT_CUBE_SQL = f"""
 WITH labelled AS (
     SELECT article_id, score, feed, topic, {sql.period("month")} AS news_month
