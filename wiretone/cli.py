@@ -15,6 +15,7 @@ from wiretone.functions.text import STOP_WORDS
 from wiretone.operators.lexicon import HEADER_LINES
 from wiretone.operators.scoring import Scorer
 from wiretone.plans.archive import run_all_jobs
+from wiretone.plans.growing import GrowingArchive
 from wiretone.plans.ingest import FILES_PER_INSTALMENT, ResumableLoad, ingest_files
 from wiretone.plans.sentiment import score_files
 from wiretone.plans.words import analyze_files
@@ -43,6 +44,8 @@ NamedJob = Callable[[SparkSession, str], DataFrame]
 
 _PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")}
 
+_LOAD_STORES = ("articles", "sentiment")
+
 _JOB_MODULES = (
     archive,
     feeds,
@@ -93,6 +96,17 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     _warn(load.skipped_files().toLocalIterator())
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load and score the new files of a folder tree, going on past corrupt ones."""
+    stores = (_named_store(options, name) for name in _LOAD_STORES)
+    tree = GrowingArchive(spark, options.root, options.output, *stores, _tags(options))
+    run = tree.load_new_files(Scorer(_lexicon(spark, options)), options.files_per_instalment)
+    print(f"Handled {run.n_files} files; {tree.corrupt_files().count()} were corrupt in all runs.")
+    for name, location in run.locations.items():
+        print(f"{name.capitalize()}: {location}")
+    _warn(run.skipped)
+
+
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of newswire files and summarise the vocabulary."""
     files = FileArchive(spark, options.paths)
@@ -164,6 +178,12 @@ def _store(options: argparse.Namespace) -> DocumentStore:
     return DocumentStore(options.store, options.format, dict(options.option))
 
 
+def _named_store(options: argparse.Namespace, name: str) -> DocumentStore:
+    settings = dict(getattr(options, f"{name}_option"))
+    path = None if settings else f"{options.output}/{name}"
+    return DocumentStore(path, getattr(options, f"{name}_format"), settings)
+
+
 def _add_paths(command: argparse.ArgumentParser) -> None:
     command.add_argument("paths", nargs="+", help="newswire files, folders or globs")
 
@@ -212,6 +232,14 @@ def _parser() -> argparse.ArgumentParser:
     resume.add_argument("--store", required=True, help="the store's folder")
     resume.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
 
+    load = add("load", _load, _add_tags, _add_word_lists)
+    load.add_argument("root", help="the folder tree of newswire files, compressed or not")
+    load.add_argument("--output", required=True, help="the folder for progress and reports")
+    load.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
+    for name in _LOAD_STORES:
+        load.add_argument(f"--{name}-format", default="parquet", help="default: %(default)s")
+        load.add_argument(f"--{name}-option", **_PAIRS, help=f"without any: path OUTPUT/{name}")
+
     watch = add("watch", _watch, _add_tags, _add_word_lists)
     watch.add_argument("folder", help="the landing folder")
     watch.add_argument("--store", required=True, help="the folder for progress and results")

@@ -3,8 +3,11 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from wiretone.sources.tables import literal_table
+
 ARTICLE_SCHEMA = "file_name string, title string, body string"
 
 # The field names of a stored sentiment document, by result column.
@@ -19,6 +22,9 @@ SENTIMENT_SCHEMA = (
     "file_name string, `News#` bigint, Title string, Match string, Score bigint, Polarity string"
 )
 
+# Options that say where a store lies. The others are never shown, since they may hold secrets.
+_PLACE_OPTIONS = ("path", "database", "collection", "dbtable", "table")
+
 
 @dataclass(frozen=True)
 class DocumentStore:
@@ -31,13 +37,25 @@ class DocumentStore:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def location(self) -> str:
+        """The store's path, else the place that its options name, else its format."""
+        named = [self.options[key] for key in _PLACE_OPTIONS if key in self.options]
+        return self.path or ".".join(named) or self.format
+
     def append(self, documents: DataFrame) -> None:
         """Add documents and leave the earlier ones untouched."""
         documents.write.format(self.format).options(**self.options).mode("append").save(self.path)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """All documents, with the declared schema."""
-        return spark.read.format(self.format).options(**self.options).schema(schema).load(self.path)
+    def read(self, spark: SparkSession, schema: str, missing_ok: bool = False) -> DataFrame:
+        """All documents, with the declared schema. With `missing_ok`, an absent path has none."""
+        reader = spark.read.format(self.format).options(**self.options).schema(schema)
+        try:
+            return reader.load(self.path)
+        except AnalysisException as error:
+            if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
+                return literal_table(spark, schema, [])
+            raise
 
 
 def write_articles(articles: DataFrame, store: DocumentStore) -> None:
@@ -46,9 +64,9 @@ def write_articles(articles: DataFrame, store: DocumentStore) -> None:
     store.append(articles.select(*origin, "title", "body"))
 
 
-def read_articles(spark: SparkSession, store: DocumentStore) -> DataFrame:
+def read_articles(spark: SparkSession, store: DocumentStore, missing_ok: bool = False) -> DataFrame:
     """The stored articles."""
-    return store.read(spark, ARTICLE_SCHEMA)
+    return store.read(spark, ARTICLE_SCHEMA, missing_ok)
 
 
 def write_sentiment(scored: DataFrame, store: DocumentStore) -> None:
@@ -57,6 +75,8 @@ def write_sentiment(scored: DataFrame, store: DocumentStore) -> None:
     store.append(results.toDF("file_name", *SENTIMENT_FIELDS.values()))
 
 
-def read_sentiment(spark: SparkSession, store: DocumentStore) -> DataFrame:
+def read_sentiment(
+    spark: SparkSession, store: DocumentStore, missing_ok: bool = False
+) -> DataFrame:
     """The stored sentiment documents under their result column names."""
-    return store.read(spark, SENTIMENT_SCHEMA).toDF("file_name", *SENTIMENT_FIELDS)
+    return store.read(spark, SENTIMENT_SCHEMA, missing_ok).toDF("file_name", *SENTIMENT_FIELDS)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from wiretone import folders
 from wiretone.functions.file_names import NOTE_PREFIX, exported_as
 from wiretone.session import preferred_settings, temporary_settings
+from wiretone.sources.tables import literal_table
 
+STATE_SCHEMA = "file_name string, n_bytes bigint, modified bigint"
 SKIPPED_SCHEMA = "file_name string, reason string"
 HIDDEN = "Spark reads no file whose name starts with _ or . or ends with ._COPYING_"
 
@@ -64,6 +66,12 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[Fi
     return in_order, sorted(skipped.values())
 
 
+def file_states(spark: SparkSession, files: Iterable[File]) -> DataFrame:
+    """The name, length and modification time of each listed file."""
+    states = ((file.name, file.n_bytes, file.modified) for file in files)
+    return literal_table(spark, STATE_SCHEMA, states)
+
+
 def scan(spark: SparkSession, files: Iterable[File], file_format: str, **options: str) -> DataFrame:
     """Read just these files as `text` or as `binaryFile`."""
     paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file.path) for file in files]
