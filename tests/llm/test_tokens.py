@@ -62,6 +62,16 @@ class TestByteLevelBpe:
         encoded = byte_bpe.encode(docs(tricky_rows), path, pattern)
         assert_rows(byte_bpe.decode(encoded, path), expected)
 
+    def test_every_character_splits_as_in_tiktoken(self, table):
+        # The ending is a piece of its own after a letter or a digit, but not after a symbol.
+        codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+        rows = [(n, "".join(f"{chr(code)}'s" for code in codes[n::512])) for n in range(512)]
+        ranks = tokenizer_path(queries.RANKS)
+        expected = brute_force.rank_encoding(ranks).encode_ordinary
+        encoded = byte_bpe.encode(table("doc_id long, text string", *rows), ranks)
+        found = encoded.toArrow().sort_by("doc_id")["ids"]
+        assert [n for n, text in rows if found[n].values.to_pylist() != expected(text)] == []
+
     def test_bytes_that_are_not_utf8(self, table):
         path = tokenizer_path(queries.RANKS)
         # Deliberately corrupted text, made up for the test.

@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from wiretone.llm.arrays import (
     from_bytes,
@@ -34,6 +36,9 @@ from wiretone.llm.tokenizing import Encoder, WordMemory, read_tokenizer, strings
 # The split pattern that the public 50k byte-level vocabularies were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LETTERS_AND_DIGITS = r"[\p{L}\p{N}]+"
+_UNASSIGNED = "\uffff"
+
 _ENCODED = "doc_id long, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
 
@@ -46,9 +51,9 @@ def encode(
 ) -> DataFrame:
     """`doc_id` and the token `ids` of each row's whole text, without special tokens.
 
-    The file has one base64 token and its rank per line; a token's id is its rank. The pattern's
-    letters and digits are those of the Unicode version that the `regex` package knows.
-    `and_decode` adds what `decode` would, without a second Python worker for each task.
+    The file has one base64 token and its rank per line; a token's id is its rank. Each match of
+    the pattern is encoded by itself. `and_decode` adds what `decode` would, without a second Python
+    worker for each task.
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
     encoded by itself, whatever its id. Other columns are ignored; no rows give no rows.
@@ -107,13 +112,29 @@ def _encoder(content: bytes, pattern: str) -> Encoder:
     merger, matches = _Merger(content), regex.compile(pattern).finditer
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        found = [[match[0] for match in matches(text)] for text in strings_of(texts)]
+        strings = strings_of(texts)
+        found = [
+            [text[match.start() : match.end()] for match in matches(masked)]
+            for text, masked in zip(strings, _mask_new_characters(strings))
+        ]
         pieces = pa.array(found, pa.list_(pa.large_string()))
         return joined_lists(merger.merge(pieces.flatten()), pieces.offsets.to_numpy())
 
     return WordMemory(encode_texts) if pattern == SPLIT_PATTERN else encode_texts
 
 
+def _mask_new_characters(texts: list[str]) -> list[str]:
+    """Put an unassigned character for each letter and digit that the tokenizers do not know yet.
+
+    `regex` has a newer Unicode than tiktoken and `tokenizers`, which agree with each other. The
+    splitter of `tokenizers` is asked only about characters, as it takes much memory for each piece.
+    """
+    letters = "".join(regex.findall(_LETTERS_AND_DIGITS, "".join(set("".join(texts)))))
+    unknown = Split(Regex(_LETTERS_AND_DIGITS), "removed").pre_tokenize_str(letters)
+    masks = {ord(character): _UNASSIGNED for run, _ in unknown for character in run}
+    return [text.translate(masks) for text in texts] if masks else texts
+
+
 class _PairTable:
     """From two ids to the rank of their joined bytes, by hashing with linear probing."""
 
