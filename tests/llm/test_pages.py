@@ -101,6 +101,25 @@ class TestMainText:
         )
         assert main_text(page) == f"Hi\n{FIRST}\nA link"
 
+    @pytest.mark.parametrize("wrapper", ["<form>", "<div class=content-sidebar-wrap>", "<nav>"])
+    @pytest.mark.parametrize("holder", ["article", "div"])
+    def test_furniture_that_wraps_the_whole_page_is_looked_into(self, wrapper, holder):
+        page = (
+            f"{wrapper}<header><h1>Site</h1></header><{holder}><h1>Title</h1><p>{FIRST}</{holder}>"
+            f"<aside>{THIRD}</aside><div class=comments><article>{THIRD}</article></div>"
+        )
+        assert main_text(page) == f"Title\n{FIRST}"
+
+    def test_a_titled_form_does_not_replace_other_text(self):
+        form = f"<form><h1>Sign up</h1><p>{THIRD}</form>"
+        assert main_text(f"<article>Short.</article>{form}") == "Short."
+        assert main_text(f"<p>{FIRST}</p>{form}") == FIRST
+
+    def test_a_teaser_gives_way_to_the_surge_at_the_title(self):
+        teaser = "<div><div><article>Read this next.</article></div></div>"
+        assert main_text(f"<div><h1>Title</h1><p>{FIRST}</div>{teaser}") == f"Title\n{FIRST}"
+        assert main_text(f"<h1>Site</h1><article>Short.</article><div>{THIRD}</div>") == "Short."
+
     @pytest.mark.parametrize(
         "page, expected",
         [
@@ -115,6 +134,10 @@ class TestMainText:
             ("<p class=ad><b>Buy<p>text<ul><li class=promo>Buy<li>item</ul>", "text\nitem"),
             ("<form>Search<main>text</main></form>", "text"),
             ("<nav>only a menu</nav>", ""),
+            ("<nav><h1>Menu</h1>only a menu</nav>", ""),
+            ("<h2 id=related-work>Related work</h2><p>text", "Related work\ntext"),
+            ("<pre>x = 1 <span class='token comment'># one</span></pre>", "x = 1 # one"),
+            pytest.param("<nav>" + "<div><h1></h1>" * 50_000, "", id="many nested titles"),
             pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="endless reference"),
             pytest.param("<div>" * 50_000 + "deep" + "</b>" * 50_000, "deep", id="deep nesting"),
             pytest.param("text" + "<a b='" * 50_001, "text", id="unclosed tags"),

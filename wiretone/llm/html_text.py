@@ -6,14 +6,16 @@ lengths are summed over a sliding window of lines. Main text shows as a surge of
 reaches to both sides until the sum dives to zero.
 
 Links add no length, so menus cause no surge. If a page marks an article, text outside of it adds
-none either, and no dive can fall inside it.
+none either, and no dive can fall inside it. Marks can mislead, so the distribution overrules them
+where it finds a surge at the page's title: inside furniture that wraps a page with no other text,
+or beside an article that is a mere teaser.
 """
 
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Container, Iterable, Iterator
+from itertools import chain, groupby, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +35,7 @@ _BLOCKS = set(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header "
     "hgroup hr li ol p pre summary td th tr ul".split()
 )
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE = set("aside dialog footer form menu nav".split())
 _CONTROLS = set("audio button canvas label object select svg template video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -62,15 +65,19 @@ class _Line(NamedTuple):
     text: str
     length: int
     rank: int
+    is_title: bool = False
 
 
 class _Element(NamedTuple):
     """An open element. Its `rank` is 2 within an article, 1 within the main part, else 0."""
 
     name: str
+    start: int = -1
     rank: int = 0
     is_dropped: bool = False
     is_link: bool = False
+    is_title: bool = False
+    is_code: bool = False
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -95,28 +102,62 @@ def main_text(page: str, window: int = WINDOW_LINES) -> str:
     A surge is a window with `SURGE_CHARACTERS` and with `SURGE_SHARE` of the page's fullest window.
     That fullest window is a surge however short the page is.
     """
-    lines = list(_strip_markup(page))
-    rank = max((line.rank for line in lines if line.length), default=0)
-    if rank:
-        lines = [line for line in lines if line.text or line.rank < rank]
-        lengths = [max(line.length, 1) if line.rank == rank else 0 for line in lines]
+    lines, around_titles = _strip_markup(page)
+    if around_titles and not _top_rank(lines) and _prose_length(lines) < SURGE_CHARACTERS:
+        unwrapped, _ = _strip_markup(page, wrappers=around_titles)
+        if _prose_length(unwrapped) >= SURGE_CHARACTERS:
+            lines = unwrapped
+    if rank := _top_rank(lines):
+        kept = _marked_text(lines, rank, window)
     else:
-        lengths = [line.length for line in lines]
+        kept = chain(*_surges(lines, [line.length for line in lines], window))
+    return "\n".join(line.text for line in kept if line.text)
+
+
+def _surges(lines: list[_Line], lengths: list[int], window: int) -> Iterator[list[_Line]]:
+    """The lines from dive to dive around each surge of their `lengths`."""
     sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
     peak = max(sums, default=0)
     surge = min(peak, max(SURGE_CHARACTERS, SURGE_SHARE * peak))
-
-    kept = []
     for is_filled, between_dives in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
         run = list(between_dives)
         if is_filled and max(sums[at] for at in run) >= surge:
             first = next(at for at in run if lengths[at])
-            kept += lines[first : run[-1] + 1]
-    return "\n".join(line.text for line in kept if line.text and line.rank == rank)
+            yield lines[first : run[-1] + 1]
+
+
+def _marked_text(lines: list[_Line], rank: int, window: int) -> list[_Line]:
+    """The surges among the lines of this rank, unless a far larger one outside has the title."""
+    closed_up = [line for line in lines if line.text or line.rank < rank]
+    lengths = [max(line.length, 1) if line.rank == rank else 0 for line in closed_up]
+    marked = [line for line in chain(*_surges(closed_up, lengths, window)) if line.rank == rank]
+    if _has_title(marked):
+        return marked
+    outside = _surges(lines, [line.length if line.rank < rank else 0 for line in lines], window)
+    titled = max(filter(_has_title, outside), key=_prose_length, default=[])
+    least = max(SURGE_CHARACTERS, _prose_length(marked) / SURGE_SHARE)
+    return titled if _prose_length(titled) >= least else marked
+
+
+def _top_rank(lines: Iterable[_Line]) -> int:
+    return max((line.rank for line in lines if line.length), default=0)
 
 
-def _strip_markup(page: str) -> Iterator[_Line]:
-    """Each block's text with its length outside links, and the empty lines between blocks."""
+def _has_title(lines: Iterable[_Line]) -> bool:
+    return any(line.is_title for line in lines)
+
+
+def _prose_length(lines: Iterable[_Line]) -> int:
+    return sum(line.length for line in lines if not line.is_title)
+
+
+def _strip_markup(page: str, wrappers: Container[int] = ()) -> tuple[list[_Line], set[int]]:
+    """A page's lines, and where the elements around its titles start.
+
+    There is a line for each block's text, with its length outside links, and empty lines between
+    blocks. The elements that start at `wrappers` do not count as furniture.
+    """
+    lines, around_titles = [], set()
     stack, n_open = [_Element("")], Counter()
     pieces: list[tuple[str, bool]] = []
     position = 0
@@ -134,18 +175,21 @@ def _strip_markup(page: str) -> Iterator[_Line]:
             n_open[closed] -= 1
         is_empty = not name or name in _VOID or (name != "a" and tag["rest"].endswith("/"))
         if not (tag["close"] or is_empty):
-            stack.append(_open(name, tag["rest"], stack[-1]))
+            if name == "h1":
+                starts = (element.start for element in reversed(stack))
+                around_titles.update(takewhile(lambda start: start not in around_titles, starts))
+            stack.append(_open(tag, stack[-1], tag.start() in wrappers))
             n_open[name] += 1
 
         is_gap = not (touched.isdisjoint(_LAYOUT) and touched.isdisjoint(_FURNITURE))
         if is_gap or inner.rank != stack[-1].rank or not touched.isdisjoint(_BLOCKS):
-            yield from _block(pieces, inner.rank)
+            lines += _block(pieces, inner)
             pieces = []
         if is_gap and not (inner.is_dropped and stack[-1].is_dropped):
-            yield _Line("", 0, min(inner.rank, stack[-1].rank))
+            lines.append(_Line("", 0, min(inner.rank, stack[-1].rank)))
     if not stack[-1].is_dropped:
         pieces.append((page[position:], stack[-1].is_link))
-    yield from _block(pieces, stack[-1].rank)
+    return [*lines, *_block(pieces, stack[-1])], around_titles
 
 
 def _implied_end(opened: str, innermost: str) -> str | None:
@@ -156,9 +200,12 @@ def _implied_end(opened: str, innermost: str) -> str | None:
     return "p" if starts_block and opened != "br" else None
 
 
-def _open(name: str, attributes: str, parent: _Element) -> _Element:
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(attributes.lower())}
-    labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+def _open(tag: re.Match, parent: _Element, is_wrapper: bool) -> _Element:
+    name = tag["name"].lower()
+    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(tag["rest"].lower())}
+    # A heading's id repeats its words, and classes inside code name its syntax.
+    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    labels = [] if parent.is_code else " ".join(values.get(key, "") for key in keys).split()
     # A label such as `has-sidebar` describes the element's surroundings, not the element.
     parts = (re.findall("[a-z]+", label) for label in labels)
     words = {word for part in parts if _STATE_WORDS.isdisjoint(part) for word in part}
@@ -166,23 +213,31 @@ def _open(name: str, attributes: str, parent: _Element) -> _Element:
     role = values.get("role", name)
     rank = max(parent.rank, {"main": 1, "article": 2}.get(role, 0))
     is_furniture = (
-        name in _FURNITURE
+        (not is_wrapper and (name in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)))
         or name in _CONTROLS
-        or not words.isdisjoint(_FURNITURE_WORDS)
         or (not rank and not _PAGE_HEADERS.isdisjoint([name, *labels]))
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
     # Some sites wrap their main part in a form, or in an element named after its sidebar.
     is_dropped = (parent.is_dropped or is_furniture) and role not in ("html", "body", "main")
-    return _Element(name, rank, is_dropped, parent.is_link or "href" in values)
+    return _Element(
+        name,
+        tag.start(),
+        rank,
+        is_dropped,
+        is_link=parent.is_link or "href" in values,
+        is_title=parent.is_title or name == "h1",
+        is_code=parent.is_code or name in ("code", "pre"),
+    )
 
 
-def _block(pieces: list[tuple[str, bool]], rank: int) -> Iterator[_Line]:
+def _block(pieces: list[tuple[str, bool]], element: _Element) -> Iterator[_Line]:
     decoded = [(_decode(piece), is_link) for piece, is_link in pieces]
     if text := " ".join("".join(piece for piece, _ in decoded).split()):
         in_links = sum(len(piece.strip()) for piece, is_link in decoded if is_link)
-        yield _Line(text, len(text) - in_links if 2 * in_links < len(text) else 0, rank)
+        length = len(text) - in_links if 2 * in_links < len(text) else 0
+        yield _Line(text, length, element.rank, element.is_title)
 
 
 def _decode(text: str) -> str:
