@@ -109,6 +109,17 @@ class TestClassifier:
         assert most - 3 <= len(sample) <= most
         assert sample == quality_classifier.train(documents.repartition(3), labels, **bound)
 
+    def test_a_saved_model_gives_the_same_scores(self, spark, docs, table, examples, tmp_path):
+        documents, path = docs(examples[0]), str(tmp_path / "model")
+        model = quality_classifier.train(documents, table(LABELS, *examples[1]))
+        quality_classifier.save_model(spark, model, path)
+        again = quality_classifier.score(documents, quality_classifier.load_model(spark, path))
+        assert dict(rows_of(again)) == dict(rows_of(quality_classifier.score(documents, model)))
+
+        quality_classifier.save_model(spark, model._replace(weights=model.weights[:8]), f"{path}2")
+        with pytest.raises(ValueError, match="no model"):
+            quality_classifier.load_model(spark, f"{path}2")
+
     def test_too_few_labels_give_a_constant_score(self, docs, table):
         documents = docs([(1, "a"), (2, "b"), (3, None)])
         for labels, expected in (([], 0.5), ([(1, 1), (2, 1)], 0.75)):

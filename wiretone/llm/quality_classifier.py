@@ -14,13 +14,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretone.llm.arrays import from_values, owners_of, sliced_udf, sorted_distinct, to_values
 from wiretone.llm.labels import with_quality
 from wiretone.llm.rows import IDENTITY, identity, whole_text, with_facts
 from wiretone.llm.words import AS_WRITTEN, gram_hashes, gram_starts, split_words
+from wiretone.sources.tables import literal_table
 from wiretone.workspace import stage
 
 FEATURE_BITS = 20
@@ -28,6 +29,7 @@ MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 32 << 20
 
 _N_FEATURES = 1 << FEATURE_BITS
+_MODEL_SCHEMA = "ratios binary, weights binary, intercept double"
 _FOLDS = 3
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.1
@@ -102,6 +104,21 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     return docs.select("doc_id", sliced_udf(scores, "double")(whole_text()).alias("score"))
 
 
+def save_model(spark: SparkSession, model: QualityModel, path: str) -> None:
+    """Write a model as a new Parquet table of one row, with its vectors as packed 32-bit floats."""
+    vectors = (vector.astype("<f4").tobytes() for vector in (model.ratios, model.weights))
+    literal_table(spark, _MODEL_SCHEMA, [(*vectors, model.intercept)]).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> QualityModel:
+    """Read a model back, to score another corpus. One of another size is an error."""
+    *packed, intercept = spark.read.schema(_MODEL_SCHEMA).parquet(path).first()
+    ratios, weights = (np.frombuffer(vector, "<f4") for vector in packed)
+    if not len(ratios) == len(weights) == _N_FEATURES:
+        raise ValueError(f"{path} holds no model of {_N_FEATURES} features.")
+    return QualityModel(ratios, weights, intercept)
+
+
 def ngram_indicators(texts: pa.Array) -> pa.Array:
     """The sorted, distinct numbers of each text's hashed n-grams.
 
