@@ -8,11 +8,11 @@ import duckdb
 from wiretone.sources.tables import SCHEMAS, table_path
 
 
-def connect(data_dir):
-    """A DuckDB connection with a view for each table of a folder."""
+def connect(data_dir, tables=SCHEMAS):
+    """A DuckDB connection with a view for each of these tables of a folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
+    for name in tables:
         path = Path(table_path(data_dir, name))
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
