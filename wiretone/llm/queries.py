@@ -1,4 +1,9 @@
-"""The corpus jobs: each applies one operator, with production settings, to a whole table."""
+"""The corpus jobs: each applies one operator, with production settings, to a whole table.
+
+Where DuckDB SQL can state a job's result for a table of unique ids, it stands beside the job.
+"""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +32,47 @@ URL_RULES = (
     ("net", "/fr/", BLOCK),
 )
 
+_LOWERED_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) - 1 AS line_no
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+), filled AS (
+    SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS trimmed
+    FROM lines WHERE trimmed <> ''
+), windows AS (
+    SELECT doc_id, line_no, list(trimmed) OVER (
+        PARTITION BY doc_id ORDER BY line_no ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS content
+    FROM filled
+), occurrences AS (
+    SELECT doc_id, line_no, len(content) = 3
+        AND row_number() OVER (PARTITION BY content ORDER BY doc_id, line_no) > 1 AS is_later
+    FROM windows
+), covered AS (
+    SELECT doc_id, line_no,
+        bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY line_no ROWS 2 PRECEDING) AS goes
+    FROM occurrences
+), runs AS (
+    SELECT *, count(*) FILTER (NOT goes) OVER (PARTITION BY doc_id ORDER BY line_no) AS run
+    FROM covered
+), spans AS (
+    SELECT doc_id, min(line_no)::INT AS start, max(line_no)::INT + 1 AS stop
+    FROM runs WHERE goes GROUP BY doc_id, run
+), remains AS (
+    SELECT l.doc_id, count(*) AS n_lines, count(start) AS n_removed,
+        coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (start IS NULL), '') AS text
+    FROM lines l LEFT JOIN spans s ON l.doc_id = s.doc_id AND line_no >= start AND line_no < stop
+    GROUP BY l.doc_id
+), removals AS (
+    SELECT doc_id, list({'start': start, 'end': stop} ORDER BY start) AS removed
+    FROM spans GROUP BY doc_id
+)
+SELECT doc_id, remains.text, coalesce(n_lines, 0) AS n_lines, coalesce(n_removed, 0) AS n_removed,
+    coalesce(removed, []) AS removed
+FROM documents LEFT JOIN remains USING (doc_id) LEFT JOIN removals USING (doc_id)
+"""
+
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the three-line windows that the corpus has had before."""
@@ -61,11 +107,54 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_with_digests(read_texts(spark, data_dir)).drop("ids")
 
 
+SIMILAR_DOCUMENTS_SQL = rf"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED_TEXT}, '[^\x20\x09-\x0D]+') AS parts FROM documents
+), words AS (
+    SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS word_no FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+    FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY word_no)
+    QUALIFY word_no = 1 OR lead(word, 2) OVER w IS NOT NULL
+), sizes AS (
+    SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id, b.doc_id AS other, count(*) AS n_shared
+    FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT a.doc_id, other FROM shared JOIN sizes a USING (doc_id) JOIN sizes b ON b.doc_id = other
+    WHERE 100 * n_shared >= 90 * (a.size + b.size - n_shared)
+), reachable AS (
+    SELECT doc_id, doc_id AS reached FROM documents
+    UNION
+    SELECT links.doc_id, reached FROM links JOIN reachable ON reachable.doc_id = other
+)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+FROM (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id)
+LEFT JOIN sizes USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
+"""
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 90% of their three-word shingles."""
     return jaccard_components(read_texts(spark, data_dir), shingle_words=3, threshold=0.9)
 
 
+URL_VERDICTS_SQL = f"""
+WITH rules(host, path, verdict) AS (VALUES {", ".join(map(str, URL_RULES))}), urls AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            '{ascii_uppercase}', '{ascii_lowercase}') AS host
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(verdict, '{ALLOW}') AS verdict
+FROM urls u
+LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the longest of the `URL_RULES` that fits its URL."""
     listed = (F.struct(*map(F.lit, rule)) for rule in URL_RULES)
@@ -103,6 +192,41 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_texts(spark, data_dir, "pages"))
 
 
+BENCHMARK_OVERLAP_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, item_id,
+        regexp_extract_all({_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS parts
+    FROM (SELECT doc_id, text FROM documents UNION BY NAME SELECT item_id, text FROM benchmark)
+), words AS (
+    SELECT doc_id, item_id, least(len(parts), 10) AS size, unnest(parts) AS word,
+        generate_subscripts(parts, 1) AS word_no
+    FROM texts
+), windows AS MATERIALIZED (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id, item_id ORDER BY word_no ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING
+    ) AS onward
+    FROM words
+), wanted AS (
+    SELECT item_id, size, onward AS passage
+    FROM windows WHERE item_id IS NOT NULL AND len(onward) = size
+), offered AS (
+    SELECT doc_id, word_no, onward[:sizes.size] AS passage
+    FROM windows JOIN (SELECT DISTINCT size FROM wanted) sizes ON len(onward) >= sizes.size
+    WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(word_no, word_no + size)) AS hit
+    FROM offered JOIN wanted USING (passage)
+), found AS (
+    SELECT doc_id, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
+        string_agg(DISTINCT item, ',' ORDER BY item) AS items
+    FROM hits GROUP BY doc_id
+)
+SELECT doc_id, len(parts) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
+    sha256(coalesce(items, '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN found USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of each document that repeat ten-word windows of benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")
