@@ -5,10 +5,11 @@ from datetime import datetime, timedelta, timezone
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.samples import story
 from wiretone.sources.tables import SCHEMAS
 from wiretone.streaming.articles import ArticleIngest, QuickCorrections
+from wiretone.streaming.job import thin_out_repeats
 from wiretone.streaming.replay import watch_inbox
 from wiretone.streaming.sentiment import CompanyBursts, CurrentHeadlines, HourlyPolarity
 from wiretone.streaming.words import RunningWordCounts, TopHeadlineWords
@@ -68,6 +69,17 @@ def test_a_stop_within_a_batch_loses_and_doubles_nothing(
     assert_rows(results, [(None, hour(0), 2, 0, 0, 3), (None, hour(-1001), 0, 1, 0, -1)])
 
 
+def test_a_flood_of_one_message_is_thinned_out_before_the_shuffle(spark):
+    messages = spark.range(30_000, numPartitions=4).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 100 > 0 THEN id END AS message_id",
+        "CASE WHEN id % 3 = 1 THEN timestamp_seconds(id) END AS received_at",
+    )
+    thinned = thin_out_repeats(messages)
+    assert thinned.where("message_id = -1").count() == 4
+    assert_rows(thinned.distinct(), rows_of(messages.distinct()))
+    assert thin_out_repeats(messages.where("message_id < -1")).isEmpty()
+
+
 def test_ingest_takes_messages_in_any_order(spark, folder, deliver):
     job = ArticleIngest(spark, folder)
     bodiless = message(9001, story("b", None))

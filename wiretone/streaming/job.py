@@ -3,6 +3,8 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,6 +112,23 @@ class MessageJob(StreamJob):
 
     def once_each(self, messages: DataFrame) -> DataFrame:
         """Drop the repeats among rows that have the `MESSAGE_KEY`, and then `received_at`."""
+        messages = thin_out_repeats(messages)
         if self._horizon is not None:
             messages = messages.withWatermark("received_at", self._horizon)
         return messages.dropDuplicates(list(MESSAGE_KEY)).drop("received_at")
+
+
+def thin_out_repeats(messages: DataFrame) -> DataFrame:
+    """Keep one row for each `MESSAGE_KEY` in each Arrow batch, without a shuffle.
+
+    A stream's `dropDuplicates` has no map-side step, so a sender stuck on one message would send
+    all its repeats to a single task. Only the key columns pass through Python.
+    """
+
+    def is_first(message_id: pa.Array, received_at: pa.Array) -> pa.Array:
+        numbers = np.arange(len(message_id))
+        rows = pa.table([message_id, received_at, numbers], names=[*MESSAGE_KEY, "number"])
+        firsts = rows.group_by(list(MESSAGE_KEY), use_threads=False).aggregate([("number", "min")])
+        return pa.array(np.isin(numbers, firsts["number_min"].to_numpy()))
+
+    return messages.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(*MESSAGE_KEY))
