@@ -166,6 +166,29 @@ def test_every_lexicon_word_in_use_gets_nearly_its_exact_neighbours(spark, sampl
     assert fmean(row[-1] >= fifth_best[row[0]] - 1e-9 for row in found) >= 0.9
 
 
+def test_neighbours_are_exact_among_a_thousand_buckets(table):
+    points = np.random.default_rng(5).normal(size=(4116, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    rows = [(f"w{index}", point.tolist()) for index, point in enumerate(points)]
+    vectors = table("word string, vector array<double>", *rows)
+    listed = table("word string, weight int", *((f"w{n}", 1) for n in range(20)))
+
+    expected = [
+        (f"w{seed}", rank, f"w{20 + other}")
+        for seed, similarity in enumerate(points[:20] @ points[20:].T)
+        for rank, other in enumerate(np.argsort(-similarity)[:5], 1)
+    ]
+    found = word_vectors.nearest_unlisted(vectors, listed, bucket_words=4)
+    assert_rows(found.select("word", "neighbour_rank", "neighbour"), expected)
+
+
+@pytest.mark.parametrize("listed_word", ["only", "unused"])
+def test_neighbours_need_both_a_listed_and_an_unlisted_word(table, listed_word):
+    vectors = table("word string, vector array<double>", ("only", [1.0, 0.0]))
+    listed = table("word string, weight int", (listed_word, 1))
+    assert word_vectors.nearest_unlisted(vectors, listed).isEmpty()
+
+
 def test_a_word_alone_in_its_buckets_still_gets_neighbours(table):
     rows = [("seed", [1.0, 0.0]), *((f"w{n:02}", [-1.0, 0.0]) for n in range(40))]
     vectors = table("word string, vector array<double>", *rows)
