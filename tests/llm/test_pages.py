@@ -84,6 +84,18 @@ class TestMainText:
         page = f"<p>{FIRST}</p>{MENU}<p>{SECOND}</p>{MENU}<p>Small print</p>"
         assert main_text(page) == f"{FIRST}\n{SECOND}"
 
+    @pytest.mark.parametrize("advert", ["<div class=ad>Buy now</div>", f"<div>{MENU}</div>"])
+    @pytest.mark.parametrize("teaser", ["", "<article>Read this next.</article>"])
+    def test_a_long_block_does_not_crowd_out_the_text_after_an_advert(self, advert, teaser):
+        long_block = prose(3, 600, line_words=600)
+        page = f"<div><h1>Title</h1><p>{long_block}</p></div>{advert}<div><p>{SECOND}</p></div>"
+        assert main_text(page + teaser) == f"Title\n{long_block}\n{SECOND}"
+
+    def test_a_far_shorter_marked_article_is_a_teaser(self):
+        long_block = prose(3, 600, line_words=600)
+        page = f"<article>{long_block}</article>{MENU}<article>{SECOND}</article>"
+        assert main_text(page) == long_block
+
     def test_furniture_goes_however_long_it_is(self):
         page = (
             f"<body class='sidebar'><header>{THIRD}</header><div id=cookie-bar>{THIRD}</div>"

@@ -99,8 +99,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(page: str, window: int = WINDOW_LINES) -> str:
     """The text between the dives on either side of each surge.
 
-    A surge is a window with `SURGE_CHARACTERS` and with `SURGE_SHARE` of the page's fullest window.
-    That fullest window is a surge however short the page is.
+    A surge is a window with `SURGE_CHARACTERS`, however long the page's other blocks are. The
+    fullest window is a surge however short the page is. Only among separately marked articles does
+    a surge also need `SURGE_SHARE` of the fullest window, which tells an article from its teasers.
     """
     lines, around_titles = _strip_markup(page)
     if around_titles and not _top_rank(lines) and _prose_length(lines) < SURGE_CHARACTERS:
@@ -114,11 +115,13 @@ def main_text(page: str, window: int = WINDOW_LINES) -> str:
     return "\n".join(line.text for line in kept if line.text)
 
 
-def _surges(lines: list[_Line], lengths: list[int], window: int) -> Iterator[list[_Line]]:
+def _surges(
+    lines: list[_Line], lengths: list[int], window: int, share: float = 0
+) -> Iterator[list[_Line]]:
     """The lines from dive to dive around each surge of their `lengths`."""
     sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
     peak = max(sums, default=0)
-    surge = min(peak, max(SURGE_CHARACTERS, SURGE_SHARE * peak))
+    surge = min(peak, max(SURGE_CHARACTERS, share * peak))
     for is_filled, between_dives in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
         run = list(between_dives)
         if is_filled and max(sums[at] for at in run) >= surge:
@@ -127,16 +130,18 @@ def _surges(lines: list[_Line], lengths: list[int], window: int) -> Iterator[lis
 
 
 def _marked_text(lines: list[_Line], rank: int, window: int) -> list[_Line]:
-    """The surges among the lines of this rank, unless a far larger one outside has the title."""
+    """The surges among the lines of this rank, or those outside if a far larger has the title."""
     closed_up = [line for line in lines if line.text or line.rank < rank]
     lengths = [max(line.length, 1) if line.rank == rank else 0 for line in closed_up]
-    marked = [line for line in chain(*_surges(closed_up, lengths, window)) if line.rank == rank]
+    inside = _surges(closed_up, lengths, window, SURGE_SHARE)
+    marked = [line for line in chain(*inside) if line.rank == rank]
     if _has_title(marked):
         return marked
-    outside = _surges(lines, [line.length if line.rank < rank else 0 for line in lines], window)
+    unmarked = [line if line.rank < rank else _Line("", 0, 0) for line in lines]
+    outside = list(_surges(unmarked, [line.length for line in unmarked], window))
     titled = max(filter(_has_title, outside), key=_prose_length, default=[])
     least = max(SURGE_CHARACTERS, _prose_length(marked) / SURGE_SHARE)
-    return titled if _prose_length(titled) >= least else marked
+    return list(chain(*outside)) if _prose_length(titled) >= least else marked
 
 
 def _top_rank(lines: Iterable[_Line]) -> int:
