@@ -67,6 +67,40 @@ class TestRules:
         fresh = [(n, with_symbols(-n, draw.randrange(200)), "noisy") for n in range(2000)]
         assert drop_rejected(table(DOCUMENTS, *fresh), cutoffs).count() >= 2000 * (1 - noisy.risk)
 
+    def test_a_stratum_with_labels_for_one_test_gets_every_rule(self, table):
+        # Junk made up for the test: each kind passes the base rules and breaks one other.
+        def junk(seed):
+            return {
+                "symbols": with_symbols(seed, 150),
+                "capitals": prose(seed, 60).upper(),
+                "repeated_words": f"{prose(seed, 60)} {'buy it now ' * 12}",
+                "repeated_lines": prose(seed, 60, line_words=3).replace("\n", "\nmore\n"),
+            }
+
+        sizes, rows, labels = (71, 72, 174, 285), [], []
+        for n_good in sizes:
+            good = [(1, prose(seed, 60)) for seed in range(n_good)]
+            bad = [(0, text) for seed in range(5) for text in junk(seed).values()]
+            for quality, text in good + bad:
+                labels.append((len(rows), quality))
+                rows.append((len(rows), text, str(n_good)))
+        cutoffs = calibrate(table(DOCUMENTS, *rows), table(LABELS, *labels))
+        assert cutoffs.where("n_good_rejected > 0 or stratum = '71'").isEmpty()
+
+        cases = [([], prose(999, 60)), *(([rule], text) for rule, text in junk(999).items())]
+        probes = [(n, text, str(size)) for size in sizes[1:] for n, (_, text) in enumerate(cases)]
+        verdicts = judge(table(DOCUMENTS, *probes), cutoffs).select("doc_id", "failed_rules")
+        assert_rows(verdicts, [(n, cases[n][0]) for n, _, _ in probes])
+
+    def test_rules_that_share_a_sequence_share_its_allowed_errors(self, table):
+        # Junk made up for the test. One text of each kind is labelled good, and only one may go.
+        junk = [with_symbols(0, 150), prose(0, 60).upper()]
+        texts = [prose(seed, 60) for seed in range(78)] + junk * 6
+        documents = table(DOCUMENTS, *((n, text, "en") for n, text in enumerate(texts)))
+        labels = table(LABELS, *((n, int(n < 80)) for n in range(len(texts))))
+        lost = sum(row.n_good_rejected for row in calibrate(documents, labels).collect())
+        assert lost == allowed_errors(80, 0.05, 0.1) == 1
+
     def test_empty_tables(self, table):
         assert judge(table(DOCUMENTS), calibrate(table(DOCUMENTS), table(LABELS))).isEmpty()
 

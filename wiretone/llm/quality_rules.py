@@ -5,9 +5,10 @@ share, such as that of symbols among the characters, and rejects a text above a
 
 `calibrate` picks the cutoffs for each stratum from labelled documents, on which nothing else is
 fitted. It follows Learn then Test (Angelopoulos et al., 2021): a cutoff is certified if an exact
-binomial test on the good documents shows that it keeps within the rule's part of the allowed risk.
-The test levels are Bonferroni-corrected over strata and rules. The cutoffs of one rule need no
-correction, since they are tested in a fixed sequence from the mildest.
+binomial test on the good documents shows that it keeps within its part of the allowed risk.
+Cutoffs are tested in fixed sequences from the mildest, so the test levels need a Bonferroni
+correction only over strata and sequences. Each rule has its own sequence if the labels suffice.
+Otherwise the last rules, or all, share one and are tested as one combined rule.
 """
 
 import math
@@ -82,8 +83,9 @@ def calibrate(
     documents are a random draw. Of a rule's certified cutoffs the one with the fewest errors on
     the labels is taken, so the real loss is usually far below that bound.
 
-    A stratum shares its risk among as many rules as its good labels can certify, and has no rows
-    if they are too few for one. A null stratum is a stratum. Repeated rows count once.
+    A stratum gets all the rules, or no rows if its good labels are too few for any test. Rules
+    that share a sequence keep within their `risk` together. A null stratum is a stratum. Repeated
+    rows count once.
     """
     if not (0 < max_false_rejection < 1 and 0 < confidence < 1):
         raise ValueError("The risk and the confidence must lie between 0 and 1.")
@@ -91,10 +93,14 @@ def calibrate(
     measured = with_quality(texts, labels).select("*", computed_once(signals=signals("text")))
     holdout = measured.drop("text").distinct().where(~_base_failed())
     levels = [F.struct(F.lit(rule).alias("rule"), _level(rule).alias("level")) for rule in RULES]
+    # A bad document is blamed on the rule that measures its highest share.
+    highest = F.greatest(*map(_level, RULES)).alias("highest")
+    is_bad = ~F.col("is_good")
+    n_blamed = F.count_if(is_bad & (F.col("level") == F.col("highest"))).alias("n_blamed")
     histogram = stage(
-        holdout.select("stratum", "is_good", F.inline(F.array(*levels)))
+        holdout.select("stratum", "is_good", highest, F.inline(F.array(*levels)))
         .groupBy("stratum", "rule", "level")
-        .agg(F.count_if("is_good").alias("n_good"), F.count_if(~F.col("is_good")).alias("n_bad")),
+        .agg(F.count_if("is_good").alias("n_good"), F.count_if(is_bad).alias("n_bad"), n_blamed),
         "rule-levels",
     )
     doubt = (1 - confidence) / max(histogram.select("stratum").distinct().count(), 1)
@@ -166,21 +172,27 @@ def _verdicts(docs: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
 
 def _choose_cutoffs(counts: pa.Table, risk: float, doubt: float) -> pa.Table:
     """The cutoffs of one stratum, from at most `SCALE + 1` counts for each rule."""
-    good, bad = np.zeros((2, len(RULES), SCALE + 1), np.int64)
+    good, bad, blamed = np.zeros((3, len(RULES), SCALE + 1), np.int64)
     rules = [list(RULES).index(rule) for rule in counts["rule"].to_pylist()]
     cells = rules, counts["level"].to_numpy()
     good[cells], bad[cells] = counts["n_good"].to_numpy(), counts["n_bad"].to_numpy()
+    blamed[cells] = counts["n_blamed"].to_numpy()
     n_good = int(good[0].sum())
     good_rejected, bad_rejected = n_good - good.cumsum(axis=1), bad[0].sum() - bad.cumsum(axis=1)
 
-    # The number of rules depends on the number of labels alone, so choosing it spoils no test.
+    # The number of sequences depends on the number of labels alone, so choosing it spoils no test.
     allowances = [allowed_errors(n_good, risk / n, doubt / n) for n in range(1, len(RULES) + 1)]
-    n_rules = sum(allowance >= 0 for allowance in allowances)
+    n_sequences = sum(allowance >= 0 for allowance in allowances)
+    strictest = []
+    for first in range(n_sequences):
+        group = slice(first, first + 1 if first + 1 < n_sequences else None)
+        strictest.extend(_certify(good_rejected[group], blamed[group], allowances[n_sequences - 1]))
+
+    n_rules = len(strictest)
     cutoffs = np.zeros(n_rules, np.int64)
-    for rule in range(n_rules):
-        certified = np.flatnonzero(good_rejected[rule] <= allowances[n_rules - 1])
-        gains = (bad_rejected - good_rejected)[rule, certified]
-        best = certified[gains == gains.max()]
+    for rule, lowest in enumerate(strictest):
+        gains = (bad_rejected - good_rejected)[rule, lowest:]
+        best = lowest + np.flatnonzero(gains == gains.max())
         cutoffs[rule] = best[len(best) // 2] if gains.max() > 0 else SCALE
     chosen = np.arange(n_rules), cutoffs
     return pa.table(
@@ -188,7 +200,7 @@ def _choose_cutoffs(counts: pa.Table, risk: float, doubt: float) -> pa.Table:
             "stratum": pa.repeat(counts["stratum"][0], n_rules),
             "rule": pa.array(list(RULES)[:n_rules], pa.string()),
             "cutoff": cutoffs,
-            "risk": np.full(n_rules, risk / max(n_rules, 1)),
+            "risk": np.full(n_rules, risk / max(n_sequences, 1)),
             "n_good": np.full(n_rules, n_good),
             "n_good_rejected": good_rejected[chosen],
             "n_bad_rejected": bad_rejected[chosen],
@@ -196,6 +208,21 @@ def _choose_cutoffs(counts: pa.Table, risk: float, doubt: float) -> pa.Table:
     )
 
 
+def _certify(good_rejected: np.ndarray, blamed: np.ndarray, allowance: int) -> np.ndarray:
+    """The strictest cutoffs that one sequence certifies for these rules together.
+
+    Each step lowers one cutoff by one: that of the rule with the largest product of its cutoff and
+    the `blamed` documents it still passes. The order must not depend on the good documents. They
+    only end the sequence, before the rules' rejections add up to more than the `allowance`.
+    """
+    rules, cutoffs = np.indices((len(blamed), SCALE))
+    passed = blamed.cumsum(axis=1)[:, 1:]
+    is_needed = blamed.any(axis=1)[rules]
+    order = np.lexsort([key.ravel() for key in (cutoffs, is_needed, cutoffs * passed)])[::-1]
+    n_rejected = np.cumsum(-np.diff(good_rejected).ravel()[order])
+    return SCALE - np.bincount(rules.ravel()[order[n_rejected <= allowance]], minlength=len(blamed))
+
+
 def _measure(texts: pa.Array) -> pa.Array:
     data, offsets = to_bytes(texts)
     words = split_words(texts, AS_WRITTEN)
