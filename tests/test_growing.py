@@ -50,7 +50,7 @@ def test_each_file_is_handled_once(tree, add, scorer, tmp_path):
     add("aug", {"1.gz": PACKED, "2 +%.bz2": bz2.compress(NEWS), "3": NEWS, "_4.gz": PACKED})
     add("sep", {"twice.gz": PACKED * 2})
     run = tree().load_new_files(scorer, max_files=3)
-    assert (run.n_files, [name for name, _ in run.skipped]) == (4, ["aug/_4.gz"])
+    assert (run.n_files, [name for name, _ in run.skipped.collect()]) == (4, ["aug/_4.gz"])
 
     loaded = ["jul/1.gz", "aug/1.gz", "aug/2 +%.bz2", "aug/3"]
     expected = [

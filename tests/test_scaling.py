@@ -1,6 +1,7 @@
 """The paths that only large data takes, forced on small data, and the shape of the plans."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 from types import SimpleNamespace
@@ -20,6 +21,7 @@ from wiretone.operators.joins import WordJoin, broadcast_if_small, broadcast_or_
 from wiretone.operators.linear_systems import conjugate_gradient
 from wiretone.operators.ordered import running_sums, top_k, with_previous
 from wiretone.operators.records import (
+    article_columns,
     closed_records,
     complete_articles,
     extract_fields,
@@ -31,6 +33,7 @@ from wiretone.operators.vocabulary import markup_distortion
 from wiretone.operators.words import count_words
 from wiretone.plans.sentiment import score_articles
 from wiretone.session import temporary_settings
+from wiretone.sources import preambles
 from wiretone.sources.archive import FileArchive, LineArchive
 from wiretone.sources.tables import read_table
 from wiretone.workspace import CHECKPOINT_SETTING, scratch_path, shared_folder
@@ -147,6 +150,17 @@ def test_the_text_of_files_is_neither_copied_nor_shuffled(spark, tmp_path, many_
         assert names == set(samples.FILES)
 
 
+def test_no_text_of_ordinary_files_passes_through_python(spark, tmp_path, monkeypatch, plan_of):
+    # The files are large enough to be looked into, and their records start early.
+    monkeypatch.setattr(preambles, "LONG_PREAMBLE", 50)
+    archive = FileArchive(spark, write_folder(tmp_path / "in", samples.FILES))
+    articles = complete_articles(archive.unnumbered_records(**article_columns(archive.tags)))
+    for scanned in (closed_records(archive), articles):
+        (node,) = re.findall(r"\w*(?:Python|Arrow|Pandas).*", plan_of(scanned))
+        assert set(re.findall(r"(\w+)#\d", node)) == {"_split", "_uri", "pythonUDF0"}
+    assert not re.search("Python|Arrow|Pandas", plan_of(numbered_records(archive)))
+
+
 def test_archive_lines_are_shuffled_once_for_words_and_records(spark, sample_dir, many_partitions):
     archive = LineArchive(read_table(spark, sample_dir, "archive_lines"))
     moved = shuffled_columns(markup_distortion(archive))

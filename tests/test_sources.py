@@ -18,7 +18,7 @@ from wiretone.operators.deliveries import decode_files
 from wiretone.operators.words import count_words
 from wiretone.session import temporary_settings
 from wiretone.sinks.files import export_archive, export_deliveries, export_word_lists
-from wiretone.sources import archive as archives
+from wiretone.sources import preambles
 from wiretone.sources.archive import FileArchive, LineArchive
 from wiretone.sources.landing import DELIVERY_SCHEMA, read_files, read_landing_folder
 from wiretone.sources.tables import SCHEMAS
@@ -117,12 +117,12 @@ def test_subfolders_are_read_and_numbered_apart(spark, tmp_path):
 
 
 def test_every_file_is_either_listed_or_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(archives, "LONGEST_PREAMBLE", 100)
+    monkeypatch.setattr(preambles, "LONG_PREAMBLE", 100)
     files = {"_late": story("a"), "empty": "", "[x]* %41+é": story("b"), "_SUCCESS": ""}
     folder = write_folder(tmp_path / "in", files | {"dump": "x" * 200, "long": story("c" * 200)})
     archive = FileArchive(spark, folder)
     assert archive.names == ["[x]* %41+é", "dump", "empty", "long"]
-    assert [file.file_name for file in archive.skipped] == ["_late", "dump"]
+    assert [file.file_name for file in archive.skipped] == ["_late"]
     headlines = records.archive_headlines(archive)
     assert_rows(headlines, [("[x]* %41+é", 1, "b"), ("long", 1, "c" * 200)])
     assert records.archive_headlines(archive.subset([])).isEmpty()

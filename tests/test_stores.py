@@ -1,5 +1,7 @@
 """Stored tables and the jobs that update them: late, repeated and interrupted runs."""
 
+import bz2
+import gzip
 from datetime import datetime, timezone
 
 import pytest
@@ -18,6 +20,7 @@ from wiretone.plans.sentiment import SentimentStore, score_articles
 from wiretone.plans.words import WordCountStore
 from wiretone.sinks.tables import AppendTable, KeyedTable
 from wiretone.sources.archive import FileArchive
+from wiretone.sources.listing import list_tree
 from wiretone.sources.tables import SCHEMAS
 
 PAIRS = "key string, value int"
@@ -59,18 +62,38 @@ def test_keyed_table(spark, table, tmp_path, compact_after):
 
 
 def test_a_load_that_stopped_halfway_leaves_no_trace(spark, tmp_path):
-    archive = FileArchive(spark, write_folder(tmp_path / "in", samples.FILES))
+    listing = list_tree(spark, write_folder(tmp_path / "in", samples.FILES))
     store = tmp_path / "store"
-    assert ResumableLoad(spark, str(store)).load_all(archive, max_files=1) == 2
+    assert ResumableLoad(spark, str(store)).load_all(listing, max_files=1) == 2
     max(store.glob("finished/*/_SUCCESS")).unlink()
 
     restarted = ResumableLoad(spark, str(store))
     assert_rows(restarted.finished_files(), [(samples.A,)])
     assert_rows(restarted.articles().drop("news_no"), samples.ARTICLES[:3])
-    assert restarted.load_all(archive) == 1
+    assert restarted.load_all(listing) == 1
     assert_rows(restarted.articles().drop("news_no"), samples.ARTICLES)
 
 
+def test_an_instalment_with_many_bad_files_takes_one_attempt(spark, tmp_path, monkeypatch):
+    scanned, records = [], FileArchive.records
+    monkeypatch.setattr(
+        FileArchive, "records", lambda files, **c: scanned.append(files.names) or records(files, **c)
+    )
+    news = story("a").encode()
+    sound = {"1.gz": gzip.compress(news), "3": news, "5.bz2": bz2.compress(news)}
+    # The damaged files are made up for the test.
+    bad = {"0.gz": b"text", "2.gz": sound["1.gz"][:-9], "4.bz2": b"BZh9", "6.zst": b"text"}
+    listing = list_tree(spark, write_folder(tmp_path / "in", sound | bad | {"gone": news}))
+    (tmp_path / "in" / "gone").unlink()
+
+    load = ResumableLoad(spark, str(tmp_path / "store"))
+    assert load.load_all(listing) == len(sound)
+    assert scanned == [list(sound)]
+    assert_rows(load.articles(), [(name, 1, "a", "text") for name in sound])
+    reasons = dict(load.skipped_files().collect())
+    assert reasons.keys() == {*bad, "gone"} and all(reasons.values())
+
+
 def test_a_run_that_loses_rows_writes_no_report(spark, lexicon, tmp_path, monkeypatch):
     write = archive_jobs.write_sentiment
     monkeypatch.setattr(archive_jobs, "write_sentiment", lambda rows, to: write(rows.limit(1), to))

@@ -16,7 +16,7 @@ from wiretone.operators.lexicon import HEADER_LINES
 from wiretone.operators.scoring import Scorer
 from wiretone.plans.archive import run_all_jobs
 from wiretone.plans.growing import GrowingArchive
-from wiretone.plans.ingest import FILES_PER_INSTALMENT, ResumableLoad, ingest_files
+from wiretone.plans.ingest import ResumableLoad, ingest_files
 from wiretone.plans.sentiment import score_files
 from wiretone.plans.words import analyze_files
 from wiretone.queries import (
@@ -35,7 +35,7 @@ from wiretone.queries import (
 from wiretone.session import build_session, temporary_settings
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sources.archive import FileArchive
-from wiretone.sources.manifest import HIDDEN
+from wiretone.sources.listing import FILES_PER_INSTALMENT, list_tree
 from wiretone.sources.word_lists import read_lexicon
 from wiretone.streaming.sentiment import FileSentiment
 from wiretone.workspace import OUTPUT_SETTING, scratch_path
@@ -90,9 +90,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files that a store does not have yet."""
-    files = FileArchive(spark, options.paths, _tags(options))
-    load = ResumableLoad(spark, options.store)
-    print(f"Loaded {load.load_all(files, options.files_per_instalment)} files.")
+    listing, load = list_tree(spark, options.paths), ResumableLoad(spark, options.store)
+    print(f"Loaded {load.load_all(listing, _tags(options), options.files_per_instalment)} files.")
     _warn(load.skipped_files().toLocalIterator())
 
 
@@ -104,14 +103,14 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Handled {run.n_files} files; {tree.corrupt_files().count()} were corrupt in all runs.")
     for name, location in run.locations.items():
         print(f"{name.capitalize()}: {location}")
-    _warn(run.skipped)
+    _warn(run.skipped.toLocalIterator())
 
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of newswire files and summarise the vocabulary."""
     files = FileArchive(spark, options.paths)
     analyze_files(files, options.output, options.stop_words).show(truncate=False)
-    _warn(file for file in files.skipped if file.reason == HIDDEN)
+    _warn(files.skipped)
 
 
 def _sentiment(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,13 +1,29 @@
-"""The few file system calls the jobs need, through Hadoop so that any Spark path works."""
+"""The few file system calls the jobs need.
+
+The driver makes them through Hadoop, so that any Spark path works. Tasks make them through Arrow.
+"""
 
 import re
 from collections.abc import Iterator
 from itertools import dropwhile
+from typing import Any, NamedTuple
 
-from pyarrow.fs import FileSelector, LocalFileSystem
+from pyarrow import ArrowException
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
 _MOUNTED = "file:"
+_STORE = re.compile(r"[^:/]+:(?://[^/]*)?")
+
+_arrow_stores: dict[str, tuple[FileSystem, str]] = {}
+
+
+class Match(NamedTuple):
+    """A file or folder that a path stands for: its name, its full path and its Hadoop status."""
+
+    name: str
+    path: str
+    status: Any
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,6 +44,38 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return uri.replace("s3a://", "s3://", 1)
 
 
+def store_of(path: str) -> str:
+    """The scheme and the host or bucket of a full path."""
+    return _STORE.match(path).group()
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a full path, and the path within it. This needs no session."""
+    store = store_of(path)
+    if store not in _arrow_stores:
+        _arrow_stores[store] = FileSystem.from_uri(f"{store}/".replace("s3a://", "s3://", 1))
+    file_system, root = _arrow_stores[store]
+    return file_system, root.rstrip("/") + path.removeprefix(store)
+
+
+def arrow_reaches(path: str) -> bool:
+    """Whether Arrow knows the store of an existing full path, and has the right to look into it."""
+    if is_mounted(path):
+        return True
+    try:
+        file_system, location = arrow_location(path)
+        return file_system.get_file_info(location).type != FileType.NotFound
+    except (ArrowException, OSError):
+        _arrow_stores.pop(store_of(path), None)
+        return False
+
+
+def has_codec(spark: SparkSession, path: str) -> bool:
+    """Whether Hadoop takes a file of this name to be compressed."""
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
+    return codecs(spark._jsc.hadoopConfiguration()).getCodec(_resolve(spark, path)[1]) is not None
+
+
 def create_new(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet and return its `arrow_uri`."""
     file_system, location = _resolve(spark, path)
@@ -43,23 +91,29 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int, int]]:
-    """The relative name, full path, length and modification time of each file at or below a path.
+def matches(spark: SparkSession, path: str) -> Iterator[Match]:
+    """What a path or glob stands for. If that is nothing, `FileNotFoundError` is raised.
 
-    Names start below a folder, and for a glob at the first part that holds a pattern.
+    A folder has the empty name. The names of a glob's matches start at its first pattern.
     """
     file_system, location = _resolve(spark, path)
-    matches = file_system.globStatus(location)
-    if not matches:
+    statuses = file_system.globStatus(location)
+    if not statuses:
         raise FileNotFoundError(path)
     parts = path.rstrip("/").split("/")
     patterned = list(dropwhile(lambda part: not re.search(r"[*?\[{]", part), parts))
-    for match in matches:
-        top = match.getPath().toString()
-        n_named = len(patterned) or int(match.isFile())
-        root = top.rstrip("/").rsplit("/", n_named)[0]
-        for found, n_bytes, modified in _files_below(file_system, match):
-            yield found[len(root) + 1 :], found, n_bytes, modified
+    for status in statuses:
+        top = status.getPath().toString()
+        root = top.rstrip("/").rsplit("/", len(patterned) or int(status.isFile()))[0]
+        yield Match(top[len(root) + 1 :], top, status)
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int, int]]:
+    """The name, full path, length and modification time of each file at or below the `matches`."""
+    for name, top, status in matches(spark, path):
+        for found, n_bytes, modified in _files_below(spark, top, status):
+            below = found.removeprefix(top.rstrip("/"))
+            yield (name + below).lstrip("/"), found, n_bytes, modified
 
 
 def is_mounted(path: str) -> bool:
@@ -67,42 +121,57 @@ def is_mounted(path: str) -> bool:
     return path.startswith(_MOUNTED)
 
 
-def _files_below(file_system, entry) -> Iterator[tuple[str, int, int]]:
-    path = entry.getPath().toString()
-    if entry.isFile():
-        yield path, entry.getLen(), entry.getModificationTime()
-    elif is_mounted(path):
+def _files_below(spark: SparkSession, path: str, status) -> Iterator[tuple[str, int, int]]:
+    if status.isFile():
+        yield path, status.getLen(), status.getModificationTime()
+    elif arrow_reaches(path):
         # Asking Hadoop takes several calls into the JVM for each file.
-        selector = FileSelector(path.removeprefix(_MOUNTED), recursive=True)
-        for file in LocalFileSystem().get_file_info(selector):
+        file_system, location = arrow_location(path)
+        for file in file_system.get_file_info(FileSelector(location, recursive=True)):
             if file.is_file:
-                yield _MOUNTED + file.path, file.size, file.mtime_ns // 10**6
+                below = file.path.removeprefix(location.rstrip("/"))
+                yield path.rstrip("/") + below, file.size, file.mtime_ns // 10**6
     else:
-        for child in file_system.listStatus(entry.getPath()):
-            yield from _files_below(file_system, child)
+        file_system, location = _resolve(spark, path)
+        files = file_system.listFiles(location, True)
+        while files.hasNext():
+            file = files.next()
+            yield file.getPath().toString(), file.getLen(), file.getModificationTime()
 
 
-def read_head(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The first bytes of a file, decompressed if its name calls for that."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, location = _resolve(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory
-    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
     stream = file_system.open(location)
     try:
-        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))
+        return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file that must not exist yet, and the folders above it."""
+    file_system, location = _resolve(spark, path)
+    file_system.create(location, False).close()
+
+
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names in a folder; none if it is not there."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    # One string crosses over from the JVM, however many entries there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+
+
 def finished_outputs(spark: SparkSession, path: str) -> Iterator[str]:
     """The names of the subfolders that Spark has marked as completely written, the last first.
 
     Marks are looked up only as far as the caller reads.
     """
     file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
-        return
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    for name in sorted(names, reverse=True):
+    for name in reversed(names_in(spark, path)):
         if file_system.exists(location.suffix(f"/{name}/_SUCCESS")):
             yield name

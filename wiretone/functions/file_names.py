@@ -16,7 +16,7 @@ NOTE_PREFIX = "_name="
 
 _LONGEST_STEM = 200
 _DIGEST_MARK = "@"
-_EXPORTED = re.compile(r"file=([^=]*)\.(?:part|delivery)(-?\d{12,})")
+_EXPORTED = re.compile(r"file=([^=]*)\.(?:part|delivery)(-?\d{12,})(?:\.(?:gz|bz2|zst))?")
 
 
 def _stem() -> Column:
@@ -43,7 +43,10 @@ def name_notes(rows: DataFrame) -> DataFrame:
 
 
 def exported_as(name: str, read_note: Callable[[str], str]) -> tuple[str, int] | None:
-    """The original name and the part or delivery number of an exported file; else None."""
+    """The original name and the part or delivery number of an exported file; else None.
+
+    The file may have been compressed since.
+    """
     if not (match := _EXPORTED.fullmatch(name)):
         return None
     stem, number = match.groups()

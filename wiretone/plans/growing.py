@@ -9,24 +9,26 @@ from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.operators import records
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.scoring import Scorer
-from wiretone.plans.ingest import FILES_PER_INSTALMENT, MISSING_BODY_SCHEMA
+from wiretone.plans.ingest import MISSING_BODY_SCHEMA
 from wiretone.sinks import documents
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sinks.tables import AppendTable, KeyedTable
 from wiretone.sources.archive import FileArchive, splits_by_size
-from wiretone.sources.integrity import decompression_errors
-from wiretone.sources.manifest import STATE_SCHEMA, Skipped, file_states
+from wiretone.sources.integrity import find_faults
+from wiretone.sources.listing import FILES_PER_INSTALMENT, instalments, list_tree
+from wiretone.sources.manifest import File
+from wiretone.sources.tables import literal_table
 
 EMPTY, CORRUPT, LOADED = "empty", "corrupt", "loaded"
 
-_FILE_SCHEMA = f"{STATE_SCHEMA}, status string"
+_FILE_SCHEMA = "file_name string, n_bytes bigint, modified bigint, status string"
 
 
 class Run(NamedTuple):
     """How many files a run handled, those it may not read, and where its stores and reports lie."""
 
     n_files: int
-    skipped: list[Skipped]
+    skipped: DataFrame
     locations: dict[str, str]
 
 
@@ -39,7 +41,8 @@ class GrowingArchive:
     stores lack of it, so they need no transactions. Only one run may be active at a time.
 
     A loaded file is never read again. An empty or corrupt one adds nothing to the stores, and is
-    tried again once its length or modification time has changed.
+    tried again once its length or modification time has changed. One that could not be opened
+    counts as corrupt, and is tried again by every run.
     """
 
     def __init__(
@@ -60,16 +63,17 @@ class GrowingArchive:
 
     def load_new_files(self, scorer: Scorer, max_files: int = FILES_PER_INSTALMENT) -> Run:
         """List the tree once and handle its new files, `max_files` at a time."""
-        archive = FileArchive(self._spark, self._root, self._tags)
+        listing = list_tree(self._spark, self._root)
         n_files, version = 0, self._begun.version()
         if version > self._handled.version():
-            n_files += self._finish(archive, version, scorer, half_done=True)
-        names = self._pending(archive)
-        for start in range(0, len(names), max_files):
+            begun = listing.files.join(self._begun.read({version}), "file_name", "left_semi")
+            files = list(map(File._make, begun.collect()))
+            n_files += self._finish(files, version, scorer, half_done=True)
+        for files in instalments(self._pending(listing.files), max_files):
             version += 1
-            self._begin(archive.subset(names[start : start + max_files]), version)
-            n_files += self._finish(archive, version, scorer)
-        return Run(n_files, archive.skipped, self.locations())
+            self._begin(files, version)
+            n_files += self._finish(files, version, scorer)
+        return Run(n_files, listing.skipped, self.locations())
 
     def locations(self) -> dict[str, str]:
         """Where each store and report lies. A report's Parquet files are in its subfolders."""
@@ -82,7 +86,7 @@ class GrowingArchive:
         }
 
     def corrupt_files(self) -> DataFrame:
-        """The `file_name` and `error` of every failed attempt to decompress a file."""
+        """The `file_name` and `error` of every failed attempt to read a file."""
         return self._corrupt.read()
 
     def missing_bodies(self) -> DataFrame:
@@ -106,30 +110,33 @@ class GrowingArchive:
             documents.read_sentiment(self._spark, self._sentiment, missing_ok=True),
         )
 
-    def _pending(self, archive: FileArchive) -> list[str]:
-        listed, handled = file_states(self._spark, archive.files), self._handled.read()
+    def _pending(self, listed: DataFrame) -> DataFrame:
+        handled = self._handled.read()
         unchanged = (listed.n_bytes == handled.n_bytes) & (listed.modified == handled.modified)
         is_done = (listed.file_name == handled.file_name) & ((handled.status == LOADED) | unchanged)
-        pending = listed.join(handled, is_done, "left_anti").select("file_name")
-        return sorted({name for (name,) in pending.collect()} - dict(archive.skipped).keys())
+        return listed.join(handled, is_done, "left_anti")
 
-    def _begin(self, files: FileArchive, version: int) -> None:
-        status = (
-            F.when(F.col("n_bytes") == 0, EMPTY).when(F.isnull("error"), LOADED).otherwise(CORRUPT)
-        )
-        checked = decompression_errors(self._spark, self._root, files.files)
-        self._begun.append(checked.withColumn("status", status), version)
+    def _begin(self, files: list[File], version: int) -> None:
+        faults = find_faults(self._spark, files)
+
+        def state(file: File) -> tuple:
+            if (fault := faults.get(file.name)) is None:
+                return file.modified, LOADED if file.n_bytes else EMPTY, None
+            return file.modified if fault.is_damage else None, CORRUPT, fault.error
+
+        rows = ((file.name, file.n_bytes, *state(file)) for file in files)
+        self._begun.append(literal_table(self._spark, self._begun.schema, rows), version)
 
     def _finish(
-        self, archive: FileArchive, version: int, scorer: Scorer, half_done: bool = False
+        self, listed: list[File], version: int, scorer: Scorer, half_done: bool = False
     ) -> int:
         """Store and report a begun instalment, and return its number of files."""
         checked = self._begun.read({version})
         statuses = dict(checked.select("file_name", "status").collect())
         sound = {name for name, status in statuses.items() if status == LOADED}
-        if gone := sound.difference(archive.names):
+        if gone := sound.difference(file.name for file in listed):
             raise FileNotFoundError(f"{min(gone)} is gone from {self._root} but not fully loaded.")
-        files = archive.subset(sound)
+        files = FileArchive.of(self._spark, listed, self._tags).subset(sound)
 
         outlines = records.record_outlines(files, headline=records.headline_column(self._tags))
         headlines = outlines.select("file_name", "news_no", F.col("headline").alias("title"))

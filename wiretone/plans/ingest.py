@@ -1,11 +1,7 @@
 """Loading an archive's articles into a store."""
 
-import re
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +10,14 @@ from wiretone.operators import records
 from wiretone.sinks.documents import DocumentStore, write_articles
 from wiretone.sinks.tables import AppendTable
 from wiretone.sources.archive import Archive, FileArchive, splits_by_size
+from wiretone.sources.integrity import find_faults
+from wiretone.sources.listing import FILES_PER_INSTALMENT, Listing, instalments
 from wiretone.sources.manifest import SKIPPED_SCHEMA, Skipped
 from wiretone.sources.tables import literal_table
+from wiretone.workspace import scratch_path
 
 MISSING_BODY_SCHEMA = "file_name string, news_no bigint, title string"
 
-FILES_PER_INSTALMENT = 10_000
-
-_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s")
-
 
 def store_articles(
     archive: Archive, outlines: DataFrame, store: DocumentStore, report: DocumentStore
@@ -61,8 +56,9 @@ class ResumableLoad:
 
     Files are loaded in numbered instalments. An instalment writes its articles and then the names
     of its files, and counts only once both are there. So a run can stop anywhere, and the next one
-    needs nothing but those names to know what is left. A file that cannot be read is reported and
-    passed over, and every later run tries it again.
+    needs nothing but those names to know what is left. The files of an instalment are checked
+    together beforehand. One that cannot be read is reported and passed over, and every later run
+    tries it again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -86,7 +82,8 @@ class ResumableLoad:
 
     def load_all(
         self,
-        archive: FileArchive,
+        listing: Listing,
+        tags: Tags = DEFAULT_TAGS,
         max_files: int = FILES_PER_INSTALMENT,
         stop_after: int | None = None,
     ) -> int:
@@ -94,43 +91,21 @@ class ResumableLoad:
 
         With `stop_after`, only that many are tried, and the rest is left to a later run.
         """
-        pending = archive.file_names().join(self.finished_files(), "file_name", "left_anti")
-        skipped = list(archive.skipped)
-        names = {name for (name,) in pending.collect()} - {name for name, _ in skipped}
-        names = sorted(names)[:stop_after]
-        for start in range(0, len(names), max_files):
-            skipped += self._load_readable(archive.subset(names[start : start + max_files]))
-        report = literal_table(self._spark, SKIPPED_SCHEMA, skipped)
-        self._skipped.append(report, self._skipped.version() + 1)
-        return len(names) - len(skipped) + len(archive.skipped)
-
-    def _load_readable(self, files: FileArchive) -> list[Skipped]:
-        """Load one instalment, without the files that turn out unreadable, and return those."""
-        unreadable = []
-        while files.names:
-            version = max(self._articles.version(), self._finished.version()) + 1
-            try:
-                with splits_by_size(self._spark):
-                    rows = records.complete_articles(records.archive_fields(files))
-                    self._articles.append(rows, version)
-            except (Py4JJavaError, PySparkException) as error:
-                if (failed := _failed_file(files, str(error))) is None:
-                    raise
-                unreadable.append(failed)
-                files = files.subset([name for name in files.names if name != failed.file_name])
-            else:
-                self._finished.append(files.file_names(), version)
-                break
-        return unreadable
-
-
-def _failed_file(archive: FileArchive, message: str) -> Skipped | None:
-    """The file that a Spark error blames, with the error's last cause."""
-
-    def location(path: str) -> str:
-        return re.sub(":/+", ":/", path, count=1)
-
-    blamed = {location(unquote(uri)) for uri in _FAILED_FILE.findall(message)}
-    reason = ["unreadable", *re.findall(r"Caused by: (.*)", message)][-1]
-    failed = (Skipped(file.name, reason) for file in archive.files if location(file.path) in blamed)
-    return next(failed, None)
+        spark, n_loaded = self._spark, 0
+        unreadable = AppendTable(spark, scratch_path(spark, "unreadable"), SKIPPED_SCHEMA)
+        pending = listing.files.join(self.finished_files(), "file_name", "left_anti")
+        for number, files in enumerate(instalments(pending, max_files, stop_after)):
+            if faults := find_faults(spark, files):
+                reasons = ((name, fault.error) for name, fault in faults.items())
+                unreadable.append(literal_table(spark, SKIPPED_SCHEMA, reasons), number)
+            if sound := [file for file in files if file.name not in faults]:
+                n_loaded += self._load(FileArchive.of(spark, sound, tags))
+        self._skipped.append(listing.skipped.union(unreadable.read()), self._skipped.version() + 1)
+        return n_loaded
+
+    def _load(self, files: FileArchive) -> int:
+        version = max(self._articles.version(), self._finished.version()) + 1
+        with splits_by_size(self._spark):
+            self._articles.append(records.complete_articles(records.archive_fields(files)), version)
+        self._finished.append(files.file_names(), version)
+        return len(files.names)

@@ -12,6 +12,7 @@ from wiretone.queries import inputs, sql
 from wiretone.sinks import documents
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sources.archive import FileArchive
+from wiretone.sources.listing import list_tree
 from wiretone.sources.tables import read_table
 from wiretone.sources.word_lists import read_lexicon
 from wiretone.workspace import output_path, stage
@@ -90,12 +91,13 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The first run stops halfway, the second finishes, and the third finds nothing left to do.
     """
-    archive = FileArchive(spark, inputs.archive_folder(spark, data_dir))
+    listing = list_tree(spark, inputs.archive_folder(spark, data_dir))
+    n_files = listing.files.select("file_name").distinct().count()
     store = output_path(spark, "resumable")
-    ResumableLoad(spark, store).load_all(archive, stop_after=len(archive.names) // 2)
-    ResumableLoad(spark, store).load_all(archive)
+    ResumableLoad(spark, store).load_all(listing, stop_after=n_files // 2)
+    ResumableLoad(spark, store).load_all(listing)
     last_run = ResumableLoad(spark, store)
-    last_run.load_all(archive)
+    last_run.load_all(listing)
     return last_run.articles()
 
 

@@ -3,32 +3,28 @@
 Either way a file of any size is read by many tasks, and only a single record has to fit in memory.
 """
 
-import copy
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import compress, pairwise
+from functools import cached_property
+from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from py4j.protocol import Py4JJavaError
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wiretone import folders
 from wiretone.functions.columns import computed_once
 from wiretone.functions.markup import DEFAULT_TAGS, Tags, record_start
 from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
 from wiretone.operators.ordered import running_sums
 from wiretone.operators.words import explode_words
 from wiretone.session import bytes_setting, preferred_settings, set_defaults, temporary_settings
+from wiretone.sources import preambles
 from wiretone.sources.manifest import File, Skipped, list_files, scan, scanned_path
 from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, stage
 
-LONGEST_PREAMBLE = 64 << 20
-
 _SPLIT = ("_uri", "_split", "_length", "_task")
 _LARGEST_SPLIT_TABLE = 256 << 20
 
@@ -83,23 +79,24 @@ class FileArchive(Archive):
     """UTF-8 text files, given as files, folders or globs, and listed once by `list_files`.
 
     Two files under one name raise an error. The parts that `export_archive` makes of a large file
-    are read as that one file. A preamble has to fit in memory like a record, so a file with no
-    record in its first `LONGEST_PREAMBLE` bytes gives none and is reported as skipped.
+    are read as that one file. Spark's text reader cuts the records, except in files whose preamble
+    is too long for it; see `preambles`.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str], tags: Tags = DEFAULT_TAGS):
         super().__init__(tags)
         self.spark = spark
         files, self.skipped = list_files(spark, paths)
-        for one, other in pairwise(files):
-            if one.name == other.name and one.number in (None, other.number):
-                raise ValueError(f"{one.path} and {other.path} are both named {one.name!r}.")
-        self._parts: dict[str, list[File]] = {}
-        for file in files:
-            self._parts.setdefault(file.name, []).append(file)
-        self._recordless = self._find_recordless()
-        reason = f"no record in its first {LONGEST_PREAMBLE} bytes"
-        self.skipped += [Skipped(name, reason) for name in sorted(self._recordless)]
+        self._parts = _by_name(files)
+
+    @classmethod
+    def of(
+        cls, spark: SparkSession, files: Iterable[File], tags: Tags = DEFAULT_TAGS
+    ) -> "FileArchive":
+        """The archive of files that are listed already."""
+        archive = cls(spark, [], tags)
+        archive._parts = _by_name(files)
+        return archive
 
     @property
     def names(self) -> list[str]:
@@ -111,11 +108,10 @@ class FileArchive(Archive):
         """The files as they lie, part by part."""
         return [part for parts in self._parts.values() for part in parts]
 
-    def subset(self, names: Sequence[str]) -> "FileArchive":
+    def subset(self, names: Iterable[str]) -> "FileArchive":
         """The archive of just these files. The others are neither listed again nor opened."""
-        chosen = copy.copy(self)
-        chosen._parts = {name: self._parts[name] for name in sorted(names)}
-        return chosen
+        parts = (part for name in names for part in self._parts[name])
+        return self.of(self.spark, parts, self.tags)
 
     def records(self, **columns: Column) -> DataFrame:
         # One scan counts the rows of each split and a second one parses them, so no text is copied
@@ -126,24 +122,10 @@ class FileArchive(Archive):
         return self._numbered(chunks.select(*_SPLIT, "_row", computed_once(**columns)), chunks)
 
     def unnumbered_records(self, **columns: Column) -> DataFrame:
-        def mark_first_rows(batches):
-            previous = None
-            for batch in filter(len, batches):
-                starts = np.flatnonzero(np.asarray(batch["_is_first"]))
-                opened = batch["file_key"].take(starts).to_numpy(zero_copy_only=False)
-                is_first = np.zeros(len(batch), bool)
-                if len(starts):
-                    is_first[starts] = opened != np.append([previous], opened[:-1])
-                    previous = opened[-1]
-                yield batch.set_column(0, "_is_first", pa.array(is_first))
-
-        # A preamble is the first row of a file's first split, which a task can see by itself.
         parsed = self._chunks().select(
-            (F.col("_split") == 0).alias("_is_first"),
-            F.col("_uri").alias("file_key"),
-            computed_once(**columns),
+            F.col("_uri").alias("file_key"), "_split", computed_once(**columns)
         )
-        marked = self._with_listing(parsed.mapInArrow(mark_first_rows, parsed.schema))
+        marked = self._with_listing(parsed.withColumn("_is_first", _opens_file()))
         is_preamble = F.col("_is_first") & (F.col("_part") == 0)
         return marked.where(~is_preamble).select("file_name", *columns)
 
@@ -169,33 +151,28 @@ class FileArchive(Archive):
     def file_names(self) -> DataFrame:
         return literal_table(self.spark, "file_name string", zip(self.names))
 
-    def _find_recordless(self) -> set[str]:
-        start = record_start(self.tags.record).encode()
-
-        def lacks_records(file: File) -> bool:
-            sizes = (min(1 << 16, LONGEST_PREAMBLE), LONGEST_PREAMBLE)
-            try:
-                return not any(start in folders.read_head(self.spark, file.path, n) for n in sizes)
-            except Py4JJavaError:
-                # The scan will meet the same damage, and its caller decides what follows.
-                return False
-
-        large = [first for first, *_ in self._parts.values() if first.n_bytes > LONGEST_PREAMBLE]
-        with ThreadPoolExecutor(4) as pool:
-            return {file.name for file in compress(large, pool.map(lacks_records, large))}
+    @cached_property
+    def _streamed(self) -> list[File]:
+        first_parts = (parts[0] for parts in self._parts.values())
+        return preambles.with_long_preamble(self.spark, first_parts, record_start(self.tags.record))
 
     def _chunks(self) -> DataFrame:
-        """Each file's preamble, even if empty, and its records, with row ids that count up."""
-        start = record_start(self.tags.record)
-        files = (file for file in self.files if file.name not in self._recordless)
-        return scan(self.spark, files, "text", lineSep=start).select(
+        """A row for each file's preamble and each of its records, with row ids that count up."""
+        start, streamed = record_start(self.tags.record), set(self._streamed)
+        scanned = (file for file in self.files if file not in streamed)
+        chunks = scan(self.spark, scanned, "text", lineSep=start).select(
             F.col("_metadata.file_path").alias("_uri"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.col("_metadata.file_block_length").alias("_length"),
             F.spark_partition_id().alias("_task"),
             F.monotonically_increasing_id().alias("_row"),
-            F.concat(F.lit(start), decode_utf8("value")).alias("record"),
+            "value",
         )
+        if streamed:
+            rest = preambles.stream_chunks(self.spark, self._streamed, start)
+            chunks = chunks.unionByName(rest.withColumn("value", F.col("value").cast("string")))
+        record = F.concat(F.lit(start), decode_utf8("value"))
+        return chunks.select(*_SPLIT, "_row", record.alias("record"))
 
     def _numbered(self, parsed: DataFrame, counted: DataFrame) -> DataFrame:
         """Turn row ids into positions by one count per split, and drop the preambles."""
@@ -310,6 +287,35 @@ class LineArchive(Archive):
         return blocks_of(line_no.between(first, last)), edges
 
 
+def _by_name(files: Iterable[File]) -> dict[str, list[File]]:
+    ordered = sorted(files, key=lambda file: (file.name, file.number or 0))
+    for one, other in pairwise(ordered):
+        if one.name == other.name and one.number in (None, other.number):
+            raise ValueError(f"{one.path} and {other.path} are both named {one.name!r}.")
+    parts = {}
+    for file in ordered:
+        parts.setdefault(file.name, []).append(file)
+    return parts
+
+
+def _opens_file() -> Column:
+    """Whether a row is the first of its `file_key`, among rows in the order of their scan.
+
+    Spark's own functions cannot see the row before without a shuffle, so the keys, and nothing
+    else, pass through Python.
+    """
+
+    def is_new(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = ""
+        for keys in batches:
+            shifted = pa.concat_arrays([pa.array([last], keys.type), keys])
+            yield pc.and_(pc.not_equal(keys, shifted[:-1]), pc.not_equal(keys, ""))
+            last = shifted[-1].as_py()
+
+    of_first_split = F.when(F.col("_split") == 0, F.col("file_key")).otherwise("")
+    return F.arrow_udf(is_new, "boolean").asNondeterministic()(of_first_split)
+
+
 def _join_edges(edges: DataFrame) -> DataFrame:
     return edges.groupBy("file_name", "piece_no").agg(_join_in_order("text", "block_no", ""))
 

@@ -4,68 +4,55 @@ A Spark scan either stops at the first damaged file or silently keeps the part b
 Here all files are tried in one job, each as a stream, so a file of any size takes little memory.
 """
 
+from collections import deque
 from collections.abc import Sequence
+from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from wiretone import folders
-from wiretone.sources.manifest import STATE_SCHEMA, File, file_states
+from wiretone.sources.manifest import File
+from wiretone.sources.raw_files import Damaged, is_compressed, read_blocks, readable_in_tasks
+from wiretone.sources.tables import literal_table
 
-# The codec and the first bytes that go with a file ending.
-_CODECS = {"gz": ("gzip", b"\x1f\x8b"), "bz2": ("bz2", b"BZh")}
-
-_READ_BYTES = 1 << 20
 _BYTES_PER_TASK = 128 << 20
+_FAULTS = pa.schema({"path": pa.string(), "error": pa.string(), "is_damage": pa.bool_()})
 
 
-def decompression_errors(spark: SparkSession, root: str, files: Sequence[File]) -> DataFrame:
-    """`file_name`, `n_bytes`, `modified` and `error` for listed files below the folder `root`.
-
-    The error is null for a file that decompresses to its end, is empty or is not compressed. A
-    failure of the storage itself says nothing about a file, so it fails the task.
-    """
-    uri, codecs, read_bytes = folders.arrow_uri(spark, root), _CODECS, _READ_BYTES
-
-    class Source:
-        """A file whose read failures can be told from those of its decompressor."""
+class Fault(NamedTuple):
+    """Why a file cannot be read. If that is not damage, it may pass while the file stays as is."""
 
-        closed = False
+    error: str
+    is_damage: bool
 
-        def __init__(self, file: pa.NativeFile):
-            self.file, self.close = file, file.close
 
-        def read(self, n_bytes: int) -> bytes:
-            try:
-                return self.file.read(n_bytes)
-            except OSError as failure:
-                raise RuntimeError("The storage failed.") from failure
+def find_faults(spark: SparkSession, files: Sequence[File]) -> dict[str, Fault]:
+    """By name, the files that are gone, may not be read, or do not decompress to their end.
 
-    def error_in(file_system: FileSystem, path: str) -> str | None:
-        if (ending := path.rpartition(".")[2]) not in codecs:
-            return None
-        codec, signature = codecs[ending]
-        with file_system.open_input_file(path) as file:
-            if file.read(len(signature)) != signature:
-                return f"not a {codec} file"
-            file.seek(0)
-            stream = pa.CompressedInputStream(pa.PythonFile(Source(file), "r"), codec)
-            try:
-                while stream.read(read_bytes):
-                    pass
-            except OSError as damage:
-                return str(damage)
-        return None
+    An empty file is sound. Any other failure of the storage says nothing about a file, so it fails
+    the task. Files that are not `readable_in_tasks` go unchecked, and fail their scan if damaged.
+    """
+    by_path = {file.path: file for file in files if file.n_bytes}
+    if not (paths := readable_in_tasks(spark, list(by_path))):
+        return {}
 
     def check(batches):
-        file_system, top = FileSystem.from_uri(uri)
         for batch in batches:
-            listed = zip(batch["file_name"].to_pylist(), batch["n_bytes"].to_pylist())
-            errors = [error_in(file_system, f"{top}/{name}") if n else None for name, n in listed]
-            yield batch.append_column("error", pa.array(errors, pa.string()))
-
-    by_size = sum(file.n_bytes for file in files) // _BYTES_PER_TASK
-    n_tasks = max(spark.sparkContext.defaultParallelism, by_size)
-    listing = file_states(spark, files).repartition(n_tasks, "file_name")
-    return listing.mapInArrow(check, f"{STATE_SCHEMA}, error string")
+            found = ((path, _fault_of(path)) for path in batch["path"].to_pylist())
+            rows = [{"path": path, **fault._asdict()} for path, fault in found if fault]
+            yield pa.RecordBatch.from_pylist(rows, _FAULTS)
+
+    packed_bytes = sum(by_path[path].n_bytes for path in paths if is_compressed(path))
+    n_tasks = max(spark.sparkContext.defaultParallelism, packed_bytes // _BYTES_PER_TASK)
+    listed = literal_table(spark, "path string", zip(paths)).repartition(min(n_tasks, len(paths)))
+    faults = listed.mapInArrow(check, "path string, error string, is_damage boolean").collect()
+    return {by_path[path].name: Fault(*fault) for path, *fault in sorted(faults)}
+
+
+def _fault_of(path: str) -> Fault | None:
+    try:
+        deque(islice(read_blocks(path), None if is_compressed(path) else 1), maxlen=0)
+    except (Damaged, FileNotFoundError, PermissionError) as error:
+        return Fault(str(error), isinstance(error, Damaged))
+    return None

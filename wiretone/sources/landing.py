@@ -6,12 +6,13 @@ again is a new delivery. An exported delivery keeps the id that it had.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone import folders
 from wiretone.operators.joins import as_hash_table
-from wiretone.sources.manifest import File, list_files, scan, scanned_path
+from wiretone.sources.listing import instalments, list_tree
+from wiretone.sources.manifest import FILE_SCHEMA, File, list_files, scan, scanned_path
 from wiretone.sources.tables import literal_table
 
 DELIVERY_SCHEMA = "delivery_id bigint, file_name string, raw_bytes binary"
@@ -40,22 +41,22 @@ def collect_deliveries(spark: SparkSession, folder: str, inbox: str) -> None:
     A stream over the inbox can repeat a batch even after its files have been replaced. A file must
     be complete when it appears; while it is written, its name can start with a dot.
     """
-    files, _ = list_files(spark, folder)
+    unknown = list_tree(spark, folder).files.select("*", _delivery_id())
     if folders.exists(spark, inbox):
         known = spark.read.schema(DELIVERY_SCHEMA).parquet(inbox)
-        unknown = _identify(spark, files).join(known, "delivery_id", "left_anti")
-        paths = {path for (path,) in unknown.select("path").collect()}
-        if not (files := [file for file in files if file.path in paths]):
-            return
-    _named(scan(spark, files, "binaryFile"), files).write.mode("append").parquet(inbox)
+        unknown = unknown.join(known, "delivery_id", "left_anti")
+    else:
+        folders.create_new(spark, inbox)
+    for files in instalments(unknown):
+        _named(scan(spark, files, "binaryFile"), files).write.mode("append").parquet(inbox)
+
+
+def _delivery_id() -> Column:
+    return F.coalesce("number", F.xxhash64("file_name", "modified", "n_bytes")).alias("delivery_id")
 
 
 def _identify(spark: SparkSession, files: list[File]) -> DataFrame:
-    schema = "file_name string, number bigint, path string, n_bytes bigint, modified bigint"
-    delivery_id = F.coalesce("number", F.xxhash64("file_name", "modified", "n_bytes"))
-    return literal_table(spark, schema, files).select(
-        delivery_id.alias("delivery_id"), "file_name", "path"
-    )
+    return literal_table(spark, FILE_SCHEMA, files).select(_delivery_id(), "file_name", "path")
 
 
 def _named(scanned: DataFrame, files: list[File]) -> DataFrame:

@@ -4,7 +4,7 @@ Spark's own listing passes over empty files and hidden names without a word.
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from wiretone import folders
 from wiretone.functions.file_names import NOTE_PREFIX, exported_as
 from wiretone.session import preferred_settings, temporary_settings
-from wiretone.sources.tables import literal_table
 
-STATE_SCHEMA = "file_name string, n_bytes bigint, modified bigint"
+FILE_SCHEMA = "file_name string, number bigint, path string, n_bytes bigint, modified bigint"
 SKIPPED_SCHEMA = "file_name string, reason string"
 HIDDEN = "Spark reads no file whose name starts with _ or . or ends with ._COPYING_"
 
@@ -54,22 +53,23 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> tuple[list[Fi
     files, skipped = {}, {}
     for given in [paths] if isinstance(paths, str) else paths:
         for name, path, n_bytes, modified in folders.walk(spark, given):
-            folder, _, base_name = path.rpartition("/")
-            if _MARKER.fullmatch(base_name):
-                continue
-            if re.search(r"(^|/)[_.]|\._COPYING_$", name):
-                skipped.setdefault(path, Skipped(name, HIDDEN))
-                continue
-            origin = exported_as(base_name, partial(_read_note, spark, folder))
-            files.setdefault(path, File(*(origin or (name, None)), path, n_bytes, modified))
+            if found := identify(name, path, n_bytes, modified, partial(folders.read_text, spark)):
+                (files if isinstance(found, File) else skipped).setdefault(path, found)
     in_order = sorted(files.values(), key=lambda file: (file.name, file.number or 0))
     return in_order, sorted(skipped.values())
 
 
-def file_states(spark: SparkSession, files: Iterable[File]) -> DataFrame:
-    """The name, length and modification time of each listed file."""
-    states = ((file.name, file.n_bytes, file.modified) for file in files)
-    return literal_table(spark, STATE_SCHEMA, states)
+def identify(
+    name: str, path: str, n_bytes: int, modified: int, read_text: Callable[[str], str]
+) -> File | Skipped | None:
+    """What a file found under this name is. The markers that lie beside data are nothing."""
+    folder, _, base_name = path.rpartition("/")
+    if _MARKER.fullmatch(base_name):
+        return None
+    if re.search(r"(^|/)[_.]|\._COPYING_$", name):
+        return Skipped(name, HIDDEN)
+    origin = exported_as(base_name, lambda note: read_text(f"{folder}/{note}"))
+    return File(*(origin or (name, None)), path, n_bytes, modified)
 
 
 def scan(spark: SparkSession, files: Iterable[File], file_format: str, **options: str) -> DataFrame:
@@ -85,8 +85,3 @@ def scan(spark: SparkSession, files: Iterable[File], file_format: str, **options
 def scanned_path(uri: Column | str = "_metadata.file_path") -> Column:
     """The `File.path` of the file that a scanned row came from."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("path")
-
-
-def _read_note(spark: SparkSession, folder: str, name: str) -> str:
-    path = f"{folder}/{name}"
-    return folders.read_head(spark, path, folders.total_bytes(spark, path)).decode()

@@ -1,0 +1,145 @@
+"""Reading the records of files in which the first one comes late, or never.
+
+Spark's text reader, cutting at record tags, holds all that precedes the first tag as one value, and
+every split inside it reads on to its end. So tasks first look into the files that are large enough
+to hide a long preamble. Those that do are read here instead, as streams that throw text away until
+they meet a tag. The look only chooses the reader; both give the same records.
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wiretone.session import bytes_setting
+from wiretone.sources.manifest import File
+from wiretone.sources.raw_files import (
+    BLOCK_BYTES,
+    Damaged,
+    is_compressed,
+    longest_content,
+    read_blocks,
+    readable_in_tasks,
+)
+from wiretone.sources.tables import literal_table
+
+LONG_PREAMBLE = 16 << 20
+
+_LOOKS_PER_TASK = 256
+_SMALLEST_TASK_BYTES = 1 << 20
+_CHUNK_SCHEMA = "_uri string, _split bigint, _length bigint, _row bigint, value binary"
+
+
+def with_long_preamble(spark: SparkSession, files: Iterable[File], start: str) -> list[File]:
+    """The files that go on for `LONG_PREAMBLE` bytes without the text that `start`s a record.
+
+    A file is read only up to its first record, and not at all if it is too small.
+    """
+    tag, limit = start.encode(), LONG_PREAMBLE
+    large = {file.path: file for file in files if longest_content(file.path, file.n_bytes) > limit}
+    if not (paths := readable_in_tasks(spark, list(large))):
+        return []
+
+    def look(batches):
+        for batch in batches:
+            is_long = [_starts_late(path, tag, limit) for path in batch["path"].to_pylist()]
+            yield batch.filter(pa.array(is_long, pa.bool_()))
+
+    listed = _spread(literal_table(spark, "path string", zip(paths)), len(paths), _LOOKS_PER_TASK)
+    return [large[path] for (path,) in listed.mapInArrow(look, listed.schema).collect()]
+
+
+def stream_chunks(spark: SparkSession, files: Sequence[File], start: str) -> DataFrame:
+    """What a text scan that cuts at `start` gives, but with every preamble left empty.
+
+    A row has the bytes after a tag as its `value`, and its `_row` number in the range of `_length`
+    bytes from `_split` in which that tag begins. A plain file is read in many ranges at once.
+    """
+    tag, step = start.encode(), bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    ranges = [
+        (file.path, offset)
+        for file in files
+        for offset in ([0] if is_compressed(file.path) else range(0, file.n_bytes, step))
+    ]
+
+    def read_range(path: str, offset: int) -> Iterator[pa.RecordBatch]:
+        length = math.inf if is_compressed(path) else step
+        records = cut_records(read_blocks(path, offset), tag, length)
+        row = 0
+        for values in _in_blocks(records if offset else chain([b""], records)):
+            where = [pa.repeat(value, len(values)) for value in (quote(path), offset, step)]
+            rows = pa.array(range(row, row := row + len(values)))
+            columns = [*where, rows, pa.array(values, pa.binary())]
+            yield pa.record_batch(columns, ["_uri", "_split", "_length", "_row", "value"])
+
+    def read(batches):
+        for batch in batches:
+            for wanted in batch.to_pylist():
+                yield from read_range(**wanted)
+
+    listed = literal_table(spark, "path string, offset bigint", ranges)
+    spread = _spread(listed, len(ranges), max(_SMALLEST_TASK_BYTES // step, 1))
+    # A range's rows are numbered the same whichever task reads it.
+    return spread.mapInArrow(read, _CHUNK_SCHEMA).withColumn("_task", F.lit(0))
+
+
+def cut_records(blocks: Iterable[bytes], tag: bytes, n_bytes: float) -> Iterator[bytes]:
+    """What follows each `tag` that begins in the first `n_bytes`, up to the next tag or the end.
+
+    Only one record is held at a time, and nothing of the text before the first. As in Spark's
+    reader, a tag at the very end gives no row: the next part of an exported file goes on from it.
+    """
+    pieces, rest, position = None, b"", 0
+    for block in blocks:
+        data, at = rest + block, 0
+        while (found := data.find(tag, at)) >= 0:
+            if pieces is not None:
+                yield b"".join([*pieces, data[at:found]])
+            if position + found >= n_bytes:
+                return
+            pieces, at = [], found + len(tag)
+        # The last few bytes may be the beginning of a tag.
+        settled = max(at, len(data) - len(tag) + 1)
+        rest, position = data[settled:], position + settled
+        if pieces is not None:
+            pieces.append(data[at:settled])
+        elif position >= n_bytes:
+            return
+    if pieces is not None and (last := b"".join([*pieces, rest])):
+        yield last
+
+
+def _starts_late(path: str, tag: bytes, limit: int) -> bool:
+    n_read, data = 0, b""
+    try:
+        for block in read_blocks(path):
+            data = data[-len(tag) :] + block[: limit - n_read]
+            if tag in data:
+                return False
+            if (n_read := n_read + len(block)) > limit:
+                return True
+    except Damaged:
+        # Either reader will meet the same damage, and its caller decides what follows.
+        pass
+    return False
+
+
+def _in_blocks(values: Iterable[bytes]) -> Iterator[list[bytes]]:
+    block, n_bytes = [], 0
+    for value in values:
+        block.append(value)
+        # Each row also carries the path of its file.
+        if (n_bytes := n_bytes + len(value) + 256) >= BLOCK_BYTES:
+            yield block
+            block, n_bytes = [], 0
+    if block:
+        yield block
+
+
+def _spread(rows: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(n_rows, cores), n_rows // rows_per_task, 1))
