@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import samples
 from tests.compare import assert_rows, rows_of
 from tests.samples import story, write_folder
+from wiretone import folders
 from wiretone.operators.scoring import Scorer
 from wiretone.operators.words import count_words
 from wiretone.plans import archive as archive_jobs
@@ -18,7 +19,7 @@ from wiretone.plans.ingest import ResumableLoad
 from wiretone.plans.revisions import ArticleStore
 from wiretone.plans.sentiment import SentimentStore, score_articles
 from wiretone.plans.words import WordCountStore
-from wiretone.sinks.tables import AppendTable, KeyedTable
+from wiretone.sinks.tables import AppendTable, KeyedTable, PeriodTable
 from wiretone.sources.archive import FileArchive
 from wiretone.sources.listing import list_tree
 from wiretone.sources.tables import SCHEMAS
@@ -43,6 +44,21 @@ def test_append_table_takes_each_version_once(spark, table, tmp_path):
     assert_rows(stored.read(), [("a", 1), ("a", 3)])
 
 
+def test_period_table_takes_each_version_once(spark, table, tmp_path, monkeypatch):
+    def stored():
+        return PeriodTable(spark, str(tmp_path), PAIRS)
+
+    assert_rows(stored().read(), [])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(folders, "touch", lambda *_: 1 / 0)
+        stored().append(table(PAIRS, ("unfinished", 1)), F.col("value"), 0)
+    for version, key in ((0, "a"), (0, "repeated"), (1, "b")):
+        stored().append(table(PAIRS, (key, 1), (key, -version)), F.col("value"), version)
+    assert_rows(stored().read(), [("a", 1), ("a", 0), ("b", 1), ("b", -1)])
+    assert_rows(stored().read([-1, 0, 7]), [("a", 0), ("b", -1)])
+    assert_rows(stored().read([1], versions={1}), [("b", 1)])
+
+
 @pytest.mark.parametrize("compact_after", [2, 24])
 def test_keyed_table(spark, table, tmp_path, compact_after):
     stored = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], compact_after)

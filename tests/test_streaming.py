@@ -1,6 +1,7 @@
 """Streaming jobs under repeats, late arrivals and stops in the middle of a batch."""
 
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -141,3 +142,20 @@ def test_corrections_survive_a_stop_between_their_two_tables(spark, folder, deli
     deliver(QuickCorrections(spark, folder))
     results = deliver(QuickCorrections(spark, folder), message(3, story(None), kind="fix"))
     assert_rows(results, [(1, 2, 1, "fix", 0, False), (1, 3, 1, "fix", 0, True)])
+
+
+def test_corrections_open_only_the_periods_that_they_can_pair_with(spark, folder, deliver):
+    job = QuickCorrections(spark, folder)
+    for sent in ((-6000, 5), (17, 18, 500)):
+        deliver(job, *(message(10_000 + at, story("a"), at) for at in sent))
+    needed = {int(hour(start).timestamp()) * 10**6 for start in (-6000, 0)}
+    unrelated = set(job.messages.periods()) - needed
+    assert len(unrelated) == 3
+    for period in unrelated:
+        for file in Path(folder).glob(f"messages/rows/period={period}/*/*.parquet"):
+            # Deliberately corrupted, so that opening one would fail the batch.
+            file.write_bytes(b"damaged")
+
+    late = message(1, None, sent=-5999, kind="kill"), message(2, story("a"), sent=11, kind="fix")
+    results = deliver(QuickCorrections(spark, folder), *late)
+    assert_rows(results, [(4000, 1, 1, "kill", 3600, None), (10_005, 2, 1, "fix", 21600, False)])

@@ -6,7 +6,7 @@ which makes a repeated stream batch harmless. A table takes one writer at a time
 """
 
 import uuid
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Iterable, Iterator, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -52,10 +52,7 @@ class _VersionedTable:
         writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
     def _load(self, outputs: Sequence[_Output], schema: str) -> DataFrame:
-        if not outputs:
-            nulls = (F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(schema))
-            return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*(output.path for output in outputs))
+        return _read_folders(self.spark, [output.path for output in outputs], schema)
 
 
 class AppendTable(_VersionedTable):
@@ -150,3 +147,62 @@ class KeyedTable(_VersionedTable):
                     return [output], changes
                 changes.append(output)
         return [], changes
+
+
+class PeriodTable:
+    """An append table laid out by period, so that a read opens only the periods that it names.
+
+    A batch adds a subfolder to the folder of each of its periods, and then leaves a mark under its
+    own number. Only marked subfolders count. No call lists all batches, so its cost does not grow
+    with the table's age.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._finished: dict[int, str] = {}
+
+    def append(self, rows: DataFrame, period: Column, version: int) -> None:
+        """Add the rows under the number of their `period`, unless the version is there already."""
+        if self._write_of(version) is not None:
+            return
+        write = f"{version:012d}-{uuid.uuid4().hex}"
+        columns = StructType.fromDDL(self.schema).names
+        placed = rows.select(*columns, period.alias("period"), F.lit(write).alias("write"))
+        writer = placed.hint("rebalance", "period").write.partitionBy("period", "write")
+        writer.mode("append").parquet(f"{self.path}/rows")
+        folders.touch(self.spark, f"{self.path}/marks/{version:012d}/{write}")
+
+    def periods(self) -> list[int]:
+        """The periods that have been written to."""
+        named = (name.partition("=") for name in folders.names_in(self.spark, f"{self.path}/rows"))
+        return sorted(int(value) for key, _, value in named if key == "period")
+
+    def read(
+        self, periods: Iterable[int] | None = None, versions: Container[int] | None = None
+    ) -> DataFrame:
+        """The rows of the finished batches, or of just the given periods and batch numbers."""
+        wanted = []
+        for period in self.periods() if periods is None else periods:
+            folder = f"{self.path}/rows/period={period}"
+            for name in folders.names_in(self.spark, folder):
+                write = name.removeprefix("write=")
+                version = int(write.partition("-")[0])
+                if (versions is None or version in versions) and self._write_of(version) == write:
+                    wanted.append(f"{folder}/{name}")
+        return _read_folders(self.spark, wanted, self.schema)
+
+    def _write_of(self, version: int) -> str | None:
+        """The name of the one attempt at a version that was finished."""
+        if version not in self._finished:
+            if marks := folders.names_in(self.spark, f"{self.path}/marks/{version:012d}"):
+                self._finished[version] = marks[0]
+        return self._finished.get(version)
+
+
+def _read_folders(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    if not paths:
+        nulls = (F.lit(None).cast(c.dataType).alias(c.name) for c in StructType.fromDDL(schema))
+        return spark.range(1).select(*nulls).limit(0)
+    return spark.read.schema(schema).parquet(*paths)

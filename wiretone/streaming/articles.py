@@ -1,6 +1,6 @@
 """Streaming jobs that follow the stories themselves."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wiretone.functions.columns import digest
@@ -9,7 +9,7 @@ from wiretone.functions.markup import TITLE_TAG, field
 from wiretone.operators.joins import broadcast_if_small, salted_join
 from wiretone.operators.records import complete_articles, extract_fields, missing_bodies
 from wiretone.operators.revisions import FIX, KILL, NEW, is_kill
-from wiretone.sinks.tables import AppendTable
+from wiretone.sinks.tables import AppendTable, PeriodTable
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob, StreamJob
 from wiretone.workspace import cached
 
@@ -42,8 +42,9 @@ class QuickCorrections(StreamJob):
     """Pairs each new story with the corrections and withdrawals sent within six hours of it.
 
     Either message may arrive first, and with any delay. The stream holds no state: each message is
-    stored once, with a digest for its title, and a batch meets only the stored messages of its own
-    stories and hours. A story with very many follow-ups is salted.
+    stored once in `messages`, with a digest for its title, under the six-hour period in which it
+    was sent. A batch opens only the periods that its messages can pair with, however old they are.
+    A story with very many follow-ups is salted.
     """
 
     schema = (
@@ -52,11 +53,10 @@ class QuickCorrections(StreamJob):
     )
     max_delay_seconds = 6 * HOUR_SECONDS
 
-    @property
-    def messages(self) -> AppendTable:
-        """The messages that have been paired, each once."""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         schema = "message_id bigint, article_id bigint, kind string, micros bigint, title binary"
-        return AppendTable(self.spark, f"{self.folder}/messages", schema)
+        self.messages = PeriodTable(spark, f"{folder}/messages", schema)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         timed = stream.where(F.col("kind").isin(NEW, FIX, KILL) & F.col("sent_at").isNotNull())
@@ -66,21 +66,24 @@ class QuickCorrections(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         reach = self.max_delay_seconds * SECOND_MICROS
+        period = self._period()
+        neighbour = F.when(F.col("kind") == NEW, period + reach).otherwise(period - reach)
         with cached(batch.distinct()) as arrived:
-            earliest, latest = arrived.agg(F.min("micros") - reach, F.max("micros") + reach).first()
-            related = (
-                self.messages.read(range(batch_id))
-                .where(F.col("micros").between(earliest, latest))
-                .join(broadcast_if_small(arrived.select("article_id")), "article_id", "left_semi")
-            )
-            self.messages.append(arrived.join(related, "message_id", "left_anti"), batch_id)
-        fresh = self.messages.read({batch_id})
+            touched = arrived.select(F.explode(F.array(period, neighbour))).distinct()
+            periods = [start for (start,) in touched.collect()]
+            stories = broadcast_if_small(arrived.select("article_id"))
+            earlier = self.messages.read(periods, range(batch_id))
+            related = earlier.join(stories, "article_id", "left_semi")
+            self.messages.append(arrived.join(related, "message_id", "left_anti"), period, batch_id)
+        fresh = self.messages.read(periods, {batch_id})
         pairs = self._pair(fresh, related.unionByName(fresh)).union(self._pair(related, fresh))
         self.table.append(pairs, batch_id)
 
+    def _period(self) -> Column:
+        return F.col("micros") - F.pmod("micros", F.lit(self.max_delay_seconds * SECOND_MICROS))
+
     def _pair(self, firsts: DataFrame, laters: DataFrame) -> DataFrame:
-        reach = self.max_delay_seconds * SECOND_MICROS
-        period = F.col("micros") - F.pmod("micros", F.lit(reach))
+        reach, period = self.max_delay_seconds * SECOND_MICROS, self._period()
         stories = firsts.where(F.col("kind") == NEW).select(
             "article_id",
             F.explode(F.array(period, period + reach)).alias("period"),
