@@ -17,6 +17,7 @@ from wiretone.operators.scoring import Scorer
 from wiretone.plans.archive import run_all_jobs
 from wiretone.plans.growing import GrowingArchive
 from wiretone.plans.ingest import ResumableLoad, ingest_files
+from wiretone.plans.reconcile import PROBLEMS, TreeAudit, reconcile
 from wiretone.plans.sentiment import score_files
 from wiretone.plans.words import analyze_files
 from wiretone.queries import (
@@ -106,6 +107,24 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _warn(run.skipped.toLocalIterator())
 
 
+def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Audit an article store against the folder tree that it was loaded from, and repair it."""
+
+    def tell(heading: str, findings: DataFrame) -> None:
+        counts = dict(findings.groupBy("problem").count().collect())
+        print(f"{heading}:", ", ".join(f"{counts.get(name, 0)} {name}" for name in PROBLEMS))
+
+    root, store = options.root, _store(options)
+    settings = options.output, _tags(options), options.files_per_instalment
+    if options.audit_only:
+        tell("Found", TreeAudit(spark, root, *settings).compare(store, "findings"))
+    else:
+        findings, remaining = reconcile(spark, root, store, *settings)
+        tell("Found", findings)
+        tell("After the repair", remaining)
+    print(f"The listing and the reports are in {options.output}")
+
+
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of newswire files and summarise the vocabulary."""
     files = FileArchive(spark, options.paths)
@@ -239,6 +258,12 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument(f"--{name}-format", default="parquet", help="default: %(default)s")
         load.add_argument(f"--{name}-option", **_PAIRS, help=f"without any: path OUTPUT/{name}")
 
+    audit = add("reconcile", _reconcile, _add_tags, _add_store)
+    audit.add_argument("root", help="the folder tree of newswire files, compressed or not")
+    audit.add_argument("--output", required=True, help="a new folder for the listing and reports")
+    audit.add_argument("--audit-only", action="store_true", help="leave the store as it is")
+    audit.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
+
     watch = add("watch", _watch, _add_tags, _add_word_lists)
     watch.add_argument("folder", help="the landing folder")
     watch.add_argument("--store", required=True, help="the folder for progress and results")

@@ -32,6 +32,11 @@ def _fits(rows: DataFrame, limit: int) -> bool:
     return (rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0) <= limit
 
 
+def is_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Measure whether `rows` may be broadcast, for a caller that has its own way beyond that."""
+    return _fits(rows, limit)
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """Measure `rows` and mark them for broadcast if they fit; else leave them to a shuffle join.
 

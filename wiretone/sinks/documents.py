@@ -1,14 +1,26 @@
-"""Append-only stores for articles and scored headlines, in any format Spark can write."""
+"""Append-only stores for articles and scored headlines, in any format Spark can write.
+
+An article leaves its store by a further document, a retraction. That has the article's `file_name`,
+the digest of the title and body that it `retracts`, and the total of `copies` retracted so far.
+Only the highest total counts, so a retraction that is stored twice does no harm.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wiretone.operators.copies import repeat_rows
+from wiretone.operators.joins import is_small
 from wiretone.sources.tables import literal_table
+from wiretone.workspace import stage
 
 ARTICLE_SCHEMA = "file_name string, title string, body string"
+ARTICLE_KEY = ("file_name", "digest")
+
+_WITH_RETRACTIONS = f"{ARTICLE_SCHEMA}, retracts string, copies bigint"
 
 # The field names of a stored sentiment document, by result column.
 SENTIMENT_FIELDS = {
@@ -64,9 +76,67 @@ def write_articles(articles: DataFrame, store: DocumentStore) -> None:
     store.append(articles.select(*origin, "title", "body"))
 
 
+def retract_articles(articles: DataFrame, store: DocumentStore) -> None:
+    """Take so many `copies` of each distinct `file_name`, `title` and `body` out of a store."""
+    earlier = _retractions(articles.sparkSession, store)
+    total = F.col("copies") + F.coalesce("n_retracted", F.lit(0))
+    retractions = (
+        with_digest(articles)
+        .join(earlier, list(ARTICLE_KEY), "left")
+        .withColumns(dict.fromkeys(("title", "body"), F.lit(None).cast("string")))
+        .withColumns({"retracts": F.col("digest"), "copies": total})
+        .select("file_name", "title", "body", "retracts", "copies")
+    )
+    # The totals are fixed first, so that a task that runs again cannot add to its own.
+    store.append(stage(retractions, "retractions"))
+
+
 def read_articles(spark: SparkSession, store: DocumentStore, missing_ok: bool = False) -> DataFrame:
-    """The stored articles."""
-    return store.read(spark, ARTICLE_SCHEMA, missing_ok)
+    """The stored articles, without the copies that have been retracted."""
+    appended, retracted = appended_articles(spark, store, missing_ok), _retractions(spark, store)
+    if retracted.isEmpty():
+        return appended
+    key, retracted = list(ARTICLE_KEY), stage(retracted, "retractions")
+    touched = with_digest(appended)
+    untouched = touched.limit(0)
+    if is_small(retracted):
+        retracted = F.broadcast(retracted)
+        touched, untouched = (touched.join(retracted, key, how) for how in ("semi", "anti"))
+    counted = touched.groupBy(*touched.columns).count().join(retracted, key, "left")
+    left = repeat_rows(counted, F.col("count") - F.coalesce("n_retracted", F.lit(0)))
+    return untouched.select(*appended.columns).union(left.select(*appended.columns))
+
+
+def appended_articles(
+    spark: SparkSession, store: DocumentStore, missing_ok: bool = True
+) -> DataFrame:
+    """Every article that was ever appended, retracted or not."""
+    return store.read(spark, ARTICLE_SCHEMA, missing_ok).dropna("all", subset=["title", "body"])
+
+
+def count_copies(spark: SparkSession, store: DocumentStore) -> DataFrame:
+    """How many `copies` of each `ARTICLE_KEY` a store holds, without moving their texts."""
+    appended = with_digest(appended_articles(spark, store)).groupBy(*ARTICLE_KEY).count()
+    copies = F.col("count") - F.coalesce("n_retracted", F.lit(0))
+    netted = appended.join(_retractions(spark, store), list(ARTICLE_KEY), "left")
+    return netted.where(copies > 0).select(*ARTICLE_KEY, copies.alias("copies"))
+
+
+def with_digest(articles: DataFrame) -> DataFrame:
+    """Add the SHA-256 `digest` of each `title` and `body`."""
+    content = F.concat_ws(" ", F.octet_length("title"), "title", "body")
+    return articles.withColumn("digest", F.sha2(content, 256))
+
+
+def _retractions(spark: SparkSession, store: DocumentStore) -> DataFrame:
+    """`n_retracted` for each `ARTICLE_KEY` that has a retraction."""
+    try:
+        stored = store.read(spark, _WITH_RETRACTIONS)
+    except AnalysisException:
+        # The store is not there yet, or its columns are fixed and leave no room for retractions.
+        stored = literal_table(spark, _WITH_RETRACTIONS, [])
+    keyed = stored.select("file_name", F.col("retracts").alias("digest"), "copies").dropna()
+    return keyed.groupBy(*ARTICLE_KEY).agg(F.max("copies").alias("n_retracted"))
 
 
 def write_sentiment(scored: DataFrame, store: DocumentStore) -> None:
