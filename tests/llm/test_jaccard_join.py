@@ -9,6 +9,7 @@ from tests.llm.samples import prose
 from wiretone.llm import incidence, jaccard_join, queries
 from wiretone.llm.arrays import offsets_of
 from wiretone.llm.jaccard_join import drop_near_duplicates, jaccard_components, overlap_counts
+from wiretone.sources.tables import table_path
 
 
 def edited_copies(seed, n_families, vocabulary):
@@ -53,7 +54,9 @@ def test_small_blocks_and_common_shingles(docs, monkeypatch, size, threshold, vo
     assert_rows(kept.select("doc_id"), {(component,) for _, _, component, _ in expected})
 
 
-def test_components_of_a_huge_group_take_linear_work(docs, monkeypatch):
+@pytest.fixture
+def tile_rows(monkeypatch):
+    """Makes the bands narrow, and notes how many rows each multiplication sends to its tiles."""
     monkeypatch.setattr(jaccard_join, "BAND_ROWS", 32)
     multiply, n_rows = jaccard_join._multiply, []
 
@@ -62,13 +65,24 @@ def test_components_of_a_huge_group_take_linear_work(docs, monkeypatch):
         return multiply(rows, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_multiply", counting)
+    return n_rows
+
+
+def test_job_takes_linear_work_for_a_group_of_near_copies(spark, docs, tmp_path, tile_rows):
+    rows = [(n, f"{prose(0, 100)} {prose(n, 2)}") for n in range(1, 2000)]
+    docs(rows).write.parquet(table_path(tmp_path, "documents"))
+    assert_rows(queries.similar_documents(spark, str(tmp_path)), [(n, 100, 1) for n, _ in rows])
+    assert sum(tile_rows) < 2 * len(rows)
+
+
+def test_components_of_a_huge_group_take_linear_work(docs, tile_rows):
     # Each variant links with the original alone, and the last two only with each other.
     original, far = prose(0, 104), f"{prose(0, 104)} {prose(1, 30)}"
     variants = [(n, f"{original} {prose(n, 20)}") for n in range(2, 1000)]
     rows = [*variants, (1000, original), (1001, far), (1002, f"{far} more")]
     components = jaccard_components(docs(rows), count_links=False).drop("n_shingles")
     assert_rows(components, [(n, 2 if n <= 1000 else 1001) for n, _ in rows])
-    assert sum(n_rows) < 3 * len(rows)
+    assert sum(tile_rows) < 3 * len(rows)
 
 
 def test_product_of_sparse_and_dense_columns():
@@ -93,6 +107,8 @@ def test_empty_table(docs):
     assert jaccard_components(docs([])).isEmpty()
 
 
-def test_job_matches_brute_force(spark, sample_dir, sample_rows):
-    expected = brute_force.jaccard_components(sample_rows("documents", "doc_id", "text"), 3, 0.9)
-    assert_rows(queries.similar_documents(spark, sample_dir), expected)
+def test_job_and_link_counts_match_brute_force(spark, docs, sample_dir, sample_rows):
+    rows = sample_rows("documents", "doc_id", "text")
+    expected = brute_force.jaccard_components(rows, 3, 0.9)
+    assert_rows(queries.similar_documents(spark, sample_dir), [row[:3] for row in expected])
+    assert_rows(jaccard_components(docs(rows), 3, 0.9), expected)

@@ -58,11 +58,12 @@ def jaccard_components(
     distinct runs of `shingle_words` words, or all its words as one if they are fewer. Two rows link
     if their sets have a Jaccard similarity of `threshold` or more. `component_id` is the smallest
     id that links lead to, and `n_links` counts the other rows that a row links with. Shingles and
-    sets are compared by 64-bit hashes.
+    sets are compared by 64-bit hashes. Counting links takes work that grows with the square of a
+    group of near copies; the components alone do not.
 
     A null text or one without words links with nothing. Rows without an id take part, and name a
-    component (as null) only if no row in it has an id. Repeated rows link like any copies. Other
-    columns are ignored; no rows give no rows.
+    component (as null) only if no row in it has an id. Repeated rows link like any copies. A text
+    must fit in a task some twenty times over. Other columns are ignored; no rows give no rows.
     """
     classified = _classify(docs, shingle_words, threshold, count_links)
     component_id = F.col("first.doc_id").alias("component_id")

@@ -129,16 +129,16 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT links.doc_id, reached FROM links JOIN reachable ON reachable.doc_id = other
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
 FROM (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id)
 LEFT JOIN sizes USING (doc_id)
-LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 90% of their three-word shingles."""
-    return jaccard_components(read_texts(spark, data_dir), shingle_words=3, threshold=0.9)
+    docs = read_texts(spark, data_dir)
+    return jaccard_components(docs, shingle_words=3, threshold=0.9, count_links=False)
 
 
 URL_VERDICTS_SQL = f"""
