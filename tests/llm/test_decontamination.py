@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import prose
-from wiretone.llm import queries
+from wiretone.llm import decontamination, queries
 from wiretone.llm.decontamination import drop_contaminated, find_contamination, winnow
 
 ITEMS = "item_id long, text string"
@@ -40,6 +40,27 @@ def test_against_brute_force(docs, cluttered, odd_rows, window, gram):
     assert_rows(found.select("doc_id", "n_words", hit, "item_ids"), expected)
 
 
+@pytest.mark.parametrize("n_shared", [8, 10])
+def test_a_stock_phrase_does_not_pair_all_its_holders(docs, table, monkeypatch, n_shared):
+    join, n_rows = decontamination.broadcast_or_salted_join, []
+
+    def counting(*arguments):
+        n_rows.append((joined := join(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr(decontamination, "broadcast_or_salted_join", counting)
+    phrase = " ".join("which of the following is the most likely cause here".split()[:n_shared])
+    rows, items = (
+        [(n, f"{f'{side}{n} ' * 6}{phrase}{f' {n}{side}' * 6}") for n in range(4000)]
+        for side in ("doc", "item")
+    )
+    found = find_contamination(docs([*rows, (-1, items[7][1])]), table(ITEMS, *items))
+    hits = (10, len(items)) if n_shared == 10 else (0, 0)
+    expected = [*((n, *hits) for n, _ in rows), (-1, n_shared + 12, hits[1] or 1)]
+    assert_rows(found.select("doc_id", "n_hit", F.size("item_ids")), expected)
+    assert max(n_rows) <= 3 * (len(rows) + len(items))
+
+
 def test_winnowing_marks_every_window_with_few_grams():
     hashes = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
     positions, _ = winnow(hashes, np.zeros(len(hashes), int), 10, 5)

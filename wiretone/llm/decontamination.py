@@ -6,6 +6,10 @@ fingerprint, at the same place in it. Fingerprints of documents and items are jo
 is extended to both sides by comparing the words themselves. So no shared window is missed, and no
 hash can make one up.
 
+A fingerprint that many items have, as in a stock phrase, would pair each of them with every
+document that has it too. It is therefore joined with a second key, each whole window around it, and
+so meets only the windows that it really shares.
+
 A bit filter of the items' fingerprints, whose size is fixed, spares the join nearly all of the
 documents' fingerprints. Neither the texts nor the benchmark need fit anywhere whole.
 """
@@ -27,6 +31,9 @@ from wiretone.workspace import stage
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
+# A fingerprint with more different passages of items around it counts as common.
+FEW_PASSAGES = 4
+
 # The filter has this many 64-bit cells: 16 MB. A fingerprint sets three bits of one cell.
 _FILTER_CELLS = 1 << 21
 _FILTER_SHIFTS = (21, 27, 33)
@@ -49,10 +56,12 @@ def find_contamination(
 
     A null or empty text has no words, and such an item hits nothing. An item without an id hits
     words but is not listed; repeated items are listed once. Every row gets a result, whatever its
-    id. Other columns are ignored, no rows give no rows, and an empty benchmark hits nothing.
+    id. A text must fit in a task some twenty times over. Other columns are ignored, no rows give no
+    rows, and an empty benchmark hits nothing.
     """
-    sketches, hits = _search(docs, benchmark, window, gram)
+    sketches, matches, owners = _search(docs, benchmark, window, gram)
     key = F.struct(*IDENTITY).alias("identity")
+    hits = _hits(matches, owners)
     found = hits.select(key, "covered", runs("covered").alias("spans"), "item_ids")
     return (
         sketches.select(key, "n_words")
@@ -71,8 +80,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows in which `find_contamination` hits no word, with all their columns."""
-    _, hits = _search(docs, benchmark, window, gram)
-    return without(docs, stage(hits.select(*IDENTITY), "contaminated"))
+    _, matches, _ = _search(docs, benchmark, window, gram)
+    return without(docs, stage(matches.select(*IDENTITY).distinct(), "contaminated"))
 
 
 def winnow(
@@ -98,44 +107,80 @@ def winnow(
 
 def _search(
     docs: DataFrame, benchmark: DataFrame, window: int, gram: int
-) -> tuple[DataFrame, DataFrame]:
-    """Every row's number of words, and the `covered` words and `item_ids` of each hit document."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's number of words, its matches with passages, and the `item_id`s of those."""
     if min(window, gram) < 1:
         raise ValueError("A window and a gram need at least one word.")
     item_marks, windows = _mark_items(benchmark, window, gram)
     sketch = _sketch(windows, gram, _fingerprint_filter(item_marks))(whole_text())
     sketches = stage(docs.select(*identity(), F.inline(F.array(sketch))), "fingerprints")
 
-    # Items often share phrases, so each distinct passage is compared once.
-    passages = item_marks.select(
-        "fingerprint", "window", "passage", F.struct("onward", "backward").alias("item")
-    ).distinct()
-    marks = sketches.select(*IDENTITY, F.inline("marks"))
-    met = broadcast_or_salted_join(marks, passages, ["fingerprint", "window"], IDENTITY)
+    n_passages = F.count_distinct("window", "onward", "backward").alias("n_passages")
+    counted = item_marks.groupBy("fingerprint").agg(n_passages)
+    common = stage(counted.where(F.col("n_passages") > FEW_PASSAGES), "common-fingerprints")
+    words = F.concat(F.reverse("backward"), "onward")
+    passage = digest(F.to_json(F.struct("window", words.alias("words"))))
+    passages = stage(_with_keys(item_marks, common).withColumn("passage", passage), "passages")
+
+    met = _candidates(_with_keys(sketches.select(*IDENTITY, F.inline("marks")), common), passages)
     start = F.col("position") - _common_length("backward", "item.backward")
     end = F.col("position") + _common_length("onward", "item.onward")
     extended = met.select(*IDENTITY, "passage", "window", computed_once(start=start, end=end))
     matches = extended.where(F.col("end") - F.col("start") >= F.col("window"))
+    return sketches, matches, passages.select("passage", "item_id").distinct()
 
-    items = item_marks.select("passage", "item_id").distinct()
-    hits = (
-        broadcast_or_salted_join(matches, items, ["passage"], IDENTITY)
-        .groupBy(*IDENTITY)
-        .agg(
-            F.collect_set(F.struct("start", "end")).alias("matches"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-        )
+
+def _with_keys(marks: DataFrame, common: DataFrame) -> DataFrame:
+    """Add the `second_key`. A common fingerprint gets a row for each whole window around it."""
+    window, onward, backward = F.col("window").cast("int"), F.col("onward"), F.col("backward")
+
+    def context(ahead: Column, behind: Column, key: Column) -> Column:
+        return F.struct(ahead.alias("onward"), behind.alias("backward"), key.alias("second_key"))
+
+    def whole_window(n_behind: Column) -> Column:
+        words = F.slice(onward, 1, window - n_behind), F.slice(backward, 1, n_behind)
+        return context(*words, F.xxhash64(n_behind, *words))
+
+    reach = F.sequence(F.lit(0), F.size(backward))
+    shifts = F.filter(reach, lambda n_behind: n_behind + F.size(onward) >= window)
+    as_it_is = F.array(context(onward, backward, F.lit(0).cast("long")))
+    contexts = F.when(F.isnull("n_passages"), as_it_is).otherwise(F.transform(shifts, whole_window))
+    others = marks.drop("onward", "backward").columns
+    marked = broadcast_or_salted_join(marks, common, ["fingerprint"], others, "left")
+    return marked.select(*others, F.inline(contexts))
+
+
+def _candidates(marks: DataFrame, passages: DataFrame) -> DataFrame:
+    """Each mark of a document with each distinct `passage` of the same keys."""
+    keys = ["fingerprint", "window", "second_key"]
+    item = F.struct("onward", "backward").alias("item")
+    distinct = passages.select(*keys, "passage", item).distinct()
+    return broadcast_or_salted_join(marks, distinct, keys, IDENTITY)
+
+
+def _hits(matches: DataFrame, owners: DataFrame) -> DataFrame:
+    """The `covered` words and the `item_ids` of each document with a match.
+
+    Documents with the same passages look their items up once, so a window that many documents and
+    many items share makes no row for each pair of them.
+    """
+    by_document = matches.groupBy(*IDENTITY).agg(
+        F.collect_set(F.struct("start", "end")).alias("matches"),
+        F.sort_array(F.collect_set("passage")).alias("passages"),
     )
+    hits = stage(by_document.withColumn("set_id", digest(F.to_json("passages"))), "hits")
+    sets = hits.select("set_id", F.explode("passages").alias("passage")).distinct()
+    owned = broadcast_or_salted_join(sets, owners, ["passage"], ["set_id"]).groupBy("set_id")
+    items = stage(owned.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")), "items")
     covered = computed_once(covered=F.sort_array(F.array_distinct(positions_in("matches"))))
-    return sketches, hits.select(*IDENTITY, "item_ids", covered)
+    listed = broadcast_or_salted_join(hits, items, ["set_id"], IDENTITY)
+    return listed.select(*IDENTITY, "item_ids", covered)
 
 
 def _mark_items(benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, list[int]]:
     """The stored fingerprints of the items, and the at most `window` lengths of their windows."""
     sketch = _sketch(range(1, window + 1), gram, longest_only=True)(whole_text())
-    marks = benchmark.select("item_id", F.inline(sketch["marks"]))
-    passage = digest(F.to_json(F.struct("window", "onward", "backward")))
-    marks = stage(marks.withColumn("passage", passage), "benchmark-fingerprints")
+    marks = stage(benchmark.select("item_id", F.inline(sketch["marks"])), "benchmark-fingerprints")
     return marks, sorted(length for (length,) in marks.select("window").distinct().collect())
 
 
