@@ -1,13 +1,18 @@
 """The operators' rules in plain Python, as directly as they can be stated."""
 
 import base64
+import math
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from html.parser import HTMLParser
+from itertools import accumulate, combinations
 from pathlib import Path
 
 import tiktoken
+import xxhash
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from wiretone.llm.byte_bpe import SPLIT_PATTERN
 
@@ -127,3 +132,141 @@ def rank_encoding(path, pattern=SPLIT_PATTERN):
     lines = map(bytes.split, Path(path).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def line_block_text(page, window=3, surge=80):
+    """The main text of a well-formed page of nothing but `div`, `p`, `ul`, `li` and `a`."""
+    blocks, path = [], []
+
+    class Reader(HTMLParser):
+        def handle_starttag(self, tag, _):
+            path.append((tag, self.getpos()))
+
+        def handle_endtag(self, _):
+            path.pop()
+
+        def handle_data(self, text):
+            divs = {place for tag, place in path if tag == "div"}
+            blocks.append((text, divs, path[-1][0]))
+
+    Reader().feed(page)
+    lines = []
+    for (_, divs_before, tag_before), (text, divs, tag) in zip(blocks[:1] + blocks, blocks):
+        n_empty = len(divs ^ divs_before) + ((tag == "div") != (tag_before == "div"))
+        lines += [""] * n_empty + ["" if tag == "a" else text]
+    sums = [sum(map(len, lines[at : at + window])) for at in range(len(lines))]
+
+    kept = set()
+    for at, total in enumerate(sums):
+        if total and total >= min(surge, max(sums)):
+            dives = [-1, *(n for n, other in enumerate(sums) if other == 0), len(lines)]
+            kept.update(range(max(n for n in dives if n < at) + 1, min(n for n in dives if n > at)))
+    return "\n".join(lines[at] for at in sorted(kept) if lines[at])
+
+
+def shingles_of(text, size=5):
+    words = words_of((text or "").lower())
+    return set(windows_of(words, min(size, len(words))))
+
+
+def _signed(value, bits):
+    return (value + 2 ** (bits - 1)) % 2**bits - 2 ** (bits - 1)
+
+
+def _xxhash64(*parts):
+    """Spark's function of that name, for the bytes of its arguments."""
+    state = 42
+    for part in parts:
+        state = xxhash.xxh64_intdigest(part, state)
+    return _signed(state, 64)
+
+
+def _murmur3(*numbers):
+    """Spark's `hash` of 32-bit integers."""
+
+    def rotated(value, by):
+        return (value % 2**32 << by | value % 2**32 >> 32 - by) % 2**32
+
+    state = 42
+    for number in numbers:
+        state ^= rotated(number * 0xCC9E2D51, 15) * 0x1B873593
+        state = (rotated(state, 13) * 5 + 0xE6546B64) % 2**32 ^ 4
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            state = (state ^ state >> shift) * factor % 2**32
+    return _signed(state, 32)
+
+
+def fingerprint(text, shingle_words, n_bins, bits):
+    """A text's one-permutation MinHash in hex. Each bin tries the others in an order of its own."""
+    bins = {}
+    for shingle in shingles_of(text, shingle_words):
+        value = _xxhash64(*(word.encode() for word in shingle))
+        number = (value + 2**63) * n_bins // 2**64
+        bins[number] = min(value, bins.get(number, value))
+
+    def attempts(number):
+        yield number
+        yield from (_murmur3(number, attempt) % n_bins for attempt in range(12))
+        yield from sorted(bins, key=lambda other: (_murmur3(other, number, -1) // n_bins, other))
+
+    packed = 0
+    for number in range(n_bins):
+        value = next(bins[other] for other in attempts(number) if other in bins)
+        mixed = _xxhash64(value.to_bytes(8, "little", signed=True), number.to_bytes(4, "little"))
+        packed = packed << bits | mixed % 2**bits
+    return f"{packed:0{n_bins * bits // 4}x}"
+
+
+def ranked_documents(rows, items, k=50, saturation=20, length_percent=50):
+    """Each item's id, and the rank, id and score of its best documents, from scoring them all."""
+
+    def terms(text):
+        return Counter(re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", lower_ascii(text)))
+
+    bags = [(doc_id, bag, bag.total()) for doc_id, text in rows if (bag := terms(text))]
+    holders = Counter(term for _, bag, _ in bags for term in bag)
+    n_terms = sum(length for _, _, length in bags)
+    for item_id, text in set(items):
+        scored, wanted = [], terms(text)
+        for doc_id, bag, length in bags:
+            norm, score = 100 - length_percent + length_percent * length * len(bags) // n_terms, 0
+            for term in wanted.keys() & bag.keys():
+                weight = math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+                score += weight * (10**9 * bag[term] // (1000 * bag[term] + saturation * norm))
+            scored += [(doc_id, score)] * (score > 0)
+        scored.sort(key=lambda pair: (-pair[1], pair[0] is None, pair[0] or 0))
+        yield from ((item_id, rank, *pair) for rank, pair in enumerate(scored[:k], 1))
+
+
+def spelled_tokens(json_path, ranks_path, model_path):
+    """A function for a text's ids and bytes on both sides, each straight from its library."""
+    tokenizer, ranks = Tokenizer.from_file(json_path), rank_encoding(ranks_path)
+    tokenizer.encode_special_tokens = True
+    model = SentencePieceProcessor(model_file=model_path)
+
+    def piece_bytes(piece):
+        is_byte = re.fullmatch("<0x(..)>", piece)
+        return bytes.fromhex(is_byte[1]) if is_byte else piece.replace("▁", " ").encode()
+
+    def tokens(text):
+        ids = tokenizer.encode(f" {text}", add_special_tokens=False).ids
+        a = [(n, ranks.decode_single_token_bytes(n)) for n in ids]
+        b = [(n, piece_bytes(model.id_to_piece(n))) for n in model.encode(text or "")]
+        joined = {b"".join(spelling for _, spelling in side) for side in (a, b)}
+        return (a, b) if text and joined == {f" {text}".encode()} else ([], [])
+
+    return tokens
+
+
+def token_groups(a, b):
+    """The ids of both sides between common ends, and the B tokens that each A token overlaps."""
+    a_owner, b_owner = ([n for n, (_, raw) in enumerate(side) for _ in raw] for side in (a, b))
+    a_ends, b_ends = ([0, *accumulate(len(raw) for _, raw in side)] for side in (a, b))
+    groups = [
+        [
+            [token_id for token_id, _ in side[owner[start] : owner[end - 1] + 1]]
+            for side, owner in ((a, a_owner), (b, b_owner))
+        ]
+        for start, end in windows_of(sorted({*a_ends} & {*b_ends}), 2)
+    ]
+    return groups, [(b_owner[start], b_owner[end - 1] + 1) for start, end in windows_of(a_ends, 2)]

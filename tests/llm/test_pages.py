@@ -7,7 +7,7 @@ import pytest
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import prose
-from wiretone.llm import queries
+from wiretone.llm import html_text, queries
 from wiretone.llm.html_text import extract_main_text, main_text
 from wiretone.llm.url_filter import judge_urls
 
@@ -71,7 +71,94 @@ class TestUrlFilter:
         assert_rows(queries.url_verdicts(spark, sample_dir), expected)
 
 
+def unlabelled_blocks(draw, depth=0):
+    """Paragraphs, bare texts and menus of any length, in nested `div`s."""
+    blocks = []
+    for _ in range(draw.randint(1, 4)):
+        text = prose(draw.random(), draw.choice([1, 2, 4, 8, 30]), line_words=30)
+        choices = [f"<p>{text}</p>"] * 3 + [f"<div>{text}</div>", MENU]
+        nested = depth < 3 and draw.random() < 0.4
+        blocks.append(unlabelled_blocks(draw, depth + 1) if nested else draw.choice(choices))
+    return f"<div>{''.join(blocks)}</div>"
+
+
+# Layouts with places for a title, two runs of paragraphs, a menu and text that is not the article.
+LAYOUTS = [
+    "<header>{other}</header><nav>{menu}</nav><article><h1>{title}</h1>{first}<aside>{other}"
+    "</aside>{rest}</article><section id=comments><p>{other}</section><footer>{other}</footer>",
+    "<div id=cookie-banner>{other}</div><div id=nav>{menu}</div><div class=content><h1>{title}</h1>"
+    "{first}<div class=ad-slot><p>{other}</div>{rest}</div><div class=sidebar><p>{other}</div>",
+    "<div>{other}</div><main><h2>{title}</h2><div><div>{first}</div></div>{menu}<div><div>{rest}"
+    "</div></div><div class=comment-list><p>{other}</div></main><div><p>{other}</div>",
+    "<table><tr><td>{menu}</td><td><h1>{title}</h1>{first}<form><p>{other}</form>{rest}</td></tr>"
+    "<tr><td class=footer>{other}</td></tr></table>",
+    "<div>Site</div><div>{menu}</div><div><div><div><h1>{title}</h1></div></div><div>{first}</div>"
+    "<div><div class=promo>{other}</div></div><div>{rest}</div></div><div>Small print</div>",
+]
+
+
 class TestMainText:
+    def test_unlabelled_pages_match_a_plain_line_block_distribution(self):
+        pages = [unlabelled_blocks(random.Random(seed)) for seed in range(1000)]
+        texts = [main_text(page) for page in pages]
+        assert texts == [brute_force.line_block_text(page) for page in pages]
+        assert sum(text.count("w") < page.count("w") for text, page in zip(texts, pages)) > 300
+
+    @pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
+    def test_articles_of_any_shape_come_out_of_every_layout(self, layout):
+        draw = random.Random(0)
+
+        def text():
+            return prose(draw.random(), draw.choice([1, 3, 20, 150]), line_words=150)
+
+        for _ in range(100):
+            title, first, rest = text(), [FIRST, text()], [text() for _ in range(draw.randrange(3))]
+            runs = ("".join(f"<p>{block}</p>" for block in run) for run in (first, rest))
+            parts = dict(zip(("first", "rest"), runs), title=title, menu=MENU, other=text())
+            assert main_text(layout.format(**parts)) == "\n".join([title, *first, *rest])
+
+    def test_every_sample_page_gets_its_bounds_from_surge_and_dive(self, sample_rows, monkeypatch):
+        pages = [page for (page,) in sample_rows("pages", "html")]
+        texts = [main_text(page) for page in pages]
+        assert [main_text(page.replace("article>", "div>")) for page in pages] == texts
+        monkeypatch.setattr(html_text, "surges", lambda lengths, _: [(0, len(lengths))])
+        assert all(main_text(page) != text for page, text in zip(pages, texts))
+
+    def test_a_label_on_an_inline_element_means_nothing(self):
+        page = '<article><p>Acme closed at <span class="share-price ad">41 dollars</span> today.'
+        assert main_text(page) == "Acme closed at 41 dollars today."
+
+    @pytest.mark.parametrize("label", ["id=social-security", "id=related-work", "class=share-deal"])
+    @pytest.mark.parametrize("holder, text", [("article", "Short."), ("div", SECOND)])
+    def test_prose_overrules_an_everyday_word_in_a_label(self, label, holder, text):
+        page = f"<{holder}><p>{FIRST}<section {label}><h2>Part</h2><p>{text}</section><p>End."
+        assert main_text(page) == f"{FIRST}\nPart\n{text}\nEnd."
+        assert main_text(page.replace(f"<p>{text}", MENU)) == f"{FIRST}\nEnd."
+
+    @pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+    @pytest.mark.parametrize("holder", ["article", "div"])
+    def test_a_wrapped_text_needs_no_first_level_title(self, wrapper, holder):
+        text = f"<{wrapper}><{holder}><h2>Title</h2><p>{FIRST}</{holder}></{wrapper.split()[0]}>"
+        assert main_text(f"<nav>{MENU}</nav>{text}<footer>{THIRD[:90]}") == f"Title\n{FIRST}"
+        assert main_text(f"{text}<footer>{SECOND} {THIRD}") == f"Title\n{FIRST}"
+
+    @pytest.mark.parametrize("edge", ["", "</div><div>"])
+    def test_a_short_last_paragraph_after_an_advert_stays(self, edge):
+        page = f"<div><p>{FIRST}</p>{edge}<div class=ad><div>Buy</div></div>{edge}<p>End.</p></div>"
+        assert main_text(page) == f"{FIRST}\nEnd."
+
+    def test_a_title_in_elements_of_its_own_stays(self):
+        title = "<div><div><div><h1>Title</h1></div></div></div>"
+        assert main_text(f"<div>Site</div>{title}<div><div><p>{FIRST}") == f"Title\n{FIRST}"
+
+    @pytest.mark.parametrize("holder", ["article", "main"])
+    @pytest.mark.parametrize("entry", ["<li>{}</li>", "<p>{}</p>", "{} | "])
+    def test_a_run_of_links_in_a_marked_text_is_a_dive(self, holder, entry):
+        links = "<div>" + entry.format("<a href=/>Home</a>") * 3 + "</div>"
+        linked = "<p><a href=/a>Acme</a> bought <a href=/b>Brill</a> and <a href=/c>Corvo</a>."
+        page = f"<{holder}>{links}<p>{FIRST}</p>{links}{linked}{links}</{holder}>"
+        assert main_text(page) == f"{FIRST}\nAcme bought Brill and Corvo."
+
     def test_distribution_alone_finds_the_text_of_an_unlabelled_page(self):
         page = (
             f"<div><div>Site name</div>{MENU}</div>"

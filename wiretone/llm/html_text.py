@@ -1,21 +1,22 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-Stripping the markup leaves one line for each block of text, and an empty line at each edge of a
-layout element and in place of anything that the markup itself declares as furniture. The text
-lengths are summed over a sliding window of lines. Main text shows as a surge of that sum, and
-reaches to both sides until the sum dives to zero.
-
-Links add no length, so menus cause no surge. If a page marks an article, text outside of it adds
-none either, and no dive can fall inside it. Marks can mislead, so the distribution overrules them
-where it finds a surge at the page's title: inside furniture that wraps a page with no other text,
-or beside an article that is a mere teaser.
+The lengths of all lines of a page are summed over a sliding window. Main text shows as a surge of
+that sum, and reaches to both sides until the sum dives to zero. A line is kept only if it lies
+between the two dives around a surge.
+
+Markup shapes that one distribution, but selects nothing:
+
+- It sorts the lines into tracks: the plain page, each marked article, each piece of furniture and
+  each run of links. Tracks follow each other, so an advert does not part the text around it.
+- It weights them. Furniture, and text beside a marked article, surges only if it dwarfs the rest.
+  Links add no length, so they make a dive wherever they lie.
+- On the plain page, the edges of layout elements become empty lines.
 """
 
-import html
-import re
-from collections import Counter
-from collections.abc import Container, Iterable, Iterator
-from itertools import chain, groupby, takewhile
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,61 +24,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.llm.arrays import sliced_udf
+from wiretone.llm.html_lines import LAYOUT, Context, Hint, Line, strip_markup
 from wiretone.llm.rows import whole_text
 
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
-SURGE_SHARE = 0.4
-
-# HTML elements by the part they play in a page.
-_LAYOUT = {"article", "body", "center", "div", "main", "section", "table"}
-_BLOCKS = set(
-    "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 header "
-    "hgroup hr li ol p pre summary td th tr ul".split()
-)
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE = set("aside dialog footer form menu nav".split())
-_CONTROLS = set("audio button canvas label object select svg template video".split())
-_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-
-# Words in a class, id or role that mark furniture, and words that cancel them within a label.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe topbar widget".split()
-)
-_STATE_WORDS = set("category closed disabled enabled has no open tag with without".split())
-_PAGE_HEADERS = {"header", "main-header", "site-header"}
-
-_MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</(?P=raw)\s*>|\Z)
-      | <(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)(?:>|\Z)
-      | <[!?/][^>]*(?:>|\Z)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-
-
-class _Line(NamedTuple):
-    text: str
-    length: int
+# To surge, a marked article needs this share of the fullest one, and furniture this multiple.
+RIVAL_SHARE = 0.4
+FURNITURE_FACTOR = 50
+
+
+class _Region(NamedTuple):
+    """An article, a main part, or with rank 0 all the rest of a page."""
+
     rank: int
-    is_title: bool = False
+    start: int
 
 
-class _Element(NamedTuple):
-    """An open element. Its `rank` is 2 within an article, 1 within the main part, else 0."""
+class _Links(NamedTuple):
+    first_line: int
 
-    name: str
-    start: int = -1
-    rank: int = 0
-    is_dropped: bool = False
-    is_link: bool = False
-    is_title: bool = False
-    is_code: bool = False
+
+_PLAIN = _Region(0, -1)
+_Key = _Region | _Links | Hint
+
+# The numbers of each track's lines, with None for an empty one.
+_Tracks = dict[_Key, list[int | None]]
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -86,7 +58,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     trimmed and joined by LF; `<br>` ends a block. Broken markup is read as far as it goes. Null or
     empty HTML, or a page of nothing but furniture, gives the empty text. Every row is read by
-    itself, whatever its id, without a shuffle. Other columns are ignored; no rows give no rows.
+    itself, whatever its id, without a shuffle, so a page must fit in a task some twenty times over.
+    Other columns are ignored; no rows give no rows.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -97,154 +70,167 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, window: int = WINDOW_LINES) -> str:
-    """The text between the dives on either side of each surge.
-
-    A surge is a window with `SURGE_CHARACTERS`, however long the page's other blocks are. The
-    fullest window is a surge however short the page is. Only among separately marked articles does
-    a surge also need `SURGE_SHARE` of the fullest window, which tells an article from its teasers.
-    """
-    lines, around_titles = _strip_markup(page)
-    if around_titles and not _top_rank(lines) and _prose_length(lines) < SURGE_CHARACTERS:
-        unwrapped, _ = _strip_markup(page, wrappers=around_titles)
-        if _prose_length(unwrapped) >= SURGE_CHARACTERS:
-            lines = unwrapped
-    if rank := _top_rank(lines):
-        kept = _marked_text(lines, rank, window)
-    else:
-        kept = chain(*_surges(lines, [line.length for line in lines], window))
-    return "\n".join(line.text for line in kept if line.text)
-
-
-def _surges(
-    lines: list[_Line], lengths: list[int], window: int, share: float = 0
-) -> Iterator[list[_Line]]:
-    """The lines from dive to dive around each surge of their `lengths`."""
-    sums = [sum(lengths[start : start + window]) for start in range(len(lines))]
-    peak = max(sums, default=0)
-    surge = min(peak, max(SURGE_CHARACTERS, share * peak))
-    for is_filled, between_dives in groupby(range(len(lines)), key=lambda at: sums[at] > 0):
-        run = list(between_dives)
-        if is_filled and max(sums[at] for at in run) >= surge:
-            first = next(at for at in run if lengths[at])
-            yield lines[first : run[-1] + 1]
-
-
-def _marked_text(lines: list[_Line], rank: int, window: int) -> list[_Line]:
-    """The surges among the lines of this rank, or those outside if a far larger has the title."""
-    closed_up = [line for line in lines if line.text or line.rank < rank]
-    lengths = [max(line.length, 1) if line.rank == rank else 0 for line in closed_up]
-    inside = _surges(closed_up, lengths, window, SURGE_SHARE)
-    marked = [line for line in chain(*inside) if line.rank == rank]
-    if _has_title(marked):
-        return marked
-    unmarked = [line if line.rank < rank else _Line("", 0, 0) for line in lines]
-    outside = list(_surges(unmarked, [line.length for line in unmarked], window))
-    titled = max(filter(_has_title, outside), key=_prose_length, default=[])
-    least = max(SURGE_CHARACTERS, _prose_length(marked) / SURGE_SHARE)
-    return list(chain(*outside)) if _prose_length(titled) >= least else marked
-
-
-def _top_rank(lines: Iterable[_Line]) -> int:
-    return max((line.rank for line in lines if line.length), default=0)
-
-
-def _has_title(lines: Iterable[_Line]) -> bool:
-    return any(line.is_title for line in lines)
-
-
-def _prose_length(lines: Iterable[_Line]) -> int:
-    return sum(line.length for line in lines if not line.is_title)
-
-
-def _strip_markup(page: str, wrappers: Container[int] = ()) -> tuple[list[_Line], set[int]]:
-    """A page's lines, and where the elements around its titles start.
-
-    There is a line for each block's text, with its length outside links, and empty lines between
-    blocks. The elements that start at `wrappers` do not count as furniture.
+    """The lines around the `surges` of a page's distribution, in page order."""
+    lines, hints = strip_markup(page)
+    tracks = _lay_out(lines, _track_keys(lines, hints, window), window)
+    lengths = {key: [_length(lines, at) for at in track] for key, track in tracks.items()}
+    needed = _surge_lengths(lines, tracks, lengths, window)
+
+    numbers, weighted = [], []
+    for key, track in tracks.items():
+        numbers += [*track, *[None] * window]
+        weighted += [-(-n * SURGE_CHARACTERS // needed[key]) for n in lengths[key]] + [0] * window
+    kept = {at for start, end in surges(weighted, window) for at in numbers[start:end]}
+    return "\n".join(lines[at].text for at in sorted(kept - {None}))
+
+
+def surges(lengths: Sequence[int], window: int) -> Iterator[tuple[int, int]]:
+    """From the first filled line up to after the last, each stretch between dives with a surge."""
+    sums = _window_sums(lengths, window)
+    for is_filled, between_dives in groupby(range(len(sums)), key=lambda at: sums[at] > 0):
+        stretch = list(between_dives)
+        if is_filled and max(sums[at] for at in stretch) >= SURGE_CHARACTERS:
+            yield next(at for at in stretch if lengths[at]), stretch[-1] + 1
+
+
+def _window_sums(lengths: Sequence[int], window: int) -> list[int]:
+    totals = list(accumulate([0, *lengths, *[0] * (window - 1)]))
+    return [end - start for start, end in zip(totals, totals[window:])]
+
+
+def _length(lines: list[Line], at: int | None) -> int:
+    """A link that is the title, or a paragraph of a marked text, counts just enough to stay."""
+    if at is None:
+        return 0
+    context = lines[at].context
+    is_paragraph = context.block not in LAYOUT and context.block != "li"
+    return lines[at].length or int(context.is_title or (context.rank > 0 and is_paragraph))
+
+
+def _track_keys(lines: list[Line], hints: list[Hint], window: int) -> list[_Key]:
+    """The track of each line. A run of links is one with at least a window of them."""
+    regions = (_Region(line.context.rank, line.context.region) for line in lines)
+    keys = [hint or region for hint, region in zip(_standing_hints(lines, hints), regions)]
+    linked = [
+        isinstance(key, _Region) and not (line.length or line.context.is_title) and key
+        for line, key in zip(lines, keys)
+    ]
+    for is_links, numbers in groupby(range(len(lines)), linked.__getitem__):
+        run = list(numbers)
+        if is_links and sum(lines[at].n_links for at in run) >= window:
+            keys[run[0] : run[-1] + 1] = [_Links(run[0])] * len(run)
+    return keys
+
+
+def _standing_hints(lines: list[Line], hints: list[Hint]) -> list[Hint | None]:
+    """The innermost hint around each line that its text does not overrule.
+
+    Dense prose overrules a doubtful hint, and so does any text without links in a marked part.
     """
-    lines, around_titles = [], set()
-    stack, n_open = [_Element("")], Counter()
-    pieces: list[tuple[str, bool]] = []
-    position = 0
-    for tag in _MARKUP.finditer(page):
-        inner = stack[-1]
-        if tag.start() > position and not inner.is_dropped:
-            pieces.append((page[position : tag.start()], inner.is_link))
-        position, name = tag.end(), (tag["name"] or "").lower()
-
-        # Closing an element closes all that were left open inside it.
-        ended = name if tag["close"] else _implied_end(name, inner.name)
-        touched, still_open = {name}, n_open[ended] - 1
-        while 0 <= still_open < n_open[ended]:
-            touched.add(closed := stack.pop().name)
-            n_open[closed] -= 1
-        is_empty = not name or name in _VOID or (name != "a" and tag["rest"].endswith("/"))
-        if not (tag["close"] or is_empty):
-            if name == "h1":
-                starts = (element.start for element in reversed(stack))
-                around_titles.update(takewhile(lambda start: start not in around_titles, starts))
-            stack.append(_open(tag, stack[-1], tag.start() in wrappers))
-            n_open[name] += 1
-
-        is_gap = not (touched.isdisjoint(_LAYOUT) and touched.isdisjoint(_FURNITURE))
-        if is_gap or inner.rank != stack[-1].rank or not touched.isdisjoint(_BLOCKS):
-            lines += _block(pieces, inner)
-            pieces = []
-        if is_gap and not (inner.is_dropped and stack[-1].is_dropped):
-            lines.append(_Line("", 0, min(inner.rank, stack[-1].rank)))
-    if not stack[-1].is_dropped:
-        pieces.append((page[position:], stack[-1].is_link))
-    return [*lines, *_block(pieces, stack[-1])], around_titles
-
-
-def _implied_end(opened: str, innermost: str) -> str | None:
-    """The element that ends without a closing tag where another one opens."""
-    if opened == innermost and opened in ("a", "dd", "dt", "li", "td", "th"):
-        return opened
-    starts_block = opened in _BLOCKS or opened in _LAYOUT or opened in _FURNITURE
-    return "p" if starts_block and opened != "br" else None
-
-
-def _open(tag: re.Match, parent: _Element, is_wrapper: bool) -> _Element:
-    name = tag["name"].lower()
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(tag["rest"].lower())}
-    # A heading's id repeats its words, and classes inside code name its syntax.
-    keys = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
-    labels = [] if parent.is_code else " ".join(values.get(key, "") for key in keys).split()
-    # A label such as `has-sidebar` describes the element's surroundings, not the element.
-    parts = (re.findall("[a-z]+", label) for label in labels)
-    words = {word for part in parts if _STATE_WORDS.isdisjoint(part) for word in part}
-
-    role = values.get("role", name)
-    rank = max(parent.rank, {"main": 1, "article": 2}.get(role, 0))
-    is_furniture = (
-        (not is_wrapper and (name in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)))
-        or name in _CONTROLS
-        or (not rank and not _PAGE_HEADERS.isdisjoint([name, *labels]))
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-    )
-    # Some sites wrap their main part in a form, or in an element named after its sidebar.
-    is_dropped = (parent.is_dropped or is_furniture) and role not in ("html", "body", "main")
-    return _Element(
-        name,
-        tag.start(),
-        rank,
-        is_dropped,
-        is_link=parent.is_link or "href" in values,
-        is_title=parent.is_title or name == "h1",
-        is_code=parent.is_code or name in ("code", "pre"),
+    held = _grouped(lines, (line.context.hint for line in lines))
+    stands: dict[Hint | None, Hint | None] = {None: None}
+    for hint in hints:
+        is_text = all(line.context.rank and not line.n_links for line in held[hint])
+        yields = hint.is_doubtful and (is_text or _prose(held[hint]) >= SURGE_CHARACTERS)
+        stands[hint] = stands[hint.parent] if yields else hint
+    standing = [stands[line.context.hint] for line in lines]
+    wrappers = _wrappers(_grouped(lines, standing), hints)
+    return [None if hint in wrappers else hint for hint in standing]
+
+
+def _wrappers(held: dict[Hint | None, list[Line]], hints: list[Hint]) -> set[Hint]:
+    """The hints around the bulk of a page's prose, if they are of a kind that wraps pages."""
+    may_wrap, may_wrap_title = {None: True}, {None: True}
+    for hint in hints:
+        may_wrap[hint] = may_wrap[hint.parent] and (hint.may_wrap_page or hint.is_doubtful)
+        is_no_frame = hint.may_wrap_page or not hint.is_frame
+        may_wrap_title[hint] = may_wrap_title[hint.parent] and is_no_frame
+    possible = (h for h in hints if (may_wrap_title if _has_title(held[h]) else may_wrap)[h])
+    fullest = max(possible, key=lambda hint: _prose(held[hint]), default=None)
+
+    inside, outside, wrappers = held[fullest], held[None], set()
+    is_headed = any(line.context.rank or line.context.block in ("h1", "h2") for line in inside)
+    is_bulk = (
+        _prose(inside) * (1 if is_headed else RIVAL_SHARE) >= SURGE_CHARACTERS
+        and _prose(inside) * RIVAL_SHARE >= _prose(outside)
+        and not any(line.context.rank and line.length for line in outside)
+        and not (_has_title(outside) and _prose(outside) >= SURGE_CHARACTERS)
     )
+    while fullest and is_bulk:
+        wrappers.add(fullest)
+        fullest = fullest.parent
+    return wrappers
+
+
+def _lay_out(lines: list[Line], keys: list[_Key], window: int) -> _Tracks:
+    tracks = defaultdict(list)
+    before, lowest, passed = None, 0, set()
+    for at, (line, key) in enumerate(zip(lines, keys)):
+        lowest = min(lowest, line.lowest)
+        if key == _PLAIN:
+            n_empty = _gap(before, line.context, lowest, passed) if before else 0
+            tracks[key] += [None] * min(n_empty, window)
+            before, lowest, passed = line.context, line.context.depth, set()
+        else:
+            passed.add(key)
+        tracks[key].append(at)
+    return tracks
+
+
+def _gap(before: Context, after: Context, lowest: int, passed: set[_Key]) -> float:
+    """The empty lines between two lines of the plain page: one for each layout edge.
+
+    A part of the frame between them adds one more, and so does a change between bare text and
+    paragraphs. Links and marked parts make a dive. A title keeps to the text after it.
+    """
+    n_edges, kinds = before.depth + after.depth - 2 * lowest, set(map(type, passed))
+    is_framed = any(isinstance(key, Hint) and key.is_frame for key in passed)
+    if before.is_title and _Region not in kinds:
+        return n_edges + 1 if is_framed or _Links in kinds else 0
+    if kinds - {Hint} or (after.is_title and n_edges):
+        return math.inf
+    return n_edges + is_framed + ((before.block in LAYOUT) != (after.block in LAYOUT))
+
+
+def _surge_lengths(
+    lines: list[Line], tracks: _Tracks, lengths: dict[_Key, list[int]], window: int
+) -> dict[_Key, int]:
+    """For each track, how many of its characters weigh as much as a surge.
+
+    The main text is sought in the regions of highest rank, where the fullest window surges however
+    short it is. An untitled one gives way to a far longer stretch of the plain page with a title.
+    """
+    regions = [key for key in tracks if isinstance(key, _Region)]
+    peaks = {key: max(_window_sums(lengths[key], window)) for key in regions}
+
+    def lines_of(numbers: Iterable[int | None]) -> list[Line]:
+        return [lines[at] for at in numbers if at is not None]
+
+    worded = (key for key in regions if any(line.length for line in lines_of(tracks[key])))
+    rank = max((key.rank for key in worded), default=0)
+    marked = lines_of(at for key in peaks if key.rank == rank for at in tracks[key])
+    if rank and _PLAIN in tracks and not _has_title(marked):
+        for start, end in surges(lengths[_PLAIN], window):
+            rival = lines_of(tracks[_PLAIN][start:end])
+            if _has_title(rival) and _prose(rival) * RIVAL_SHARE >= _prose(marked):
+                rank = 0
+
+    top = max((peak for key, peak in peaks.items() if key.rank == rank), default=0) or 1
+    of_main = min(top, max(SURGE_CHARACTERS, int(RIVAL_SHARE * top) if rank else 0))
+    of_rest = FURNITURE_FACTOR * max(top, SURGE_CHARACTERS)
+    return {key: of_main if key in peaks and key.rank == rank else of_rest for key in tracks}
+
+
+def _grouped(lines: list[Line], keys: Iterable[Hint | None]) -> dict[Hint | None, list[Line]]:
+    groups = defaultdict(list)
+    for line, key in zip(lines, keys):
+        groups[key].append(line)
+    return groups
 
 
-def _block(pieces: list[tuple[str, bool]], element: _Element) -> Iterator[_Line]:
-    decoded = [(_decode(piece), is_link) for piece, is_link in pieces]
-    if text := " ".join("".join(piece for piece, _ in decoded).split()):
-        in_links = sum(len(piece.strip()) for piece, is_link in decoded if is_link)
-        length = len(text) - in_links if 2 * in_links < len(text) else 0
-        yield _Line(text, length, element.rank, element.is_title)
+def _has_title(lines: Iterable[Line]) -> bool:
+    return any(line.context.is_title for line in lines)
 
 
-def _decode(text: str) -> str:
-    # Python refuses to read a number of thousands of digits; eight are beyond Unicode already.
-    return html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+def _prose(lines: Iterable[Line]) -> int:
+    return sum(line.length for line in lines if not line.context.is_title)
