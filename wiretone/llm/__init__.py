@@ -1,8 +1 @@
 """Turning a text corpus into training data: filters, deduplication and tokenization."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the tasks, so executors need only the third-party libraries.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
