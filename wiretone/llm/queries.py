@@ -8,19 +8,21 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wiretone.llm import byte_bpe, quality_classifier, quality_rules, token_records
+from wiretone.llm import alignment, byte_bpe, quality_classifier, quality_rules, token_records
 from wiretone.llm.decontamination import find_contamination
 from wiretone.llm.html_text import extract_main_text
 from wiretone.llm.jaccard_join import jaccard_components
+from wiretone.llm.lexical_search import rank_documents
 from wiretone.llm.line_dedup import dedup_lines
 from wiretone.llm.tables import read_table, read_texts
 from wiretone.llm.token_counts import count_tokens
 from wiretone.llm.tokenizing import tokenizer_path
 from wiretone.llm.url_filter import ALLOW, BLOCK, judge_urls
-from wiretone.workspace import scratch_path
+from wiretone.workspace import scratch_path, stage
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 END_ID = 2
 TOKEN_LIMIT = 1024
 GOOD_SCORE = 0.7
@@ -242,6 +244,52 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+RANKED_DOCUMENTS_SQL = rf"""
+WITH terms AS MATERIALIZED (
+    SELECT doc_id, item_id, term, count(*) AS tf
+    FROM (
+        SELECT doc_id, item_id, unnest(regexp_extract_all(
+            {_LOWERED_TEXT}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM (SELECT doc_id, text FROM documents UNION BY NAME SELECT item_id, text FROM benchmark)
+    )
+    GROUP BY ALL
+), held AS (
+    SELECT doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df,
+        sum(tf) OVER (PARTITION BY doc_id) AS length, sum(tf) OVER () AS n_terms,
+        (SELECT count(DISTINCT doc_id) FROM terms) AS n_documents
+    FROM terms WHERE doc_id IS NOT NULL
+), scores AS (
+    SELECT item_id, held.doc_id, sum(
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * ((1000000000 * held.tf)
+            // (1000 * held.tf + 20 * (100 - 50 + (50 * length * n_documents) // n_terms)))
+    )::BIGINT AS score
+    FROM terms JOIN held USING (term) WHERE item_id IS NOT NULL GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the fifty documents that match each benchmark item best by BM25."""
+    return rank_documents(read_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's tokens in two vocabularies, and weigh its links by the corpus's."""
+    sizes = "n_a", "n_b", "n_groups"
+    files = tokenizer_path(TOKENIZER), tokenizer_path(PIECES)
+    docs = alignment.align_tokens(read_texts(spark, data_dir), *files, [*sizes, "groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    aligned = stage(docs.withColumn("groups_sha256", digest).drop("groups"), "alignment")
+    support = alignment.link_support("links", alignment.count_links(aligned))
+    n_links = F.size("links").cast("long").alias("n_links")
+    return aligned.withColumn("support", support).select(
+        "doc_id", *sizes, n_links, "support.*", "groups_sha256"
+    )
+
+
 def encode_with_digests(docs: DataFrame) -> DataFrame:
     """Each row's token `ids`, with digests of them and of the bytes that they decode to."""
     return byte_bpe.encode(docs, tokenizer_path(RANKS), and_decode=True).select(

@@ -73,7 +73,7 @@ def shared_encoder(spark: SparkSession, file: TokenizerFile) -> Callable[[], Enc
     It adds no special tokens and neither truncates nor pads. Special strings inside a text are
     treated as the library does by default.
     """
-    builders = {".json": _json_encoder, ".model": _sentencepiece_encoder}
+    builders = {".json": json_encoder, ".model": _sentencepiece_encoder}
     if file.suffix not in builders:
         raise ValueError(f"Expected a .json or a .model file, not {file.suffix!r}.")
     return once_per_worker(spark, builders[file.suffix], file.content)
@@ -96,14 +96,18 @@ def word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 
 
 class WordMemory:
-    """An `Encoder` for byte-level BPE that passes on only the words it does not know yet.
+    """An `Encoder` that `cut`s texts into words and passes on only those it does not know yet.
 
     It learns words until a fixed amount of memory is full. Common words come early, so they are
     the ones it keeps.
     """
 
-    def __init__(self, encode_words: Encoder):
-        self._encode_words = encode_words
+    def __init__(
+        self,
+        encode_words: Encoder,
+        cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = word_offsets,
+    ):
+        self._encode_words, self._cut = encode_words, cut
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], ID_LISTS)
         # The sorted hashes of the known words, and the place of each among them.
@@ -112,7 +116,7 @@ class WordMemory:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = to_bytes(texts)
-        offsets = word_offsets(data, text_offsets)
+        offsets = self._cut(data, text_offsets)
         words = from_bytes(data, offsets).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
         return joined_lists(ids, np.searchsorted(offsets, text_offsets))
@@ -146,26 +150,29 @@ def strings_of(texts: pa.Array) -> list[str]:
     return texts.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
 
 
-def _id_lists(sequences: list[list[int]]) -> pa.Array:
+def id_lists(sequences: list[list[int]]) -> pa.Array:
+    """Python lists of ids as an array."""
     ids = np.fromiter(chain.from_iterable(sequences), np.int32)
     return from_values(ids, offsets_of([len(sequence) for sequence in sequences]))
 
 
 def _sentencepiece_encoder(content: bytes) -> Encoder:
     processor = SentencePieceProcessor(model_proto=content)
-    return lambda texts: _id_lists(processor.encode(strings_of(texts), num_threads=1))
+    return lambda texts: id_lists(processor.encode(strings_of(texts), num_threads=1))
 
 
-def _json_encoder(content: bytes) -> Encoder:
+def json_encoder(content: bytes, specials_as_text: bool = False) -> Encoder:
+    """The encoder of a `tokenizers` file, which may take special tokens' strings as plain text."""
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.encode_special_tokens = specials_as_text
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode(texts: pa.Array) -> pa.Array:
         encodings = tokenizer.encode_batch_fast(strings_of(texts), add_special_tokens=False)
-        return _id_lists([encoding.ids for encoding in encodings])
+        return id_lists([encoding.ids for encoding in encodings])
 
     if not _is_plain_byte_level(tokenizer):
         return encode

@@ -28,18 +28,21 @@ class Words(NamedTuple):
     offsets: np.ndarray
 
 
-def split_words(texts: pa.Array, alphabet: bytes) -> Words:
-    """Translate texts by `alphabet` and split them at its separators."""
+def spell_words(texts: pa.Array, alphabet: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Translate texts by `alphabet` and split them at its separators: the words and the offsets."""
     data, text_offsets = to_bytes(texts)
     translated = np.insert(data, text_offsets, _SPACE).tobytes().translate(alphabet)
     in_word = np.frombuffer(translated, np.uint8) != _SPACE
     starts, ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
     spellings = from_bytes(translated.translate(None, b" "), offsets_of(ends - starts))
+    return spellings, np.searchsorted(starts, text_offsets + np.arange(len(text_offsets)))
+
 
+def split_words(texts: pa.Array, alphabet: bytes) -> Words:
+    """`spell_words`, with a hash of each word."""
+    spellings, offsets = spell_words(texts, alphabet)
     encoded = spellings.dictionary_encode()
-    hashes = hashes_of(encoded.dictionary)
-    offsets = np.searchsorted(starts, text_offsets + np.arange(len(text_offsets)))
-    return Words(spellings, hashes[encoded.indices.to_numpy()], offsets)
+    return Words(spellings, hashes_of(encoded.dictionary)[encoded.indices.to_numpy()], offsets)
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
