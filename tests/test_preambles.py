@@ -71,7 +71,7 @@ def test_a_preamble_is_not_held_and_a_range_inside_it_ends_at_its_edge():
 def test_both_readers_give_the_same_records(spark, tmp_path, notes_are_long, split_bytes):
     contents = {"early": NEWS, "late +%": NOTES.encode() + NEWS, "never": NOTES.encode()}
     texts = {name + ending: raw for name, raw in contents.items() for ending in PACKERS}
-    files = {n + ending: pack(raw) for n, raw in contents.items() for ending, pack in PACKERS.items()}
+    files = {name + end: PACKERS[end](raw) for name, raw in contents.items() for end in PACKERS}
     archive = FileArchive(spark, write_folder(tmp_path / "in", files))
     streamed = {file.name for file in with_long_preamble(spark, archive.files, "<STORY")}
     assert streamed == {name for name in files if not name.startswith("early")}
@@ -124,7 +124,7 @@ def late_tables(table, tmp_path_factory):
     files = {"late": NOTES + samples.FILES[samples.A], "never": NOTES, **samples.FILES}
     lists = {name.removesuffix(".txt"): text for name, text in samples.WORD_LISTS.items()}
     for name, texts in (("archive_lines", files), ("lexicon_lines", lists)):
-        rows = [(key, *line) for key, text in texts.items() for line in enumerate(text.splitlines())]
+        rows = [(key, *line) for key in texts for line in enumerate(texts[key].splitlines())]
         table(SCHEMAS[name], *rows).write.parquet(table_path(folder, name))
     return folder
 

@@ -44,7 +44,10 @@ STORED = [
     ("emptied.gz", "a", "text"),
     ("gone", "a", "text"),
 ]
-CORRUPT = [("cut.gz", None, None, "corrupt", None, 2), ("failed.gz", None, None, "corrupt", None, 0)]
+CORRUPT = [
+    ("cut.gz", None, None, "corrupt", None, 2),
+    ("failed.gz", None, None, "corrupt", None, 0),
+]
 FINDINGS = [
     *CORRUPT,
     ("short.gz", "a", "text", "missing", 3, 1),

@@ -92,9 +92,12 @@ def test_a_load_that_stopped_halfway_leaves_no_trace(spark, tmp_path):
 
 def test_an_instalment_with_many_bad_files_takes_one_attempt(spark, tmp_path, monkeypatch):
     scanned, records = [], FileArchive.records
-    monkeypatch.setattr(
-        FileArchive, "records", lambda files, **c: scanned.append(files.names) or records(files, **c)
-    )
+
+    def noting(archive, **columns):
+        scanned.append(archive.names)
+        return records(archive, **columns)
+
+    monkeypatch.setattr(FileArchive, "records", noting)
     news = story("a").encode()
     sound = {"1.gz": gzip.compress(news), "3": news, "5.bz2": bz2.compress(news)}
     # The damaged files are made up for the test.
