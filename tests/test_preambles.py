@@ -6,6 +6,7 @@ import math
 import random
 import tracemalloc
 import zlib
+from collections import Counter
 from itertools import chain, repeat
 
 import pyarrow as pa
@@ -23,9 +24,9 @@ from wiretone.queries import archive as jobs
 from wiretone.session import temporary_settings
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sinks.files import export_archive
-from wiretone.sources import preambles
+from wiretone.sources import streamed
 from wiretone.sources.archive import FileArchive
-from wiretone.sources.preambles import cut_records, with_long_preamble
+from wiretone.sources.streamed import cut_records, with_long_preamble
 from wiretone.sources.tables import SCHEMAS, table_path
 
 # The notes and the damaged byte are made up for the tests. The notes look almost like a record.
@@ -42,7 +43,7 @@ PACKERS = {
 
 @pytest.fixture
 def notes_are_long(monkeypatch):
-    monkeypatch.setattr(preambles, "LONG_PREAMBLE", len(NOTES) // 2)
+    monkeypatch.setattr(streamed, "LONG_PREAMBLE", len(NOTES) // 2)
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -73,8 +74,8 @@ def test_both_readers_give_the_same_records(spark, tmp_path, notes_are_long, spl
     texts = {name + ending: raw for name, raw in contents.items() for ending in PACKERS}
     files = {name + end: PACKERS[end](raw) for name, raw in contents.items() for end in PACKERS}
     archive = FileArchive(spark, write_folder(tmp_path / "in", files))
-    streamed = {file.name for file in with_long_preamble(spark, archive.files, "<STORY")}
-    assert streamed == {name for name in files if not name.startswith("early")}
+    late = {file.name for file in with_long_preamble(spark, archive.files, "<STORY")}
+    assert late == {name for name in files if not name.startswith("early")}
 
     def parsed(parse):
         return [(name, *row) for name, raw in texts.items() for row in parse(raw)]
@@ -103,7 +104,7 @@ def test_records_after_seventy_megabytes(spark, tmp_path):
 
 
 def test_a_codec_that_only_hadoop_knows_is_left_to_it(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(preambles, "LONG_PREAMBLE", 10)
+    monkeypatch.setattr(streamed, "LONG_PREAMBLE", 10)
     text = table("value string", (NOTES + story("a"),)).coalesce(1)
     text.write.text(str(tmp_path / "in"), compression="lz4")
     headlines = records.archive_headlines(FileArchive(spark, str(tmp_path / "in")))
@@ -111,13 +112,34 @@ def test_a_codec_that_only_hadoop_knows_is_left_to_it(spark, table, tmp_path, mo
 
 
 def test_numbers_run_on_through_the_parts_of_an_export(spark, table, tmp_path, notes_are_long):
-    lines = [*NOTES.splitlines(), *(story(str(n)) for n in range(1, 41))]
+    lines = [NOTES, *(story(str(n)) for n in range(1, 41))]
     rows = table(SCHEMAS["archive_lines"], *(("a", *line) for line in enumerate(lines)))
     export_archive(rows, str(tmp_path / "in"), part_bits=3)
     headlines = records.archive_headlines(FileArchive(spark, str(tmp_path / "in")))
     assert_rows(headlines, [("a", n, str(n)) for n in range(1, 41)])
 
 
+@pytest.mark.parametrize("split_bytes", [53, 1 << 20])
+def test_a_file_without_safe_cuts_is_exported_by_many_tasks(spark, table, tmp_path, split_bytes):
+    bare = "<STORY" + "x\n" * 30 + "<STORY><TITLE>a\nb</TITLE><BODY>c\nd oil</BODY></STORY>\n" * 9
+    texts = {"bare": bare, "late": NOTES + story("a") + "\n", "never": NOTES}
+    rows = [(name, *line) for name in texts for line in enumerate(texts[name].splitlines())]
+    export_archive(table(SCHEMAS["archive_lines"], *rows), str(tmp_path / "in"), part_bits=3)
+    parts = [part.read_text() for part in sorted((tmp_path / "in").iterdir())]
+    assert "".join(parts) == "".join(texts.values())
+    assert max(part.count("\n") for part in parts) == 8
+
+    def parsed(parse):
+        return [(name, *row) for name, text in texts.items() for row in parse(text.encode())]
+
+    archive = FileArchive(spark, str(tmp_path / "in"))
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
+        assert_rows(records.archive_headlines(archive), parsed(plain.headlines))
+        assert records.closed_records(archive).count() == len(parsed(plain.articles))
+        words = Counter(word for text in texts.values() for word in plain.words(text))
+        assert_rows(archive.word_counts(), words.items())
+
+
 @pytest.fixture(scope="module")
 def late_tables(table, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("late"))

@@ -12,7 +12,7 @@ from wiretone.operators import copies, joins
 from wiretone.plans.reconcile import TreeAudit, reconcile
 from wiretone.sinks import documents
 from wiretone.sinks.documents import ARTICLE_SCHEMA, DocumentStore, read_articles, write_articles
-from wiretone.sources import preambles
+from wiretone.sources import streamed
 
 # The damaged files are made up for the test.
 FILES = {
@@ -64,7 +64,7 @@ FINDINGS = [
 
 @pytest.fixture
 def root(tmp_path, monkeypatch):
-    monkeypatch.setattr(preambles, "LONG_PREAMBLE", 200)
+    monkeypatch.setattr(streamed, "LONG_PREAMBLE", 200)
     return write_folder(tmp_path / "tree", FILES)
 
 

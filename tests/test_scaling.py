@@ -33,7 +33,7 @@ from wiretone.operators.vocabulary import markup_distortion
 from wiretone.operators.words import count_words
 from wiretone.plans.sentiment import score_articles
 from wiretone.session import temporary_settings
-from wiretone.sources import preambles
+from wiretone.sources import streamed
 from wiretone.sources.archive import FileArchive, LineArchive
 from wiretone.sources.tables import read_table
 from wiretone.workspace import CHECKPOINT_SETTING, scratch_path, shared_folder
@@ -152,7 +152,7 @@ def test_the_text_of_files_is_neither_copied_nor_shuffled(spark, tmp_path, many_
 
 def test_no_text_of_ordinary_files_passes_through_python(spark, tmp_path, monkeypatch, plan_of):
     # The files are large enough to be looked into, and their records start early.
-    monkeypatch.setattr(preambles, "LONG_PREAMBLE", 50)
+    monkeypatch.setattr(streamed, "LONG_PREAMBLE", 50)
     archive = FileArchive(spark, write_folder(tmp_path / "in", samples.FILES))
     articles = complete_articles(archive.unnumbered_records(**article_columns(archive.tags)))
     for scanned in (closed_records(archive), articles):

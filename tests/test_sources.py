@@ -18,7 +18,7 @@ from wiretone.operators.deliveries import decode_files
 from wiretone.operators.words import count_words
 from wiretone.session import temporary_settings
 from wiretone.sinks.files import export_archive, export_deliveries, export_word_lists
-from wiretone.sources import preambles
+from wiretone.sources import streamed
 from wiretone.sources.archive import FileArchive, LineArchive
 from wiretone.sources.landing import DELIVERY_SCHEMA, read_files, read_landing_folder
 from wiretone.sources.tables import SCHEMAS
@@ -117,7 +117,7 @@ def test_subfolders_are_read_and_numbered_apart(spark, tmp_path):
 
 
 def test_every_file_is_either_listed_or_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(preambles, "LONG_PREAMBLE", 100)
+    monkeypatch.setattr(streamed, "LONG_PREAMBLE", 100)
     files = {"_late": story("a"), "empty": "", "[x]* %41+é": story("b"), "_SUCCESS": ""}
     folder = write_folder(tmp_path / "in", files | {"dump": "x" * 200, "long": story("c" * 200)})
     archive = FileArchive(spark, folder)

@@ -16,7 +16,7 @@ NOTE_PREFIX = "_name="
 
 _LONGEST_STEM = 200
 _DIGEST_MARK = "@"
-_EXPORTED = re.compile(r"file=([^=]*)\.(?:part|delivery)(-?\d{12,})(?:\.(?:gz|bz2|zst))?")
+_EXPORTED = re.compile(r"file=([^=]*)\.(part|piece|delivery)(-?\d{12,})(?:\.(?:gz|bz2|zst))?")
 
 
 def _stem() -> Column:
@@ -30,6 +30,17 @@ def archive_part_name(part_no: Column) -> Column:
     return F.format_string("file=%s.part%012d", _stem(), part_no)
 
 
+def raw_piece_name(piece_no: Column) -> Column:
+    """Like `archive_part_name`, for a part that may end in the middle of a record or a word."""
+    return F.format_string("file=%s.piece%012d", _stem(), piece_no)
+
+
+def is_raw_piece(path: str) -> bool:
+    """Whether a path ends in a `raw_piece_name`."""
+    match = _EXPORTED.fullmatch(path.rpartition("/")[2])
+    return bool(match) and match[2] == "piece"
+
+
 def delivery_name() -> Column:
     """The name of an exported `delivery_id`, which keeps deliveries of one `file_name` apart."""
     return F.format_string("file=%s.delivery%020d", _stem(), "delivery_id")
@@ -49,6 +60,6 @@ def exported_as(name: str, read_note: Callable[[str], str]) -> tuple[str, int] |
     """
     if not (match := _EXPORTED.fullmatch(name)):
         return None
-    stem, number = match.groups()
+    stem, _, number = match.groups()
     is_digest = stem.startswith(_DIGEST_MARK)
     return read_note(NOTE_PREFIX + stem) if is_digest else unquote_plus(stem), int(number)

@@ -11,11 +11,16 @@ from itertools import groupby
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wiretone import folders
-from wiretone.functions.file_names import archive_part_name, delivery_name, name_notes
+from wiretone.functions.file_names import (
+    archive_part_name,
+    delivery_name,
+    name_notes,
+    raw_piece_name,
+)
 from wiretone.functions.markup import RECORD_TAG, record_start
 from wiretone.operators.joins import broadcast_if_small
 from wiretone.operators.lexicon import LIST_NAMES
@@ -65,8 +70,9 @@ def export_archive(
 
     A long file is written by many tasks, in parts of about `2 ** part_bits` lines that give the
     file when concatenated. A part ends between a record's tag name and the space after it, the one
-    place that is a boundary for records and for words alike. By default parts are small enough to
-    keep all cores busy, and at most some two million lines long.
+    place that is a boundary for records and for words alike. A file that goes on for longer than a
+    part without such a place is cut at plain line ends instead, and is slower to read. By default
+    parts are small enough to keep all cores busy, and at most some two million lines long.
     """
     if part_bits is None:
         lines_per_core = lines.count() // lines.sparkSession.sparkContext.defaultParallelism
@@ -74,7 +80,7 @@ def export_archive(
     start = record_start(record_tag)
     boundary = f"{start} "
     lines = lines.withColumn("region", F.shiftright("line_no", part_bits))
-    regions = _name_regions(lines, boundary)
+    regions = _name_regions(lines, boundary, part_bits)
 
     line_no, line = F.col("line_no"), F.concat("line_text", F.lit("\n"))
     cut_at = F.instr("line_text", boundary) + len(start)
@@ -92,20 +98,37 @@ def export_archive(
     write_files(noted, folder, ["line_no"])
 
 
-def _name_regions(lines: DataFrame, boundary: str) -> DataFrame:
+def _name_regions(lines: DataFrame, boundary: str, part_bits: int) -> DataFrame:
     """For each region of lines, its first line with a boundary and the parts on either side."""
     has_boundary = F.col("line_text").contains(boundary)
     regions = lines.groupBy("file_name", "region").agg(
-        F.min(F.when(has_boundary, F.col("line_no"))).alias("cut_line")
+        F.min(F.when(has_boundary, F.col("line_no"))).alias("cut_line"),
+        F.count("*").alias("n_lines"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("region")
-    cuts_before = F.count("cut_line").over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    in_file = Window.partitionBy("file_name")
+    earlier = in_file.orderBy("region").rowsBetween(Window.unboundedPreceding, -1)
+    uncut_lines = F.when(F.isnull("cut_line"), F.col("n_lines")).otherwise(0)
+    cuts_before, is_raw = F.col("cuts_before"), F.col("is_raw")
+    measured = (
+        regions.withColumn("cuts_before", F.count("cut_line").over(earlier))
+        .withColumn("lines_before", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
+        .withColumn("run", F.sum(uncut_lines).over(Window.partitionBy("file_name", cuts_before)))
+        .withColumn("is_raw", F.max("run").over(in_file) > 2**part_bits)
+    )
+
+    def name(part_no: Column) -> Column:
+        piece = raw_piece_name(F.shiftright("lines_before", part_bits))
+        return F.when(is_raw, piece).otherwise(archive_part_name(part_no))
+
     # Both sides of a file's first cut are part 1, so a short file stays in one piece.
-    names = {
-        "name_before": archive_part_name(F.greatest(cuts_before, F.lit(1))),
-        "name_after": archive_part_name(cuts_before + 1),
-    }
-    return checkpoint(regions.withColumns(names))
+    named = measured.select(
+        "file_name",
+        "region",
+        F.when(~is_raw, F.col("cut_line")).alias("cut_line"),
+        name(F.greatest(cuts_before, F.lit(1))).alias("name_before"),
+        name(cuts_before + 1).alias("name_after"),
+    )
+    return checkpoint(named)
 
 
 def export_word_lists(lines: DataFrame, folder: str) -> list[str]:

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wiretone.functions.columns import computed_once
+from wiretone.functions.file_names import is_raw_piece
 from wiretone.functions.markup import DEFAULT_TAGS, Tags, record_start
 from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
 from wiretone.operators.ordered import running_sums
 from wiretone.operators.words import explode_words
 from wiretone.session import bytes_setting, preferred_settings, set_defaults, temporary_settings
-from wiretone.sources import preambles
+from wiretone.sources import streamed
 from wiretone.sources.manifest import File, Skipped, list_files, scan, scanned_path
 from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, stage
@@ -79,8 +80,8 @@ class FileArchive(Archive):
     """UTF-8 text files, given as files, folders or globs, and listed once by `list_files`.
 
     Two files under one name raise an error. The parts that `export_archive` makes of a large file
-    are read as that one file. Spark's text reader cuts the records, except in files whose preamble
-    is too long for it; see `preambles`.
+    are read as that one file. Spark's text reader cuts the records. Only the files that it cannot
+    take, such as those with a very long preamble, are `streamed` instead.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str], tags: Tags = DEFAULT_TAGS):
@@ -136,8 +137,8 @@ class FileArchive(Archive):
         return self._numbered(staged, staged)
 
     def text(self) -> DataFrame:
-        pieces = scan(self.spark, self.files, "text", lineSep=" ")
-        return pieces.select("_metadata.file_path", "value").toDF("file_key", "text")
+        pieces = self._cut_at(" ", self._raw_exports(), keep_first=True)
+        return pieces.select("_uri", "value").toDF("file_key", "text")
 
     def word_counts(self, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """The frequency table of all files. Equal pieces of text are counted, then cleaned once."""
@@ -151,16 +152,26 @@ class FileArchive(Archive):
     def file_names(self) -> DataFrame:
         return literal_table(self.spark, "file_name string", zip(self.names))
 
+    def _raw_exports(self) -> list[list[File]]:
+        return [parts for parts in self._parts.values() if is_raw_piece(parts[0].path)]
+
     @cached_property
-    def _streamed(self) -> list[File]:
-        first_parts = (parts[0] for parts in self._parts.values())
-        return preambles.with_long_preamble(self.spark, first_parts, record_start(self.tags.record))
+    def _streamed(self) -> list[list[File]]:
+        firsts = (parts[0] for parts in self._parts.values() if not is_raw_piece(parts[0].path))
+        late = streamed.with_long_preamble(self.spark, firsts, record_start(self.tags.record))
+        return [*self._raw_exports(), *([part] for part in late)]
 
     def _chunks(self) -> DataFrame:
         """A row for each file's preamble and each of its records, with row ids that count up."""
-        start, streamed = record_start(self.tags.record), set(self._streamed)
-        scanned = (file for file in self.files if file not in streamed)
-        chunks = scan(self.spark, scanned, "text", lineSep=start).select(
+        start = record_start(self.tags.record)
+        record = F.concat(F.lit(start), decode_utf8("value")).alias("record")
+        return self._cut_at(start, self._streamed, keep_first=False).select(*_SPLIT, "_row", record)
+
+    def _cut_at(self, separator: str, runs: list[list[File]], keep_first: bool) -> DataFrame:
+        """The text between separators as `value`. The given `runs` of parts are streamed."""
+        taken = {part for parts in runs for part in parts}
+        scanned = (file for file in self.files if file not in taken)
+        chunks = scan(self.spark, scanned, "text", lineSep=separator).select(
             F.col("_metadata.file_path").alias("_uri"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.col("_metadata.file_block_length").alias("_length"),
@@ -168,11 +179,9 @@ class FileArchive(Archive):
             F.monotonically_increasing_id().alias("_row"),
             "value",
         )
-        if streamed:
-            rest = preambles.stream_chunks(self.spark, self._streamed, start)
-            chunks = chunks.unionByName(rest.withColumn("value", F.col("value").cast("string")))
-        record = F.concat(F.lit(start), decode_utf8("value"))
-        return chunks.select(*_SPLIT, "_row", record.alias("record"))
+        if not runs:
+            return chunks
+        return chunks.unionByName(streamed.stream_chunks(self.spark, runs, separator, keep_first))
 
     def _numbered(self, parsed: DataFrame, counted: DataFrame) -> DataFrame:
         """Turn row ids into positions by one count per split, and drop the preambles."""

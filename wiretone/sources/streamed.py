@@ -1,9 +1,11 @@
-"""Reading the records of files in which the first one comes late, or never.
+"""Reading, as streams in tasks, the few files that Spark's text reader cannot take.
 
-Spark's text reader, cutting at record tags, holds all that precedes the first tag as one value, and
-every split inside it reads on to its end. So tasks first look into the files that are large enough
-to hide a long preamble. Those that do are read here instead, as streams that throw text away until
-they meet a tag. The look only chooses the reader; both give the same records.
+That reader, cutting at record tags, holds all that precedes the first tag as one value, and every
+split inside it reads on to its end. So tasks first look into the files that are large enough to
+hide a long preamble. Those that do are read here, throwing text away until a tag comes. The look
+only chooses the reader; both give the same records.
+
+The others are exported files whose parts end in the middle of records and words.
 """
 
 import math
@@ -53,24 +55,33 @@ def with_long_preamble(spark: SparkSession, files: Iterable[File], start: str) -
     return [large[path] for (path,) in listed.mapInArrow(look, listed.schema).collect()]
 
 
-def stream_chunks(spark: SparkSession, files: Sequence[File], start: str) -> DataFrame:
-    """What a text scan that cuts at `start` gives, but with every preamble left empty.
+def stream_chunks(
+    spark: SparkSession, files: Sequence[Sequence[File]], separator: str, keep_first: bool = False
+) -> DataFrame:
+    """What a text scan that cuts at `separator` gives, of files that are each a run of parts.
 
-    A row has the bytes after a tag as its `value`, and its `_row` number in the range of `_length`
-    bytes from `_split` in which that tag begins. A plain file is read in many ranges at once.
+    A row has the text after a separator as its `value`, and its `_row` number in the range of
+    `_length` bytes from `_split` in which that begins. A plain part is read in many ranges at once.
+    The text before a file's first separator is left empty, unless `keep_first`.
     """
-    tag, step = start.encode(), bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    tag, step = separator.encode(), bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+    paths = [[part.path for part in parts] for parts in files]
     ranges = [
-        (file.path, offset)
-        for file in files
-        for offset in ([0] if is_compressed(file.path) else range(0, file.n_bytes, step))
+        (file_no, part_no, offset)
+        for file_no, parts in enumerate(files)
+        for part_no, part in enumerate(parts)
+        for offset in ([0] if is_compressed(part.path) else range(0, part.n_bytes, step))
     ]
 
-    def read_range(path: str, offset: int) -> Iterator[pa.RecordBatch]:
-        length = math.inf if is_compressed(path) else step
-        records = cut_records(read_blocks(path, offset), tag, length)
+    def read_range(file_no: int, part_no: int, offset: int) -> Iterator[pa.RecordBatch]:
+        path, *following = paths[file_no][part_no:]
+        opens_file = part_no == offset == 0
+        added = tag if opens_file and keep_first else b""
+        length = math.inf if is_compressed(path) else len(added) + step
+        beyond = chain.from_iterable(map(read_blocks, following))
+        records = cut_records(chain([added], read_blocks(path, offset)), tag, length, beyond)
         row = 0
-        for values in _in_blocks(records if offset else chain([b""], records)):
+        for values in _in_blocks(chain([b""], records) if opens_file and not added else records):
             where = [pa.repeat(value, len(values)) for value in (quote(path), offset, step)]
             rows = pa.array(range(row, row := row + len(values)))
             columns = [*where, rows, pa.array(values, pa.binary())]
@@ -81,20 +92,27 @@ def stream_chunks(spark: SparkSession, files: Sequence[File], start: str) -> Dat
             for wanted in batch.to_pylist():
                 yield from read_range(**wanted)
 
-    listed = literal_table(spark, "path string, offset bigint", ranges)
+    listed = literal_table(spark, "file_no int, part_no int, offset bigint", ranges)
     spread = _spread(listed, len(ranges), max(_SMALLEST_TASK_BYTES // step, 1))
     # A range's rows are numbered the same whichever task reads it.
-    return spread.mapInArrow(read, _CHUNK_SCHEMA).withColumn("_task", F.lit(0))
+    known = {"value": F.col("value").cast("string"), "_task": F.lit(0)}
+    return spread.mapInArrow(read, _CHUNK_SCHEMA).withColumns(known)
 
 
-def cut_records(blocks: Iterable[bytes], tag: bytes, n_bytes: float) -> Iterator[bytes]:
-    """What follows each `tag` that begins in the first `n_bytes`, up to the next tag or the end.
+def cut_records(
+    blocks: Iterable[bytes], tag: bytes, n_bytes: float, beyond: Iterable[bytes] = ()
+) -> Iterator[bytes]:
+    """What follows each `tag` that begins in the first `n_bytes` of `blocks`, up to the next tag.
 
-    Only one record is held at a time, and nothing of the text before the first. As in Spark's
-    reader, a tag at the very end gives no row: the next part of an exported file goes on from it.
+    The last record may run on into the blocks `beyond`. Only one is held at a time, and nothing of
+    the text before the first. As in Spark's reader, a tag at the very end gives no row: the next
+    part of an exported file goes on from it.
     """
     pieces, rest, position = None, b"", 0
-    for block in blocks:
+    for block in chain(blocks, [None], beyond):
+        if block is None:
+            n_bytes = min(n_bytes, position + len(rest))
+            continue
         data, at = rest + block, 0
         while (found := data.find(tag, at)) >= 0:
             if pieces is not None:
