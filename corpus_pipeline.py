@@ -1,8 +1,11 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return documents with the columns they came with. The operators' docstrings say
-what becomes of nulls, empty texts and repeated rows; an empty table passes through every stage.
+All but the last return documents with the columns they came with. An empty table passes through
+every stage. A very long text is never cut, so one task must hold it with its working arrays.
+
+Repeated lines go before near duplicates do. A near copy that shares whole lines with an earlier
+document therefore loses those lines, and what is left of it may no longer be similar enough to go.
 """
 
 import argparse
@@ -22,7 +25,9 @@ from wiretone.workspace import stage
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty texts among them.
 
-    The cutoffs are calibrated for each language on those of `docs` that `labels` covers.
+    The cutoffs are calibrated for each language on those of `docs` that `labels` covers; a null
+    language is one of its own. Repeated rows count once there, and stay or go together. Further
+    columns stay as they are, whatever their names.
     """
     cutoffs = quality_rules.calibrate(docs, read_table(spark, sf_dir, "labels"))
     return quality_rules.drop_rejected(docs, cutoffs)
@@ -31,7 +36,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the later occurrences of three-line windows, and drop the documents that this empties.
 
-    Null, empty and shorter texts pass unchanged, and repeated rows are cut alike.
+    Null, empty and shorter texts pass unchanged, and repeated rows are cut alike. `n_chars` follows
+    the text; further columns stay as they are, whatever their names.
     """
     return drop_repeated_lines(docs)
 
@@ -39,7 +45,8 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents linked by 80% of their five-word shingles.
 
-    Texts without words all stay. Of a repeated row with words, one stays.
+    Texts without words all stay. Of a repeated row with words, one stays. Further columns stay as
+    they are, whatever their names.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
@@ -47,7 +54,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents with ten words in a row, or all the words, of an item of `benchmark`.
 
-    Null and empty texts stay, and repeated rows stay or go together.
+    Null and empty texts stay, and repeated rows stay or go together. Further columns stay as they
+    are, whatever their names.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -55,7 +63,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its byte-level BPE `ids`, with digests of them and of their decoded bytes.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids, and repeated rows are each encoded. Only `doc_id` is carried
+    over, so no further column can clash.
     """
     return encode_with_digests(docs)
 

@@ -353,3 +353,35 @@ def test_each_markup_fault_is_located(job):
     lines = [("a", *line) for line in enumerate(records.values())]
     expected = [("a", news_no, fault) for news_no, fault in enumerate(records, 1) if fault]
     assert_rows(job("audit_record_markup", archive_lines=lines), expected)
+
+
+class TestTokens:
+    def test_tokens_are_numbered_after_cleaning(self, job):
+        text = "The U.S. &lt;ACM> rose 5 pct\nin a B-2 café"
+        tokens = ["the", "us", "acm", "rose", "pctin", "caf"]
+        result = job("tokenize", bodies(text, None, "1 x"))
+        assert_rows(result, [(1, number, token) for number, token in enumerate(tokens, 1)])
+
+    def test_stop_words_leave_gaps_in_the_numbers(self, job):
+        result = job("tokenize_articles", bodies("THE price of a oil &amp; Their gas", "it is"))
+        assert_rows(result, [(1, 2, "price"), (1, 4, "oil"), (1, 5, "amp"), (1, 7, "gas")])
+
+    def test_stop_words_go_in_any_case_and_repeats_stay(self, job):
+        titles = ["OIL AND oil: It's NOT From Them", "No", None]
+        result = job("remove_stop_words", [article(title) for title in titles])
+        assert_rows(result, [(1, word) for word in ("oil", "oil", "its", "from", "them")])
+
+    def test_headline_tokens_keep_single_letters_and_figures_keep_their_place(self, job):
+        titles = [" A &lt;ACM>\t1987\n well-known\u00a0one ", " ", None]
+        result = job("tokenize_headlines", [article(title) for title in titles])
+        assert_rows(result, [(1, 1, "a"), (1, 2, "ltacm"), (1, 3, ""), (1, 4, "wellknownone")])
+
+    def test_of_the_rarest_words_the_first_by_spelling_wins(self, job):
+        result = job("least_frequent_word", bodies("zinc tin coal coal the", "tin zinc coal"))
+        assert_rows(result, [("tin", 2)])
+
+    def test_each_feed_has_a_summary_even_without_words(self, job):
+        texts = [("a", "oil tin oil"), ("a", "tin zinc gas"), (None, "oil"), ("b", "the 1")]
+        result = job("word_statistics_by_feed", [article(body=b, feed=feed) for feed, b in texts])
+        of_a, of_none = ("a", 6, 4, 2, "oil", 2, "gas", 1), (None, 1, 1, 1, "oil", 1, "oil", 1)
+        assert_rows(result, [of_a, of_none, ("b", 0, 0, 0, None, None, None, None)])
