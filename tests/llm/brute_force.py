@@ -9,6 +9,7 @@ from html.parser import HTMLParser
 from itertools import accumulate, combinations
 from pathlib import Path
 
+import numpy as np
 import tiktoken
 import xxhash
 from sentencepiece import SentencePieceProcessor
@@ -115,6 +116,46 @@ def base_signals(text):
     )
 
 
+def rule_levels(text):
+    """Each rule's share in thousandths, rounded up; None if the text fails the base rules."""
+    n_words, n_chars, n_symbols, n_dup_lines, n_repeated, failed = base_signals(text)
+    shares = {
+        "symbols": (n_symbols, n_chars),
+        "capitals": (len(re.findall("[A-Z]", text)), n_chars),
+        "repeated_words": (n_repeated, n_words),
+        "repeated_lines": (n_dup_lines, sum(bool(words_of(line)) for line in text.split("\n"))),
+    }
+    return None if failed else {rule: math.ceil(1000 * Fraction(*s)) for rule, s in shares.items()}
+
+
+def certified_cutoff(labelled, rule, risk, doubt):
+    """Of the cutoffs that pass a binomial test in turn, the middle of those with fewest errors."""
+    good, bad = ([levels[rule] for levels, q in labelled if q == kind] for kind in (1, 0))
+    gains, n = {}, len(good)
+    for cutoff in range(1000, -1, -1):
+        lost = sum(level > cutoff for level in good)
+        if sum(math.comb(n, k) * risk**k * (1 - risk) ** (n - k) for k in range(lost + 1)) > doubt:
+            break
+        gains[cutoff] = sum(level > cutoff for level in bad) - lost
+    most = max(gains.values())
+    best = sorted(cutoff for cutoff, gain in gains.items() if gain == most)
+    return best[len(best) // 2] if most > 0 else 1000
+
+
+def naive_bayes_svm(held, is_good, cost):
+    """The log-count ratios of a 0/1 matrix, and the weights and intercept by projected gradient."""
+    smoothing = 1 / min(is_good.sum(), (~is_good).sum())
+    good, bad = (held[kind].mean(axis=0) + smoothing for kind in (is_good, ~is_good))
+    scaled = held * np.log(good / bad)
+    unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    signed = np.column_stack([unit, np.ones(len(held))]) * np.where(is_good, 1, -1)[:, None]
+    gram, duals = signed @ signed.T, np.zeros(len(held))
+    step = 1 / np.linalg.norm(gram, 2)
+    for _ in range(50_000):
+        duals = (duals - step * (gram @ duals - 1)).clip(0, cost)
+    return np.log(good / bad), signed.T @ duals
+
+
 def url_verdict(url, rules, default="allow"):
     """A URL's host, path, winning rule and verdict, from trying every rule."""
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]

@@ -10,6 +10,7 @@ from tests.llm import brute_force
 from tests.llm.samples import prose
 from wiretone.llm import quality_classifier, queries
 from wiretone.llm.quality_rules import allowed_errors, calibrate, drop_rejected, judge
+from wiretone.sources.tables import table_path
 
 DOCUMENTS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -67,6 +68,34 @@ class TestRules:
         fresh = [(n, with_symbols(-n, draw.randrange(200)), "noisy") for n in range(2000)]
         assert drop_rejected(table(DOCUMENTS, *fresh), cutoffs).count() >= 2000 * (1 - noisy.risk)
 
+    def test_cutoffs_and_verdicts_match_a_loop_over_all_cutoffs(self, table):
+        draw, rows, labels = random.Random(1), [], {}
+        for n in range(2600):
+            # Texts made up for the test. Bad ones have more of one fault, but the kinds overlap.
+            amounts = [draw.randrange(6) for _ in range(4)]
+            amounts[n // 2 % 4] += 0 if n % 5 else draw.randrange(1, 9)
+            symbols, capitals, words, lines = amounts
+            faults = "#" * 4 * symbols + "A" * 5 * capitals + " go" * 2 * words + "\nmore" * lines
+            rows.append((n, prose(n, draw.randrange(45, 90)) + faults, "ab"[n % 2]))
+            labels |= {n: int(n % 5 > 0)} if n < 2400 else {}
+        documents = table(DOCUMENTS, *rows)
+        cutoffs = calibrate(documents, table(LABELS, *labels.items()))
+
+        expected, verdicts = [], []
+        for lang in "ab":
+            levels = {n: brute_force.rule_levels(text) for n, text, of in rows if of == lang}
+            labelled = [(levels[n], labels[n]) for n in levels if n in labels and levels[n]]
+            chosen = {
+                rule: brute_force.certified_cutoff(labelled, rule, 0.05 / 4, 0.1 / 2 / 4)
+                for rule in labelled[0][0]
+            }
+            expected += [(lang, *pair) for pair in chosen.items()]
+            for n, of_text in levels.items():
+                verdicts.append((n, bool(of_text) and all(of_text[r] <= chosen[r] for r in chosen)))
+        assert all(cutoff < 1000 for _, _, cutoff in expected)
+        assert_rows(cutoffs.select("stratum", "rule", "cutoff"), expected)
+        assert_rows(judge(documents, cutoffs).select("doc_id", "kept"), verdicts)
+
     def test_a_stratum_with_labels_for_one_test_gets_every_rule(self, table):
         # Junk made up for the test: each kind passes the base rules and breaks one other.
         def junk(seed):
@@ -143,6 +172,30 @@ class TestClassifier:
         assert most - 3 <= len(sample) <= most
         assert sample == quality_classifier.train(documents.repartition(3), labels, **bound)
 
+    @pytest.mark.parametrize("cost", [0.05, 1.0])
+    def test_ratios_and_weights_match_a_dense_solver(self, monkeypatch, cost):
+        monkeypatch.setattr(quality_classifier, "_TOLERANCE", 1e-5)
+        monkeypatch.setattr(quality_classifier, "_MAX_EPOCHS", 5000)
+        draw, is_good = np.random.default_rng(0), np.arange(60) % 3 > 0
+        held = draw.random((60, 25)) < draw.uniform(0.1, 0.6, (2, 25))[is_good.astype(int)]
+        model = quality_classifier._fit_margins(list(map(np.flatnonzero, held)), is_good, cost)
+
+        ratios, weights = brute_force.naive_bayes_svm(held, is_good, cost)
+        assert model.ratios[:25] == pytest.approx(ratios, abs=1e-5)
+        assert [*model.weights[:25], model.intercept] == pytest.approx(weights, abs=1e-3)
+        assert not model.ratios[25:].any() and not model.weights[25:].any()
+
+    def test_held_out_labels_change_no_score(self, spark, docs, table, examples, tmp_path):
+        def scores(name, is_flipped):
+            labels = [(n, q ^ is_flipped(zlib.crc32(b"%d" % n) % 4)) for n, q in examples[1]]
+            docs(examples[0]).write.parquet(table_path(tmp_path / name, "documents"))
+            table(LABELS, *labels).write.parquet(table_path(tmp_path / name, "labels"))
+            return rows_of(queries.quality_scores(spark, str(tmp_path / name)))
+
+        as_given = scores("given", lambda _: False)
+        assert scores("held out", lambda fold: fold == 2) == as_given
+        assert scores("learned from", lambda fold: fold == 1) != as_given
+
     def test_a_saved_model_gives_the_same_scores(self, spark, docs, table, examples, tmp_path):
         documents, path = docs(examples[0]), str(tmp_path / "model")
         model = quality_classifier.train(documents, table(LABELS, *examples[1]))

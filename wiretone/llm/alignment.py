@@ -66,8 +66,8 @@ def align_tokens(
     - `links`: for each group, its last A id times 2 ** 32 plus its last B id.
 
     A null or empty text has no tokens, and neither has one that either side does not spell byte for
-    byte. Every row is aligned by itself, whatever its id. A text must fit in a task some fifty
-    times over. Other columns are ignored; no rows give no rows.
+    byte. Every row is aligned by itself, whatever its id. A very long text is never cut; one task
+    must hold it with its working arrays. Other columns are ignored; no rows give no rows.
     """
     spellers = [shared_speller(docs.sparkSession, read_tokenizer(p)) for p in (a_path, b_path)]
     names = list(columns)

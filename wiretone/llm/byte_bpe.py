@@ -57,6 +57,7 @@ def encode(
 
     A null or empty text has no ids, and bytes that are not UTF-8 count as U+FFFD. Every row is
     encoded by itself, whatever its id. Other columns are ignored; no rows give no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     content = read_tokenizer(ranks_path).content
     encoder = once_per_worker(docs.sparkSession, _encoder, content, pattern)

@@ -56,8 +56,8 @@ def find_contamination(
 
     A null or empty text has no words, and such an item hits nothing. An item without an id hits
     words but is not listed; repeated items are listed once. Every row gets a result, whatever its
-    id. A text must fit in a task some twenty times over. Other columns are ignored, no rows give no
-    rows, and an empty benchmark hits nothing.
+    id. Other columns are ignored, no rows give no rows, and an empty benchmark hits nothing.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     sketches, matches, owners = _search(docs, benchmark, window, gram)
     key = F.struct(*IDENTITY).alias("identity")

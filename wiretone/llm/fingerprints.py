@@ -46,8 +46,8 @@ class MinHash:
 
         Words are parted by ASCII white space and put in lower case. A text with fewer words than a
         shingle is one shingle, so null, empty and blank texts share a fingerprint. Equal texts get
-        equal fingerprints, whatever their rows. A text must fit in a task some ten times over.
-        Other columns stay, except one called `name`; no rows give no rows.
+        equal fingerprints, whatever their rows. A very long text is never cut; one task must hold
+        it with its words. Other columns stay, except one called `name`; no rows give no rows.
         """
         # The caller's columns go by their positions meanwhile, so that no name can clash.
         kept = [f"kept_{n}" for n in range(len(rows.columns))]

@@ -58,8 +58,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Character references are decoded, white space inside a block becomes one space, and blocks are
     trimmed and joined by LF; `<br>` ends a block. Broken markup is read as far as it goes. Null or
     empty HTML, or a page of nothing but furniture, gives the empty text. Every row is read by
-    itself, whatever its id, without a shuffle, so a page must fit in a task some twenty times over.
-    Other columns are ignored; no rows give no rows.
+    itself, whatever its id, without a shuffle. Other columns are ignored; no rows give no rows.
+    A very long page is never cut; one task must hold it with its lines.
     """
 
     def extract(sources: pa.Array) -> pa.Array:

@@ -62,8 +62,9 @@ def jaccard_components(
     group of near copies; the components alone do not.
 
     A null text or one without words links with nothing. Rows without an id take part, and name a
-    component (as null) only if no row in it has an id. Repeated rows link like any copies. A text
-    must fit in a task some twenty times over. Other columns are ignored; no rows give no rows.
+    component (as null) only if no row in it has an id. Repeated rows link like any copies. Other
+    columns are ignored; no rows give no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     classified = _classify(docs, shingle_words, threshold, count_links)
     component_id = F.col("first.doc_id").alias("component_id")

@@ -77,8 +77,9 @@ def rank_documents(
     above 0 are ranked, and equal ones go by id, with documents that have none last.
 
     A null or empty text has no terms, so it finds nothing and is not found. Repeated documents each
-    count. Each distinct row of id and text is an item, ranked by itself. A text must fit in a task
-    some ten times over. Other columns are ignored; an empty table on either side gives no rows.
+    count. Each distinct row of id and text is an item, ranked by itself. Other columns are ignored;
+    an empty table on either side gives no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     if k < 1 or scoring.saturation < 0 or not 0 <= scoring.length_percent <= 100:
         raise ValueError("k must be positive, saturation not negative, and a percentage 0 to 100.")

@@ -30,6 +30,7 @@ def dedup_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
     A null text stays null and has no lines. A text with fewer filled lines than a window is never
     changed. Rows without an id come last, rows with one id are ordered by a hash of their texts,
     and repeated rows all get the same result. Other columns are ignored; no rows give no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     return _cut(docs, window).select("row.doc_id", "text", "n_lines", "n_removed", "removed")
 

@@ -95,6 +95,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Only the text counts. A null or empty text has no n-grams and gets the intercept's score. Every
     row is scored, whatever its id. Other columns are ignored; no rows give no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -117,6 +117,7 @@ def judge(docs: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFra
     A null or empty text has no words and fails the base rules. In a stratum without cutoffs only
     the base rules apply. Every row is judged by itself, whatever its id. Other columns are
     ignored; no rows give no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     verdicts = _verdicts(docs, cutoffs, stratum)
     return verdicts.select("row.doc_id", "signals.*", "base_failed", "failed_rules", "kept")

@@ -33,6 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
 
     A null or empty text has no bytes and no tokens. Every row gets a result, whatever its id.
     Other columns are ignored; no rows give no rows.
+    A very long text is never cut; one task must hold it with its working arrays.
     """
     tokenizer = read_tokenizer(tokenizer_path)
     cache = open_cache(docs.sparkSession, cache_path)

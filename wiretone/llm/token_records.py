@@ -56,7 +56,8 @@ def write_records(docs: DataFrame, store: str, tokenizer_path: str, end_id: int)
     an id come last, rows with one id are ordered by a hash of their texts, and repeated rows each
     get a record. A null or empty text gives just the end id. Other columns are ignored, and no
     rows give an empty store. The store must lie on a file system that Arrow can write to from every
-    executor: a shared mount, HDFS, S3 or GCS.
+    executor: a shared mount, HDFS, S3 or GCS. A very long text is never cut; one task must hold it
+    with its working arrays.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, read_tokenizer(tokenizer_path))

@@ -50,6 +50,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A null URL or one without `://` has an empty host and path and fits no rule. A rule with a null
     path fits every path; one without a host, or with a verdict other than allow or block, is
     ignored. Every row is judged, whatever its id. Other columns are ignored; no rows give no rows.
+    A very long URL is never cut; it need only fit in a task.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"The default must be {ALLOW!r} or {BLOCK!r}.")
