@@ -209,6 +209,10 @@ class TestMainText:
         )
         assert main_text(page) == f"Title\n{FIRST}"
 
+    def test_a_page_labelled_after_its_sidebar_keeps_its_titled_text(self):
+        page = f"<div class=sidebar-right><h1>Title</h1><p>{FIRST}<div class=sidebar>{THIRD}"
+        assert main_text(page) == f"Title\n{FIRST}"
+
     def test_a_titled_form_does_not_replace_other_text(self):
         form = f"<form><h1>Sign up</h1><p>{THIRD}</form>"
         assert main_text(f"<article>Short.</article>{form}") == "Short."
@@ -217,6 +221,7 @@ class TestMainText:
     def test_a_teaser_gives_way_to_the_surge_at_the_title(self):
         teaser = "<div><div><article>Read this next.</article></div></div>"
         assert main_text(f"<div><h1>Title</h1><p>{FIRST}</div>{teaser}") == f"Title\n{FIRST}"
+        assert main_text(f"<main><h1>Title</h1><p>{FIRST}{teaser}</main>") == f"Title\n{FIRST}"
         assert main_text(f"<h1>Site</h1><article>Short.</article><div>{THIRD}</div>") == "Short."
 
     @pytest.mark.parametrize(

@@ -139,13 +139,11 @@ def _standing_hints(lines: list[Line], hints: list[Hint]) -> list[Hint | None]:
 
 
 def _wrappers(held: dict[Hint | None, list[Line]], hints: list[Hint]) -> set[Hint]:
-    """The hints around the bulk of a page's prose, if they are of a kind that wraps pages."""
-    may_wrap, may_wrap_title = {None: True}, {None: True}
+    """The hints around the bulk of a page's prose, if it has the title or they may wrap a page."""
+    may_wrap = {None: True}
     for hint in hints:
         may_wrap[hint] = may_wrap[hint.parent] and (hint.may_wrap_page or hint.is_doubtful)
-        is_no_frame = hint.may_wrap_page or not hint.is_frame
-        may_wrap_title[hint] = may_wrap_title[hint.parent] and is_no_frame
-    possible = (h for h in hints if (may_wrap_title if _has_title(held[h]) else may_wrap)[h])
+    possible = (hint for hint in hints if may_wrap[hint] or _has_title(held[hint]))
     fullest = max(possible, key=lambda hint: _prose(held[hint]), default=None)
 
     inside, outside, wrappers = held[fullest], held[None], set()
@@ -198,7 +196,7 @@ def _surge_lengths(
     """For each track, how many of its characters weigh as much as a surge.
 
     The main text is sought in the regions of highest rank, where the fullest window surges however
-    short it is. An untitled one gives way to a far longer stretch of the plain page with a title.
+    short it is. Untitled ones are mere teasers if a far longer stretch around them has a title.
     """
     regions = [key for key in tracks if isinstance(key, _Region)]
     peaks = {key: max(_window_sums(lengths[key], window)) for key in regions}
@@ -209,11 +207,12 @@ def _surge_lengths(
     worded = (key for key in regions if any(line.length for line in lines_of(tracks[key])))
     rank = max((key.rank for key in worded), default=0)
     marked = lines_of(at for key in peaks if key.rank == rank for at in tracks[key])
-    if rank and _PLAIN in tracks and not _has_title(marked):
-        for start, end in surges(lengths[_PLAIN], window):
-            rival = lines_of(tracks[_PLAIN][start:end])
-            if _has_title(rival) and _prose(rival) * RIVAL_SHARE >= _prose(marked):
-                rank = 0
+    n_marked, lower = _prose(marked), [key for key in regions if key.rank < rank]
+    for key in [] if _has_title(marked) else lower:
+        for start, end in surges(lengths[key], window):
+            rival = lines_of(tracks[key][start:end])
+            if _has_title(rival) and _prose(rival) * RIVAL_SHARE >= n_marked:
+                rank = key.rank
 
     top = max((peak for key, peak in peaks.items() if key.rank == rank), default=0) or 1
     of_main = min(top, max(SURGE_CHARACTERS, int(RIVAL_SHARE * top) if rank else 0))
