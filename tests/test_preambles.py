@@ -24,7 +24,7 @@ from wiretone.queries import archive as jobs
 from wiretone.session import temporary_settings
 from wiretone.sinks.documents import DocumentStore
 from wiretone.sinks.files import export_archive
-from wiretone.sources import streamed
+from wiretone.sources import raw_files, streamed
 from wiretone.sources.archive import FileArchive
 from wiretone.sources.streamed import cut_records, with_long_preamble
 from wiretone.sources.tables import SCHEMAS, table_path
@@ -103,8 +103,18 @@ def test_records_after_seventy_megabytes(spark, tmp_path):
         assert len(rows_of(archive.stored_records(is_short=is_short))) == len(expected)
 
 
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_hadoop_block_files_are_streamed(spark, table, tmp_path, notes_are_long, codec):
+    text = table("value string", (NOTES * 300 + story("a"),), (story("b"),)).coalesce(1)
+    text.write.text(str(tmp_path / "in"), compression=codec)
+    archive = FileArchive(spark, str(tmp_path / "in"))
+    assert with_long_preamble(spark, archive.files, "<STORY") == archive.files
+    assert_rows(records.archive_headlines(archive).drop("file_name"), [(1, "a"), (2, "b")])
+
+
 def test_a_codec_that_only_hadoop_knows_is_left_to_it(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(streamed, "LONG_PREAMBLE", 10)
+    monkeypatch.delitem(raw_files._CODECS, "lz4")
     text = table("value string", (NOTES + story("a"),)).coalesce(1)
     text.write.text(str(tmp_path / "in"), compression="lz4")
     headlines = records.archive_headlines(FileArchive(spark, str(tmp_path / "in")))

@@ -1,22 +1,37 @@
 """Finding damaged files before a job reads them.
 
 A Spark scan either stops at the first damaged file or silently keeps the part before the damage.
-Here all files are tried in one job, each as a stream, so a file of any size takes little memory.
+Here every file is tried once, as a stream, so a file of any size takes little memory.
+
+Tasks open the files themselves where they can. In a store that only Hadoop reaches, Spark hands
+them the bytes of the small compressed files, and scans each large one in a job of its own.
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
-from wiretone.sources.manifest import File
-from wiretone.sources.raw_files import Damaged, is_compressed, read_blocks, readable_in_tasks
+from wiretone import folders
+from wiretone.sources.manifest import File, scan, scanned_path
+from wiretone.sources.raw_files import (
+    Damaged,
+    decompress,
+    is_compressed,
+    read_blocks,
+    readable_in_tasks,
+)
 from wiretone.sources.tables import literal_table
 
+LARGEST_WHOLE_FILE = 16 << 20
+
 _BYTES_PER_TASK = 128 << 20
+_MOST_JOBS_AT_ONCE = 256
 _FAULTS = pa.schema({"path": pa.string(), "error": pa.string(), "is_damage": pa.bool_()})
 
 
@@ -31,28 +46,77 @@ def find_faults(spark: SparkSession, files: Sequence[File]) -> dict[str, Fault]:
     """By name, the files that are gone, may not be read, or do not decompress to their end.
 
     An empty file is sound. Any other failure of the storage says nothing about a file, so it fails
-    the task. Files that are not `readable_in_tasks` go unchecked, and fail their scan if damaged.
+    the task. In a store that only Hadoop reaches, so does a lack of permission; and as a scan
+    cannot tell damage from such failures, no fault of a large file there counts as damage.
     """
     by_path = {file.path: file for file in files if file.n_bytes}
-    if not (paths := readable_in_tasks(spark, list(by_path))):
+    direct = set(readable_in_tasks(spark, list(by_path)))
+    faults = _tried_in_tasks(spark, [by_path[path] for path in sorted(direct)])
+    faults |= _tried_through_spark(spark, [f for f in by_path.values() if f.path not in direct])
+    return {by_path[path].name: fault for path, fault in sorted(faults.items())}
+
+
+def _tried_in_tasks(spark: SparkSession, files: list[File]) -> dict[str, Fault]:
+    if not files:
         return {}
 
+    def read(path: str) -> Iterator[bytes]:
+        return islice(read_blocks(path), None if is_compressed(path) else 1)
+
+    packed_bytes = sum(file.n_bytes for file in files if is_compressed(file.path))
+    n_tasks = max(spark.sparkContext.defaultParallelism, packed_bytes // _BYTES_PER_TASK)
+    listed = literal_table(spark, "path string", ((file.path,) for file in files))
+    return _faults_of(listed.repartition(min(n_tasks, len(files))), read)
+
+
+def _tried_through_spark(spark: SparkSession, files: list[File]) -> dict[str, Fault]:
+    faults, small, large = {}, [], []
+    for file in files:
+        if not folders.exists(spark, file.path):
+            faults[file.path] = Fault(f"{file.path} is gone", False)
+        elif is_compressed(file.path) and file.n_bytes <= LARGEST_WHOLE_FILE:
+            small.append(file)
+        elif is_compressed(file.path) or folders.has_codec(spark, file.path):
+            large.append(file)
+
+    def read(path: str, content: bytes) -> Iterator[bytes]:
+        return decompress(pa.BufferReader(content), path)
+
+    if small:
+        contents = scan(spark, small, "binaryFile").select(scanned_path(), "content")
+        faults |= _faults_of(contents, read)
+    scans = [scan(spark, [file], "text", lineSep=" ", ignoreCorruptFiles="false") for file in large]
+    with ThreadPoolExecutor(min(spark.sparkContext.defaultParallelism, _MOST_JOBS_AT_ONCE)) as jobs:
+        failures = zip(large, jobs.map(_failure_of, scans))
+        return faults | {file.path: fault for file, fault in failures if fault}
+
+
+def _faults_of(rows: DataFrame, read: Callable[..., Iterator[bytes]]) -> dict[str, Fault]:
+    """By `path`, what goes wrong when tasks call `read` with the columns of each row."""
+
     def check(batches):
         for batch in batches:
-            found = ((path, _fault_of(path)) for path in batch["path"].to_pylist())
-            rows = [{"path": path, **fault._asdict()} for path, fault in found if fault]
-            yield pa.RecordBatch.from_pylist(rows, _FAULTS)
+            found = []
+            for row in batch.to_pylist():
+                try:
+                    deque(read(**row), maxlen=0)
+                except (Damaged, FileNotFoundError, PermissionError) as error:
+                    is_damage = isinstance(error, Damaged)
+                    found.append({"path": row["path"], "error": str(error), "is_damage": is_damage})
+            yield pa.RecordBatch.from_pylist(found, _FAULTS)
 
-    packed_bytes = sum(by_path[path].n_bytes for path in paths if is_compressed(path))
-    n_tasks = max(spark.sparkContext.defaultParallelism, packed_bytes // _BYTES_PER_TASK)
-    listed = literal_table(spark, "path string", zip(paths)).repartition(min(n_tasks, len(paths)))
-    faults = listed.mapInArrow(check, "path string, error string, is_damage boolean").collect()
-    return {by_path[path].name: Fault(*fault) for path, *fault in sorted(faults)}
+    faults = rows.mapInArrow(check, "path string, error string, is_damage boolean").collect()
+    return {path: Fault(*fault) for path, *fault in faults}
 
 
-def _fault_of(path: str) -> Fault | None:
+def _failure_of(scanned: DataFrame) -> Fault | None:
     try:
-        deque(islice(read_blocks(path), None if is_compressed(path) else 1), maxlen=0)
-    except (Damaged, FileNotFoundError, PermissionError) as error:
-        return Fault(str(error), isinstance(error, Damaged))
+        scanned.count()
+    except Py4JJavaError as failure:
+        cause = failure.java_exception
+        if "FAILED_READ_FILE" not in cause.toString():
+            raise
+        while (deeper := cause.getCause()) is not None:
+            cause = deeper
+        return Fault(cause.toString(), False)
     return None

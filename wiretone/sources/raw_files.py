@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 from wiretone import folders
+from wiretone.sources.block_codecs import Unpack, read_chunks, unpack_lz4, unpack_snappy
 
 BLOCK_BYTES = 1 << 20
 
@@ -20,9 +21,10 @@ class _Codec(NamedTuple):
     name: str
     signature: bytes
     highest_ratio: float
+    unpack_chunk: Unpack | None = None
 
 
-# Arrow's codec, the first bytes and the best possible compression that go with a file ending.
+# The codec, the first bytes and the best possible compression that go with a file ending.
 _GZIP = _Codec("gzip", b"\x1f\x8b", 1032)
 _ZSTD = _Codec("zstd", b"", math.inf)
 _CODECS = {
@@ -32,6 +34,8 @@ _CODECS = {
     "bz2": _Codec("bz2", b"BZh", math.inf),
     "zst": _ZSTD,
     "zstd": _ZSTD,
+    "snappy": _Codec("snappy", b"", 22, unpack_snappy),
+    "lz4": _Codec("lz4", b"", 255, unpack_lz4),
 }
 
 
@@ -49,7 +53,7 @@ def longest_content(path: str, n_bytes: int) -> float:
 def readable_in_tasks(spark: SparkSession, paths: list[str]) -> list[str]:
     """The paths for which `read_blocks` gives the same bytes as Spark's own readers.
 
-    The others lie in a store, or are compressed in a format, that only Hadoop knows.
+    The others lie in a store, or are compressed by an added codec, that only Hadoop knows.
     """
     stores = {folders.store_of(path): path for path in paths}
     reached = {store for store, path in stores.items() if folders.arrow_reaches(path)}
@@ -65,18 +69,27 @@ def read_blocks(path: str, offset: int = 0) -> Iterator[bytes]:
     """
     file_system, location = folders.arrow_location(path)
     with file_system.open_input_file(location) as file:
-        if not (codec := _CODECS.get(_ending(path))):
+        if is_compressed(path):
+            yield from decompress(file, path)
+        else:
             file.seek(offset)
             yield from iter(lambda: file.read(BLOCK_BYTES), b"")
-            return
-        if file.read(len(codec.signature)) != codec.signature:
-            raise Damaged(f"not a {codec.name} file")
-        file.seek(0)
-        stream = pa.CompressedInputStream(pa.PythonFile(_Source(file), "r"), codec.name)
-        try:
+
+
+def decompress(file: pa.NativeFile, path: str) -> Iterator[bytes]:
+    """`read_blocks` of a file that `is_compressed` and is open already."""
+    codec = _CODECS[_ending(path)]
+    if file.read(len(codec.signature)) != codec.signature:
+        raise Damaged(f"not a {codec.name} file")
+    file.seek(0)
+    try:
+        if codec.unpack_chunk:
+            yield from read_chunks(_Source(file).read, codec.unpack_chunk)
+        else:
+            stream = pa.CompressedInputStream(pa.PythonFile(_Source(file), "r"), codec.name)
             yield from iter(lambda: stream.read(BLOCK_BYTES), b"")
-        except OSError as damage:
-            raise Damaged(str(damage)) from damage
+    except OSError as damage:
+        raise Damaged(str(damage)) from damage
 
 
 def _ending(path: str) -> str:
