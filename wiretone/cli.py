@@ -35,8 +35,8 @@ from wiretone.queries import (
 )
 from wiretone.session import build_session, temporary_settings
 from wiretone.sinks.documents import DocumentStore
-from wiretone.sources.archive import FileArchive
 from wiretone.sources.listing import FILES_PER_INSTALMENT, list_tree
+from wiretone.sources.trees import open_files
 from wiretone.sources.word_lists import read_lexicon
 from wiretone.streaming.sentiment import FileSentiment
 from wiretone.workspace import OUTPUT_SETTING, scratch_path
@@ -85,8 +85,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the complete articles of newswire files to a store."""
-    report = DocumentStore(options.report)
-    _warn(ingest_files(spark, options.paths, _store(options), report, _tags(options)))
+    stores = _store(options), DocumentStore(options.report)
+    _warn(ingest_files(spark, options.paths, *stores, _tags(options), options.files_per_instalment))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,7 +127,7 @@ def _reconcile(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _words(spark: SparkSession, options: argparse.Namespace) -> None:
     """Count the words of newswire files and summarise the vocabulary."""
-    files = FileArchive(spark, options.paths)
+    files = open_files(spark, options.paths, max_files=options.files_per_instalment)
     analyze_files(files, options.output, options.stop_words).show(truncate=False)
     _warn(files.skipped)
 
@@ -142,13 +142,14 @@ def _sentiment(spark: SparkSession, options: argparse.Namespace) -> None:
         _store(options),
         options.header_lines,
         _tags(options),
+        options.files_per_instalment,
     )
     _warn(skipped)
 
 
 def _all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run ingest, words and sentiment together and account for every record."""
-    files = FileArchive(spark, options.paths, _tags(options))
+    files = open_files(spark, options.paths, _tags(options), options.files_per_instalment)
     run_all_jobs(spark, files, _lexicon(spark, options), options.output, options.stop_words).show()
     _warn(files.skipped)
 
@@ -204,6 +205,7 @@ def _named_store(options: argparse.Namespace, name: str) -> DocumentStore:
 
 def _add_paths(command: argparse.ArgumentParser) -> None:
     command.add_argument("paths", nargs="+", help="newswire files, folders or globs")
+    command.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
 
 
 def _add_tags(command: argparse.ArgumentParser) -> None:
@@ -248,7 +250,6 @@ def _parser() -> argparse.ArgumentParser:
 
     resume = add("resume", _resume, _add_paths, _add_tags)
     resume.add_argument("--store", required=True, help="the store's folder")
-    resume.add_argument("--files-per-instalment", type=int, default=FILES_PER_INSTALMENT)
 
     load = add("load", _load, _add_tags, _add_word_lists)
     load.add_argument("root", help="the folder tree of newswire files, compressed or not")

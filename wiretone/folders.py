@@ -111,7 +111,7 @@ def matches(spark: SparkSession, path: str) -> Iterator[Match]:
 def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, str, int, int]]:
     """The name, full path, length and modification time of each file at or below the `matches`."""
     for name, top, status in matches(spark, path):
-        for found, n_bytes, modified in _files_below(spark, top, status):
+        for found, n_bytes, modified in files_below(spark, top, status):
             below = found.removeprefix(top.rstrip("/"))
             yield (name + below).lstrip("/"), found, n_bytes, modified
 
@@ -121,7 +121,8 @@ def is_mounted(path: str) -> bool:
     return path.startswith(_MOUNTED)
 
 
-def _files_below(spark: SparkSession, path: str, status) -> Iterator[tuple[str, int, int]]:
+def files_below(spark: SparkSession, path: str, status) -> Iterator[tuple[str, int, int]]:
+    """The full path, length and modification time of each file at or below one `Match`."""
     if status.isFile():
         yield path, status.getLen(), status.getModificationTime()
     elif arrow_reaches(path):

@@ -16,8 +16,7 @@ from wiretone.plans.ingest import MISSING_BODY_SCHEMA, store_articles
 from wiretone.plans.words import write_word_report
 from wiretone.sinks.documents import DocumentStore, read_articles, read_sentiment, write_sentiment
 from wiretone.sources.archive import Archive, splits_by_size
-from wiretone.sources.manifest import SKIPPED_SCHEMA
-from wiretone.sources.tables import literal_table
+from wiretone.sources.trees import FileTree
 from wiretone.workspace import checkpoint, write_and_read
 
 UNDATED = "undated"
@@ -40,7 +39,7 @@ class AccountingError(RuntimeError):
 
 def run_all_jobs(
     spark: SparkSession,
-    archive: Archive,
+    archive: Archive | FileTree,
     lexicon: DataFrame,
     output: str,
     stop_words: Collection[str] = STOP_WORDS,
@@ -51,8 +50,9 @@ def run_all_jobs(
     `skipped` files and, once the written rows have been checked against the records read, `report`.
     """
     folders.create_new(spark, output)
-    literal_table(spark, SKIPPED_SCHEMA, archive.skipped).write.parquet(f"{output}/skipped")
-    parsed = records.record_outlines(archive, headline=records.headline_column(archive.tags))
+    archive.skipped_files(spark).write.parquet(f"{output}/skipped")
+    headline = records.headline_column(archive.tags)
+    parsed = archive.gather(lambda files: records.record_outlines(files, headline=headline))
     articles, missing, sentiment = (
         DocumentStore(f"{output}/{name}") for name in ("articles", "missing_body", "sentiment")
     )
@@ -72,7 +72,7 @@ def run_all_jobs(
             "file_name", one.alias("headlines"), F.col("score").alias("score_sum")
         ),
         word_totals,
-        archive.file_names(),
+        archive.gather(lambda files: files.file_names()),
     ]
     report = _balance(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries))
     return write_and_read(report, f"{output}/report")
@@ -94,16 +94,24 @@ def _record_tallies(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _count_words(archive: Archive, output: str, stop_words: Collection[str]) -> DataFrame:
+def _count_words(
+    archive: Archive | FileTree, output: str, stop_words: Collection[str]
+) -> DataFrame:
     """Write the word report and return each file's `word_total`, from one pass over the text."""
-    counts = checkpoint(
-        explode_words(archive.text(), "text", ["file_key"], stop_words)
-        .groupingSets([["word"], ["file_key"]], "word", "file_key")
-        .agg(F.count("*").alias("freq"))
-    )
+
+    def by_word_and_by_file(files: Archive) -> DataFrame:
+        both = checkpoint(
+            explode_words(files.text(), "text", ["file_key"], stop_words)
+            .groupingSets([["word"], ["file_key"]], "word", "file_key")
+            .agg(F.count("*").alias("freq"))
+        )
+        by_file = files.with_file_name(both.dropna(subset="file_key"))
+        by_word = both.dropna(subset="word").drop("file_key")
+        return by_file.unionByName(by_word, allowMissingColumns=True)
+
+    counts = archive.gather(by_word_and_by_file, total="freq")
     summary = write_word_report(counts.dropna(subset="word").select("word", "freq"), output)
-    by_file = archive.with_file_name(counts.dropna(subset="file_key"))
-    totals = by_file.select("file_name", F.col("freq").alias("word_total"))
+    totals = counts.dropna(subset="file_name").selectExpr("file_name", "freq AS word_total")
     read, written = totals.agg(F.sum("word_total")).first()[0] or 0, summary.first().word_total
     if read != written:
         raise AccountingError(f"The files hold {read} words, but the stored counts {written}.")

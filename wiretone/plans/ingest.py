@@ -1,6 +1,6 @@
 """Loading an archive's articles into a store."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,24 @@ from wiretone.sources.integrity import find_faults
 from wiretone.sources.listing import FILES_PER_INSTALMENT, Listing, instalments
 from wiretone.sources.manifest import SKIPPED_SCHEMA, Skipped
 from wiretone.sources.tables import literal_table
+from wiretone.sources.trees import FileTree, open_files
 from wiretone.workspace import scratch_path
 
 MISSING_BODY_SCHEMA = "file_name string, news_no bigint, title string"
 
 
 def store_articles(
-    archive: Archive, outlines: DataFrame, store: DocumentStore, report: DocumentStore
+    archive: Archive | FileTree, outlines: DataFrame, store: DocumentStore, report: DocumentStore
 ) -> None:
     """Append the complete articles to `store`, and the titles that lack a body to `report`.
 
     The articles go from the files to the store in one stage. The report comes from the archive's
     `record_outlines`.
     """
-    fields = archive.unnumbered_records(**records.article_columns(archive.tags))
-    with splits_by_size(fields.sparkSession):
-        write_articles(records.complete_articles(fields), store)
+    for files in archive.instalments():
+        fields = files.unnumbered_records(**records.article_columns(archive.tags))
+        with splits_by_size(fields.sparkSession):
+            write_articles(records.complete_articles(fields), store)
     bodiless = outlines.where(F.col("fate") == records.MISSING_BODY)
     report.append(bodiless.select("file_name", "news_no", "title"))
 
@@ -40,14 +42,15 @@ def ingest_files(
     store: DocumentStore,
     report: DocumentStore,
     tags: Tags = DEFAULT_TAGS,
-) -> list[Skipped]:
+    max_files: int = FILES_PER_INSTALMENT,
+) -> Iterable[Skipped]:
     """Load the closed records of newswire files with these `tags`; return the skipped files.
 
     A missing path or an unreadable file raises an error before anything is stored. A second run
-    stores everything again.
+    stores everything again. No scan takes more than `max_files` files.
     """
-    archive = FileArchive(spark, paths, tags)
-    store_articles(archive, records.record_outlines(archive), store, report)
+    archive = open_files(spark, paths, tags, max_files)
+    store_articles(archive, archive.gather(records.record_outlines), store, report)
     return archive.skipped
 
 

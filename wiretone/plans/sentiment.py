@@ -1,6 +1,6 @@
 """Scoring the headlines of files or of stored articles, and keeping the results current."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,9 @@ from wiretone.operators.records import headline_column
 from wiretone.operators.scoring import Scorer, with_headline
 from wiretone.sinks.documents import DocumentStore, write_sentiment
 from wiretone.sinks.tables import NO_VERSION, KeyedTable
-from wiretone.sources.archive import FileArchive
+from wiretone.sources.listing import FILES_PER_INSTALMENT
 from wiretone.sources.manifest import Skipped
+from wiretone.sources.trees import open_files
 from wiretone.sources.word_lists import read_lexicon
 from wiretone.workspace import checkpoint
 
@@ -28,15 +29,17 @@ def score_files(
     store: DocumentStore,
     header_lines: int = HEADER_LINES,
     tags: Tags = DEFAULT_TAGS,
-) -> list[Skipped]:
+    max_files: int = FILES_PER_INSTALMENT,
+) -> Iterable[Skipped]:
     """Score every headline of newswire files against two word list files and append the results.
 
-    Returns the files that were skipped.
+    Returns the files that were skipped. No scan takes more than `max_files` files, and all are
+    read before anything is stored.
     """
     scorer = Scorer(read_lexicon(spark, positive_path, negative_path, header_lines))
-    archive = FileArchive(spark, paths, tags)
-    headlines = archive.stored_records(title=headline_column(tags)).where(F.col("title") != "")
-    write_sentiment(scorer.explain(headlines, "title"), store)
+    archive = open_files(spark, paths, tags, max_files)
+    titles = archive.gather(lambda files: files.stored_records(title=headline_column(tags)))
+    write_sentiment(scorer.explain(titles.where(F.col("title") != ""), "title"), store)
     return archive.skipped
 
 

@@ -12,6 +12,7 @@ from wiretone.operators.words import compare_counts, count_words
 from wiretone.plans.revisions import ArticleStore
 from wiretone.sinks.tables import NO_VERSION, KeyedTable
 from wiretone.sources.archive import FileArchive, splits_by_size
+from wiretone.sources.trees import FileTree
 from wiretone.workspace import checkpoint, write_and_read
 
 
@@ -23,11 +24,12 @@ def write_word_report(counts: DataFrame, output: str) -> DataFrame:
 
 
 def analyze_files(
-    archive: FileArchive, output: str, stop_words: Collection[str] = STOP_WORDS
+    archive: FileArchive | FileTree, output: str, stop_words: Collection[str] = STOP_WORDS
 ) -> DataFrame:
     """Count the words of raw files, markup included; write the report and return its summary."""
     with splits_by_size(archive.spark):
-        return write_word_report(archive.word_counts(stop_words), output)
+        counts = archive.gather(lambda files: files.word_counts(stop_words), total="freq")
+        return write_word_report(counts, output)
 
 
 class WordCountStore:

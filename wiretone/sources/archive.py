@@ -4,7 +4,7 @@ Either way a file of any size is read by many tasks, and only a single record ha
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
 from itertools import pairwise
@@ -22,13 +22,15 @@ from wiretone.operators.ordered import running_sums
 from wiretone.operators.words import explode_words
 from wiretone.session import bytes_setting, preferred_settings, set_defaults, temporary_settings
 from wiretone.sources import streamed
-from wiretone.sources.manifest import File, Skipped, list_files, scan, scanned_path
+from wiretone.sources.manifest import SKIPPED_SCHEMA, File, Skipped, list_files, scan, scanned_path
 from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, stage
 
 _SPLIT = ("_uri", "_split", "_length", "_task")
 _LARGEST_SPLIT_TABLE = 256 << 20
 
+OfArchive = Callable[["Archive"], DataFrame]
+
 
 def splits_by_size(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside this block, scans share out files by their bytes.
@@ -75,6 +77,18 @@ class Archive(ABC):
     def file_names(self) -> DataFrame:
         """One `file_name` per file, whether or not it holds anything."""
 
+    def skipped_files(self, spark: SparkSession) -> DataFrame:
+        """The `skipped` files as a table."""
+        return literal_table(spark, SKIPPED_SCHEMA, self.skipped)
+
+    def instalments(self) -> Iterator["Archive"]:
+        """The archive itself. Jobs that go by instalments take a `FileTree` just as well."""
+        yield self
+
+    def gather(self, compute: OfArchive, total: str | None = None) -> DataFrame:
+        """The rows that `compute` gives for the only instalment, with nothing left to `total`."""
+        return compute(self)
+
 
 class FileArchive(Archive):
     """UTF-8 text files, given as files, folders or globs, and listed once by `list_files`.

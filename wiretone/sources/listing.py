@@ -68,6 +68,20 @@ def list_tree(spark: SparkSession, paths: str | Sequence[str]) -> Listing:
     return Listing(files, skipped)
 
 
+def is_small_tree(spark: SparkSession, paths: str | Sequence[str], max_files: int) -> bool:
+    """Whether a look into a few dozen folders finds all files, and at most `max_files` of them."""
+    given = [paths] if isinstance(paths, str) else paths
+    tops = [match for path in given for match in folders.matches(spark, path)]
+
+    def kinds(top: folders.Match) -> Iterator[str]:
+        if folders.arrow_reaches(top.path):
+            return (entry[-1] for entry in _walk(top.name, top.path, FOLDERS_PER_WALK))
+        return (_FILE for _ in folders.files_below(spark, top.path, top.status))
+
+    seen = list(islice((kind for top in tops for kind in kinds(top)), max_files + 1))
+    return len(seen) <= max_files and _FOLDER not in seen
+
+
 def instalments(
     files: DataFrame, max_files: int = FILES_PER_INSTALMENT, stop_after: int | None = None
 ) -> Iterator[list[File]]:
