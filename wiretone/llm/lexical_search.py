@@ -1,23 +1,24 @@
 """Ranking all documents for each of a set of items by BM25, exactly.
 
 A score is the inner product of an item's term weights with a document's term impacts, so the best
-documents can be found by the pruning of `dual_tree`. The texts are read once and stay where they
-lie. Each task searches its own documents, and only its best for each item are shuffled.
+documents can be found by the pruning of `dual_tree`. The texts stay where they lie. Each task
+searches its own documents, and only its best for each item are shuffled.
 
-Items are taken in blocks of bounded size, and only a block's terms are ever broadcast. A first
-search of a sample finds scores that each item's kth best must reach; the search of all documents
-starts from those. The sample only lets it prune earlier, and decides nothing.
+Items are taken in blocks of bounded size. One pass over the texts stores the counts of the terms of
+`BLOCKS_PER_PASS` blocks, and only those terms are ever broadcast. Each block then searches these
+counts. A first search of a sample finds scores that each item's kth best must reach; the search of
+all documents starts from those. The sample only lets it prune earlier, and decides nothing.
 """
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.llm.arrays import (
@@ -33,10 +34,11 @@ from wiretone.llm.rows import doc_id, whole_text
 from wiretone.llm.words import WITHOUT_PUNCTUATION, spell_words
 from wiretone.operators.ordered import top_k
 from wiretone.sources.tables import literal_table
-from wiretone.workspace import stage
+from wiretone.workspace import scratch_path, stage
 
 TOP_DOCUMENTS = 50
 ITEM_BLOCK_BYTES = 2 << 20
+BLOCKS_PER_PASS = 16
 BATCH_TERMS = 1 << 20
 SAMPLE_SHARE = 1 / 16
 
@@ -67,6 +69,27 @@ class Bm25(NamedTuple):
         return 10**9 * counts // (1000 * counts + damping)
 
 
+class _Block(NamedTuple):
+    """Some items, and the distinct terms of their texts."""
+
+    ids: tuple
+    texts: pa.Array
+    vocabulary: pa.Array
+
+
+class _Corpus(NamedTuple):
+    """The stored `counts` of the documents that have a term of a vocabulary.
+
+    `n_holders` has the number of documents with each term, and `totals` the numbers of all
+    documents that have any term and of all their terms.
+    """
+
+    vocabulary: pa.Array
+    counts: DataFrame
+    n_holders: np.ndarray
+    totals: tuple[int, int]
+
+
 def rank_documents(
     docs: DataFrame, items: DataFrame, k: int = TOP_DOCUMENTS, scoring: Bm25 = Bm25()
 ) -> DataFrame:
@@ -84,13 +107,17 @@ def rank_documents(
     if k < 1 or scoring.saturation < 0 or not 0 <= scoring.length_percent <= 100:
         raise ValueError("k must be positive, saturation not negative, and a percentage 0 to 100.")
     spark, id_type = docs.sparkSession, items.schema["item_id"].dataType.simpleString()
-    results = [literal_table(spark, f"item_id {id_type}, rank int, doc_id long, score long", [])]
-    for block in _item_blocks(items):
-        ids, texts = zip(*block)
-        if (ranked := _rank_block(docs, pa.array(texts), k, scoring)) is not None:
-            names = literal_table(spark, f"item_no long, item_id {id_type}", enumerate(ids))
-            results.append(ranked.join(F.broadcast(names), "item_no").select(results[0].columns))
-    return reduce(DataFrame.union, results)
+    results = literal_table(spark, f"item_id {id_type}, rank int, doc_id long, score long", [])
+    folder = scratch_path(spark, "ranking")
+    blocks = (block for block in _item_blocks(items) if len(block.vocabulary))
+    while of_pass := list(islice(blocks, BLOCKS_PER_PASS)):
+        corpus = _count_terms(docs, pa.concat_arrays([one.vocabulary for one in of_pass]).unique())
+        for block in of_pass:
+            names = literal_table(spark, f"item_no long, item_id {id_type}", enumerate(block.ids))
+            ranked = _rank_block(corpus, block, k, scoring).join(F.broadcast(names), "item_no")
+            ranked.select(results.columns).write.mode("append").parquet(folder)
+        results = spark.read.schema(results.schema).parquet(folder)
+    return results
 
 
 def term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[Vectors, np.ndarray]:
@@ -104,54 +131,66 @@ def term_counts(texts: pa.Array, vocabulary: pa.Array) -> tuple[Vectors, np.ndar
     return Vectors(cells & 0xFFFFFFFF, np.diff(runs), starts), np.diff(offsets)
 
 
-def _item_blocks(items: DataFrame) -> Iterator[list[Row]]:
+def _item_blocks(items: DataFrame) -> Iterator[_Block]:
     """The distinct items, in blocks of at most `ITEM_BLOCK_BYTES` and one more item."""
-    block, n_bytes = [], 0
+
+    def block_of(rows: list) -> _Block:
+        ids, strings = zip(*rows)
+        texts = pa.array(strings)
+        return _Block(ids, texts, spell_words(texts, WITHOUT_PUNCTUATION)[0].unique())
+
+    rows, n_bytes = [], 0
     for item in stage(items.select("item_id", whole_text()).distinct(), "items").toLocalIterator():
-        block.append(item)
+        rows.append(item)
         n_bytes += _ITEM_BYTES + len(f"{item.item_id}{item.text}".encode())
         if n_bytes >= ITEM_BLOCK_BYTES:
-            yield block
-            block, n_bytes = [], 0
-    if block:
-        yield block
-
-
-def _rank_block(docs: DataFrame, texts: pa.Array, k: int, scoring: Bm25) -> DataFrame | None:
-    """The ranking for each `item_no` of a block, or None if no document can score."""
-    vocabulary = spell_words(texts, WITHOUT_PUNCTUATION)[0].unique()
-    if not len(vocabulary):
-        return None
-    counted = _count_terms(docs, vocabulary)
-    totals = tuple(counted.agg(F.count_if(F.col("n_terms") > 0), F.sum("n_terms")).first())
-    held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    n_holders = np.zeros(len(vocabulary), np.int64)
-    n_holders[held["term"].to_numpy()] = held["count"].to_numpy()
-
-    queries, n_terms = term_counts(texts, vocabulary)
-    weighted = queries._replace(values=scoring.weights(n_holders, totals[0])[queries.coordinates])
-    item_nos, n_coordinates = np.flatnonzero(n_terms), len(vocabulary)
-    item_tree = once_per_worker(docs.sparkSession, _item_tree, *weighted.take(item_nos))
+            yield block_of(rows)
+            rows, n_bytes = [], 0
+    if rows:
+        yield block_of(rows)
+
+
+def _rank_block(corpus: _Corpus, block: _Block, k: int, scoring: Bm25) -> DataFrame:
+    """The ranking for each `item_no` of a block."""
+    spark, totals, n_coordinates = corpus.counts.sparkSession, corpus.totals, len(block.vocabulary)
+    places = pc.index_in(block.vocabulary, corpus.vocabulary).to_numpy()
+    weights = scoring.weights(corpus.n_holders[places], totals[0])
+    queries, n_terms = term_counts(block.texts, block.vocabulary)
+    item_nos = np.flatnonzero(n_terms)
+    weighted = queries._replace(values=weights[queries.coordinates]).take(item_nos)
+    item_tree = once_per_worker(spark, _item_tree, *weighted)
+    coordinates = pc.index_in(corpus.vocabulary, block.vocabulary).fill_null(-1).to_numpy()
+    shared = spark.sparkContext.broadcast(coordinates)
+
+    def impacts(batch: pa.RecordBatch) -> tuple[Vectors, pa.Array]:
+        """The vectors and ids of the documents that have a term of this block."""
+        (terms, offsets), (counts, _) = to_values(batch["terms"]), to_values(batch["counts"])
+        own = shared.value[terms]
+        kept = np.flatnonzero(own >= 0)
+        owners = owners_of(offsets)[kept]
+        lengths, starts = batch["n_terms"].to_numpy()[owners], run_offsets(owners)
+        values = scoring.impacts(counts[kept].astype(np.int64), lengths, *totals)
+        return Vectors(own[kept], values, starts), batch["doc_id"].take(owners[starts[:-1]])
 
     def ranked(rows: DataFrame, floors: np.ndarray) -> DataFrame:
         def new_search() -> TopSearch:
             return TopSearch(item_tree(), n_coordinates, k, floors[item_nos])
 
-        best = _best_of_tasks(rows, new_search, lambda *of: scoring.impacts(*of, *totals), item_nos)
+        best = _best_of_tasks(rows, new_search, impacts, item_nos)
         return top_k(best, ["item_no"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
 
-    matching, floors = counted.where(F.size("terms") > 0), np.ones(len(texts), np.int64)
-    kth = ranked(matching.sample(SAMPLE_SHARE, seed=0), floors).where(F.col("rank") == k).toArrow()
+    sample, floors = corpus.counts.sample(SAMPLE_SHARE, seed=0), np.ones(len(block.ids), np.int64)
+    kth = ranked(sample, floors).where(F.col("rank") == k).toArrow()
     floors[kth["item_no"].to_numpy()] = kth["score"].to_numpy()
-    return ranked(matching, floors)
+    return ranked(corpus.counts, floors)
 
 
 def _item_tree(*vectors: np.ndarray) -> Tree:
     return Tree(Vectors(*vectors), ITEM_FANOUT)
 
 
-def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
-    """A stored table of each document's `term_counts`."""
+def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> _Corpus:
+    """Read the texts once, and store each document's `term_counts`."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,13 +202,18 @@ def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
             )
 
     texts = docs.select(doc_id(), whole_text())
-    return stage(map_slices(texts, "text", count, _TERMS_SCHEMA), "term-counts")
+    counted = stage(map_slices(texts, "text", count, _TERMS_SCHEMA), "term-counts")
+    totals = tuple(counted.agg(F.count_if(F.col("n_terms") > 0), F.sum("n_terms")).first())
+    held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    n_holders = np.zeros(len(vocabulary), np.int64)
+    n_holders[held["term"].to_numpy()] = held["count"].to_numpy()
+    return _Corpus(vocabulary, counted.where(F.size("terms") > 0), n_holders, totals)
 
 
 def _best_of_tasks(
     counted: DataFrame,
     new_search: Callable[[], TopSearch],
-    impacts: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    impacts: Callable[[pa.RecordBatch], tuple[Vectors, pa.Array]],
     item_nos: np.ndarray,
 ) -> DataFrame:
     """`item_no`, `doc_id` and `score` of the best pairs that each task finds."""
@@ -177,11 +221,10 @@ def _best_of_tasks(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = new_search()
         for batch in batches:
-            (terms, offsets), (counts, _) = to_values(batch["terms"]), to_values(batch["counts"])
-            lengths = batch["n_terms"].to_numpy()[owners_of(offsets)]
-            ids = batch["doc_id"]
-            labels = np.column_stack([np.asarray(ids.is_null()), ids.fill_null(0).to_numpy()])
-            top.search(Vectors(terms, impacts(counts.astype(np.int64), lengths), offsets), labels)
+            documents, ids = impacts(batch)
+            if documents.size:
+                labels = np.column_stack([np.asarray(ids.is_null()), ids.fill_null(0).to_numpy()])
+                top.search(documents, labels)
         if (best := top.best()) is not None:
             items, scores, labels = best
             ids = pa.array(labels[:, 1], mask=labels[:, 0] > 0)
