@@ -4,12 +4,14 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_rows, rows_of
 from tests.llm import brute_force
-from wiretone.llm import queries
+from wiretone.llm import alignment, queries
 from wiretone.llm.alignment import align_tokens, count_links, galloping_ranks, link_support
+from wiretone.llm.spelling import spaced_pieces
 from wiretone.llm.tokenizing import tokenizer_path
 from wiretone.sources.tables import table_path
 
@@ -64,6 +66,29 @@ def test_odd_rows_match_the_libraries_with_either_side_first(docs, odd_rows, fil
     assert_rows(align_tokens(docs(rows), *files[::order]), expected)
 
 
+@pytest.mark.parametrize(
+    "text, pieces",
+    [
+        ("one two three four", ["one two", " three", " four"]),
+        ("unbreakable  word\n x ", ["unbreakable", "  word\n x "]),
+        ("東東東 éé é", ["東東東", " éé", " é"]),
+    ],
+)
+def test_pieces_start_at_a_space_after_a_word(text, pieces):
+    assert spaced_pieces(pa.array(["before", text])[1:], 4).to_pylist() == pieces
+
+
+@pytest.mark.parametrize("order, size", [(1, 7), (-1, 64)])
+def test_texts_in_many_pieces_match_the_libraries(docs, files, tokens, monkeypatch, order, size):
+    monkeypatch.setattr(alignment, "_SLICE_BYTES", size)
+    draw = random.Random(size)
+    rows = [(n, "".join(draw.choices(SCRAPS, k=n * n % 200))) for n in range(60)]
+    rows += [(None, "word " * 40), (61, "x" * 300), (62, "sound words " * 20 + "▁ at the end")]
+    expected = [(doc_id, *alignment_of(*tokens(text)[::order])) for doc_id, text in rows]
+    assert expected[-1][1:4] == (0, 0, 0)
+    assert_rows(align_tokens(docs(rows), *files[::order]), expected)
+
+
 def test_links_are_counted_and_ties_are_all_best(table):
     def link(a_id, b_id):
         return a_id * 2**32 + b_id

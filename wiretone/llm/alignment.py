@@ -9,7 +9,7 @@ one vocabulary stands for which of the other, as distilling a model across token
 Texts are aligned where they lie. Only counts of id pairs are shuffled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ from wiretone.llm.arrays import (
     to_values,
 )
 from wiretone.llm.rows import doc_id, whole_text
-from wiretone.llm.spelling import Speller, shared_speller
+from wiretone.llm.spelling import Speller, shared_speller, spaced_pieces
 from wiretone.llm.tokenizing import read_tokenizer
 from wiretone.workspace import stage
 
@@ -48,6 +48,9 @@ COLUMNS = {
     "links": "array<long>",
 }
 
+# The columns that hold places, and the side whose tokens they count.
+_PLACES = {"a_cuts": "n_a", "b_cuts": "n_b", "overlap_starts": "n_b", "overlap_ends": "n_b"}
+
 _ID_BITS = 32
 _SLICE_BYTES = 1 << 20
 _LANE_LENGTH = 32
@@ -66,24 +69,35 @@ def align_tokens(
     - `links`: for each group, its last A id times 2 ** 32 plus its last B id.
 
     A null or empty text has no tokens, and neither has one that either side does not spell byte for
-    byte. Every row is aligned by itself, whatever its id. A very long text is never cut; one task
-    must hold it with its working arrays. Other columns are ignored; no rows give no rows.
+    byte. Every row is aligned by itself, whatever its id. Other columns are ignored; no rows give
+    no rows. A very long text is aligned whole, and one task must hold it with its result. Its
+    working arrays are those of a piece at a time, unless a side has tokens that span words.
     """
     spellers = [shared_speller(docs.sparkSession, read_tokenizer(p)) for p in (a_path, b_path)]
-    names = list(columns)
+    names, size = list(columns), _SLICE_BYTES
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = (speller() for speller in spellers)
         n_ids = max(len(a.spellings), len(b.spellings))
         numerals = pa.array([f"{token_id}," for token_id in range(n_ids)], pa.large_string())
+
+        def aligned(texts: pa.Array) -> _Alignment:
+            return _Alignment(*_tokenize(texts, a, b), numerals)
+
         for batch in batches:
-            alignment = _Alignment(*_tokenize(batch["text"], a, b), numerals)
-            results = (getattr(alignment, name) for name in names)
-            yield pa.record_batch([batch["doc_id"], *results], ["doc_id", *names])
+            # Only the last text of a slice can be longer than a slice.
+            is_long = pc.binary_length(batch["text"][-1:])[0].as_py() > size
+            n_whole = len(batch) - (is_long and a.parts_words and b.parts_words)
+            if len(whole := batch[:n_whole]):
+                results = aligned(whole["text"]).columns(names)
+                yield pa.record_batch([whole["doc_id"], *results], ["doc_id", *names])
+            if len(long := batch[n_whole:]):
+                results = _align_pieces(spaced_pieces(long["text"], size), aligned, names)
+                yield pa.record_batch([long["doc_id"], *results], ["doc_id", *names])
 
     spaced = docs.select(doc_id(), F.concat(F.lit(" "), whole_text()).alias("text"))
     schema = ", ".join(["doc_id long", *(f"{name} {COLUMNS[name]}" for name in names)])
-    return map_slices(spaced, "text", align, schema, _SLICE_BYTES)
+    return map_slices(spaced, "text", align, schema, size)
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -213,6 +227,9 @@ class _Alignment:
         self.n_groups = np.diff(self._group_offsets)
         self.a_ids, self.b_ids = from_values(a.ids, a.offsets), from_values(b.ids, b.offsets)
 
+    def columns(self, names: Sequence[str]) -> list:
+        return [getattr(self, name) for name in names]
+
     @property
     def a_cuts(self) -> pa.Array:
         return _within_texts(self._a_cuts, self._group_offsets, self._a)
@@ -251,6 +268,33 @@ class _Alignment:
         return pc.ascii_rtrim(texts, ";")
 
 
+def _align_pieces(
+    pieces: pa.Array, aligned: Callable[[pa.Array], _Alignment], names: Sequence[str]
+) -> list:
+    """The columns of one text from those of its pieces, each of which ends a group."""
+    parts, totals = {name: [] for name in names}, dict.fromkeys(("n_a", "n_b", "n_groups"), 0)
+    for n in range(len(pieces)):
+        piece = aligned(pieces[n : n + 1])
+        if not piece.n_groups[0]:
+            return piece.columns(names)
+        for name, column in zip(names, piece.columns(names)):
+            if name in _PLACES:
+                places, offsets = to_values(column)
+                column = from_values(places + np.int32(totals[_PLACES[name]]), offsets)
+            parts[name].append(column)
+        totals = {name: total + getattr(piece, name)[0] for name, total in totals.items()}
+
+    def joined(name: str) -> pa.Array:
+        if name in totals:
+            return pa.array([totals[name]], pa.int64())
+        rows = pa.concat_arrays(parts.pop(name))
+        if name == "groups":
+            return pc.binary_join(from_values(rows, [0, len(rows)]), ";")
+        return from_values(rows.values, [0, len(rows.values)])
+
+    return [joined(name) for name in names]
+
+
 def _within_texts(places: np.ndarray, offsets: np.ndarray, side: _Tokens) -> pa.Array:
     """Lists of places among a side's tokens, counted from the first token of each text."""
     firsts = np.repeat(side.offsets[:-1], np.diff(offsets))

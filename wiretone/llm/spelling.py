@@ -27,6 +27,7 @@ from wiretone.llm.tokenizing import (
     id_lists,
     json_encoder,
     strings_of,
+    word_offsets,
 )
 
 _SPACE, _SPACE_MARK = ord(" "), "\N{LOWER ONE EIGHTH BLOCK}"
@@ -43,10 +44,14 @@ _UNTIDY = "  Two\t\N{LATIN SMALL LIGATURE FI}  e\N{COMBINING ACUTE ACCENT}\n "
 
 
 class Speller(NamedTuple):
-    """An encoder for texts that begin with a space, and the bytes of each id."""
+    """An encoder for texts that begin with a space, and the bytes of each id.
+
+    If it `parts_words`, the tokens of a text are those of its `spaced_pieces`, end to end.
+    """
 
     encode: Encoder
     spellings: pa.Array
+    parts_words: bool
 
 
 def shared_speller(spark: SparkSession, file: TokenizerFile) -> Callable[[], Speller]:
@@ -61,13 +66,27 @@ def shared_speller(spark: SparkSession, file: TokenizerFile) -> Callable[[], Spe
     return once_per_worker(spark, builders[file.suffix], file.content)
 
 
+def spaced_pieces(text: pa.Array, size: int) -> pa.Array:
+    """Cut an array's only text about every `size` bytes, before a space that follows a word.
+
+    No piece is a lone space, and a stretch without any such place stays whole.
+    """
+    data, ends = to_bytes(text)
+    cuts = [ends]
+    for start in range(size, len(data) - 1, size):
+        window = data[:-1][start : start + size]
+        places = word_offsets(window, ends[:0])
+        cuts.append(start + places[window[places] == _SPACE][:1])
+    return from_bytes(data, np.sort(np.concatenate(cuts))).cast(pa.large_string())
+
+
 def _byte_level_speller(content: bytes) -> Speller:
     vocabulary = Tokenizer.from_buffer(content).get_vocab()
     spellings = [b""] * (max(vocabulary.values()) + 1)
     for entry, token_id in vocabulary.items():
         spellings[token_id] = b"".join(_BYTE_OF.get(sign) or sign.encode() for sign in entry)
     encode = json_encoder(content, specials_as_text=True)
-    return Speller(encode, pa.array(spellings, pa.large_binary()))
+    return Speller(encode, pa.array(spellings, pa.large_binary()), isinstance(encode, WordMemory))
 
 
 def _piece_speller(content: bytes) -> Speller:
@@ -99,8 +118,9 @@ def _piece_speller(content: bytes) -> Speller:
         # The model cannot tell its own mark from a space.
         return memory(pc.replace_substring(spaced, _SPACE_MARK, " "))
 
-    encode = encode_by_words if is_literal and has_bytes and not spans_words else encode_texts
-    return Speller(encode, pa.array(spellings, pa.large_binary()))
+    parts_words = is_literal and has_bytes and not spans_words
+    encode = encode_by_words if parts_words else encode_texts
+    return Speller(encode, pa.array(spellings, pa.large_binary()), parts_words)
 
 
 def _spaced_word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
