@@ -193,7 +193,11 @@ def line_block_text(page, window=3, surge=80):
     Reader().feed(page)
     lines = []
     for (_, divs_before, tag_before), (text, divs, tag) in zip(blocks[:1] + blocks, blocks):
-        n_empty = len(divs ^ divs_before) + ((tag == "div") != (tag_before == "div"))
+        edges = divs ^ divs_before
+        n_empty = len(edges) + ((tag == "div") != (tag_before == "div"))
+        only_wrap = all(sum(div in around for _, around, _ in blocks) == 1 for div in edges)
+        if only_wrap and tag == tag_before == "p" and len(divs) == len(divs_before):
+            n_empty = min(n_empty, 2)
         lines += [""] * n_empty + ["" if tag == "a" else text]
     sums = [sum(map(len, lines[at : at + window])) for at in range(len(lines))]
 

@@ -94,6 +94,14 @@ LAYOUTS = [
     "<tr><td class=footer>{other}</td></tr></table>",
     "<div>Site</div><div>{menu}</div><div><div><div><h1>{title}</h1></div></div><div>{first}</div>"
     "<div><div class=promo>{other}</div></div><div>{rest}</div></div><div>Small print</div>",
+    "<div class=siteHeader>{other}</div><div class=storyBody><h1>{title}</h1>{first}"
+    "<div class=adSlot>{other}</div>{rest}</div><div id=commentList><p>{other}</div>",
+    "<site-header>{other}</site-header><div role=search>{other}</div><h1>{title}</h1>{first}"
+    "<cookie-banner>{other}</cookie-banner>{rest}<div style='visibility: hidden'>{other}</div>",
+    "<article><h1>{title}</h1>{first}{rest}<section><h2>Comments</h2><article><p>{other}</article>"
+    "</section></article><article><h3><a href=/next>Next</a></h3><p>{other}</article>",
+    "<div><h1>{title}</h1>{first}{rest}</div><div><h3>2 Comments</h3><div><b>ann</b><p>{other}"
+    "</div><div><b>bo</b><p>{other}</div></div><p>Copyright 2024 {other}</p>",
 ]
 
 
@@ -147,6 +155,33 @@ class TestMainText:
         page = f"<div><p>{FIRST}</p>{edge}<div class=ad><div>Buy</div></div>{edge}<p>End.</p></div>"
         assert main_text(page) == f"{FIRST}\nEnd."
 
+    @pytest.mark.parametrize("depth", [1, 2, 5])
+    def test_short_paragraphs_stay_however_deep_each_is_wrapped(self, depth):
+        blocks = ["Lead.", FIRST, "Short.", SECOND, "End."]
+        wrapped = "".join(f"{'<div>' * depth}<p>{text}</p>{'</div>' * depth}" for text in blocks)
+        beside = "<div><div><p>Not the text</p></div></div>"
+        assert main_text(f"{beside}<div>{wrapped}</div>{beside}") == "\n".join(blocks)
+
+    @pytest.mark.parametrize(
+        "heading, section",
+        [("Comments", "<p>{}</p>"), ("Comments", "<div><p>{}</div>"), ("3 Comments", "<p>{}</p>")],
+    )
+    def test_a_section_about_comments_stays(self, heading, section):
+        page = f"<article><p>{FIRST}<section><h2>{heading}</h2>{section.format(SECOND)}</section>"
+        assert main_text(page) == f"{FIRST}\n{heading}\n{SECOND}"
+
+    def test_a_text_about_copyright_and_a_credit_inside_it_stay(self):
+        blocks = [FIRST, "© 2024 A. Photographer", SECOND, "Copyright law is old."]
+        assert main_text("<p>".join(["", *blocks])) == "\n".join(blocks)
+
+    def test_a_custom_element_inside_a_sentence_is_inline(self):
+        page = "<div>Acme closed at <share-price>41 dollars</share-price> today.</div>"
+        assert main_text(page) == "Acme closed at 41 dollars today."
+
+    def test_articles_that_all_have_linked_headings_stay(self):
+        page = "".join(f"<article><h2><a href=/>Post</a></h2>{t}</article>" for t in (FIRST, THIRD))
+        assert main_text(page) == f"Post\n{FIRST}\nPost\n{THIRD}"
+
     def test_a_title_in_elements_of_its_own_stays(self):
         title = "<div><div><div><h1>Title</h1></div></div></div>"
         assert main_text(f"<div>Site</div>{title}<div><div><p>{FIRST}") == f"Title\n{FIRST}"
@@ -232,6 +267,7 @@ class TestMainText:
             ("<p>&lt;p&gt; &amp;amp; &#233;&#xE9;&nbsp;&am 1 < 2", "<p> &amp; éé &am 1 < 2"),
             ("<title>t</title><script>x='</p><p>no'</script><style>p{}</style>text", "text"),
             ("a<!-- <p>no -->b", "ab"),
+            ("<p style='backface-visibility: hidden'>a<p STYLE='top:0;DISPLAY: None'>no", "a"),
             ("<p title='a > b' data-x=\"<p>\">text</p></div></span>", "text"),
             ("<p>text</p><script>never closed", "text"),
             ("<p>text</p><div class='never closed", "text"),

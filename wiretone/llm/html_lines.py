@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 # HTML elements by the part they play in a page.
 LAYOUT = set(
-    "article aside body center dialog div footer form header main menu nav section table".split()
+    "article aside body center dialog div footer form header main menu nav search section "
+    "table".split()
 )
 _BLOCKS = LAYOUT | set(
     "address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr "
     "li ol p pre summary td th tr ul".split()
 )
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CONTROLS = set("audio button canvas label object select svg template video".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -32,7 +33,7 @@ _INSERTS = set(
     "ad ads advert advertisement adverts banner complementary consent cookie cookies modal "
     "newsletter notice popup promo related share social sponsor sponsored subscribe widget".split()
 )
-_INSERTED_ELEMENTS = {"aside", "dialog", "form"}
+_INSERTED_ROLES = {"alertdialog", "aside", "dialog", "form", "search"}
 _PAGE_HEADERS = {"header", "main-header", "site-header"}
 # Those of them that may just as well be a text's subject, as in `share-price`.
 _EVERYDAY_WORDS = set("menu related share social sponsor".split())
@@ -53,6 +54,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_CAMEL_JOINT = re.compile("(?<=[a-z])(?=[A-Z])")
 _OVERLONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -70,7 +73,7 @@ class Context(NamedTuple):
     """What holds inside an open element.
 
     `rank` is 2 within an article, 1 within the main part, else 0, and `region` is where that
-    element starts. `depth` counts the open layout elements.
+    element starts. `depth` counts the open layout elements, and `n_articles` the open articles.
     """
 
     name: str = ""
@@ -83,6 +86,7 @@ class Context(NamedTuple):
     is_hidden: bool = False
     is_title: bool = False
     is_code: bool = False
+    n_articles: int = 0
 
 
 class Line(NamedTuple):
@@ -124,7 +128,7 @@ def strip_markup(page: str) -> tuple[list[Line], list[Hint]]:
             if stack[-1].hint not in (None, outer.hint):
                 hints.append(stack[-1].hint)
 
-        if pieces and (ends_block or inner.rank != stack[-1].rank):
+        if pieces and (ends_block or (inner.rank, inner.hint) != (stack[-1].rank, stack[-1].hint)):
             for line in _line(pieces, lowest, inner):
                 lines.append(line)
                 lowest = inner.depth
@@ -143,20 +147,24 @@ def _implied_end(opened: str, innermost: str) -> str | None:
 
 
 def _open(name: str, tag: re.Match, outer: Context) -> Context:
-    values = {key: "".join(value) for key, *value in _ATTRIBUTE.findall(tag["rest"].lower())}
-    role = values.get("role", name)
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(tag["rest"])}
+    role = values.get("role", name).lower()
     rank = max(outer.rank, {"main": 1, "article": 2}.get(role, 0))
     is_hidden = (
         outer.is_hidden
         or name in _CONTROLS
         or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
+        or ("style" in values and bool(_HIDING_STYLE.search(values["style"])))
     )
     hint = outer.hint
     if role in ("html", "body", "main"):
         hint, is_hidden = None, False
     elif name in _BLOCKS and not outer.is_code and (values or name in LAYOUT):
-        hint = _hint(name, values, rank, hint)
+        hint = _hint(name, role, values, rank, hint)
+    elif "-" in name and outer.block in LAYOUT:
+        # A custom element may be inline, so only a sure hint makes a block of it.
+        custom = _hint(name, role, values, rank, hint)
+        hint = hint if custom and custom.is_doubtful else custom
     return Context(
         name,
         name if name in _BLOCKS else outer.block,
@@ -168,16 +176,20 @@ def _open(name: str, tag: re.Match, outer: Context) -> Context:
         is_hidden,
         outer.is_title or name == "h1",
         outer.is_code or name in ("code", "pre"),
+        outer.n_articles + (role == "article"),
     )
 
 
-def _hint(name: str, values: dict[str, str], rank: int, around: Hint | None) -> Hint | None:
+def _hint(
+    name: str, role: str, values: dict[str, str], rank: int, around: Hint | None
+) -> Hint | None:
     """The hint that a block element's tag and labels give, else the one `around` it."""
     # A heading's id repeats its words, and a section's often does.
-    anchor = "" if name in _HEADINGS else values.get("id", "")
-    labels = f"{name} {values.get('role', '')} {values.get('class', '')} {anchor}".split()
+    anchor = "" if name in HEADINGS else _hyphenated(values.get("id", ""))
+    labels = f"{name} {role} {_hyphenated(values.get('class', ''))} {anchor}".split()
     is_header = not rank and not _PAGE_HEADERS.isdisjoint(labels)
-    is_sure, found, wraps = is_header or name in _INSERTED_ELEMENTS, set(), name in ("form", "nav")
+    is_sure = is_header or name in _INSERTED_ROLES or role in _INSERTED_ROLES
+    found, wraps = set(), name in ("form", "nav")
     for label in labels:
         telling, others = _label_words(label)
         if telling:
@@ -190,6 +202,11 @@ def _hint(name: str, values: dict[str, str], rank: int, around: Hint | None) ->
     return Hint(around, is_header or not found.isdisjoint(_FRAMES), not is_sure, wraps)
 
 
+def _hyphenated(labels: str) -> str:
+    """Labels in lower case, with `cookieBanner` as `cookie-banner`."""
+    return _CAMEL_JOINT.sub("-", labels).lower()
+
+
 def _label_words(label: str) -> tuple[set[str], set[str]]:
     """The words of a label that tell of furniture, and its others."""
     words = set(re.findall("[a-z]+", label))

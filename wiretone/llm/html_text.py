@@ -6,14 +6,16 @@ between the two dives around a surge.
 
 Markup shapes that one distribution, but selects nothing:
 
-- It sorts the lines into tracks: the plain page, each marked article, each piece of furniture and
-  each run of links. Tracks follow each other, so an advert does not part the text around it.
-- It weights them. Furniture, and text beside a marked article, surges only if it dwarfs the rest.
-  Links add no length, so they make a dive wherever they lie.
+- It sorts the lines into tracks: the plain page, each marked article, each piece of furniture, each
+  thread of comments and each run of links. Tracks follow each other, so an advert does not part the
+  text around it.
+- It weights them. Furniture, teasers and text beside a marked article surge only if they dwarf the
+  rest. Links and copyright lines add no length, so they make a dive wherever they lie.
 - On the plain page, the edges of layout elements become empty lines.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, groupby
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wiretone.llm.arrays import sliced_udf
-from wiretone.llm.html_lines import LAYOUT, Context, Hint, Line, strip_markup
+from wiretone.llm.html_lines import HEADINGS, LAYOUT, Context, Hint, Line, strip_markup
 from wiretone.llm.rows import whole_text
 
 WINDOW_LINES = 3
@@ -33,6 +35,10 @@ SURGE_CHARACTERS = 80
 RIVAL_SHARE = 0.4
 FURNITURE_FACTOR = 50
 
+# How a copyright line begins, and the heading over readers' comments, in English.
+_SMALL_PRINT = re.compile(r"(?:copyright )?©|(?:copyright|(?:copyright )?\(c\)) \d{4}", re.I)
+_THREAD_HEADING = re.compile(r"(\d+ )?(?:reader )?(?:comments?|replies|responses)( \(\d+\))?", re.I)
+
 
 class _Region(NamedTuple):
     """An article, a main part, or with rank 0 all the rest of a page."""
@@ -103,6 +109,8 @@ def _length(lines: list[Line], at: int | None) -> int:
     if at is None:
         return 0
     context = lines[at].context
+    if not context.rank and _SMALL_PRINT.match(lines[at].text):
+        return 0
     is_paragraph = context.block not in LAYOUT and context.block != "li"
     return lines[at].length or int(context.is_title or (context.rank > 0 and is_paragraph))
 
@@ -111,6 +119,9 @@ def _track_keys(lines: list[Line], hints: list[Hint], window: int) -> list[_Key]
     """The track of each line. A run of links is one with at least a window of them."""
     regions = (_Region(line.context.rank, line.context.region) for line in lines)
     keys = [hint or region for hint, region in zip(_standing_hints(lines, hints), regions)]
+    for start, end in _threads(lines):
+        thread = Hint(None, is_frame=True, is_doubtful=False, may_wrap_page=False)
+        keys[start:end] = [thread] * (end - start)
     linked = [
         isinstance(key, _Region) and not (line.length or line.context.is_title) and key
         for line, key in zip(lines, keys)
@@ -122,6 +133,30 @@ def _track_keys(lines: list[Line], hints: list[Hint], window: int) -> list[_Key]
     return keys
 
 
+def _threads(lines: list[Line]) -> Iterator[tuple[int, int]]:
+    """The bounds of each heading over readers' comments, with the comments below it.
+
+    A text may have a section on comments too. So each comment must be an article of its own or, if
+    the heading counts them, at least an element of its own.
+    """
+    end = 0
+    for start, heading in enumerate(lines):
+        if start < end or heading.context.block not in HEADINGS or heading.context.is_title:
+            continue
+        if words := _THREAD_HEADING.fullmatch(heading.text):
+            end = start + 1
+            while end < len(lines) and _is_comment(lines[end], heading, any(words.groups())):
+                end += 1
+            if end > start + 1:
+                yield start, end
+
+
+def _is_comment(line: Line, heading: Line, is_counted: bool) -> bool:
+    own, above = line.context, heading.context
+    is_entry = is_counted and (own.depth > above.depth or own.block == "li")
+    return (is_entry or own.n_articles > above.n_articles) and line.lowest >= above.depth
+
+
 def _standing_hints(lines: list[Line], hints: list[Hint]) -> list[Hint | None]:
     """The innermost hint around each line that its text does not overrule.
 
@@ -166,22 +201,39 @@ def _lay_out(lines: list[Line], keys: list[_Key], window: int) -> _Tracks:
     for at, (line, key) in enumerate(zip(lines, keys)):
         lowest = min(lowest, line.lowest)
         if key == _PLAIN:
-            n_empty = _gap(before, line.context, lowest, passed) if before else 0
-            tracks[key] += [None] * min(n_empty, window)
-            before, lowest, passed = line.context, line.context.depth, set()
+            if before:
+                n_edges = _n_edges(before, lines[at : at + 2], lowest)
+                n_empty = _gap(before.context, line.context, n_edges, passed)
+                tracks[key] += [None] * min(n_empty, window)
+            before, lowest, passed = line, line.context.depth, set()
         else:
             passed.add(key)
         tracks[key].append(at)
     return tracks
 
 
-def _gap(before: Context, after: Context, lowest: int, passed: set[_Key]) -> float:
+def _n_edges(before: Line, onward: list[Line], lowest: int) -> int:
+    """The layout edges between a line and the first of those `onward`, which meet at `lowest`.
+
+    Two paragraphs that are wrapped equally deep, each by itself, count as wrapped only once.
+    """
+    after, *following = onward
+    n_edges = before.context.depth + after.context.depth - 2 * lowest
+    are_siblings = (
+        before.context.depth == after.context.depth
+        and LAYOUT.isdisjoint([before.context.block, after.context.block])
+        and all(line.lowest <= lowest for line in [before, *following])
+    )
+    return min(n_edges, 2) if are_siblings else n_edges
+
+
+def _gap(before: Context, after: Context, n_edges: int, passed: set[_Key]) -> float:
     """The empty lines between two lines of the plain page: one for each layout edge.
 
     A part of the frame between them adds one more, and so does a change between bare text and
     paragraphs. Links and marked parts make a dive. A title keeps to the text after it.
     """
-    n_edges, kinds = before.depth + after.depth - 2 * lowest, set(map(type, passed))
+    kinds = set(map(type, passed))
     is_framed = any(isinstance(key, Hint) and key.is_frame for key in passed)
     if before.is_title and _Region not in kinds:
         return n_edges + 1 if is_framed or _Links in kinds else 0
@@ -198,12 +250,14 @@ def _surge_lengths(
     The main text is sought in the regions of highest rank, where the fullest window surges however
     short it is. Untitled ones are mere teasers if a far longer stretch around them has a title.
     """
-    regions = [key for key in tracks if isinstance(key, _Region)]
-    peaks = {key: max(_window_sums(lengths[key], window)) for key in regions}
 
     def lines_of(numbers: Iterable[int | None]) -> list[Line]:
         return [lines[at] for at in numbers if at is not None]
 
+    held = {key: lines_of(track) for key, track in tracks.items() if isinstance(key, _Region)}
+    regions = _without_teasers(held)
+    peaks = {key: max(_window_sums(lengths[key], window)) for key in regions}
+
     worded = (key for key in regions if any(line.length for line in lines_of(tracks[key])))
     rank = max((key.rank for key in worded), default=0)
     marked = lines_of(at for key in peaks if key.rank == rank for at in tracks[key])
@@ -220,6 +274,16 @@ def _surge_lengths(
     return {key: of_main if key in peaks and key.rank == rank else of_rest for key in tracks}
 
 
+def _without_teasers(held: dict[_Region, list[Line]]) -> list[_Region]:
+    """Beside a titled region with prose, one of its rank under a linked heading leads elsewhere."""
+    titled = {key.rank for key, own in held.items() if _has_title(own) and _prose(own)}
+
+    def is_teaser(own: list[Line]) -> bool:
+        return own[0].context.block in HEADINGS and not own[0].length and not _has_title(own)
+
+    return [key for key, own in held.items() if not (key.rank in titled and is_teaser(own))]
+
+
 def _grouped(lines: list[Line], keys: Iterable[Hint | None]) -> dict[Hint | None, list[Line]]:
     groups = defaultdict(list)
     for line, key in zip(lines, keys):
