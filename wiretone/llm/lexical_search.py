@@ -6,8 +6,10 @@ searches its own documents, and only its best for each item are shuffled.
 
 Items are taken in blocks of bounded size. One pass over the texts stores the counts of the terms of
 `BLOCKS_PER_PASS` blocks, and only those terms are ever broadcast. Each block then searches these
-counts. A first search of a sample finds scores that each item's kth best must reach; the search of
-all documents starts from those. The sample only lets it prune earlier, and decides nothing.
+counts. A search of a sample finds a score and id that each item's kth best must reach, and the next
+search starts from those: of a larger sample, and in the end of all documents. So the rows that a
+search shuffles for an item grow neither with the corpus nor with a group of copies in it. Samples
+only let it prune earlier, and decide nothing.
 """
 
 import math
@@ -41,8 +43,10 @@ ITEM_BLOCK_BYTES = 2 << 20
 BLOCKS_PER_PASS = 16
 BATCH_TERMS = 1 << 20
 SAMPLE_SHARE = 1 / 16
+SAMPLE_GROWTH = 256
 
 _ITEM_BYTES = 64
+_LAST_ID = np.iinfo(np.int64).max
 _TERMS_SCHEMA = "doc_id long, n_terms long, terms array<int>, counts array<int>"
 
 
@@ -64,7 +68,10 @@ class Bm25(NamedTuple):
         self, counts: np.ndarray, lengths: np.ndarray, n_documents: int, n_terms: int
     ) -> np.ndarray:
         """In millionths, what `counts` of a term are worth in documents of these `lengths`."""
-        relative = self.length_percent * lengths * n_documents // n_terms
+        # A long text in a large corpus takes this product beyond 64 bits, but not the quotient.
+        runs = run_offsets(lengths)
+        products = lengths[runs[:-1]].astype(object) * (self.length_percent * n_documents)
+        relative = np.repeat((products // n_terms).astype(np.int64), np.diff(runs))
         damping = self.saturation * (100 - self.length_percent + relative)
         return 10**9 * counts // (1000 * counts + damping)
 
@@ -90,6 +97,24 @@ class _Corpus(NamedTuple):
     totals: tuple[int, int]
 
 
+class _Floors(NamedTuple):
+    """For each item, the score and id of a document that its kth best is no worse than."""
+
+    scores: np.ndarray
+    ids: np.ndarray
+
+    def raised_to(self, kth: pa.Table) -> "_Floors":
+        scores, ids, item_nos = self.scores.copy(), self.ids.copy(), kth["item_no"].to_numpy()
+        scores[item_nos] = kth["score"].to_numpy()
+        ids[item_nos] = kth["doc_id"].fill_null(_LAST_ID).to_numpy()
+        return _Floors(scores, ids)
+
+    def are_reached(self, pairs: pa.RecordBatch) -> np.ndarray:
+        """Which of some pairs, none with a score below its floor, do not lose a tie with it."""
+        item_nos, ids = pairs["item_no"].to_numpy(), pairs["doc_id"].fill_null(_LAST_ID).to_numpy()
+        return (pairs["score"].to_numpy() > self.scores[item_nos]) | (ids <= self.ids[item_nos])
+
+
 def rank_documents(
     docs: DataFrame, items: DataFrame, k: int = TOP_DOCUMENTS, scoring: Bm25 = Bm25()
 ) -> DataFrame:
@@ -172,19 +197,28 @@ def _rank_block(corpus: _Corpus, block: _Block, k: int, scoring: Bm25) -> DataFr
         values = scoring.impacts(counts[kept].astype(np.int64), lengths, *totals)
         return Vectors(own[kept], values, starts), batch["doc_id"].take(owners[starts[:-1]])
 
-    def ranked(rows: DataFrame, floors: np.ndarray) -> DataFrame:
+    def ranked(rows: DataFrame, floors: _Floors) -> DataFrame:
         def new_search() -> TopSearch:
-            return TopSearch(item_tree(), n_coordinates, k, floors[item_nos])
+            return TopSearch(item_tree(), n_coordinates, k, floors.scores[item_nos])
 
-        best = _best_of_tasks(rows, new_search, impacts, item_nos)
+        best = _best_of_tasks(rows, new_search, impacts, item_nos, floors)
         return top_k(best, ["item_no"], [F.desc("score"), F.asc_nulls_last("doc_id")], k, "rank")
 
-    sample, floors = corpus.counts.sample(SAMPLE_SHARE, seed=0), np.ones(len(block.ids), np.int64)
-    kth = ranked(sample, floors).where(F.col("rank") == k).toArrow()
-    floors[kth["item_no"].to_numpy()] = kth["score"].to_numpy()
+    floors = _Floors(np.ones(len(block.ids), np.int64), np.full(len(block.ids), _LAST_ID))
+    for share in _sample_shares(totals[0], k):
+        of_sample = ranked(corpus.counts.sample(share, seed=0), floors)
+        floors = floors.raised_to(of_sample.where(F.col("rank") == k).toArrow())
     return ranked(corpus.counts, floors)
 
 
+def _sample_shares(n_documents: int, k: int) -> list[float]:
+    """Shares that rise to `SAMPLE_SHARE`, from the least that holds several times k documents."""
+    shares = [SAMPLE_SHARE]
+    while shares[0] / SAMPLE_GROWTH * n_documents >= 4 * k:
+        shares.insert(0, shares[0] / SAMPLE_GROWTH)
+    return shares
+
+
 def _item_tree(*vectors: np.ndarray) -> Tree:
     return Tree(Vectors(*vectors), ITEM_FANOUT)
 
@@ -215,8 +249,9 @@ def _best_of_tasks(
     new_search: Callable[[], TopSearch],
     impacts: Callable[[pa.RecordBatch], tuple[Vectors, pa.Array]],
     item_nos: np.ndarray,
+    floors: _Floors,
 ) -> DataFrame:
-    """`item_no`, `doc_id` and `score` of the best pairs that each task finds."""
+    """`item_no`, `doc_id` and `score` of each task's best pairs, if they reach the `floors`."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = new_search()
@@ -228,7 +263,8 @@ def _best_of_tasks(
         if (best := top.best()) is not None:
             items, scores, labels = best
             ids = pa.array(labels[:, 1], mask=labels[:, 0] > 0)
-            yield pa.record_batch({"item_no": item_nos[items], "doc_id": ids, "score": scores})
+            pairs = pa.record_batch({"item_no": item_nos[items], "doc_id": ids, "score": scores})
+            yield pairs.filter(floors.are_reached(pairs))
 
     schema = "item_no long, doc_id long, score long"
     return map_slices(counted, "terms", search, schema, BATCH_TERMS)
