@@ -26,7 +26,7 @@ from wiretone.sinks.documents import DocumentStore
 from wiretone.sinks.files import export_archive
 from wiretone.sources import raw_files, streamed
 from wiretone.sources.archive import FileArchive
-from wiretone.sources.streamed import cut_records, with_long_preamble
+from wiretone.sources.streamed import cut_records, with_long_gap
 from wiretone.sources.tables import SCHEMAS, table_path
 
 # The notes and the damaged byte are made up for the tests. The notes look almost like a record.
@@ -74,7 +74,7 @@ def test_both_readers_give_the_same_records(spark, tmp_path, notes_are_long, spl
     texts = {name + ending: raw for name, raw in contents.items() for ending in PACKERS}
     files = {name + end: PACKERS[end](raw) for name, raw in contents.items() for end in PACKERS}
     archive = FileArchive(spark, write_folder(tmp_path / "in", files))
-    late = {file.name for file in with_long_preamble(spark, archive.files, "<STORY")}
+    late = {file.name for file in with_long_gap(spark, archive.files, "<STORY")}
     assert late == {name for name in files if not name.startswith("early")}
 
     def parsed(parse):
@@ -108,7 +108,7 @@ def test_hadoop_block_files_are_streamed(spark, table, tmp_path, notes_are_long,
     text = table("value string", (NOTES * 300 + story("a"),), (story("b"),)).coalesce(1)
     text.write.text(str(tmp_path / "in"), compression=codec)
     archive = FileArchive(spark, str(tmp_path / "in"))
-    assert with_long_preamble(spark, archive.files, "<STORY") == archive.files
+    assert with_long_gap(spark, archive.files, "<STORY") == archive.files
     assert_rows(records.archive_headlines(archive).drop("file_name"), [(1, "a"), (2, "b")])
 
 

@@ -68,7 +68,7 @@ def headline_column(tags: Tags) -> Column:
 def closed_records(archive: Archive) -> DataFrame:
     """`file_name` and `record` for each record that is closed before the next one starts."""
     closed = markup.closed_record("record", archive.tags.record)
-    return archive.unnumbered_records(record=closed).dropna(subset="record")
+    return _through_close(archive).unnumbered_records(record=closed).dropna(subset="record")
 
 
 def numbered_records(archive: Archive) -> DataFrame:
@@ -78,13 +78,21 @@ def numbered_records(archive: Archive) -> DataFrame:
 
 def archive_fields(archive: Archive) -> DataFrame:
     """`file_name`, `news_no` and the `article_columns` of every record."""
-    return archive.records(**article_columns(archive.tags))
+    return _through_close(archive).records(**article_columns(archive.tags))
 
 
-def record_outlines(archive: Archive, **columns: Column) -> DataFrame:
-    """A stored table of every record's position, `title`, `fate`, and further small `columns`."""
+def archive_articles(archive: Archive) -> DataFrame:
+    """`file_name`, `title` and `body` of the complete articles, without the cost of numbering."""
+    fields = _through_close(archive).unnumbered_records(**article_columns(archive.tags))
+    return complete_articles(fields)
+
+
+def record_outlines(archive: Archive, with_headline: bool = False) -> DataFrame:
+    """A stored table of each record's position, `title`, `fate` and, if wanted, `headline`."""
     tags = archive.tags
-    outlines = archive.stored_records(
+    columns = {"headline": headline_column(tags)} if with_headline else {}
+    needed = (tags.record, tags.title) if with_headline else (tags.record,)
+    outlines = archive.through(*needed).stored_records(
         closed=markup.is_closed("record", tags.record),
         title=article_columns(tags)["title"],
         has_body=markup.has_closed_field("record", tags.body, tags.record),
@@ -101,7 +109,15 @@ def record_outlines(archive: Archive, **columns: Column) -> DataFrame:
 
 def archive_headlines(archive: Archive, **columns: Column) -> DataFrame:
     """`file_name`, `news_no`, `title` and further `columns` of the records with a filled title."""
-    records = archive.records(title=headline_column(archive.tags), **columns)
+    source = archive if columns else archive.through(archive.tags.title)
+    records = source.records(title=headline_column(archive.tags), **columns)
+    return records.where(F.col("title") != "")
+
+
+def stored_headlines(archive: Archive) -> DataFrame:
+    """`archive_headlines`, computed now and in a single scan."""
+    tags = archive.tags
+    records = archive.through(tags.title).stored_records(title=headline_column(tags))
     return records.where(F.col("title") != "")
 
 
@@ -111,7 +127,7 @@ def catalog_entries(archive: Archive) -> DataFrame:
     def field(tag: str) -> Column:
         return markup.closed_field("record", tag, archive.tags.record)
 
-    records = archive.records(
+    records = _through_close(archive).records(
         closed=markup.is_closed("record", archive.tags.record),
         date=field("DATE"),
         title=field(archive.tags.title),
@@ -146,6 +162,10 @@ def markup_faults(archive: Archive) -> DataFrame:
     return records.select("file_name", "news_no", F.explode(faults).alias("fault")).dropna()
 
 
+def _through_close(archive: Archive) -> Archive:
+    return archive.through(archive.tags.record)
+
+
 def _tag_fault(tag: str, name: str) -> Column:
     opens_at = F.instr("record", f"<{tag}>")
     closes_at = F.instr("record", markup.closing_tag(tag))

@@ -51,8 +51,7 @@ def run_all_jobs(
     """
     folders.create_new(spark, output)
     archive.skipped_files(spark).write.parquet(f"{output}/skipped")
-    headline = records.headline_column(archive.tags)
-    parsed = archive.gather(lambda files: records.record_outlines(files, headline=headline))
+    parsed = archive.gather(lambda files: records.record_outlines(files, with_headline=True))
     articles, missing, sentiment = (
         DocumentStore(f"{output}/{name}") for name in ("articles", "missing_body", "sentiment")
     )

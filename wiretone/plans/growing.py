@@ -138,11 +138,10 @@ class GrowingArchive:
             raise FileNotFoundError(f"{min(gone)} is gone from {self._root} but not fully loaded.")
         files = FileArchive.of(self._spark, listed, self._tags).subset(sound)
 
-        outlines = records.record_outlines(files, headline=records.headline_column(self._tags))
+        outlines = records.record_outlines(files, with_headline=True)
         headlines = outlines.select("file_name", "news_no", F.col("headline").alias("title"))
         scored = scorer.explain(headlines.where(F.col("title") != ""), "title")
-        fields = files.unnumbered_records(**records.article_columns(self._tags))
-        articles = records.complete_articles(fields)
+        articles = records.archive_articles(files)
         if half_done:
             stored_articles, stored_scores = self._stored()
             articles = _lacking(articles, stored_articles, files)

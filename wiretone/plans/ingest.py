@@ -29,9 +29,9 @@ def store_articles(
     `record_outlines`.
     """
     for files in archive.instalments():
-        fields = files.unnumbered_records(**records.article_columns(archive.tags))
-        with splits_by_size(fields.sparkSession):
-            write_articles(records.complete_articles(fields), store)
+        articles = records.archive_articles(files)
+        with splits_by_size(articles.sparkSession):
+            write_articles(articles, store)
     bodiless = outlines.where(F.col("fate") == records.MISSING_BODY)
     report.append(bodiless.select("file_name", "news_no", "title"))
 

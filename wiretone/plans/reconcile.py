@@ -160,9 +160,7 @@ class TreeAudit:
         return texts.dropDuplicates(key).join(differences, key)
 
     def _articles(self, files: Iterable[File]) -> DataFrame:
-        archive = FileArchive.of(self._spark, files, self._tags)
-        fields = archive.unnumbered_records(**records.article_columns(self._tags))
-        return records.complete_articles(fields)
+        return records.archive_articles(FileArchive.of(self._spark, files, self._tags))
 
 
 class _Collector:

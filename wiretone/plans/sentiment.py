@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.markup import DEFAULT_TAGS, Tags
 from wiretone.operators.lexicon import HEADER_LINES, weight_changes
-from wiretone.operators.records import headline_column
+from wiretone.operators.records import stored_headlines
 from wiretone.operators.scoring import Scorer, with_headline
 from wiretone.sinks.documents import DocumentStore, write_sentiment
 from wiretone.sinks.tables import NO_VERSION, KeyedTable
@@ -38,8 +38,7 @@ def score_files(
     """
     scorer = Scorer(read_lexicon(spark, positive_path, negative_path, header_lines))
     archive = open_files(spark, paths, tags, max_files)
-    titles = archive.gather(lambda files: files.stored_records(title=headline_column(tags)))
-    write_sentiment(scorer.explain(titles.where(F.col("title") != ""), "title"), store)
+    write_sentiment(scorer.explain(archive.gather(stored_headlines), "title"), store)
     return archive.skipped
 
 

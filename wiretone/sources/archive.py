@@ -6,8 +6,9 @@ Either way a file of any size is read by many tasks, and only a single record ha
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from copy import copy
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wiretone.functions.columns import computed_once
 from wiretone.functions.file_names import is_raw_piece
-from wiretone.functions.markup import DEFAULT_TAGS, Tags, record_start
+from wiretone.functions.markup import DEFAULT_TAGS, Tags, closing_tag, record_start
 from wiretone.functions.text import STOP_WORDS, decode_utf8, occurrences, split_at
 from wiretone.operators.ordered import running_sums
 from wiretone.operators.words import explode_words
@@ -57,6 +58,13 @@ class Archive(ABC):
         `news_no` its position in the file, from 1. Text before the first record is ignored.
         """
 
+    def through(self, *tags: str) -> "Archive":
+        """The archive for columns that need a record only until all these `tags` have closed.
+
+        What follows may then be missing from `record`, so that long litter is never held.
+        """
+        return self
+
     def unnumbered_records(self, **columns: Column) -> DataFrame:
         """`records` without `news_no`, which may be cheaper."""
         return self.records(**columns).drop("news_no")
@@ -95,7 +103,7 @@ class FileArchive(Archive):
 
     Two files under one name raise an error. The parts that `export_archive` makes of a large file
     are read as that one file. Spark's text reader cuts the records. Only the files that it cannot
-    take, such as those with a very long preamble, are `streamed` instead.
+    take, such as those with a very long stretch between records, are `streamed` instead.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str], tags: Tags = DEFAULT_TAGS):
@@ -103,6 +111,7 @@ class FileArchive(Archive):
         self.spark = spark
         files, self.skipped = list_files(spark, paths)
         self._parts = _by_name(files)
+        self._ends: Sequence[str] = ()
 
     @classmethod
     def of(
@@ -128,6 +137,12 @@ class FileArchive(Archive):
         parts = (part for name in names for part in self._parts[name])
         return self.of(self.spark, parts, self.tags)
 
+    def through(self, *tags: str) -> "FileArchive":
+        view = copy(self)
+        # All views share one look into the files.
+        view._streamed, view._ends = self._streamed, [closing_tag(tag) for tag in tags]
+        return view
+
     def records(self, **columns: Column) -> DataFrame:
         # One scan counts the rows of each split and a second one parses them, so no text is copied
         # or shuffled. Both must cut the same splits, even if the cluster grows in between.
@@ -171,18 +186,19 @@ class FileArchive(Archive):
 
     @cached_property
     def _streamed(self) -> list[list[File]]:
-        firsts = (parts[0] for parts in self._parts.values() if not is_raw_piece(parts[0].path))
-        late = streamed.with_long_preamble(self.spark, firsts, record_start(self.tags.record))
-        return [*self._raw_exports(), *([part] for part in late)]
+        others = [parts for parts in self._parts.values() if not is_raw_piece(parts[0].path)]
+        start = record_start(self.tags.record)
+        gapped = set(streamed.with_long_gap(self.spark, chain.from_iterable(others), start))
+        return [*self._raw_exports(), *(parts for parts in others if not gapped.isdisjoint(parts))]
 
     def _chunks(self) -> DataFrame:
         """A row for each file's preamble and each of its records, with row ids that count up."""
         start = record_start(self.tags.record)
         record = F.concat(F.lit(start), decode_utf8("value")).alias("record")
-        return self._cut_at(start, self._streamed, keep_first=False).select(*_SPLIT, "_row", record)
+        return self._cut_at(start, self._streamed, ends=self._ends).select(*_SPLIT, "_row", record)
 
-    def _cut_at(self, separator: str, runs: list[list[File]], keep_first: bool) -> DataFrame:
-        """The text between separators as `value`. The given `runs` of parts are streamed."""
+    def _cut_at(self, separator: str, runs: list[list[File]], **options) -> DataFrame:
+        """The text between separators as `value`. `stream_chunks` takes the `runs` of parts."""
         taken = {part for parts in runs for part in parts}
         scanned = (file for file in self.files if file not in taken)
         chunks = scan(self.spark, scanned, "text", lineSep=separator).select(
@@ -195,7 +211,7 @@ class FileArchive(Archive):
         )
         if not runs:
             return chunks
-        return chunks.unionByName(streamed.stream_chunks(self.spark, runs, separator, keep_first))
+        return chunks.unionByName(streamed.stream_chunks(self.spark, runs, separator, **options))
 
     def _numbered(self, parsed: DataFrame, counted: DataFrame) -> DataFrame:
         """Turn row ids into positions by one count per split, and drop the preambles."""

@@ -62,7 +62,7 @@ def readable_in_tasks(spark: SparkSession, paths: list[str]) -> list[str]:
     return [p for p in paths if folders.store_of(p) in reached and _ending(p) not in foreign]
 
 
-def read_blocks(path: str, offset: int = 0) -> Iterator[bytes]:
+def read_blocks(path: str, offset: int = 0, size: int = BLOCK_BYTES) -> Iterator[bytes]:
     """The content of a compressed file, or of a plain one from `offset` on.
 
     Bad content raises `Damaged`. A failure of the storage itself raises another error.
@@ -70,13 +70,13 @@ def read_blocks(path: str, offset: int = 0) -> Iterator[bytes]:
     file_system, location = folders.arrow_location(path)
     with file_system.open_input_file(location) as file:
         if is_compressed(path):
-            yield from decompress(file, path)
+            yield from decompress(file, path, size)
         else:
             file.seek(offset)
-            yield from iter(lambda: file.read(BLOCK_BYTES), b"")
+            yield from iter(lambda: file.read(size), b"")
 
 
-def decompress(file: pa.NativeFile, path: str) -> Iterator[bytes]:
+def decompress(file: pa.NativeFile, path: str, size: int = BLOCK_BYTES) -> Iterator[bytes]:
     """`read_blocks` of a file that `is_compressed` and is open already."""
     codec = _CODECS[_ending(path)]
     if file.read(len(codec.signature)) != codec.signature:
@@ -87,7 +87,7 @@ def decompress(file: pa.NativeFile, path: str) -> Iterator[bytes]:
             yield from read_chunks(_Source(file).read, codec.unpack_chunk)
         else:
             stream = pa.CompressedInputStream(pa.PythonFile(_Source(file), "r"), codec.name)
-            yield from iter(lambda: stream.read(BLOCK_BYTES), b"")
+            yield from iter(lambda: stream.read(size), b"")
     except OSError as damage:
         raise Damaged(str(damage)) from damage
 

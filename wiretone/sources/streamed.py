@@ -1,15 +1,16 @@
 """Reading, as streams in tasks, the few files that Spark's text reader cannot take.
 
-That reader, cutting at record tags, holds all that precedes the first tag as one value, and every
-split inside it reads on to its end. So tasks first look into the files that are large enough to
-hide a long preamble. Those that do are read here, throwing text away until a tag comes. The look
-only chooses the reader; both give the same records.
+That reader, cutting at record tags, holds all that lies between two tags, or before the first, as
+one value, and every split inside such a gap reads on to its end. So tasks first look into the files
+that are large enough to hide a long preamble, or long litter between or after their records. Those
+that do are read here, throwing away the text that the job has no use for. The look only chooses the
+reader; both give the same results.
 
 The others are exported files whose parts end in the middle of records and words.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import chain
 from urllib.parse import quote
 
@@ -30,40 +31,62 @@ from wiretone.sources.raw_files import (
 from wiretone.sources.tables import literal_table
 
 LONG_PREAMBLE = 16 << 20
+LONG_LITTER = 16 << 20
 
+_LOOK_BLOCK_BYTES = 64 << 10
 _LOOKS_PER_TASK = 256
 _SMALLEST_TASK_BYTES = 1 << 20
 _CHUNK_SCHEMA = "_uri string, _split bigint, _length bigint, _row bigint, value binary"
 
 
-def with_long_preamble(spark: SparkSession, files: Iterable[File], start: str) -> list[File]:
-    """The files that go on for `LONG_PREAMBLE` bytes without the text that `start`s a record.
+def with_long_gap(spark: SparkSession, files: Iterable[File], start: str) -> list[File]:
+    """The files in which a look finds a long stretch without the text that `start`s a record.
 
-    A file is read only up to its first record, and not at all if it is too small.
+    One look seeks a `LONG_PREAMBLE`. A plain file gets another every `LONG_LITTER` bytes, so no gap
+    of twice that length escapes; a compressed one can be entered only at its beginning. A look ends
+    at the first record that it meets, and a file that is too small gets none.
     """
-    tag, limit = start.encode(), LONG_PREAMBLE
-    large = {file.path: file for file in files if longest_content(file.path, file.n_bytes) > limit}
+    tag, preamble, litter = start.encode(), LONG_PREAMBLE, LONG_LITTER
+    least = min(preamble, litter)
+    large = {file.path: file for file in files if longest_content(file.path, file.n_bytes) > least}
     if not (paths := readable_in_tasks(spark, list(large))):
         return []
 
     def look(batches):
+        found = set()
         for batch in batches:
-            is_long = [_starts_late(path, tag, limit) for path in batch["path"].to_pylist()]
-            yield batch.filter(pa.array(is_long, pa.bool_()))
-
-    listed = _spread(literal_table(spark, "path string", zip(paths)), len(paths), _LOOKS_PER_TASK)
-    return [large[path] for (path,) in listed.mapInArrow(look, listed.schema).collect()]
+            for path, offset in zip(*batch.to_pydict().values()):
+                if path not in found and _is_gap(path, offset, tag, litter if offset else preamble):
+                    found.add(path)
+        yield pa.record_batch({"path": pa.array(found, pa.string())})
+
+    n_inner = {
+        path: 0 if is_compressed(path) else max(large[path].n_bytes // litter - 1, 0)
+        for path in paths
+    }
+    listed = literal_table(spark, "path string, n_inner bigint", n_inner.items())
+    offset = F.explode(F.sequence(F.lit(0), F.col("n_inner") * litter, F.lit(litter)))
+    n_looks = len(paths) + sum(n_inner.values())
+    spread = _spread(listed.select("path", offset), n_looks, _LOOKS_PER_TASK)
+    gapped = {path for (path,) in spread.mapInArrow(look, "path string").collect()}
+    return [large[path] for path in paths if path in gapped]
 
 
 def stream_chunks(
-    spark: SparkSession, files: Sequence[Sequence[File]], separator: str, keep_first: bool = False
+    spark: SparkSession,
+    files: Sequence[Sequence[File]],
+    separator: str,
+    keep_first: bool = False,
+    ends: Collection[str] = (),
 ) -> DataFrame:
     """What a text scan that cuts at `separator` gives, of files that are each a run of parts.
 
     A row has the text after a separator as its `value`, and its `_row` number in the range of
     `_length` bytes from `_split` in which that begins. A plain part is read in many ranges at once.
-    The text before a file's first separator is left empty, unless `keep_first`.
+    The text before a file's first separator is left empty, unless `keep_first`. A value may stop
+    early once it holds all of the `ends`.
     """
+    marks = [end.encode() for end in ends]
     tag, step = separator.encode(), bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
     paths = [[part.path for part in parts] for parts in files]
     ranges = [
@@ -79,7 +102,7 @@ def stream_chunks(
         added = tag if opens_file and keep_first else b""
         length = math.inf if is_compressed(path) else len(added) + step
         beyond = chain.from_iterable(map(read_blocks, following))
-        records = cut_records(chain([added], read_blocks(path, offset)), tag, length, beyond)
+        records = cut_records(chain([added], read_blocks(path, offset)), tag, length, beyond, marks)
         row = 0
         for values in _in_blocks(chain([b""], records) if opens_file and not added else records):
             where = [pa.repeat(value, len(values)) for value in (quote(path), offset, step)]
@@ -100,15 +123,22 @@ def stream_chunks(
 
 
 def cut_records(
-    blocks: Iterable[bytes], tag: bytes, n_bytes: float, beyond: Iterable[bytes] = ()
+    blocks: Iterable[bytes],
+    tag: bytes,
+    n_bytes: float,
+    beyond: Iterable[bytes] = (),
+    ends: Collection[bytes] = (),
 ) -> Iterator[bytes]:
     """What follows each `tag` that begins in the first `n_bytes` of `blocks`, up to the next tag.
 
     The last record may run on into the blocks `beyond`. Only one is held at a time, and nothing of
     the text before the first. As in Spark's reader, a tag at the very end gives no row: the next
     part of an exported file goes on from it.
+
+    Given `ends`, a record is kept only as far as the block that brings the last of them.
     """
-    pieces, rest, position = None, b"", 0
+    longest = max(map(len, [tag, *ends]))
+    pieces, awaited, rest, position = None, ends, b"", 0
     for block in chain(blocks, [None], beyond):
         if block is None:
             n_bytes = min(n_bytes, position + len(rest))
@@ -119,9 +149,15 @@ def cut_records(
                 yield b"".join([*pieces, data[at:found]])
             if position + found >= n_bytes:
                 return
-            pieces, at = [], found + len(tag)
+            pieces, awaited, at = [], ends, found + len(tag)
+        if pieces is not None and ends:
+            places = {end: data.find(end, at) for end in awaited}
+            if not (awaited := [end for end in awaited if places[end] < 0]):
+                stop = max(place + len(end) for end, place in places.items())
+                yield b"".join([*pieces, data[at:stop]])
+                pieces = None
         # The last few bytes may be the beginning of a tag.
-        settled = max(at, len(data) - len(tag) + 1)
+        settled = max(at, len(data) - longest + 1)
         rest, position = data[settled:], position + settled
         if pieces is not None:
             pieces.append(data[at:settled])
@@ -131,10 +167,10 @@ def cut_records(
         yield last
 
 
-def _starts_late(path: str, tag: bytes, limit: int) -> bool:
+def _is_gap(path: str, offset: int, tag: bytes, limit: int) -> bool:
     n_read, data = 0, b""
     try:
-        for block in read_blocks(path):
+        for block in read_blocks(path, offset, _LOOK_BLOCK_BYTES):
             data = data[-len(tag) :] + block[: limit - n_read]
             if tag in data:
                 return False
