@@ -15,18 +15,27 @@ from wiretone.streaming.replay import in_arrival_order, replay
 from wiretone.workspace import output_path, scratch_path
 
 _BYTES_PER_STATE_PARTITION = 1 << 20
+_BYTES_PER_FULL_STATE_PARTITION = 32 << 20
+
+
+def _state_partitions(spark: SparkSession, feed_bytes: int) -> int:
+    """A state partition costs files in every batch, and a metric in every stateful task's report.
+
+    So a small feed gets few of them, and once each core has one they fill up before more are added.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    to_fill_cores = min(math.ceil(feed_bytes / _BYTES_PER_STATE_PARTITION), cores)
+    wanted = max(to_fill_cores, math.ceil(feed_bytes / _BYTES_PER_FULL_STATE_PARTITION))
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _replay_feed(
     spark: SparkSession, data_dir: str, job_class: type[StreamJob], *arguments
 ) -> DataFrame:
-    """Every state partition costs files in every batch, so a small feed gets fewer of them."""
     size = folders.total_bytes(spark, table_path(data_dir, "wire_messages"))
-    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = min(math.ceil(size / _BYTES_PER_STATE_PARTITION), most)
     job = job_class(spark, output_path(spark, "stream"), *arguments)
     messages = read_table(spark, data_dir, "wire_messages")
-    return replay(job, messages, "received_at", state_partitions=partitions)
+    return replay(job, messages, "received_at", state_partitions=_state_partitions(spark, size))
 
 
 STREAM_INGEST_ARTICLES_SQL = f"""

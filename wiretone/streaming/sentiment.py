@@ -143,14 +143,14 @@ class CompanyBursts(_ScoringJob):
             F.lit(1).alias("n_messages"),
             F.col("score").alias("score_sum"),
         )
-        with cached(fuse_bursts(arrivals)) as fresh:
-            before = self.table.read().join(fresh, "ticker", "left_semi")
-            after = fuse_bursts(before.unionByName(fresh))
-            known = before.select(*self.keys, F.col("n_messages").alias("n_before"))
-            changes = after.join(known, list(self.keys), "full").where(
-                ~F.col("n_messages").eqNullSafe(F.col("n_before"))
-            )
-            self.table.merge(changes, delete_if=F.col("n_messages").isNull(), version=batch_id)
+        fresh = self.set_aside(fuse_bursts(arrivals), batch_id)
+        before = self.table.read().join(fresh.select("ticker").distinct(), "ticker", "left_semi")
+        after = fuse_bursts(before.unionByName(fresh))
+        known = before.select(*self.keys, F.col("n_messages").alias("n_before"))
+        changes = after.join(known, list(self.keys), "full").where(
+            ~F.col("n_messages").eqNullSafe(F.col("n_before"))
+        )
+        self.table.merge(changes, delete_if=F.col("n_messages").isNull(), version=batch_id)
 
 
 class WatchAlerts(_ScoringJob):
