@@ -36,3 +36,7 @@ def test_state_partitions_fill_up_before_more_are_added(spark):
 
 def test_bursts_are_fused_apart_from_the_state(tasks_per_state_partition, scorer):
     assert 3 <= tasks_per_state_partition(sentiment.CompanyBursts, scorer) < 4
+
+
+def test_top_words_are_merged_apart_from_the_state(tasks_per_state_partition):
+    assert 3 <= tasks_per_state_partition(words.TopHeadlineWords) < 4

@@ -9,7 +9,6 @@ from wiretone.operators.records import extract_fields, extract_headlines
 from wiretone.operators.revisions import is_kill
 from wiretone.operators.words import explode_words, term_frequencies
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob
-from wiretone.workspace import cached
 
 
 class RunningWordCounts(MessageJob):
@@ -58,10 +57,10 @@ class TopHeadlineWords(MessageJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only rise, so a window's new leaders are among its old ones and the changed words.
-        with cached(self._leaders(batch)) as changed:
-            candidates = changed.unionByName(self.stored_like(changed, ["window_start"]))
-            counts = candidates.groupBy("window_start", "word").agg(F.max("freq").alias("freq"))
-            self.table.merge(self._leaders(counts), version=batch_id)
+        changed = self.set_aside(self._leaders(batch), batch_id)
+        candidates = changed.unionByName(self.stored_like(changed, ["window_start"]))
+        counts = candidates.groupBy("window_start", "word").agg(F.max("freq").alias("freq"))
+        self.table.merge(self._leaders(counts), version=batch_id)
 
     def _leaders(self, counts: DataFrame) -> DataFrame:
         return top_k(counts, ["window_start"], [F.desc("freq"), "word"], self.n_words, "word_rank")
