@@ -8,8 +8,9 @@ from wiretone.operators.cooccurrence import neighbouring_words
 from wiretone.operators.graphs import both_directions
 from wiretone.operators.joins import WordJoin
 from wiretone.operators.linear_systems import conjugate_gradient
+from wiretone.operators.link_tiles import neighbour_sums, with_places
 from wiretone.operators.scoring import Scorer
-from wiretone.workspace import cached_by, checkpoint
+from wiretone.workspace import cached_by, checkpoint, stage
 
 
 def word_centrality(
@@ -28,22 +29,15 @@ def word_centrality(
         .groupBy(F.least(first, second).alias("word"), F.greatest(first, second).alias("neighbour"))
         .agg(F.count("*").alias("weight"))
     )
-    # With a word's incoming links stored together, each pass sums them before it shuffles.
-    links = checkpoint(
-        both_directions(undirected, "word", "neighbour").hint("rebalance", "neighbour")
-    )
-    words = checkpoint(
-        links.groupBy(F.col("neighbour").alias("word")).agg(
-            F.count("*").alias("n_neighbours"), F.sum("weight").alias("scale")
-        )
-    )
-    with WordJoin(words, "n_neighbours").prepared(links) as with_links:
+    links = stage(undirected, "links")
+    ends = both_directions(links, "word", "neighbour").groupBy("word")
+    counted = ends.agg(F.count("*").alias("n_neighbours"), F.sum("weight").alias("scale"))
+    words = stage(with_places(stage(counted, "words")), "placed-words")
+    with neighbour_sums(links, words) as totals:
 
         def multiply(vector: DataFrame) -> DataFrame:
-            value = F.col("value")
-            own = vector.select("word", (F.col("scale") * value).alias("product"))
-            sent = with_links(vector.select("word", "n_neighbours", value))
-            return own.union(sent.select("neighbour", -damping * F.col("weight") * value))
+            own = vector.select("word", (F.col("scale") * F.col("value")).alias("product"))
+            return own.union(totals(vector).select("word", -damping * F.col("total")))
 
         system = words.withColumn("target", F.lit(1 - damping))
         solved = conjugate_gradient(system, multiply, relative_error * (1 - damping))
