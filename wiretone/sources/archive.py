@@ -103,7 +103,8 @@ class FileArchive(Archive):
 
     Two files under one name raise an error. The parts that `export_archive` makes of a large file
     are read as that one file. Spark's text reader cuts the records. Only the files that it cannot
-    take, such as those with a very long stretch between records, are `streamed` instead.
+    take, such as those with a very long stretch between records, are `streamed` instead, and small
+    compressed ones if there are many.
     """
 
     def __init__(self, spark: SparkSession, paths: str | Sequence[str], tags: Tags = DEFAULT_TAGS):
@@ -188,8 +189,11 @@ class FileArchive(Archive):
     def _streamed(self) -> list[list[File]]:
         others = [parts for parts in self._parts.values() if not is_raw_piece(parts[0].path)]
         start = record_start(self.tags.record)
-        gapped = set(streamed.with_long_gap(self.spark, chain.from_iterable(others), start))
-        return [*self._raw_exports(), *(parts for parts in others if not gapped.isdisjoint(parts))]
+        files = list(chain.from_iterable(others))
+        taken = set(streamed.many_small(self.spark, files))
+        rest = [file for file in files if file not in taken]
+        taken.update(streamed.with_long_gap(self.spark, rest, start))
+        return [*self._raw_exports(), *(parts for parts in others if not taken.isdisjoint(parts))]
 
     def _chunks(self) -> DataFrame:
         """A row for each file's preamble and each of its records, with row ids that count up."""
