@@ -40,3 +40,7 @@ def test_bursts_are_fused_apart_from_the_state(tasks_per_state_partition, scorer
 
 def test_top_words_are_merged_apart_from_the_state(tasks_per_state_partition):
     assert 3 <= tasks_per_state_partition(words.TopHeadlineWords) < 4
+
+
+def test_hours_are_added_up_apart_from_the_state(tasks_per_state_partition, scorer):
+    assert 2 <= tasks_per_state_partition(sentiment.HourlyPolarity, scorer) < 3

@@ -13,7 +13,6 @@ from wiretone.operators.search import PhraseFinder
 from wiretone.sources.landing import DELIVERY_SCHEMA, collect_deliveries
 from wiretone.streaming.job import MESSAGE_KEY, MessageJob, StreamJob
 from wiretone.streaming.replay import watch_inbox
-from wiretone.workspace import cached
 
 
 class FileSentiment(StreamJob):
@@ -85,9 +84,9 @@ class HourlyPolarity(_ScoringJob):
             F.sum(score).alias("score_sum"),
         )
         sums = (F.sum(name).alias(name) for name in self.table.columns if name not in self.keys)
-        with cached(counts) as arrivals:
-            hours = arrivals.unionByName(self.stored_like(arrivals, self.keys))
-            self.table.merge(hours.groupBy(*self.keys).agg(*sums), version=batch_id)
+        arrivals = self.set_aside(counts, batch_id)
+        hours = arrivals.unionByName(self.stored_like(arrivals, self.keys))
+        self.table.merge(hours.groupBy(*self.keys).agg(*sums), version=batch_id)
 
 
 class CurrentHeadlines(_ScoringJob):
