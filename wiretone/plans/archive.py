@@ -100,7 +100,7 @@ def _count_words(
 
     def by_word_and_by_file(files: Archive) -> DataFrame:
         both = checkpoint(
-            explode_words(files.text(), "text", ["file_key"], stop_words)
+            explode_words(files.passages(), "text", ["file_key"], stop_words)
             .groupingSets([["word"], ["file_key"]], "word", "file_key")
             .agg(F.count("*").alias("freq"))
         )

@@ -27,6 +27,9 @@ from wiretone.sources.manifest import SKIPPED_SCHEMA, File, Skipped, list_files,
 from wiretone.sources.tables import literal_table
 from wiretone.workspace import checkpoint, stage
 
+LONG_SENTENCE = 1 << 20
+
+_SENTENCE_END = ". "
 _SPLIT = ("_uri", "_split", "_length", "_task")
 _LARGEST_SPLIT_TABLE = 256 << 20
 
@@ -77,6 +80,10 @@ class Archive(ABC):
     def text(self) -> DataFrame:
         """The whole text of the files, cut only at spaces: `file_key` and `text`."""
 
+    def passages(self) -> DataFrame:
+        """`text` with the same words, in pieces that may be longer and lack a closing full stop."""
+        return self.text()
+
     @abstractmethod
     def with_file_name(self, rows: DataFrame) -> DataFrame:
         """Replace `file_key` by the `file_name` it stands for. Apply it after aggregating."""
@@ -170,6 +177,15 @@ class FileArchive(Archive):
         pieces = self._cut_at(" ", self._raw_exports(), keep_first=True)
         return pieces.select("_uri", "value").toDF("file_key", "text")
 
+    def passages(self) -> DataFrame:
+        # A row per sentence costs far less than one per word, but each must fit in memory.
+        raw = set(chain.from_iterable(self._raw_exports()))
+        others = (file for file in self.files if file not in raw)
+        prose = streamed.without_long_gap(self.spark, others, _SENTENCE_END, LONG_SENTENCE)
+        sentences = scan(self.spark, prose, "text", lineSep=_SENTENCE_END)
+        rest = self.of(self.spark, set(self.files).difference(prose), self.tags)
+        return rest.text().union(sentences.select("_metadata.file_path", "value"))
+
     def word_counts(self, stop_words: Collection[str] = STOP_WORDS) -> DataFrame:
         """The frequency table of all files. Equal pieces of text are counted, then cleaned once."""
         pieces = self.text().groupBy("text").count()
