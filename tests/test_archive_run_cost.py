@@ -10,8 +10,10 @@ from tests import brute_force as plain
 from tests.compare import assert_rows, rows_of
 from tests.costs import cost_of
 from tests.samples import story, write_folder
+from wiretone.operators.records import record_outlines
 from wiretone.operators.words import count_words
-from wiretone.plans.archive import run_all_jobs
+from wiretone.plans.archive import AccountingError, run_all_jobs
+from wiretone.plans.words import write_word_report
 from wiretone.session import temporary_settings
 from wiretone.sinks.files import export_archive
 from wiretone.sources import archive, streamed
@@ -81,3 +83,22 @@ def test_only_files_with_short_sentences_are_read_by_sentence(spark, tmp_path, m
 
     monkeypatch.setattr(streamed, "readable_in_tasks", lambda spark, paths: [])
     assert longest_passages(files) == by_word
+
+
+def test_stored_records_are_not_numbered_again_for_each_reader(spark, tmp_path):
+    contents = {"a": story("gain") * 500, "empty": "", "litter": "no record"}
+    outlines = record_outlines(FileArchive(spark, write_folder(tmp_path / "in", contents)))
+    positions = outlines.select("file_name", "news_no")
+    cost = cost_of(spark, lambda: assert_rows(positions, [("a", n) for n in range(1, 501)]))
+    assert 500 <= cost["rows_read"] < 600
+
+
+def test_a_run_that_loses_words_writes_no_report(spark, lexicon, tmp_path, monkeypatch):
+    def losing(counts, output):
+        return write_word_report(counts.limit(1), output)
+
+    monkeypatch.setattr("wiretone.plans.archive.write_word_report", losing)
+    files = FileArchive(spark, write_folder(tmp_path / "in", {"a": story("gain", SENTENCE)}))
+    with pytest.raises(AccountingError, match="words"):
+        run_all_jobs(spark, files, lexicon, str(tmp_path / "out"))
+    assert not (tmp_path / "out" / "report").exists()

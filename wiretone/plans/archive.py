@@ -60,7 +60,7 @@ def run_all_jobs(
     scored = Scorer(lexicon).explain(headlines.where(F.col("title") != ""), "title")
     write_sentiment(scored, sentiment)
     with splits_by_size(spark):
-        word_totals = _count_words(archive, f"{output}/words", stop_words)
+        word_totals, n_stored = _count_words(archive, f"{output}/words", stop_words)
 
     one = F.lit(1)
     entries = [
@@ -74,6 +74,9 @@ def run_all_jobs(
         archive.gather(lambda files: files.file_names()),
     ]
     report = _balance(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), entries))
+    n_read = report.agg(F.sum("word_total")).first()[0] or 0
+    if n_read != n_stored:
+        raise AccountingError(f"The files hold {n_read} words, but the stored counts {n_stored}.")
     return write_and_read(report, f"{output}/report")
 
 
@@ -95,8 +98,11 @@ def _record_tallies(parsed: DataFrame) -> DataFrame:
 
 def _count_words(
     archive: Archive | FileTree, output: str, stop_words: Collection[str]
-) -> DataFrame:
-    """Write the word report and return each file's `word_total`, from one pass over the text."""
+) -> tuple[DataFrame, int]:
+    """Write the word report from one pass over the text.
+
+    Returns each file's `word_total`, and the total of the counts that were stored.
+    """
 
     def by_word_and_by_file(files: Archive) -> DataFrame:
         both = checkpoint(
@@ -104,17 +110,14 @@ def _count_words(
             .groupingSets([["word"], ["file_key"]], "word", "file_key")
             .agg(F.count("*").alias("freq"))
         )
-        by_file = files.with_file_name(both.dropna(subset="file_key"))
+        by_file = files.with_file_name(both.dropna(subset="file_key").drop("word"))
         by_word = both.dropna(subset="word").drop("file_key")
         return by_file.unionByName(by_word, allowMissingColumns=True)
 
     counts = archive.gather(by_word_and_by_file, total="freq")
     summary = write_word_report(counts.dropna(subset="word").select("word", "freq"), output)
     totals = counts.dropna(subset="file_name").selectExpr("file_name", "freq AS word_total")
-    read, written = totals.agg(F.sum("word_total")).first()[0] or 0, summary.first().word_total
-    if read != written:
-        raise AccountingError(f"The files hold {read} words, but the stored counts {written}.")
-    return totals
+    return totals, summary.first().word_total
 
 
 def _balance(entries: DataFrame) -> DataFrame:

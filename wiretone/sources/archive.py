@@ -157,7 +157,8 @@ class FileArchive(Archive):
         cores = self.spark.sparkContext.defaultParallelism
         set_defaults(self.spark, {"spark.sql.files.minPartitionNum": str(cores)})
         chunks = self._chunks()
-        return self._numbered(chunks.select(*_SPLIT, "_row", computed_once(**columns)), chunks)
+        parsed = chunks.select(*_SPLIT, "_row", computed_once(**columns))
+        return self._numbered(parsed, self._offsets(chunks))
 
     def unnumbered_records(self, **columns: Column) -> DataFrame:
         parsed = self._chunks().select(
@@ -171,7 +172,7 @@ class FileArchive(Archive):
         with splits_by_size(self.spark):
             parsed = self._chunks().select(*_SPLIT, "_row", computed_once(**columns))
             staged = stage(parsed, "records")
-        return self._numbered(staged, staged)
+        return self._numbered(staged, checkpoint(self._offsets(staged)))
 
     def text(self) -> DataFrame:
         pieces = self._cut_at(" ", self._raw_exports(), keep_first=True)
@@ -233,14 +234,17 @@ class FileArchive(Archive):
             return chunks
         return chunks.unionByName(streamed.stream_chunks(self.spark, runs, separator, **options))
 
-    def _numbered(self, parsed: DataFrame, counted: DataFrame) -> DataFrame:
-        """Turn row ids into positions by one count per split, and drop the preambles."""
+    def _offsets(self, counted: DataFrame) -> DataFrame:
+        """For each split, its `file_name` and the `_offset` from its row ids to their positions."""
         splits = counted.groupBy(*_SPLIT).agg(F.min("_row").alias("first"), F.count("*").alias("n"))
         in_file = Window.partitionBy("_file").orderBy("_part", "_split")
         offset = F.sum("n").over(in_file) - F.col("n") - F.col("first")
-        offsets = self._with_listing(splits.withColumn("file_key", F.col("_uri"))).select(
+        return self._with_listing(splits.withColumn("file_key", F.col("_uri"))).select(
             *_SPLIT, "file_name", offset.alias("_offset")
         )
+
+    def _numbered(self, parsed: DataFrame, offsets: DataFrame) -> DataFrame:
+        """Turn row ids into positions by the `_offsets` of their splits, and drop the preambles."""
         known = F.coalesce("_offset", F.raise_error("Two scans split the files differently."))
         columns = parsed.drop(*_SPLIT, "_row").columns
         return (
