build_word_index: keep postings as two arrays of numbers

Symptom: The tasks that cut each word's articles into blocks sorted and shuffled twice the bytes that the postings need.
Evidence: Postings travelled as an array of pairs, 32 bytes each in a Spark row. Their two shuffles wrote 88 and 89 MB on 0.05 GB, and the join's largest task held 52 MB.
Fix: The ids and the counts are kept as two plain arrays from the tally on, as the index stores them.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 510 -> 450 s, shuffle 3.13 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 1.27 -> 2.05 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 1929 -> 1743 s, shuffle 18.71 -> 18.41 GB, spill 3.32 -> 0.00 GB, read 7.68 -> 12.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 478 -> 449 s, shuffle 3.13 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 1.27 -> 2.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -29,27 +29,25 @@ def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int =
         .groupBy("word", F.shiftright("article_id", range_bits).alias("id_range"))
         .agg(F.collect_list("article_id").alias("ids"))
     )
-    tallies = with_tally(occurrences, F.col("ids"), keys, "article_id")
-    lists = stage(tallies.withColumn("length", F.array_size("tally")), "postings")
-    ends = running_sums(lists.drop("tally"), ["word"], ["id_range"], {"end": F.col("length")})
+    # Two arrays of numbers take half the room of one array of pairs.
+    arrays = {"article_ids": F.col("tally.article_id"), "freqs": F.col("tally.freq")}
+    tallies = with_tally(occurrences, F.col("ids"), keys, "article_id").withColumns(arrays)
+    lists = stage(tallies.select(*keys, *arrays, F.array_size("tally").alias("length")), "postings")
+    ends = running_sums(lists.drop(*arrays), ["word"], ["id_range"], {"end": F.col("length")})
 
     before, block_no = F.col("end") - F.col("length"), F.col("block_no")
     block_nos = F.sequence(F.floor(before / block_size) + 1, F.ceil(F.col("end") / block_size))
     skipped = F.greatest((block_no - 1) * block_size - before, F.lit(0))
     room = block_no * block_size - before - skipped
-    piece = F.slice("tally", (skipped + 1).cast("int"), room.cast("int"))
+    span = (skipped + 1).cast("int"), room.cast("int")
+    piece = F.struct(*(F.slice(name, *span).alias(name) for name in arrays))
     return (
         lists.drop("length")
         .join(ends, keys)
         .withColumn("block_no", F.explode(block_nos))
         .groupBy("word", block_no)
-        .agg(F.flatten(F.sort_array(F.collect_list(piece))).alias("block"))
-        .select(
-            "word",
-            block_no,
-            F.col("block.article_id").alias("article_ids"),
-            F.col("block.freq").alias("freqs"),
-        )
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .select("word", block_no, *(F.flatten(f"pieces.{name}").alias(name) for name in arrays))
     )
 
 
