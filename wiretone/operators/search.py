build_word_index: bound the word occurrences that a task sorts

Symptom: Building the index spilled about as many bytes as it read once the input splits were large.
Evidence: Spark collects the lists by sorting a row for every word occurrence of a split. On 640,000 articles (0.18 GB) with Spark's default split limit, the event log shows 179 MB spilled, all in that stage.
Fix: Articles are first dealt out by id to a task for every 8 MB of text, so the sort no longer follows the split size and the tasks grow in number with the corpus.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 510 -> 450 s, shuffle 3.13 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 1.27 -> 2.05 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 1929 -> 1743 s, shuffle 18.71 -> 18.41 GB, spill 3.32 -> 0.00 GB, read 7.68 -> 12.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 478 -> 449 s, shuffle 3.13 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 1.27 -> 2.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -1,5 +1,6 @@
 """Finding articles by their words: an inverted index, BM25 ranking and phrase matching."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,16 +17,20 @@ INDEX_SHARDS = 64
 
 _MOST_PUSHED_WORDS = 1000
 
+# Spark collects lists by sorting a row per word occurrence, which takes some ten times the text.
+_TEXT_BYTES_PER_TASK = 8 << 20
+
 
 def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int = 16) -> DataFrame:
     """Each word's articles by rising id, in full blocks of `article_ids` and `freqs`.
 
     A word's articles are first listed per range of `2 ** range_bits` ids. The lengths of these
     lists tell where to cut them into blocks, so no task ever sees all articles of a common word.
+    The number of tasks that make the lists follows the size of the text, not its input splits.
     """
     keys = ["word", "id_range"]
     occurrences = (
-        explode_words(articles, "body", ["article_id"])
+        explode_words(_in_small_tasks(articles), "body", ["article_id"])
         .groupBy("word", F.shiftright("article_id", range_bits).alias("id_range"))
         .agg(F.collect_list("article_id").alias("ids"))
     )
@@ -119,6 +124,15 @@ def rank_articles(
     return best.select("phrase_id", "hit_rank", "article_id", "relevance")
 
 
+def _in_small_tasks(articles: DataFrame) -> DataFrame:
+    """The bodies in as many tasks as their size needs. Neighbouring ids stay together."""
+    texts = articles.select("article_id", "body").dropna()
+    n_bytes = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    cores = articles.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(n_bytes / _TEXT_BYTES_PER_TASK))
+    return texts.repartitionByRange(n_tasks, "article_id")
+
+
 def _shard() -> Column:
     return F.pmod(F.hash("word"), F.lit(INDEX_SHARDS))
 
