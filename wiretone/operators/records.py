@@ -76,9 +76,14 @@ def numbered_records(archive: Archive) -> DataFrame:
     return archive.records(record=delete_line_breaks("record"))
 
 
-def archive_fields(archive: Archive) -> DataFrame:
-    """`file_name`, `news_no` and the `article_columns` of every record."""
-    return _through_close(archive).records(**article_columns(archive.tags))
+def archive_fields(archive: Archive, stored: bool = False) -> DataFrame:
+    """`file_name`, `news_no` and the `article_columns` of every record.
+
+    If `stored`, they are computed now and in a single scan, for a caller that reads them again.
+    """
+    source = _through_close(archive)
+    read = source.stored_records if stored else source.records
+    return read(**article_columns(archive.tags))
 
 
 def archive_articles(archive: Archive) -> DataFrame:

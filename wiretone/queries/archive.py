@@ -15,7 +15,7 @@ from wiretone.sources.archive import FileArchive
 from wiretone.sources.listing import list_tree
 from wiretone.sources.tables import read_table
 from wiretone.sources.word_lists import read_lexicon
-from wiretone.workspace import output_path, stage
+from wiretone.workspace import output_path
 
 INGEST_ARTICLES_SQL = f"SELECT file_name, title, body FROM {sql.ARCHIVE_ARTICLES}"
 
@@ -117,8 +117,8 @@ def append_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     store = DocumentStore(output_path(spark, "documents"), "json")
     stored = records.complete_articles(read_table(spark, data_dir, "news_articles"))
     documents.write_articles(stored, store)
-    loaded = records.complete_articles(records.archive_fields(inputs.archive(spark, data_dir)))
-    load = stage(loaded.select("title", "body"), "load")
+    fields = records.archive_fields(inputs.archive(spark, data_dir), stored=True)
+    load = records.complete_articles(fields).select("title", "body")
     documents.write_articles(load, store)
     documents.write_articles(load, store)
     return (

@@ -31,6 +31,7 @@ LONG_SENTENCE = 1 << 20
 
 _SENTENCE_END = ". "
 _SPLIT = ("_uri", "_split", "_length", "_task")
+_BLOCK = ("file_name", "block_no")
 _LARGEST_SPLIT_TABLE = 256 << 20
 
 OfArchive = Callable[["Archive"], DataFrame]
@@ -73,7 +74,7 @@ class Archive(ABC):
         return self.records(**columns).drop("news_no")
 
     def stored_records(self, **columns: Column) -> DataFrame:
-        """`records`, computed now and only once. This is for columns that are small."""
+        """`records`, computed now and only once: for columns that are small or read repeatedly."""
         return stage(self.records(**columns), "records")
 
     @abstractmethod
@@ -297,6 +298,45 @@ class LineArchive(Archive):
         records = pieces.withColumn("record", F.concat(F.lit(start), "text"))
         return records.select("file_name", "news_no", computed_once(**columns))
 
+    def stored_records(self, **columns: Column) -> DataFrame:
+        # One pass over the lines stores each block's inner records, parsed, and its edges as text.
+        start, position = record_start(self.tags.record), F.col("position")
+        record = F.concat(F.lit(start), "text")
+        fields = F.struct(*(value.alias(name) for name, value in columns.items()))
+        is_edge = (position == 0) | (position == F.col("n_cuts"))
+        kept = {"text": F.when(is_edge, F.col("text")), "fields": F.when(~is_edge, fields)}
+        pieces = stage(
+            _by_block(self._lines.dropna(subset="line_text"))
+            .groupBy(*_BLOCK)
+            .agg(_block_text())
+            .withColumn("n_cuts", occurrences("block", start))
+            .select("*", F.posexplode(split_at("block", start)).alias("position", "text"))
+            .withColumn("record", record)
+            .withColumns(kept)
+            .select(*_BLOCK, "n_cuts", position, *kept),
+            "records",
+        )
+
+        edges = checkpoint(pieces.where(is_edge).drop("fields"))
+        cuts = self._with_cuts_before(edges.where(position == 0).select(*_BLOCK, "n_cuts"))
+        number = F.col("cuts_before") + position
+        parts = edges.join(cuts.hint("shuffle_hash"), list(_BLOCK)).withColumn("piece_no", number)
+        crossing = (
+            _join_edges(parts.where(F.col("piece_no") > 0))
+            .withColumn("record", record)
+            .select("file_name", "piece_no", computed_once(**columns))
+        )
+
+        # Spark leaves out a left join on grouped keys for readers that have no use for `news_no`.
+        offsets = cuts.groupBy(*_BLOCK).agg(F.min("cuts_before").alias("cuts_before"))
+        inner = (
+            pieces.where(~is_edge)
+            .dropna(subset=_BLOCK)
+            .join(offsets.hint("shuffle_hash"), list(_BLOCK), "left")
+            .select("file_name", number.alias("news_no"), "fields.*")
+        )
+        return inner.union(stage(crossing, "records"))
+
     def text(self) -> DataFrame:
         # All from a block's first space to its last counts as one cut.
         cores, edges = self._cut(" ", F.max(F.col("line_text").contains(" ").cast("long")))
@@ -318,26 +358,19 @@ class LineArchive(Archive):
         A core's `block` has the lines from the first with a separator to the last. An edge is the
         `text` before or after them all, with the number of cuts before it as `piece_no`.
         """
-        keys, line_no = ["file_name", "block_no"], F.col("line_no")
+        keys, line_no = list(_BLOCK), F.col("line_no")
         cut_line = F.when(F.col("line_text").contains(separator), line_no)
         bounds = F.min(cut_line).alias("first"), F.max(cut_line).alias("last")
-        cuts = running_sums(
-            checkpoint(self._lines.groupBy(*keys).agg(n_cuts.alias("n_cuts"), *bounds)),
-            keys=["file_name"],
-            order=["block_no"],
-            sums={"cuts_so_far": F.col("n_cuts")},
-            slice_no=F.shiftright("block_no", self._block_bits),
-        ).withColumn("cuts_before", F.col("cuts_so_far") - F.col("n_cuts"))
+        cuts = self._with_cuts_before(
+            checkpoint(self._lines.groupBy(*keys).agg(n_cuts.alias("n_cuts"), *bounds))
+        )
 
         # This shuffle is the same wherever a query needs it, so it runs only once.
-        n_tasks = int(self._lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_block = self._lines.where(line_no.isNotNull()).repartition(n_tasks, *keys)
+        by_block = _by_block(self._lines.where(line_no.isNotNull()))
         lines = by_block.join(cuts.hint("shuffle_hash"), keys)
 
         def blocks_of(wanted: Column) -> DataFrame:
-            block = F.concat(_join_in_order("line_text", "line_no", "\n"), F.lit("\n"))
-            groups = lines.where(wanted).groupBy(*keys, "n_cuts", "cuts_before")
-            return groups.agg(block.alias("block"))
+            return lines.where(wanted).groupBy(*keys, "n_cuts", "cuts_before").agg(_block_text())
 
         first, last = F.col("first"), F.col("last")
         ends = F.array(*(F.substring_index("block", separator, end) for end in (1, -1)))
@@ -349,6 +382,16 @@ class LineArchive(Archive):
         )
         return blocks_of(line_no.between(first, last)), edges
 
+    def _with_cuts_before(self, blocks: DataFrame) -> DataFrame:
+        """Add `cuts_before`: the total `n_cuts` of the earlier blocks of the same file."""
+        return running_sums(
+            blocks,
+            keys=["file_name"],
+            order=["block_no"],
+            sums={"cuts_so_far": F.col("n_cuts")},
+            slice_no=F.shiftright("block_no", self._block_bits),
+        ).withColumn("cuts_before", F.col("cuts_so_far") - F.col("n_cuts"))
+
 
 def _by_name(files: Iterable[File]) -> dict[str, list[File]]:
     ordered = sorted(files, key=lambda file: (file.name, file.number or 0))
@@ -379,8 +422,18 @@ def _opens_file() -> Column:
     return F.arrow_udf(is_new, "boolean").asNondeterministic()(of_first_split)
 
 
+def _by_block(lines: DataFrame) -> DataFrame:
+    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n_tasks, *_BLOCK)
+
+
+def _block_text() -> Column:
+    return F.concat(_join_in_order("line_text", "line_no", "\n"), F.lit("\n")).alias("block")
+
+
 def _join_edges(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("file_name", "piece_no").agg(_join_in_order("text", "block_no", ""))
+    text = _join_in_order("text", "block_no", "").alias("text")
+    return edges.groupBy("file_name", "piece_no").agg(text)
 
 
 def _join_in_order(text: str, order: str, separator: str) -> Column:
