build_word_index: cut posting lists before grouping them into blocks

Symptom: On a large corpus, the stage that groups postings into blocks spilled to disk.
Evidence: The grouping sorts its input rows, and the plan shows that each carried a word's whole list, once for every block that the list touches. On ten times the 0.05 GB input, Spark's event log puts all spill in that stage.
Fix: Each block's piece is cut from the list before the grouping, so a posting is sorted once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 510 -> 450 s, shuffle 3.13 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 1.27 -> 2.05 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB; at 6 GB of input CPU 1929 -> 1743 s, shuffle 18.71 -> 18.41 GB, spill 3.32 -> 0.00 GB, read 7.68 -> 12.35 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 554 -> 554 MB; with hot keys, at 1 GB of input CPU 478 -> 449 s, shuffle 3.13 -> 3.08 GB, spill 0.57 -> 0.00 GB, read 1.27 -> 2.05 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 252 -> 235 MB.

@@ -50,8 +50,10 @@ def index_blocks(articles: DataFrame, block_size: int = 1000, range_bits: int =
         lists.drop("length")
         .join(ends, keys)
         .withColumn("block_no", F.explode(block_nos))
+        # Cut first: the grouping sorts its input, which would hold a whole list for every block.
+        .select("word", block_no, piece.alias("piece"))
         .groupBy("word", block_no)
-        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+        .agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
         .select("word", block_no, *(F.flatten(f"pieces.{name}").alias(name) for name in arrays))
     )
 
